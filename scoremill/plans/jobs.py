@@ -1,13 +1,14 @@
 """The named jobs: one, two or all three stages over one run folder, with restart after a stop.
 
-Stages hand over through the folder alone. Each keeps a small record there, which says 'unfinished' from before its
-first write until after its last. So half-written output is never used, whenever a run was stopped.
+Stages hand over through the folder alone. A run leaves an empty marker file in a stage before its first write there,
+and another after its last. A stage counts as finished only if its latest run left both, so half-written output is never
+used, whenever a run was stopped.
 """
 
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,9 @@ from scoremill.errors import InputError
 from scoremill.plans.encode import BINS, KEPT_FEATURES, Encoded, encode
 from scoremill.plans.model import Modelled, build_model
 from scoremill.plans.outputs import Outputs, log_saved
-from scoremill.plans.prepare import FEATURES, Prepared, prepare
+from scoremill.plans.prepare import FEATURES, Prepared, prepare, require_tables
 from scoremill.settings import DEFAULTS, ENCODE, MODEL, PREPARE, STAGES, Settings
-from scoremill.sources.files import child, read_text, write_text
+from scoremill.sources.files import child, file_names, read_text, write_text
 from scoremill.sources.models import bins_of, load_bins, load_feature_list
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import read_table
@@ -36,14 +37,13 @@ DEFAULT_JOB = "model-input"
 
 @dataclass(frozen=True)
 class StageRecord:
-    """What the folder remembers of a stage: which run last worked on it, with which inputs, and its key figures."""
+    """What the folder remembers of a finished stage: the run that made it, its inputs and its key figures."""
 
     run: int
     inputs: dict[str, str]
-    finished: bool = False
-    n_train: int | None = None
-    n_features: int | None = None
-    metrics: dict[str, float | None] | None = None
+    n_train: int
+    n_features: int | None
+    metrics: dict[str, float | None]
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class RunFolder:
         """
         if job not in JOBS:
             raise InputError(f"there is no job {job!r}; the jobs are {list(JOBS)}")
-        number = 1 + max((record.run for stage in STAGES if (record := self.record(stage))), default=0)
+        number = 1 + max(map(self._latest_run, STAGES))
         results = {}
         for stage in JOBS[job]:
             inputs = settings.of_stage(stage)
@@ -77,13 +77,13 @@ class RunFolder:
             if resume and self.is_current(stage) and inputs.items() <= self.record(stage).inputs.items():
                 log.info("reusing the finished stage %s", stage)
                 continue
-            self._require_inputs(stage, portfolio)
-            record = StageRecord(number, inputs)
-            self._remember(stage, record)
+            self._require_inputs(stage, portfolio, settings)
+            write_text(self.spark, self._marker(stage, number, "started"))
             result = results[stage] = self._run_stage(stage, portfolio, settings)
-            metrics = result.metrics.asDict() if isinstance(result, Modelled) else None
-            figures = {"n_train": result.n_train, "n_features": result.n_features, "metrics": metrics}
-            self._remember(stage, replace(record, finished=True, **figures))
+            metrics = result.metrics.asDict() if isinstance(result, Modelled) else {}
+            record = StageRecord(number, inputs, result.n_train, result.n_features, metrics)
+            write_text(self.spark, self._marker(stage, number, "json"), json.dumps(asdict(record), indent=2))
+            write_text(self.spark, self._marker(stage, number, "finished"))
         return results
 
     def outputs(self, stage: str) -> Outputs:
@@ -91,22 +91,23 @@ class RunFolder:
         return Outputs(self.spark, child(self.folder, stage), self.on_saved)
 
     def record(self, stage: str) -> StageRecord | None:
-        """The record of ``stage``, or None if it has none or a stop cut the record short."""
-        try:
-            return StageRecord(**json.loads(read_text(self.spark, self._record_path(stage)) or ""))
-        except json.JSONDecodeError:
+        """The record of ``stage``, or None unless the latest run to start it also finished it."""
+        run = self._latest_run(stage)
+        if read_text(self.spark, self._marker(stage, run, "finished")) is None:
             return None
+        return StageRecord(**json.loads(read_text(self.spark, self._marker(stage, run, "json"))))
 
     def is_current(self, stage: str) -> bool:
         """Whether ``stage`` and those before it are finished, each no earlier than the one that it builds on."""
         records = [self.record(name) for name in STAGES[: STAGES.index(stage) + 1]]
-        runs = [record.run for record in records if record and record.finished]
+        runs = [record.run for record in records if record]
         return len(runs) == len(records) and runs == sorted(runs)
 
-    def _require_inputs(self, stage: str, portfolio: Portfolio | None) -> None:
+    def _require_inputs(self, stage: str, portfolio: Portfolio | None, settings: Settings) -> None:
         if stage == PREPARE:
             if portfolio is None:
                 raise InputError(f"the stage {PREPARE!r} needs the folder of raw tables")
+            require_tables(portfolio, settings)
         elif not self.is_current(previous := STAGES[STAGES.index(stage) - 1]):
             raise InputError(f"the stage {stage!r} needs a finished, current stage {previous!r} in {self.folder}")
 
@@ -120,8 +121,9 @@ class RunFolder:
         candidates = bins_of(load_bins(self.spark, encoded.path(BINS)), kept)
         return build_model(features, candidates, self.outputs(MODEL), settings)
 
-    def _remember(self, stage: str, record: StageRecord) -> None:
-        write_text(self.spark, self._record_path(stage), json.dumps(asdict(record), indent=2))
+    def _latest_run(self, stage: str) -> int:
+        markers = file_names(self.spark, child(self.folder, stage, "runs"))
+        return max((int(number) for marker in markers if (number := marker.split(".")[0]).isdigit()), default=0)
 
-    def _record_path(self, stage: str) -> str:
-        return child(self.folder, stage, "record.json")
+    def _marker(self, stage: str, run: int, kind: str) -> str:
+        return child(self.folder, stage, "runs", f"{run:06d}.{kind}")

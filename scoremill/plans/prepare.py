@@ -29,6 +29,14 @@ class Prepared:
     n_features: int
 
 
+def require_tables(portfolio: Portfolio, settings: Settings = DEFAULTS) -> None:
+    """Fail clearly, without reading any rows, if a table or column that this stage needs is missing."""
+    dated = [settings.time_column] if settings.test_from else []
+    require_columns(portfolio.applications, APPLICATIONS, [settings.key, settings.label, *dated])
+    for history, rows in portfolio.histories.items():
+        require_history(rows, history, settings.key)
+
+
 def prepare(portfolio: Portfolio, outputs: Outputs, settings: Settings = DEFAULTS) -> Prepared:
     """Sample and split the applications, and attach their history features.
 
@@ -36,11 +44,7 @@ def prepare(portfolio: Portfolio, outputs: Outputs, settings: Settings = DEFAULT
     feature table keeps the key and label beside the features, which spares later stages a join; neither is ever used as
     a feature. A history feature depends on its own key alone, so both splits share one aggregation without leaking.
     """
-    dated = [settings.time_column] if settings.test_from else []
-    require_columns(portfolio.applications, APPLICATIONS, [settings.key, settings.label, *dated])
-    for history, rows in portfolio.histories.items():
-        require_history(rows, history, settings.key)
-
+    require_tables(portfolio, settings)
     assigned = assign_splits(portfolio.applications, settings)
     drawn = assigned.where(F.col(SPLIT) != UNUSED)
     features = attach_history(drawn, portfolio.histories, settings.key)

@@ -115,8 +115,8 @@ def job_scorecard_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def figures(stage: str) -> tuple:
         record = run.record(stage)
-        metrics = record.metrics or {}
-        return stage, record.run, record.n_train, record.n_features, metrics.get("train_auc"), metrics.get("test_auc")
+        aucs = (record.metrics.get(name) for name in ("train_auc", "test_auc"))
+        return stage, record.run, record.n_train, record.n_features, *aucs
 
     schema = "stage string, finished_in_run int, n_train bigint, n_features int, train_auc double, test_auc double"
     return small_frame(spark, map(figures, STAGES), schema)

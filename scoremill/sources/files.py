@@ -18,6 +18,14 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def has_glob_characters(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, or the name of anything directly in it, holds a character that patterns treat specially."""
+    if _GLOB_CHARACTER.search(path):
+        return True
+    file_system, pattern = locate(spark, child(path, r"*{\\,\*,\?,\[,\],\{,\}}*"))
+    return bool(file_system.globStatus(pattern))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

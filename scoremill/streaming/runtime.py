@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from scoremill.sources.files import child, escape_glob
+from scoremill.sources.files import child, escape_glob, has_glob_characters
 from scoremill.sources.incremental import BatchTable, KeyedTable
 from scoremill.sources.tables import read_table
 
@@ -30,16 +30,19 @@ STATE_DEFAULTS = {
 
 def arriving_rows(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files in the folder ``path``, present and future, as a stream. A single file works too."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(_as_pattern(path))
+    return _reader(spark, path, files_per_batch).schema(schema).parquet(_as_pattern(path))
 
 
 def arriving_lines(spark: SparkSession, folder: str, suffix: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the files in ``folder`` whose names end in ``suffix``, present and future, as a stream."""
-    return _reader(spark, files_per_batch).option("pathGlobFilter", f"*{suffix}").text(escape_glob(folder))
+    return _reader(spark, folder, files_per_batch).option("pathGlobFilter", f"*{suffix}").text(escape_glob(folder))
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """By default the source skips files dated a week before the newest one, which would lose a late delivery."""
+def _reader(spark: SparkSession, path: str, files_per_batch: int) -> DataStreamReader:
+    # For every file with one of \*?[]{} in its path, Spark 4.1 reads all other files of the batch once more.
+    if has_glob_characters(spark, path):
+        files_per_batch = 1
+    # By default the source skips files dated a week before the newest one, which would lose a late delivery.
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
 
 
