@@ -6,9 +6,12 @@ where the ``Column`` API would take several for each constant.
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-Constant = int | float | str | Sequence | None
+Constant = int | float | str | Sequence | Mapping | None
+
+# A branch compiles to about 65 bytes, and a stage's method also has to hold its scan, joins and other columns.
+MAX_INLINED_BRANCHES = 60
 
 _NEEDS_ESCAPE = re.compile(r"[^A-Za-z0-9 _.,-]")
 
@@ -19,7 +22,7 @@ def identifier(name: str) -> str:
 
 
 def literal(value: Constant) -> str:
-    """SQL for exactly ``value``. A float stays a double, and a sequence becomes an array."""
+    """SQL for exactly ``value``. A float stays a double, a sequence becomes an array and a mapping a map."""
     match value:
         case None:
             return "NULL"
@@ -31,5 +34,20 @@ def literal(value: Constant) -> str:
             return f"double('{float(value)}')"
         case int():
             return str(value)
+        case Mapping():
+            return f"map_from_arrays({literal(list(value))}, {literal(list(value.values()))})"
         case _:
             return f"array({', '.join(map(literal, value))})"
+
+
+def compiled_apart(cases: Iterable[str]) -> list[str]:
+    """CASE expressions for one projection, in a form that stays fast however many there are.
+
+    Whole-stage code generation puts a projection into a single method, and the JVM only interprets methods of more
+    than 8,000 bytes, at a third of the speed or less. A projection that holds a lambda is instead compiled by itself,
+    into many small methods. So a long list gets one lambda that changes nothing.
+    """
+    cases = list(cases)
+    if sum(case.count("WHEN ") for case in cases) > MAX_INLINED_BRANCHES:
+        cases[0] = f"transform(array({cases[0]}), result -> result)[0]"
+    return cases

@@ -1,7 +1,7 @@
 """Binning rules and their application. Applying rules is one projection: no shuffle and no Python worker."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from scoremill.functions.sql_text import Constant, identifier, literal
+from scoremill.functions.sql_text import Constant, compiled_apart, identifier, literal
 from scoremill.operators.features import NUMERIC, require_columns
 
 MISSING_BUCKET = -1
@@ -109,5 +109,10 @@ def require_features(rows: DataFrame, binnings: Iterable[Binning]) -> None:
 def apply_buckets(rows: DataFrame, binnings: Sequence[Binning], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then each feature under its own name, replaced by its bucket."""
     require_features(rows, binnings)
-    buckets = (f"{binning.lookup_sql()} AS {identifier(binning.feature)}" for binning in binnings)
-    return rows.selectExpr(*map(identifier, keep), *buckets)
+    return select_lookups(rows, {binning.feature: binning.lookup_sql() for binning in binnings}, keep)
+
+
+def select_lookups(rows: DataFrame, lookups: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, then a named column for each SQL expression built on ``Binning.lookup_sql``."""
+    named = zip(lookups, compiled_apart(lookups.values()), strict=True)
+    return rows.selectExpr(*map(identifier, keep), *(f"{lookup} AS {identifier(name)}" for name, lookup in named))

@@ -89,11 +89,13 @@ class Design:
 
     def sums(self, tasks: Sequence[tuple[Cohort, Callable[[Block], np.ndarray]]]) -> list[np.ndarray]:
         """In one pass, each function's flattened sum over the blocks of its cohort, which must have rows."""
+        if not tasks:
+            return []
         by_part = defaultdict(list)
         for number, (cohort, function) in enumerate(tasks):
             for part in cohort:
                 by_part[part].append((number, function))
-        totals = self._add_up(lambda block: ((n, function(block)) for n, function in by_part[block.part])) if tasks else {}
+        totals = self._add_up(lambda block: ((number, function(block)) for number, function in by_part[block.part]))
         return [totals[number] for number in range(len(tasks))]
 
     def map_blocks(self, function: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

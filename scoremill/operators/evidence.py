@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoremill.functions.columns import event_flag
 from scoremill.functions.formulas import woe_and_iv_part
 from scoremill.functions.sql_text import identifier, literal
-from scoremill.operators.binning import Binning, require_features
+from scoremill.operators.binning import Binning, apply_buckets, require_features, select_lookups
 from scoremill.operators.features import name_positions, stack, value_counts
 from scoremill.settings import LABEL
 from scoremill.sources.tables import small_frame
@@ -23,9 +23,9 @@ def bucket_counts(
     rows: DataFrame, binnings: Sequence[Binning], label: str | None = LABEL, by: Sequence[str] = ()
 ) -> DataFrame:
     """Count all features' buckets in one pass: ``feature, *by, bucket, n`` and, given a label, ``events``."""
-    require_features(rows, binnings)
-    buckets = {binning.feature: binning.lookup_sql() for binning in binnings}
-    counts = value_counts(rows, buckets, "int", event_flag(label) if label else None, by)
+    bucketed = apply_buckets(rows, binnings, keep=[*by, label] if label else by)
+    buckets = {binning.feature: identifier(binning.feature) for binning in binnings}
+    counts = value_counts(bucketed, buckets, "int", event_flag(label) if label else None, by)
     return counts.withColumnRenamed("value", "bucket")
 
 
@@ -132,14 +132,12 @@ def weights_table(spark: SparkSession, weights: Iterable[Weights]) -> DataFrame:
 def apply_weights(rows: DataFrame, weights: Sequence[Weights], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then each raw feature under its own name, replaced by the weight of its bucket."""
     require_features(rows, [each.binning for each in weights])
-    encoded = (f"{each.woe_sql()} AS {identifier(each.feature)}" for each in weights)
-    return rows.selectExpr(*map(identifier, keep), *encoded)
+    return select_lookups(rows, {each.feature: each.woe_sql() for each in weights}, keep)
 
 
 def long_form(bucketed: DataFrame, weights: Sequence[Weights], keep: Sequence[str] = ()) -> DataFrame:
     """A bucketed table as one row per input row and weighed feature: ``*keep, feature, bucket, woe``."""
     names, tables = [each.feature for each in weights], [each.by_bucket for each in weights]
-    maps = ", ".join(f"map_from_arrays({literal(list(table))}, {literal(list(table.values()))})" for table in tables)
-    woe = F.expr(f"coalesce(CAST(array({maps}) AS array<map<int, double>>)[position][value], 0D)")
+    woe = F.expr(f"coalesce(CAST({literal(tables)} AS array<map<int, double>>)[position][value], 0D)")
     stacked = stack(bucketed, list(map(identifier, names)), "int", keep).withColumn("woe", woe)
     return name_positions(stacked, names).select(*keep, "feature", F.col("value").alias("bucket"), "woe")

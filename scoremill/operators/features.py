@@ -1,6 +1,7 @@
 """Finding the features in an open schema, and reshaping tables around them."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ def select_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame.selectExpr(*map(identifier, names))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, with columns matched by name and null where a frame lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def modelling_matrix(table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Only the features and then the label, for export to other modelling tools."""
     return select_columns(table, [*feature_kinds(table, settings), settings.label])

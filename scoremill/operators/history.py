@@ -6,26 +6,25 @@ sums and counts are combined before the shuffle, and each input partition passes
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from enum import Enum, auto
-from functools import reduce
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import nan_to_null
-from scoremill.operators.features import require_columns, select_columns
+from scoremill.operators.features import require_columns, select_columns, union_all
 from scoremill.settings import KEY
 
 
 class Statistic(Enum):
-    """What a measure computes. All but ``ROWS`` skip missing values."""
+    """What a measure computes, as SQL. All but ``ROWS`` skip missing values; with none left, a count or sum is 0."""
 
-    ROWS = auto()
-    COUNT = auto()
-    SUM = auto()
-    MEAN = auto()
-    MAX = auto()
-    LATEST_MEAN = auto()
+    ROWS = "count(*)"
+    COUNT = "count({column})"
+    SUM = "coalesce(sum({column}), 0)"
+    MEAN = "avg({column})"
+    MAX = "max({column})"
+    LATEST_MEAN = "avg(if(recency <= {latest}, {column}, NULL))"
 
 
 @dataclass(frozen=True)
@@ -38,21 +37,8 @@ class Measure:
     latest: int = 0
 
     def aggregate(self) -> Column:
-        """The aggregate over a key's rows. Without values, a count or sum is 0 and anything else null."""
-        match self.statistic:
-            case Statistic.ROWS:
-                value = F.count("*")
-            case Statistic.COUNT:
-                value = F.count(self.column)
-            case Statistic.SUM:
-                value = F.coalesce(F.sum(self.column), F.lit(0))
-            case Statistic.MEAN:
-                value = F.avg(self.column)
-            case Statistic.MAX:
-                value = F.max(self.column)
-            case Statistic.LATEST_MEAN:
-                value = F.avg(F.when(F.col("recency") <= self.latest, F.col(self.column)))
-        return value.alias(self.name)
+        """The aggregate over a key's rows."""
+        return F.expr(f"{self.statistic.value.format(column=self.column, latest=self.latest)} AS {self.name}")
 
 
 @dataclass(frozen=True)
@@ -163,17 +149,22 @@ def latest_rows(rows: DataFrame, history: History, *by: str) -> DataFrame:
     return rows.withColumn("recency", F.row_number().over(latest_first)).where(F.col("recency") <= history.depth)
 
 
+def latest_features(rows: DataFrame, history: History, key: str = KEY, *also: Column) -> DataFrame:
+    """One row per key with the measures that look at its latest rows, and the aggregates ``also`` over those."""
+    measures = [measure.aggregate() for measure in history.measures if measure.latest]
+    return latest_rows(rows, history, key).groupBy(key).agg(*measures, *also)
+
+
 def history_features(rows: DataFrame, history: History, key: str = KEY) -> DataFrame:
     """One row per non-null key with the measures of ``history``. Repeated rows each count."""
     rows = needed_columns(rows, history, key)
-    over_all = [measure.aggregate() for measure in history.measures if not measure.latest]
-    over_latest = [measure.aggregate() for measure in history.measures if measure.latest]
-    if not over_latest:
-        return rows.groupBy(key).agg(*over_all)
-    features = latest_rows(rows, history, key).groupBy(key).agg(*over_latest)
-    if over_all:
-        features = rows.groupBy(key).agg(*over_all).join(features, key, "left")
-    return features.select(key, *history.names)
+    over_all_rows = [measure.aggregate() for measure in history.measures if not measure.latest]
+    if not over_all_rows:
+        return latest_features(rows, history, key)
+    features = rows.groupBy(key).agg(*over_all_rows)
+    if history.depth:
+        features = features.join(latest_features(rows, history, key), key, "left").select(key, *history.names)
+    return features
 
 
 def attach_history(applications: DataFrame, tables: HistoryTables, key: str = KEY) -> DataFrame:
@@ -194,6 +185,5 @@ def features_by_key(tables: HistoryTables, key: str = KEY) -> DataFrame:
     The tables' features are stacked and folded together in one aggregation. A chain of full outer joins would shuffle
     everything again after each join.
     """
-    features = (history_features(rows, history, key) for history, rows in tables.items())
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), features)
+    stacked = union_all(history_features(rows, history, key) for history, rows in tables.items())
     return stacked.groupBy(key).agg(*(F.max(name).alias(name) for history in tables for name in history.names))

@@ -1,12 +1,10 @@
 """Data quality figures for the history tables, to be read before features are built from them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import column
-from scoremill.operators.features import one_row_each
+from scoremill.operators.features import one_row_each, union_all
 from scoremill.operators.history import History, HistoryTables, require_history
 from scoremill.settings import KEY
 
@@ -17,7 +15,7 @@ def check_history(applications: DataFrame, incoming: DataFrame, tables: HistoryT
     A key is known if it is among the labelled ``applications`` or the ``incoming`` ones. Rows are reduced to counts
     per key before they meet either, so neither a hot key nor the null key burdens the join.
     """
-    per_key = reduce(DataFrame.unionByName, (_rows_per_key(rows, history, key) for history, rows in tables.items()))
+    per_key = union_all(_rows_per_key(rows, history, key) for history, rows in tables.items())
     known = (
         applications.select(key, F.lit(1).alias("labelled"))
         .unionByName(incoming.select(key, F.lit(0).alias("labelled")))

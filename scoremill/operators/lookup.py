@@ -1,4 +1,4 @@
-"""A left join from many rows per key to one row per key that needs no help from adaptive execution."""
+"""Fetching the rows of some keys from a large table, without help from adaptive execution, which streams lack."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,18 @@ MAX_BROADCAST_KEYS = 1_000_000
 SALTS = 256
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """``rows``, which should be cached, with the columns of their key's row in ``table``, or nulls.
+def as_filter(keys: DataFrame) -> DataFrame:
+    """``keys`` for a semi join: broadcast if few, so that the table is filtered where it lies, or else distinct."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
 
-    Few rows broadcast their keys, so that the large ``table`` is filtered where it lies. Many rows are salted by the
-    column ``spread_by``, so that no task gets all rows of a hot key; a row of ``table`` is copied only once for each
-    salt with which its key occurs.
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``rows``, which should be cached, with the columns of their key's one row in ``table``, or nulls.
+
+    Few rows first filter the table by their broadcast keys. Many rows are salted by the column ``spread_by``, so that
+    no task gets all rows of a hot key; a row of ``table`` is copied only once for each salt with which its key occurs.
     """
-    if rows.count() <= max_broadcast_keys:
+    if rows.count() <= MAX_BROADCAST_KEYS:
         return rows.join(table.join(F.broadcast(rows.select(key)), key, "left_semi"), key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(table, key)

@@ -150,7 +150,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
     """Cut the sorted batches of one band wherever the feature changes."""
     for batch in batches:
         for feature in batch["feature"].unique():
-            yield (feature.as_py(), batch[BAND][0].as_py()), _cells_of(batch.filter(pc.equal(batch["feature"], feature)))
+            run = batch.filter(pc.equal(batch["feature"], feature))
+            yield (feature.as_py(), run[BAND][0].as_py()), _cells_of(run)
 
 
 def _cells_of(columns: pa.Table | pa.RecordBatch) -> Cells:

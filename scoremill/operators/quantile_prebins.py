@@ -12,15 +12,21 @@ from scoremill.functions.formulas import rows_needed
 from scoremill.functions.sql_text import identifier, literal
 from scoremill.operators.features import name_positions, stack
 from scoremill.operators.numeric_prebins import CELLS, grow_trees, numeric_values
+from scoremill.operators.tree import Cells
+from scoremill.session import cached
 from scoremill.settings import DEFAULTS, Settings
+from scoremill.sources.tables import computed
 
 # The sketch's rank error is at most the number of values divided by this.
 SKETCH_ACCURACY = 4000
 
 
 def _quantiles(rows: DataFrame, values: Mapping[str, str], parts: int) -> DataFrame:
-    shares = literal([number / parts for number in range(1, parts)])
-    sketches = stack(rows, list(values.values()), "double").groupBy("position").agg(
+    # Thousands of shares parse much faster as one text than as that many literals.
+    listed = literal(",".join(str(number / parts) for number in range(1, parts)))
+    shares = f"CAST(split({listed}, ',') AS array<double>)"
+    stacked = stack(rows, list(values.values()), "double")
+    sketches = stacked.groupBy("position").agg(
         F.expr(f"sort_array(percentile_approx(value, {shares}, {SKETCH_ACCURACY}))").alias("cuts"),
         F.count("value").alias("n"),
         F.count("*").alias("n_rows"),
@@ -45,40 +51,41 @@ def sketched_prebins(
     """Like ``numeric_prebins``, but cutting only near ``resolution`` quantiles. The counts are still exact.
 
     The tree's cuts are joined by ``even_cuts`` evenly spaced ones, which gives the merge stage room to make up for the
-    coarser grid. ``rows`` is read twice: once now for the sketches, and once when the result is computed.
+    coarser grid.
     """
     values = numeric_values(rows, settings, decimals)
-    sketches = _quantiles(rows, values, resolution).collect()
-    total = max((sketch.n_rows for sketch in sketches), default=0)
-    grids = {sketch.feature: np.unique(sketch.cuts or []) for sketch in sketches}
-    columns = (F.expr(f"{values[feature]} AS {identifier(feature)}") for feature in grids)
-    cells = _count_on_grids(rows.select(event_flag(settings.label), *columns), grids)
-    return grow_trees(cells, settings.max_prebins, max(rows_needed(settings.min_prebin_share, total), 1), even_cuts)
+    columns = (F.expr(f"{value} AS {identifier(feature)}") for feature, value in values.items())
+    with cached(rows.select(event_flag(settings.label).alias(settings.label), *columns)) as numbers:
+        sketches = _quantiles(numbers, {feature: identifier(feature) for feature in values}, resolution).collect()
+        grids = {sketch.feature: np.unique([*(sketch.cuts or []), np.inf]) for sketch in sketches}
+        min_leaf = rows_needed(settings.min_prebin_share, max((sketch.n_rows for sketch in sketches), default=0))
+        cells = _count_on_grids(numbers, settings.label, grids)
+        return computed(grow_trees(cells, settings.max_prebins, max(min_leaf, 1), even_cuts))
 
 
-def _count_on_grids(flagged: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
-    """``CELLS`` of the columns after the event flag: one per grid value, per gap around them and for missing values."""
+def _count_on_grids(numbers: DataFrame, label: str, grids: Mapping[str, np.ndarray]) -> DataFrame:
+    """Each feature's ``CELLS``: one per grid value, one for the gap below it, and one for missing values."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = {feature: _empty_cells(2 * len(grid) + 1) for feature, grid in grids.items()}
         for batch in batches:
             for feature, grid in grids.items():
-                numbers = batch[feature].to_numpy(zero_copy_only=False)
-                order = np.argsort(numbers)
-                numbers, events = numbers[order], batch[0].to_numpy()[order]
-                cells = np.searchsorted(grid, numbers, side="left") + np.searchsorted(grid, numbers, side="right")
-                cells[np.isnan(numbers)] = 2 * len(grid) + 1
-                occupied, starts, n = np.unique(cells, return_index=True, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "feature": pa.repeat(feature, len(occupied)),
-                        "lowest": pa.array(numbers[starts], from_pandas=True),
-                        "highest": pa.array(numbers[starts + n - 1], from_pandas=True),
-                        "n": n,
-                        "events": np.add.reduceat(events, starts),
-                        "cell": occupied,
-                    }
-                )
-
-    partial = flagged.mapInArrow(count_partition, f"{CELLS}, cell bigint")
+                values, tally = batch[feature].to_numpy(zero_copy_only=False), tallies[feature]
+                above = np.searchsorted(grid, values)
+                cell = 2 * above + (grid.take(above, mode="clip") == values)
+                np.fmin.at(tally.lowest, cell, values)
+                np.fmax.at(tally.highest, cell, values)
+                np.add.at(tally.n, cell, 1)
+                np.add.at(tally.events, cell, batch[label].to_numpy())
+        for feature, tally in tallies.items():
+            occupied = np.flatnonzero(tally.n)
+            figures = {name: pa.array(column[occupied], from_pandas=True) for name, column in tally._asdict().items()}
+            yield pa.record_batch({"feature": pa.repeat(feature, len(occupied)), **figures, "cell": occupied})
+
+    partial = numbers.mapInArrow(count_partition, f"{CELLS}, cell bigint")
     bounds = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     return partial.groupBy("feature", "cell").agg(*bounds, F.sum("n").alias("n"), F.sum("events").alias("events"))
+
+
+def _empty_cells(size: int) -> Cells:
+    return Cells(np.full(size, np.nan), np.full(size, np.nan), np.zeros(size, np.int64), np.zeros(size, np.int64))

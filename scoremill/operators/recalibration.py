@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import log_loss, probability_of
@@ -39,7 +39,7 @@ def recalibrate(counts: DataFrame, model_names: Iterable[str]) -> list[Recalibra
     results = {name: Recalibration(name) for name in model_names}
     with cached(counts):
         starts = {}
-        overview = counts.groupBy("model_name").agg(F.sum(n), F.sum(events), F.sum(log_loss(margin, n, events)), overlap)
+        overview = counts.groupBy("model_name").agg(*map(F.sum, [n, events, log_loss(margin, n, events)]), overlap)
         for name, rows, defaults, loss, solvable in overview.collect():
             results[name] = Recalibration(name, rows, defaults, log_loss_before=loss / rows)
             if solvable:
@@ -54,12 +54,12 @@ def recalibrate(counts: DataFrame, model_names: Iterable[str]) -> list[Recalibra
 
 
 def _curvatures(counts: DataFrame, points: dict[str, np.ndarray]) -> dict[str, Curvature]:
-    lines = F.expr(f"map_from_arrays({literal(list(points))}, {literal([point.tolist() for point in points.values()])})")
+    lines = F.expr(literal({name: point.tolist() for name, point in points.items()}))
     margin, n, events, line = F.col("margin"), F.col("n"), F.col("events"), lines[F.col("model_name")]
     adjusted = line[0] + line[1] * margin
     residual = n * probability_of(adjusted) - events
     weight = n * probability_of(adjusted) * probability_of(-adjusted)
-    terms = log_loss(adjusted, n, events), residual, residual * margin, weight, weight * margin, weight * margin * margin
+    terms = log_loss(adjusted, n, events), residual, residual * margin, weight, weight * margin, weight * margin**2
     sums = counts.where(F.col("model_name").isin(list(points))).groupBy("model_name").agg(*map(F.sum, terms))
     return {
         name: Curvature(loss, np.array([by_level, by_slope]), np.array([[level, mixed], [mixed, slope]]))

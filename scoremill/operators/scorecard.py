@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import probability_of
-from scoremill.functions.sql_text import identifier, literal
-from scoremill.operators.binning import Binning, require_features
+from scoremill.functions.sql_text import compiled_apart, identifier, literal
+from scoremill.operators.binning import Binning, require_features, select_lookups
+from scoremill.operators.features import name_positions, stack
 from scoremill.settings import DEFAULTS, Settings
 
 INTERCEPT = "const"
@@ -60,8 +61,12 @@ class Scorecard:
 
     def margin(self) -> Column:
         """The log-odds of default of a raw row."""
-        contributions = [term.binning.lookup_sql(term.contribution) for term in self.terms]
-        return F.expr(f"round({' + '.join([literal(self.intercept), *contributions])}, {MARGIN_DECIMALS})")
+        return F.expr(self.margin_sql())
+
+    def margin_sql(self) -> str:
+        """``margin`` as SQL."""
+        contributions = compiled_apart(term.binning.lookup_sql(term.contribution) for term in self.terms)
+        return f"round({' + '.join([literal(self.intercept), *contributions])}, {MARGIN_DECIMALS})"
 
     def points(self, term: Term, bucket: int, settings: Settings = DEFAULTS) -> int:
         """A bucket's whole points, halves to even. All features share the intercept and the base score equally.
@@ -77,7 +82,7 @@ class Scorecard:
         if not self.terms:
             return F.bround(exact_score(self.margin(), settings)).cast("int")
         points = (term.binning.lookup_sql(partial(self.points, term, settings=settings)) for term in self.terms)
-        return F.expr(" + ".join(points))
+        return F.expr(" + ".join(compiled_apart(points)))
 
     def apply(self, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """Add ``margin``, ``score``, ``probability`` and ``prediction``. Only what is used later gets computed."""
@@ -126,9 +131,10 @@ def exact_score(margin: Column, settings: Settings = DEFAULTS) -> Column:
 def margins_by_model(rows: DataFrame, scorecards: Mapping[str, Scorecard], keep: Sequence[str]) -> DataFrame:
     """One row per input row and model, from a single scan: ``keep``, ``model_name`` and ``margin``."""
     require_features(rows, [binning for scorecard in scorecards.values() for binning in scorecard.binnings])
-    margins = F.array(*(scorecard.margin() for scorecard in scorecards.values())).cast("array<double>")
-    stacked = rows.select(*keep, margins.alias("margins")).select(*keep, F.posexplode("margins").alias("at", "margin"))
-    return stacked.select(*keep, F.expr(f"string({literal(list(scorecards))}[at])").alias("model_name"), "margin")
+    columns = {f"margin_{at}": scorecard.margin_sql() for at, scorecard in enumerate(scorecards.values())}
+    stacked = stack(select_lookups(rows, columns, keep), list(columns), "double", keep)
+    named = name_positions(stacked, list(scorecards))
+    return named.select(*keep, F.col("feature").alias("model_name"), F.col("value").alias("margin"))
 
 
 def margin_of_chosen(scorecards: Sequence[Scorecard | None], choice: str) -> Column:
@@ -143,7 +149,7 @@ def margin_of_chosen(scorecards: Sequence[Scorecard | None], choice: str) -> Col
 
     intercepts = literal([scorecard.intercept if scorecard else None for scorecard in scorecards])
     binnings = dict.fromkeys(binning for own in terms for binning in own)
-    options = [intercepts, *(binning.lookup_sql(partial(contributions, binning)) for binning in binnings)]
+    options = [intercepts, *compiled_apart(rule.lookup_sql(partial(contributions, rule)) for rule in binnings)]
     chosen = (f"double(({option})[{identifier(choice)}])" for option in options)
     return F.expr(f"round({' + '.join(chosen)}, {MARGIN_DECIMALS})")
 
@@ -166,11 +172,12 @@ def reason_codes(rows: DataFrame, scorecard: Scorecard, most: int = 3, settings:
     def rank_sql(binning: Binning) -> str:
         return binning.lookup_sql(lambda bucket: ranks.get((binning.feature, bucket), len(reasons)))
 
-    own_ranks = f"CAST(array({', '.join(map(rank_sql, scorecard.binnings))}) AS array<int>)"
+    columns = {f"rank_{at}": rank_sql(binning) for at, binning in enumerate(scorecard.binnings)}
+    own_ranks, key = f"CAST(array({', '.join(columns)}) AS array<int>)", identifier(settings.key)
     features, buckets, losses = (literal([reason[field] for reason in reasons]) for field in range(3))
-    key = identifier(settings.key)
     return (
-        rows.selectExpr(key, f"posexplode(slice(sort_array({own_ranks}), 1, {most})) AS (place, rank)")
+        select_lookups(rows, columns, keep=[settings.key])
+        .selectExpr(key, f"posexplode(slice(sort_array({own_ranks}), 1, {most})) AS (place, rank)")
         .where(F.col("rank") < len(reasons))
         .selectExpr(
             key,

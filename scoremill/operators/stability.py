@@ -36,7 +36,7 @@ def _histogram() -> Column:
 
 
 def feature_stability(baseline: DataFrame, recent: DataFrame, binnings: Sequence[Binning], period: str) -> DataFrame:
-    """``feature, period, n, n_unseen, psi``, where ``n_unseen`` counts rows in buckets that ``baseline`` leaves empty."""
+    """``feature, period, n, n_unseen, psi``. Unseen rows are those in buckets that ``baseline`` leaves empty."""
     expected = (
         bucket_counts(baseline, binnings, label=None)
         .groupBy("feature")
@@ -72,7 +72,7 @@ def score_stability(baseline: DataFrame, recent: DataFrame, period: str, bands:
         if counts
     ]
     sizes = [sum(n for score, n in counts if sum(edge < score for edge in edges) == band) for band in range(bands)]
-    expected = F.expr(f"map_from_arrays({literal(range(bands))}, {literal(sizes)})")
+    expected = F.expr(literal(dict(enumerate(sizes))))
 
     band = F.expr(" + ".join(["0", *(f"int(score > {edge})" for edge in edges)]))
     per_band = recent.groupBy(period, band.alias("bucket")).agg(F.count("*").alias("n"), F.sum("score").alias("points"))

@@ -1,107 +1,92 @@
 """History features in a form that can be merged.
 
-A mean cannot be updated from the mean alone. A summary keeps what it takes: sums, counts, maxima and the latest few
-rows. Summaries of disjoint sets of rows merge into the summary of their union, in any order. That lets features be
-kept current, or be cut off at a date, without going back to the raw rows.
+A mean cannot be updated from the mean alone. A key's *summary* keeps what it takes: totals (sums, counts and maxima)
+and the latest few rows. Totals of disjoint sets of rows merge in any order, and a single row is its own total. That
+lets features be kept current, or be cut off at a date, without ever gathering a key's raw rows.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.history import History, HistoryTables, Measure, Statistic, latest_rows, needed_columns
+from scoremill.operators.features import select_columns, union_all
+from scoremill.operators.history import History, HistoryTables, Statistic, latest_features, latest_rows, needed_columns
 from scoremill.settings import APPLIED_AT, KEY
 
 LOADED_ON = "loaded_on"
 
-
-@dataclass(frozen=True)
-class _Part:
-    """One column of a summary. It is null, or an empty list, for a key without rows in the table."""
-
-    history: History
-    statistic: Statistic
-    column: str = "all"
-
-    @property
-    def name(self) -> str:
-        return f"{self.history.table}__{self.column}__{self.statistic.name.lower()}"
-
-    def of_rows(self) -> Column:
-        if self.statistic is Statistic.LATEST_MEAN:
-            entry = F.struct(*self.history.order, F.col(self.column).cast("double").alias("value"))
-            return F.sort_array(F.collect_list(entry), asc=False).alias(self.name)
-        reported = {(measure.statistic, measure.column) for measure in self.history.measures}
-        if self.statistic is Statistic.SUM and (self.statistic, self.column) not in reported:
-            # A sum that only feeds a mean is kept as a double, which cannot overflow.
-            return F.sum(F.col(self.column).cast("double")).alias(self.name)
-        return Measure(self.name, self.statistic, self.column).aggregate()
-
-    def merged(self) -> Column:
-        if self.statistic is Statistic.LATEST_MEAN:
-            entries = F.sort_array(F.flatten(F.collect_list(self.name)), asc=False)
-            return F.slice(entries, 1, self.history.depth).alias(self.name)
-        return (F.max if self.statistic is Statistic.MAX else F.sum)(self.name).alias(self.name)
-
-
-def _parts(history: History) -> list[_Part]:
-    parts = [_Part(history, Statistic.ROWS)]
-    for measure in history.measures:
-        if measure.statistic is Statistic.MEAN:
-            parts += [_Part(history, Statistic.SUM, measure.column), _Part(history, Statistic.COUNT, measure.column)]
-        elif measure.statistic is not Statistic.ROWS:
-            parts.append(_Part(history, measure.statistic, measure.column))
-    return list(dict.fromkeys(parts))
+# Per statistic, the totals that it needs: a suffix, SQL for the total of one row's value, and how totals merge.
+_TOTALS = {
+    Statistic.ROWS: [("rows", "1L", "sum")],
+    Statistic.COUNT: [("count", "bigint({} IS NOT NULL)", "sum")],
+    Statistic.SUM: [("sum", "coalesce({}, 0)", "sum")],
+    Statistic.MEAN: [("sum", "double({})", "sum"), ("count", "bigint({} IS NOT NULL)", "sum")],
+    Statistic.MAX: [("max", "{}", "max")],
+    Statistic.LATEST_MEAN: [],
+}
+
+
+def _row_totals(history: History) -> list[str]:
+    """SQL for the totals of a single raw row."""
+    return [
+        f"{of_row.format(measure.column)} AS {measure.name}__{suffix}"
+        for measure in history.measures
+        for suffix, of_row, _ in _TOTALS[measure.statistic]
+    ]
+
+
+def _merged_totals(history: History, only_if: str | None = None) -> list[Column]:
+    """Aggregates that merge the totals of all rows, or of those that meet the SQL condition ``only_if``."""
+    condition = f"FILTER (WHERE {only_if})" if only_if else ""
+    return [
+        F.expr(f"{merge}({measure.name}__{suffix}) {condition} AS {measure.name}__{suffix}")
+        for measure in history.measures
+        for suffix, _, merge in _TOTALS[measure.statistic]
+    ]
+
+
+def _total_features(history: History) -> list[str]:
+    """SQL for the measures that follow from totals: a mean divides its two, and any other has just one."""
+    features = []
+    for measure in (measure for measure in history.measures if not measure.latest):
+        totals = ", ".join(f"{measure.name}__{suffix}" for suffix, _, _ in _TOTALS[measure.statistic])
+        value = f"try_divide({totals})" if measure.statistic is Statistic.MEAN else totals
+        features.append(f"{value} AS {measure.name}")
+    return features
 
 
 def summarise(
-    rows: DataFrame, history: History, key: str = KEY, by: Sequence[str] = (), greatest: Sequence[str] = ()
-) -> DataFrame:
-    """One summary per non-null key and ``by`` value, with the maximum of each ``greatest`` column beside it."""
-    rows = needed_columns(rows, history, key, *by, *greatest)
-    totals = [part.of_rows() for part in _parts(history) if part.statistic is not Statistic.LATEST_MEAN]
-    lists = [part.of_rows() for part in _parts(history) if part.statistic is Statistic.LATEST_MEAN]
-    summaries = rows.groupBy(key, *by).agg(*totals, *(F.max(name).alias(name) for name in greatest))
-    if not lists:
-        return summaries
-    return summaries.join(latest_rows(rows, history, key, *by).groupBy(key, *by).agg(*lists), [key, *by], "left")
-
-
-def merge_summaries(
-    summaries: Iterable[DataFrame], histories: Iterable[History], key: str = KEY, *also: Column
+    tables: HistoryTables,
+    histories: Sequence[History],
+    key: str = KEY,
+    earlier: DataFrame | None = None,
+    carried: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
-    """Merge summaries, of the same or of different tables, into one row per key. ``also`` adds further aggregates."""
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
-    return together.groupBy(key).agg(*(part.merged() for history in histories for part in _parts(history)), *also)
+    """Per key, the summary and features of ``histories`` over the rows of ``tables`` and those behind ``earlier``.
 
-
-def row_count(history: History) -> Column:
-    """The number of rows behind a summary."""
-    return F.col(_Part(history, Statistic.ROWS).name)
-
-
-def summary_features(histories: Iterable[History]) -> list[Column]:
-    """The measures of ``histories`` as expressions over their summaries."""
-    return [_feature(history, measure).alias(measure.name) for history in histories for measure in history.measures]
-
-
-def _feature(history: History, measure: Measure) -> Column:
-    def part(statistic: Statistic) -> Column:
-        return F.col(_Part(history, statistic, measure.column).name)
-
-    match measure.statistic:
-        case Statistic.ROWS:
-            return row_count(history)
-        case Statistic.MEAN:
-            return F.try_divide(part(Statistic.SUM), part(Statistic.COUNT))
-        case Statistic.LATEST_MEAN:
-            values = F.array_compact(F.slice(part(Statistic.LATEST_MEAN)["value"], 1, measure.latest))
-            return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
-        case statistic:
-            return part(statistic)
+    ``earlier`` is a previous result; without it, ``tables`` must cover all ``histories``. ``carried`` names further
+    columns of the rows, each with the aggregate that merges it.
+    """
+    carried = carried or {}
+    new_rows = {history: needed_columns(rows, history, key, *carried) for history, rows in tables.items()}
+    previous = [] if earlier is None else [earlier]
+    totals = [rows.selectExpr(key, *carried, *_row_totals(history)) for history, rows in new_rows.items()]
+    merged = [total for history in histories for total in _merged_totals(history)]
+    summaries = (
+        union_all(totals + previous)
+        .groupBy(key)
+        .agg(*merged, *(merge(name).alias(name) for name, merge in carried.items()))
+        .selectExpr("*", *(feature for history in histories for feature in _total_features(history)))
+    )
+    for history in (history for history in histories if history.depth):
+        kept = f"{history.table}__latest"
+        candidates = [summary.select(key, F.inline(kept)) for summary in previous]
+        if history in new_rows:
+            candidates.append(new_rows[history].select(key, *history.columns))
+        keep_rows = F.collect_list(F.struct(*history.columns)).alias(kept)
+        summaries = summaries.join(latest_features(union_all(candidates), history, key, keep_rows), key, "left")
+    return summaries
 
 
 def history_as_of(
@@ -110,20 +95,25 @@ def history_as_of(
     """History features from only the rows delivered by the day of each application, so none can leak from later.
 
     Returns the key, ``late_rows`` (how many of its rows came too late) and the features. Rows are summarised per key
-    and delivery day before they meet the applications, so even a hot key brings only one row per day to the join.
+    and delivery day before they meet the applications, so even a hot key brings only a few rows per day to the join.
     """
     days = applications.select(key, F.col(time_column).cast("date").alias("applied_on"))
-    in_time = F.col(LOADED_ON) <= F.col("applied_on")
-    result = days
-    for history, rows in tables.items():
-        late = f"late_{history.table}"
-        daily = summarise(rows, history, key, by=[LOADED_ON]).join(days, key)
-        known = daily.select(
-            key,
-            F.when(~in_time, row_count(history)).alias(late),
-            *(F.when(in_time, F.col(part.name)).alias(part.name) for part in _parts(history)),
+    in_time = f"{LOADED_ON} <= applied_on"
+    result = days.withColumn("late_rows", F.lit(0).cast("bigint"))
+    for history, table in tables.items():
+        rows = needed_columns(table, history, key, LOADED_ON)
+        known = (
+            rows.selectExpr(key, LOADED_ON, *_row_totals(history))
+            .groupBy(key, LOADED_ON)
+            .agg(F.count("*").alias("delivered"), *_merged_totals(history))
+            .join(days, key)
+            .groupBy(key)
+            .agg(F.expr(f"sum(delivered) FILTER (WHERE NOT {in_time}) AS late"), *_merged_totals(history, in_time))
+            .selectExpr(key, "late", *_total_features(history))
         )
-        merged = merge_summaries([known], [history], key, F.sum(late).alias(late))
-        result = result.join(merged.select(key, late, *summary_features([history])), key, "left")
-    late_rows = sum(F.coalesce(f"late_{history.table}", F.lit(0)) for history in tables)
-    return result.select(key, late_rows.alias("late_rows"), *(name for history in tables for name in history.names))
+        result = result.join(known, key, "left")
+        result = result.withColumn("late_rows", F.expr("late_rows + coalesce(late, 0)")).drop("late")
+        if history.depth:
+            candidates = latest_rows(rows, history, key, LOADED_ON).join(days, key).where(in_time)
+            result = result.join(latest_features(candidates, history, key), key, "left")
+    return select_columns(result, [key, "late_rows", *(name for history in tables for name in history.names)])

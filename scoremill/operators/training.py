@@ -1,7 +1,7 @@
 """From bucketed rows to fitted scorecards: weigh, select, fit and drop what is insignificant."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +20,18 @@ from scoremill.settings import DEFAULTS, SPLIT, TEST, TRAIN, Settings
 # The training rows of a design whose parts come from ``part_of_split``.
 TRAINING: Cohort = frozenset({0})
 
+# From the index of a model and a part to the split that the part is for that model, or None to leave it out.
+SplitOf = Callable[[int, int], str | None]
+
 
 def part_of_split(split: Column) -> Column:
     """Part 0 for 'train', part 1 for 'test', and none for other rows."""
     return F.when(split == TRAIN, 0).when(split == TEST, 1)
 
 
-def split_of_part(part: Column) -> Column:
-    """The reverse of ``part_of_split``."""
-    return F.when(part == 0, TRAIN).otherwise(TEST)
+def split_of_part(_model: int, part: int) -> str:
+    """The reverse of ``part_of_split``, the same for every model."""
+    return (TRAIN, TEST)[part]
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ def train(design: Design, trials: Sequence[Trial]) -> tuple[list[Selection], lis
     """Select features and fit once for each trial. A trial whose rows lack a class has no fit."""
     selections = select_features(design, trials)
     chosen = zip(trials, selections, strict=True)
-    return selections, fit_all(design, [Problem(trial.cohort, own.kept, trial.settings.penalty) for trial, own in chosen])
+    problems = [Problem(trial.cohort, selection.kept, trial.settings.penalty) for trial, selection in chosen]
+    return selections, fit_all(design, problems)
 
 
 def refit_significant(design: Design, fits: Sequence[Fit | None], p_value_threshold: float) -> list[Fit | None]:
@@ -77,8 +81,8 @@ def eliminate_backward(design: Design, problem: Problem, p_value_threshold: floa
     return fits
 
 
-def fitted_margins(design: Design, fits: Sequence[Fit | None]) -> DataFrame:
-    """Every row of ``design`` under every fit, in one pass: ``model`` (the fit's index), ``part, margin, event``."""
+def fitted_margins(design: Design, fits: Sequence[Fit | None], split_of: SplitOf = split_of_part) -> DataFrame:
+    """The rows of ``design`` under every fit, in one pass: ``model`` (the fit's index), ``split, margin, event``."""
     models = [
         (number, fit.coefs, design.encoder([(each.binning, each.woe) for each in fit.problem.inputs]))
         for number, fit in enumerate(fits)
@@ -88,21 +92,24 @@ def fitted_margins(design: Design, fits: Sequence[Fit | None]) -> DataFrame:
     def score(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             for number, coefs, encode in models:
-                margin = coefs[0] + (coefs[1:, None] * encode(block)).sum(axis=0)
-                yield pa.record_batch(
-                    {
-                        "model": np.full(len(margin), number, np.int32),
-                        "part": np.full(len(margin), block.part, np.int32),
-                        "margin": margin.round(MARGIN_DECIMALS),
-                        "event": block.events.astype(np.int8),
-                    }
-                )
-
-    return design.map_blocks(score, "model int, part int, margin double, event tinyint")
-
-
-def fitted_aucs(design: Design, fits: Sequence[Fit | None], split: Column) -> dict[tuple[int, str], float | None]:
-    """The exact AUC by fit index and split. ``split`` derives from ``model`` and ``part``; null leaves a row out."""
-    scored = fitted_margins(design, fits).withColumn(SPLIT, split).where(F.col(SPLIT).isNotNull())
+                if split := split_of(number, block.part):
+                    margin = coefs[0] + (coefs[1:, None] * encode(block)).sum(axis=0)
+                    yield pa.record_batch(
+                        {
+                            "model": np.full(len(margin), number, np.int32),
+                            SPLIT: pa.repeat(split, len(margin)),
+                            "margin": margin.round(MARGIN_DECIMALS),
+                            "event": block.events.astype(np.int8),
+                        }
+                    )
+
+    return design.map_blocks(score, f"model int, {SPLIT} string, margin double, event tinyint")
+
+
+def fitted_aucs(
+    design: Design, fits: Sequence[Fit | None], split_of: SplitOf = split_of_part
+) -> dict[tuple[int, str], float | None]:
+    """The exact AUC by fit index and split."""
     by = ["model", SPLIT]
-    return {(row.model, row[SPLIT]): row.auc for row in auc(margin_counts(scored, F.col("event"), by), by).collect()}
+    counts = margin_counts(fitted_margins(design, fits, split_of), F.col("event"), by)
+    return {(row.model, row[SPLIT]): row.auc for row in auc(counts, by).collect()}

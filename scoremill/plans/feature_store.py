@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.errors import InputError
+from scoremill.operators.features import union_all
 from scoremill.operators.history import HISTORIES, History, HistoryTables
-from scoremill.operators.summaries import LOADED_ON, merge_summaries, summarise, summary_features
-from scoremill.session import cached
+from scoremill.operators.lookup import as_filter
+from scoremill.operators.summaries import LOADED_ON, summarise
 from scoremill.settings import KEY
 from scoremill.sources.incremental import KeyedTable
 
@@ -37,17 +38,13 @@ class FeatureStore:
             return False
         if self.is_empty and (absent := [history.table for history in self._histories if history not in delivery]):
             raise InputError(f"the first delivery lacks the tables: {', '.join(absent)}")
+        earlier = None
+        if not self.is_empty:
+            earlier = self._table.rows_of(as_filter(union_all(rows.select(self._key) for rows in delivery.values())))
         numbers = dict.fromkeys(["first_delivery", "last_delivery"], F.lit(len(self._table.batches)))
-        summaries = [
-            summarise(rows, history, self._key, greatest=[LOADED_ON]).withColumns(numbers)
-            for history, rows in delivery.items()
-        ]
-        delivered = summaries[0] if len(summaries) == 1 else self._merged(summaries, list(delivery))
-        if self.is_empty:
-            self._save(delivered, name)
-            return True
-        with cached(delivered):
-            self._save(self._merged([delivered, self._table.rows_of(delivered)], self._histories), name)
+        numbered = {history: rows.withColumns(numbers) for history, rows in delivery.items()}
+        carried = {LOADED_ON: F.max, "first_delivery": F.min, "last_delivery": F.max}
+        self._table.upsert(summarise(numbered, self._histories, self._key, earlier, carried), name)
         return True
 
     def read(self) -> DataFrame:
@@ -63,11 +60,3 @@ class FeatureStore:
         features = (name for history in self._histories for name in history.names)
         last_loaded_on = F.col(LOADED_ON).alias("last_loaded_on")
         return self._table.read().select(self._key, last_loaded_on, change_kind.alias("change_kind"), *features)
-
-    def _merged(self, summaries: Sequence[DataFrame], histories: Sequence[History]) -> DataFrame:
-        extremes = {LOADED_ON: F.max, "first_delivery": F.min, "last_delivery": F.max}
-        also = (extreme(name).alias(name) for name, extreme in extremes.items())
-        return merge_summaries(summaries, histories, self._key, *also)
-
-    def _save(self, summaries: DataFrame, name: str) -> None:
-        self._table.upsert(summaries.select("*", *summary_features(self._histories)), name)

@@ -14,7 +14,7 @@ from scoremill.operators.features import has_column, require_columns, select_col
 from scoremill.operators.logistic import COEFFICIENT_STATS, Fit, Problem, fit_all
 from scoremill.operators.metrics import auc, classification_report, margin_counts, side_by_side
 from scoremill.operators.scorecard import POINTS
-from scoremill.operators.training import TRAINING, fitted_margins, part_of_split, refit_significant, split_of_part
+from scoremill.operators.training import TRAINING, fitted_margins, part_of_split, refit_significant
 from scoremill.plans.outputs import Outputs, publish_report
 from scoremill.settings import DEFAULTS, SPLIT, Settings
 from scoremill.sources.models import save_feature_list, save_scorecards
@@ -70,7 +70,7 @@ def build_model(
         [final] = refit_significant(design, [first], settings.p_value_threshold)
         if final is None:
             log.warning("there is no model, because the training rows do not hold both classes")
-        scored = fitted_margins(design, [final]).withColumn(SPLIT, split_of_part(F.col("part")))
+        scored = fitted_margins(design, [final])
         n_train, n_train_events = design.totals(TRAINING)
         saved = outputs.save(
             {

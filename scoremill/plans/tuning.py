@@ -51,7 +51,7 @@ def tune(features: DataFrame, grid: Mapping[str, Sequence], settings: Settings =
     with Design(features, (rule for rules in binnings for rule in rules), settings.label, part) as design:
         trials = [Trial(TRAINING, point, rules) for point, rules in zip(points, binnings, strict=True)]
         fits = refit_significant(design, train(design, trials)[1], settings.p_value_threshold)
-        aucs = fitted_aucs(design, fits, F.when(F.col("part") == 1, VALIDATION).when(F.col("part") == 2, TEST))
+        aucs = fitted_aucs(design, fits, lambda _, part: (None, VALIDATION, TEST)[part])
 
     names = [fit.features if fit else [] for fit in fits]
     rated = [at for at in range(len(points)) if aucs.get((at, VALIDATION)) is not None]

@@ -25,7 +25,6 @@ from scoremill.operators.training import (
     fitted_margins,
     part_of_split,
     select_features,
-    split_of_part,
     train,
 )
 from scoremill.settings import DEFAULTS, SPLIT, TEST, TRAIN, Settings
@@ -43,7 +42,7 @@ def cross_validate(
     dealt = rows.withColumn("fold", deal_folds(rows, folds, settings))
     with Design(dealt, binnings, settings.label, F.col("fold")) as design:
         _, fits = train(design, [Trial(frozenset(range(folds)) - {fold}, settings) for fold in range(folds)])
-        aucs = fitted_aucs(design, fits, F.when(F.col("part") == F.col("model"), TEST))
+        aucs = fitted_aucs(design, fits, lambda model, fold: TEST if fold == model else None)
         report = [(fold, *design.totals(frozenset({fold})), aucs.get((fold, TEST))) for fold in range(folds)]
     probability = probability_of(margin_of_chosen([fit.scorecard if fit else None for fit in fits], "fold"))
     scores = dealt.select(column(settings.key), column(settings.label), "fold", probability.alias("probability"))
@@ -56,10 +55,15 @@ def walk_forward(
     """For each period between two rising ``boundaries``, train on everything before it and test on the period."""
     passed = sum(((~is_before(settings.time_column, day)).cast("int") for day in boundaries), F.lit(0))
     earlier = [frozenset(range(period + 1)) for period in range(len(boundaries) - 1)]
-    split = F.when(F.col("part") <= F.col("model"), TRAIN).when(F.col("part") == F.col("model") + 1, TEST)
+
+    def split_of(period: int, part: int) -> str | None:
+        if part <= period:
+            return TRAIN
+        return TEST if part == period + 1 else None
+
     with Design(rows, binnings, settings.label, passed) as design:
         _, fits = train(design, [Trial(cohort, settings) for cohort in earlier])
-        aucs = fitted_aucs(design, fits, split)
+        aucs = fitted_aucs(design, fits, split_of)
         report = [
             (
                 boundaries[period],
@@ -87,7 +91,7 @@ def sweep_thresholds(
     grid = [replace(settings, iv_threshold=iv, corr_limit=limit) for iv in iv_thresholds for limit in corr_limits]
     with Design(rows, binnings, settings.label, part_of_split(split)) as design:
         _, fits = train(design, [Trial(TRAINING, point) for point in grid])
-        aucs = fitted_aucs(design, fits, split_of_part(F.col("part")))
+        aucs = fitted_aucs(design, fits)
     features = [fit.features if fit else [] for fit in fits]
     report = (
         (point.iv_threshold, point.corr_limit, len(names), ",".join(names), aucs.get((at, TRAIN)), aucs.get((at, TEST)))
@@ -113,7 +117,7 @@ def search_penalty(
     with Design(rows, binnings, settings.label, part_of_split(split)) as design:
         [selection] = select_features(design, [Trial(TRAINING, settings)])
         fits = fit_all(design, [Problem(TRAINING, selection.kept, penalty) for penalty in penalties])
-        groups = fitted_margins(design, fits).groupBy("model", split_of_part(F.col("part")).alias(SPLIT))
+        groups = fitted_margins(design, fits).groupBy("model", SPLIT)
         means = groups.agg(F.avg(log_loss(F.col("margin"), F.lit(1), F.col("event"))))
         losses = {(model, its_split): loss for model, its_split, loss in means.collect()}
     tested = [at for at in range(len(fits)) if (at, TEST) in losses]

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from scoremill.operators import binning, bucketing
 from scoremill.operators.category_prebins import categorical_prebins, number_categories
-from scoremill.operators.features import NUMERIC, feature_kinds, features_of_kind, select_columns
+from scoremill.operators.features import NUMERIC, feature_kinds, features_of_kind
 from scoremill.operators.history import HISTORY_DECIMALS
 from scoremill.operators.merging import merge_prebins
 from scoremill.operators.numeric_prebins import numeric_prebins
 from scoremill.operators.quantile_prebins import quantile_cuts, sketched_prebins
-from scoremill.session import fresh_folder, pinned
-from scoremill.settings import DEFAULTS, KEY, LABEL
+from scoremill.session import fresh_folder
+from scoremill.settings import DEFAULTS, KEY
 from scoremill.sources.models import save_bins
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import computed, write_table
@@ -69,7 +69,6 @@ def approx_supervised_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly optimal monotonic cuts for all numeric form and history features, from sketches, with their true iv."""
     table = Portfolio(spark, data_dir).features
     names = features_of_kind(table, NUMERIC)
-    numbers = pinned(select_columns(table, [LABEL, *names]))
-    merged = merge_prebins(sketched_prebins(numbers, decimals=HISTORY_DECIMALS))
+    merged = merge_prebins(sketched_prebins(table, decimals=HISTORY_DECIMALS))
     cuts = (F.get("cuts", at).alias(f"cut_{at + 1}") for at in range(DEFAULTS.max_buckets - 1))
     return bucketing.bucket_summary(merged, dict.fromkeys(names, NUMERIC)).select("feature", "n", *cuts, "iv")

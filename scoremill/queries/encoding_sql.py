@@ -26,7 +26,8 @@ FROM (
 
 CORRELATION_MATRIX = f"""
 WITH encoded AS MATERIALIZED (
-    SELECT sk_id_curr, feature, woe FROM {buckets("applications", "sk_id_curr")} JOIN {weights()} USING (feature, bucket))
+    SELECT sk_id_curr, feature, woe
+    FROM {buckets("applications", "sk_id_curr")} JOIN {weights()} USING (feature, bucket))
 SELECT *
 FROM (SELECT feature_a, unnest({list(FORM_TYPES)}) AS feature_b FROM (SELECT unnest({list(FORM_TYPES)}) AS feature_a))
 LEFT JOIN (

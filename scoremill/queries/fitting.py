@@ -89,9 +89,12 @@ def backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     with _form_design(spark, data_dir) as design:
         start = Problem(WHOLE, informative(design.weights(WHOLE), DEFAULTS.iv_threshold), DEFAULTS.penalty)
         fits = eliminate_backward(design, start, DEFAULTS.p_value_threshold)
-    last_seen = {term.term: (number, term) for number, fit in enumerate(fits, 1) for term in fit.stats}
-    rows = ((term.term, number if number < len(fits) else None, term.coef, term.z) for number, term in last_seen.values())
-    return small_frame(spark, rows, "term string, removed_in_round int, coef double, z double")
+    last_seen = {
+        term.term: (term.term, number if number < len(fits) else None, term.coef, term.z)
+        for number, fit in enumerate(fits, 1)
+        for term in fit.stats
+    }
+    return small_frame(spark, last_seen.values(), "term string, removed_in_round int, coef double, z double")
 
 
 def selection_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ SELECT split, n_rows, n_features + 3 AS n_columns, n_features
 FROM (SELECT unnest(['train', 'test']) AS split, unnest([drawn - held_out, held_out]) AS n_rows, n_features FROM sizes)
 WHERE n_rows > 0"""
 
-_KNOWN_ON_THE_DAY = "(SELECT past.* FROM {} past JOIN applications USING (sk_id_curr) WHERE loaded_on <= applied_at::DATE)"
+_KNOWN_ON_THE_DAY = """(
+    SELECT past.* FROM {} past JOIN applications USING (sk_id_curr) WHERE loaded_on <= applied_at::DATE)"""
 _LATE_ROWS = f"""(
     SELECT sk_id_curr, count(*) FILTER (loaded_on > applied_at::DATE) AS late_rows
     FROM applications LEFT JOIN {HISTORY_ROWS} USING (sk_id_curr) GROUP BY sk_id_curr)"""

@@ -1,7 +1,5 @@
 """Reading, inspecting, sampling and saving the raw tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ def scan_parquet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         needed_columns(rows, history).select(F.lit(history.table).alias("table_name"), "*")
         for history, rows in Portfolio(spark, data_dir).histories.items()
     )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+    return features.union_all(scans)
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
         profiling.distinct_estimates(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in {APPLICATIONS: portfolio.applications, **histories}.items()
     )
-    return reduce(DataFrame.unionByName, estimates)
+    return features.union_all(estimates)
 
 
 def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:

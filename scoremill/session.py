@@ -21,8 +21,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Bucketing dozens of features in one generated method passes the size that the JVM still compiles.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,20 +32,23 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in Spark's local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise InputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="scoremill-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scoremill-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

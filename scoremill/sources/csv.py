@@ -141,7 +141,8 @@ def without_headers(text: DataFrame) -> DataFrame:
             previous = opening
 
     file_id = F.xxhash64("_metadata.file_path").bitwiseOR(1)
-    marked = text.select("value", F.when(F.col("_metadata.file_block_start") == 0, file_id).otherwise(0).alias("opening"))
+    opened_file = F.when(F.col("_metadata.file_block_start") == 0, file_id).otherwise(0)
+    marked = text.select("value", opened_file.alias("opening"))
     return marked.mapInArrow(drop_first_lines, "value string").where(F.col("value") != "")
 
 

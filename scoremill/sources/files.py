@@ -10,7 +10,7 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``, which may be a URI."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def escape_glob(path: str) -> str:

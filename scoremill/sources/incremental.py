@@ -6,7 +6,6 @@ recognised and skipped. A table may have one writer at a time, and any number of
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoremill.errors import InputError
+from scoremill.operators.features import union_all
 from scoremill.session import cached
 from scoremill.sources.files import child, escape_glob, file_names, write_text
 from scoremill.sources.tables import read_table, small_frame
@@ -117,7 +117,8 @@ class KeyedTable(BatchTable):
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys only."""
-        return self._newest([self._match(layer, keys, "left_semi") for layer in self._layers()])
+        matching = self._match(self._stack(self._layers()), keys, "left_semi")
+        return self._newest(matching) if len(self._live()) > 1 else matching.drop("_layer")
 
     def _layers(self) -> list[DataFrame]:
         return [self._scan([batch]) for batch in self._live()] or [self._scan([])]
@@ -127,15 +128,16 @@ class KeyedTable(BatchTable):
         oldest, *newer = layers
         if not newer:
             return oldest
-        changes = self._newest(newer)
-        return self._match(oldest, changes, "left_anti").unionByName(changes)
-
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(layers)))
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_age"))
-        return stacked.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
+        changes = self._stack(newer)
+        return self._match(oldest, changes, "left_anti").unionByName(self._newest(changes))
+
+    @staticmethod
+    def _stack(layers: Sequence[DataFrame]) -> DataFrame:
+        return union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_layer")))
+        return stacked.withColumn("_place", place).where(F.col("_place") == 1).drop("_layer", "_place")
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select(*(F.col(key).alias(f"_{key}") for key in self._keys))

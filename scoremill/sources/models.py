@@ -99,7 +99,8 @@ def load_scorecards(spark: SparkSession, folder: str) -> dict[str, Scorecard]:
 
 def read_scorecards(spark: SparkSession, bins_path: str, terms_path: str) -> dict[str, Scorecard]:
     """The scorecards that a table of ``BINS`` and a table of ``TERMS`` describe, by name."""
-    bins, terms = concurrently(spark, [lambda: load_bins(spark, bins_path), read_table(spark, terms_path, TERMS).collect])
+    readers = [lambda: load_bins(spark, bins_path), lambda: read_table(spark, terms_path, TERMS).collect()]
+    bins, terms = concurrently(spark, readers)
     models = defaultdict(dict)
     for row in _in_order(terms, "term"):
         models[row.model_name][row.term] = row

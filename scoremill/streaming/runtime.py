@@ -7,12 +7,14 @@ the executors' disks and in the checkpoint, and not on the heap.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from scoremill.session import is_single_machine
 from scoremill.sources.files import child, escape_glob, has_glob_characters
 from scoremill.sources.incremental import BatchTable, KeyedTable
 from scoremill.sources.tables import read_table
@@ -27,6 +29,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def arriving_rows(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files in the folder ``path``, present and future, as a stream. A single file works too."""
@@ -89,14 +93,18 @@ class StreamJob:
         return self.read()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.option("checkpointLocation", child(self.folder, "checkpoint")).start()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so those that the user left open are set only till then."""
-    left_open = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Stateful partitions are never coalesced, and each has a store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in left_open.items():
         spark.conf.set(name, value)
     try:

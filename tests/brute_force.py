@@ -135,8 +135,8 @@ def learn_bins(folder, keys=None):
 
 def learned_buckets(folder, keys=None):
     """All rows of the feature table, bucketed by ``learn_bins``."""
-    table = feature_table(folder)
-    return pd.DataFrame({name: bins.buckets(table[name]) for name, bins in learn_bins(folder, keys).items()}, table.index)
+    table, learned = feature_table(folder), learn_bins(folder, keys)
+    return pd.DataFrame({name: bins.buckets(table[name]) for name, bins in learned.items()}, table.index)
 
 
 def logistic_fit(inputs, labels, penalty=1.0):

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -21,7 +21,7 @@ def rows_of(result):
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Both hold the same rows in any order. Floats may differ by ``tolerance``; NaN equals nothing."""
+    """Both hold the same rows in any order. Floats may differ by ``tolerance``; NaN is not null."""
 
     def sort_key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -29,7 +29,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
     def same(left, right):
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
         return type(left) is type(right) and left == right
 
     actual, expected = sorted(rows_of(actual), key=sort_key), sorted(rows_of(expected), key=sort_key)

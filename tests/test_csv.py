@@ -12,7 +12,7 @@ from scoremill.plans.ingest import convert_folder, describe_folder, load_deliver
 from scoremill.sources.csv import infer_csv, without_headers
 from scoremill.sources.schemas import PAYMENTS_CSV
 from scoremill.sources.tables import read_csv, write_csv
-from tests.helpers import assert_same_rows, rows_of, saved_rows
+from tests.helpers import assert_same_rows, saved_rows
 from tests.portfolios import TRICKY_TEXTS
 
 PAYMENT_LINES = {
@@ -60,7 +60,8 @@ def test_one_odd_value_decides_a_columns_type(spark, tmp_path):
     lines = [",".join(f"c{at}" for at in range(len(last))), *[",".join("1" * len(last))] * 50, ",".join(last)]
     table = infer_csv(spark, write_lines(tmp_path / "types.csv", lines))
     expected = [data_type for data_type, values in odd_values.items() for _ in values]
-    assert [column.data_type for column in table.columns] == [data_type for _, data_type in table.rows().dtypes] == expected
+    assert [column.data_type for column in table.columns] == expected
+    assert [data_type for _, data_type in table.rows().dtypes] == expected
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -143,7 +144,8 @@ def test_lines_are_loaded_or_quarantined_with_the_first_reason_that_applies(spar
 def test_exactly_the_first_line_of_each_file_is_a_header(spark, tmp_path, session_settings, split_bytes):
     for size in range(20):
         write_lines(tmp_path / f"{size}.csv", ["same"] * size)
-    session_settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    session_settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     assert without_headers(spark.read.text(str(tmp_path))).count() == sum(range(19))
 
 

@@ -55,7 +55,8 @@ def test_scaling_puts_the_base_score_at_the_base_odds(spark):
     [scores] = rows_of(spark.range(1).select(*(exact_score(F.lit(-math.log(odds)), scale) for odds in (50, 100))))
     assert scores == pytest.approx((600, 640))
     scored = SMALL_MODEL.apply(small_frame(spark, [(45.0, "own"), (None, "boat")], "age double, home string"), scale)
-    assert all(abs(whole - exact) <= 1 for whole, exact in scored.select("score", exact_score(F.col("margin"), scale)).collect())
+    both = scored.select("score", exact_score(F.col("margin"), scale))
+    assert all(abs(whole - exact) <= 1 for whole, exact in both.collect())
 
 
 def test_reasons_tie_by_name_and_a_perfect_form_has_none(spark):

@@ -56,7 +56,7 @@ def test_one_feature_fit_has_the_known_coefficients(graded, penalty, intercept,
 def test_one_feature_scorecard_has_the_known_weights_points_and_auc(graded):
     with Design(graded, [GRADE]) as design:
         [selection], [fit] = train(design, [Trial()])
-        assert fitted_aucs(design, [fit], F.lit("all")) == {(0, "all"): 0.71875}
+        assert fitted_aucs(design, [fit]) == {(0, "train"): 0.71875}
     [weights], [term] = selection.kept, fit.scorecard.terms
     assert weights.by_bucket == pytest.approx({0: 0.810920, 1: 0.223135, 2: -1.386287}, abs=1e-6)
     assert weights.iv == pytest.approx(0.787212, abs=1e-6)
@@ -226,7 +226,8 @@ def test_walk_forward_equals_brute_force(spark, data_dir):
     for number in range(1, 5):
         earlier, within = (quarters < f"2024Q{number}").to_numpy(), (quarters == f"2024Q{number}").to_numpy()
         model, sizes = form_study(data_dir, earlier).fit(), (int(earlier.sum()), int(within.sum()))
-        expected.append((date(2024, 3 * number - 2, 1), *sizes, len(model.names), model.auc(earlier), model.auc(within)))
+        aucs = model.auc(earlier), model.auc(within)
+        expected.append((date(2024, 3 * number - 2, 1), *sizes, len(model.names), *aucs))
     assert_same_rows(fitting.walk_forward_validation(spark, data_dir), expected)
 
 

@@ -20,7 +20,8 @@ from tests.helpers import assert_same_rows, plain_sql, report_lines, rows_of, sa
 PARQUET_OUTPUTS = [
     *(f"prepare/{name}" for name in ("applications", "features", "labels")),
     *(f"encode/{name}" for name in ("bins", "bucketed", "bucketed_informative", "bucket_summary", "weights")),
-    *("encode/model_input", "encode/kept_features", "model/significant_features", "model/first/bins", "model/final/bins"),
+    *(f"encode/{name}" for name in ("model_input", "kept_features")),
+    *(f"model/{name}" for name in ("significant_features", "first/bins", "final/bins")),
 ]
 
 
@@ -125,7 +126,8 @@ def test_with_no_feature_left_the_model_is_the_event_rate(spark, tiny_dir, tmp_p
     settings = replace(DEFAULTS, iv_threshold=100.0)
     results = RunFolder(spark, str(tmp_path)).run("scorecard", Portfolio(spark, tiny_dir), settings)
     modelled = results["model"]
-    [row] = modelled.final.scorecard.apply(results["prepare"].features).select("probability", "score").distinct().collect()
+    scored = modelled.final.scorecard.apply(results["prepare"].features)
+    [row] = scored.select("probability", "score").distinct().collect()
     assert row.probability == pytest.approx(modelled.n_train_events / modelled.n_train) and row.score > 100
     assert [entry.feature for entry in modelled.points.collect()] == ["const"] and modelled.metrics.test_auc == 0.5
 
@@ -153,7 +155,8 @@ def test_a_run_saves_consistent_outputs(spark, finished_run):
     assert report_lines(finished_run / "model/metrics")[:-1] == ["train_auc,test_auc,train_gini,test_gini"]
     assert len(report_lines(finished_run / "model/classification_report")) == 11
     assert len(report_lines(finished_run / "model/coefficient_stats")) == len(kept) + 2
-    assert report_lines(finished_run / "model/points")[0] == "feature,bucket,bucket_label,n,woe,coef,contribution,points"
+    header, *_ = report_lines(finished_run / "model/points")
+    assert header == "feature,bucket,bucket_label,n,woe,coef,contribution,points"
 
 
 @pytest.mark.parametrize("stop_after", ["prepare/labels", "encode/bins", "model/final"])
@@ -193,7 +196,8 @@ def test_labels_of_test_rows_never_affect_the_model(spark, ordinary_dir, tmp_pat
     applications = tables_by_name["applications"]
     is_late = pc.greater_equal(applications["applied_at"].cast("date32"), jobs.TEST_FROM)
     flipped = pc.if_else(is_late, pc.subtract(1, applications["target"]), applications["target"])
-    other_dir = portfolios.write(tables_by_name | {"applications": applications.set_column(1, "target", flipped)}, tmp_path)
+    tables_by_name["applications"] = applications.set_column(1, "target", flipped)
+    other_dir = portfolios.write(tables_by_name, tmp_path)
     usual, changed = (jobs.scorecard_out_of_time(spark, folder).drop("target") for folder in (ordinary_dir, other_dir))
     assert_same_rows(changed, usual)
 
@@ -230,8 +234,8 @@ def test_csv_exports_with_upper_case_names_and_no_sequence_go_all_the_way(spark,
     assert sorted(path.name for path in (tmp_path / "run").iterdir()) == ["encode", "prepare"]
     assert main(["model", *common, "--output", str(tmp_path / "run")]) == 0
     assert_same_model(spark, tmp_path / "run/model", finished_run / "model")
-    scoring = ["--model", str(tmp_path / "run/model/final"), "--table", "applications", "--output", str(tmp_path / "out")]
-    assert main(["score", *common, *scoring]) == 0
+    scoring = ["--model", str(tmp_path / "run/model/final"), "--table", "applications"]
+    assert main(["score", *common, *scoring, "--output", str(tmp_path / "out")]) == 0
     assert len(saved_rows(tmp_path / "out")) == applications.num_rows
 
 

@@ -1,5 +1,6 @@
 """Every query that plain SQL can state gives the same columns, types and rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -18,18 +19,27 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-def assert_matches_sql(result, folder, statement):
-    actual, expected = result.toArrow(), plain_sql(folder, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+@pytest.fixture(scope="module")
+def results(spark, any_dir, request):
+    """The outcome of each selected query. Small Spark jobs mostly wait for each other, so several run at once."""
+    parameters = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        queries = dict.fromkeys(chosen["query"] for chosen in parameters)
+        return {query: pool.submit(lambda run: run(spark, any_dir).toArrow(), query) for query in queries}
+
+
+def assert_matches_sql(actual, folder, statement):
+    expected = plain_sql(folder, statement)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_equals_its_plain_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), any_dir, statement)
+def test_query_equals_its_plain_sql(results, any_dir, query, statement):
+    assert_matches_sql(results[query].result(), any_dir, statement)
 
 
 def test_points_table_equals_its_plain_sql_and_describes_every_bucket(spark, any_dir):
     points = scoring.scorecard_points(spark, any_dir)
-    assert_matches_sql(points.drop("bucket_label"), any_dir, scoring_sql.POINTS_WITHOUT_LABELS)
+    assert_matches_sql(points.drop("bucket_label").toArrow(), any_dir, scoring_sql.POINTS_WITHOUT_LABELS)
     assert all(row.bucket_label for row in points.collect())

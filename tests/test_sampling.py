@@ -21,7 +21,9 @@ def applications(spark, size, key="id"):
     return spark.range(size).selectExpr(f"{key} AS sk_id_curr", "int(id % 10 = 3) AS target")
 
 
-@pytest.mark.parametrize(("size", "share", "drawn"), [(0, 0.5, 0), (1, 0.5, 0), (5, 0.5, 2), (7, 0.5, 4), (30, 1.0, 30)])
+@pytest.mark.parametrize(
+    ("size", "share", "drawn"), [(0, 0.5, 0), (1, 0.5, 0), (5, 0.5, 2), (7, 0.5, 4), (30, 1.0, 30)]
+)
 def test_sample_size_rounds_halves_to_even(spark, size, share, drawn):
     rows = applications(spark, size)
     assert rows.where(draw_sample(rows, replace(DEFAULTS, sample_share=share))).count() == drawn
@@ -81,7 +83,8 @@ def test_rank_search_finds_ranks_among_crowded_tied_and_extreme_values(spark):
 @pytest.mark.parametrize("bands", ["width", "range"])
 def test_banded_running_totals_equal_one_window_per_group(spark, bands, descending):
     random = np.random.default_rng(3)
-    columns = {"group": random.choice(["a", "b", None], 900), "x": random.normal(size=900), "n": random.integers(0, 5, 900)}
+    groups = random.choice(["a", "b", None], 900)
+    columns = {"group": groups, "x": random.normal(size=900), "n": random.integers(0, 5, 900)}
     rows = spark.createDataFrame(pa.table(columns))
     banded = band_by_width(rows, "x", 0.1) if bands == "width" else band_by_range(rows, "x", ["group"])
     whole = Window.partitionBy("group")

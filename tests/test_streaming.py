@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scoremill.operators import lookup
 from scoremill.operators.history import BUREAU
-from scoremill.operators.lookup import look_up
 from scoremill.queries import streams, streams_sql
 from scoremill.sources import incremental
 from scoremill.sources.schemas import PAYMENTS_CSV, STREAM_SCHEMAS
@@ -74,7 +74,8 @@ def test_a_batch_that_was_written_but_not_published_is_redone(spark, awkward_dir
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="the storage is away"):
         broken.setattr(incremental, "write_text", fail)
         getattr(streams, name)(spark, data, job)
-    assert_same_rows(getattr(streams, name)(spark, data, job), plain_sql(awkward_dir, getattr(streams_sql, name.upper())))
+    result = getattr(streams, name)(spark, data, job)
+    assert_same_rows(result, plain_sql(awkward_dir, getattr(streams_sql, name.upper())))
 
 
 def test_a_running_job_keeps_its_table_current_and_leaves_the_session_as_it_was(spark, tiny_dir, tmp_path):
@@ -112,7 +113,10 @@ def test_csv_files_are_loaded_once_each_across_restarts(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 10_000])
-def test_both_ways_to_look_up_equal_a_left_join(spark, max_broadcast_keys):
+def test_lookups_equal_plain_joins_with_and_without_a_broadcast(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     rows = spark.range(900).selectExpr("CASE WHEN id % 3 = 0 THEN 2 WHEN id % 50 > 0 THEN id END AS key", "id")
     table = spark.range(0, 2000, 2).selectExpr("id AS key", "id * 10 AS value")
-    assert_same_rows(look_up(rows, table, "key", "id", max_broadcast_keys), rows.join(table, "key", "left"))
+    assert_same_rows(lookup.look_up(rows, table, "key", "id"), rows.join(table, "key", "left"))
+    wanted = lookup.as_filter(rows.select("key"))
+    assert_same_rows(table.join(wanted, "key", "left_semi"), table.join(rows, "key", "left_semi"))
