@@ -84,18 +84,23 @@ def name_positions(stacked: DataFrame, names: Sequence[str]) -> DataFrame:
     return stacked.selectExpr(f"string({literal(list(names))}[position]) AS feature", *others)
 
 
-def value_counts(
-    frame: DataFrame, values: Mapping[str, str], value_type: str, event: Column | None = None, by: Sequence[str] = ()
+def position_counts(
+    frame: DataFrame, values: Sequence[str], value_type: str, event: Column | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count all features' values in one pass: ``feature, *by, value, n`` and, given an ``event`` flag, ``events``.
+    """Count the results of all SQL ``values`` in one pass: ``position, *by, value, n`` and, given a flag, ``events``.
 
-    ``values`` maps each feature to the SQL for its value. Counts are combined before the shuffle, so a value that most
-    rows share costs no more than any other.
+    Counts are combined before the shuffle, so a value that most rows share costs no more than any other.
     """
     keep = [*by] if event is None else [*by, event.alias("event")]
     counts = [F.count("*").alias("n")] + ([] if event is None else [F.sum("event").alias("events")])
-    stacked = stack(frame, list(values.values()), value_type, keep)
-    return name_positions(stacked.groupBy("position", *by, "value").agg(*counts), list(values))
+    return stack(frame, values, value_type, keep).groupBy("position", *by, "value").agg(*counts)
+
+
+def value_counts(
+    frame: DataFrame, values: Mapping[str, str], value_type: str, event: Column | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``position_counts``, but by ``feature``. ``values`` maps each feature to the SQL for its value."""
+    return name_positions(position_counts(frame, list(values.values()), value_type, event, by), list(values))
 
 
 def split_shapes(table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,9 +4,10 @@ One key, such as a dealer's pooled account, may own a large part of a table. Not
 sums and counts are combined before the shuffle, and each input partition passes on only its latest few rows per key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -155,28 +156,35 @@ def latest_features(rows: DataFrame, history: History, key: str = KEY, *also: Co
     return latest_rows(rows, history, key).groupBy(key).agg(*measures, *also)
 
 
-def history_features(rows: DataFrame, history: History, key: str = KEY) -> DataFrame:
-    """One row per non-null key with the measures of ``history``. Repeated rows each count."""
+def _feature_parts(rows: DataFrame, history: History, key: str) -> Iterator[DataFrame]:
+    """The measures over all rows and those over the latest rows, each for the same keys."""
     rows = needed_columns(rows, history, key)
-    over_all_rows = [measure.aggregate() for measure in history.measures if not measure.latest]
-    if not over_all_rows:
-        return latest_features(rows, history, key)
-    features = rows.groupBy(key).agg(*over_all_rows)
+    if over_all_rows := [measure.aggregate() for measure in history.measures if not measure.latest]:
+        yield rows.groupBy(key).agg(*over_all_rows)
     if history.depth:
-        features = features.join(latest_features(rows, history, key), key, "left").select(key, *history.names)
-    return features
+        yield latest_features(rows, history, key)
+
+
+def history_features(rows: DataFrame, history: History, key: str = KEY) -> DataFrame:
+    """One row per non-null key with the measures of ``history``. Repeated rows each count."""
+    features = reduce(lambda left, right: left.join(right, key, "left"), _feature_parts(rows, history, key))
+    return features.selectExpr(key, *history.names)
 
 
 def attach_history(applications: DataFrame, tables: HistoryTables, key: str = KEY) -> DataFrame:
     """``applications`` followed by the features of each history table.
 
     An application without rows in a table gets null in all of that table's columns, counts included: having no
-    history is information, and becomes a bucket of its own. All joins reuse the aggregations' partitioning by key.
+    history is information, and becomes a bucket of its own.
+
+    All joins reuse the aggregations' partitioning by key. Each aggregation is joined to the applications directly, so
+    Spark can hand it their filters on the key, and skip it if none of its columns is used.
     """
     enriched = nan_to_null(applications)
     for history, rows in tables.items():
-        enriched = enriched.join(history_features(rows, history, key), key, "left")
-    return enriched
+        for part in _feature_parts(rows, history, key):
+            enriched = enriched.join(part, key, "left")
+    return select_columns(enriched, [*applications.columns, *(name for history in tables for name in history.names)])
 
 
 def features_by_key(tables: HistoryTables, key: str = KEY) -> DataFrame:
@@ -185,5 +193,5 @@ def features_by_key(tables: HistoryTables, key: str = KEY) -> DataFrame:
     The tables' features are stacked and folded together in one aggregation. A chain of full outer joins would shuffle
     everything again after each join.
     """
-    stacked = union_all(history_features(rows, history, key) for history, rows in tables.items())
+    stacked = union_all(part for history, rows in tables.items() for part in _feature_parts(rows, history, key))
     return stacked.groupBy(key).agg(*(F.max(name).alias(name) for history in tables for name in history.names))

@@ -71,6 +71,39 @@ def approximate_auc(scored: DataFrame, event: Column, by: Sequence[str] = (), ma
     return auc(margin_counts(scored, event, by), by)
 
 
+def auc_difference(scored: DataFrame, event: Column, first: str, second: str) -> DataFrame:
+    """Compare two columns of margins on the same rows, by the paired test of DeLong et al. (1988).
+
+    One row: ``n, events``, ``<column>_auc`` for both, their ``difference`` (second minus first), ``std_err`` and ``z``.
+    A row's *placement* is the share of the other class that it is ranked correctly against. The AUC is the mean
+    placement, and the test needs only the variance of the placements' differences, so no pairs of rows are formed.
+    """
+    patterns = scored.groupBy(first, second).agg(F.sum(event).alias("bad"), F.sum(1 - event).alias("good"))
+    placed = patterns
+    for name in (first, second):
+        counts = patterns.groupBy(name).agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        placements = running_totals(band_by_width(counts, name, MARGIN_BAND), name, ["bad", "good"]).selectExpr(
+            name,
+            f"try_divide(running_good - good / 2, total_good) AS bad_{name}",
+            f"1 - try_divide(running_bad - bad / 2, total_bad) AS good_{name}",
+        )
+        placed = placed.join(placements, name, "left")
+
+    def variance_of_mean(group: str) -> str:
+        gap = f"({group}_{second} - {group}_{first})"
+        mean, mean_square = (f"try_divide(sum({group} * pow({gap}, {power})), sum({group}))" for power in (1, 2))
+        return f"try_divide(abs({mean_square} - pow({mean}, 2)), sum({group}) - 1)"
+
+    figures = placed.selectExpr(
+        "coalesce(sum(bad + good), 0) AS n",
+        "coalesce(sum(bad), 0) AS events",
+        *(f"try_divide(sum(bad * bad_{name}), sum(bad)) AS {name}_auc" for name in (first, second)),
+        f"try_divide(sum(bad * (bad_{second} - bad_{first})), sum(bad)) AS difference",
+        f"sqrt({variance_of_mean('bad')} + {variance_of_mean('good')}) AS std_err",
+    )
+    return figures.withColumn("z", F.try_divide("difference", "std_err"))
+
+
 def side_by_side(split_aucs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, train_auc, test_auc, train_gini, test_gini`` from the result of ``auc`` by split."""
     return split_aucs.groupBy(*by).agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scoremill.functions.columns import event_flag, number_sql
 from scoremill.functions.formulas import rows_needed
 from scoremill.operators.binning import MISSING_BUCKET
-from scoremill.operators.features import NUMERIC, features_of_kind, value_counts
+from scoremill.operators.features import NUMERIC, features_of_kind, position_counts
 from scoremill.operators.ordering import BAND, band_by_range
 from scoremill.operators.tree import Cells, grow_tree, thin
 from scoremill.settings import DEFAULTS, Settings
@@ -29,7 +29,7 @@ PREBINS = (
     "feature string, kind string, prebin int, lower_bound double, upper_bound double, category string, "
     "n bigint, events bigint"
 )
-CELLS = "feature string, lowest double, highest double, n bigint, events bigint"
+CELLS = "position int, lowest double, highest double, n bigint, events bigint"
 
 # About 64 MB of counts, which one task searches in a second or two.
 MAX_CELLS = 2_000_000
@@ -54,22 +54,25 @@ def numeric_prebins(
     """
     total = rows.count()
     min_leaf = max(rows_needed(settings.min_prebin_share, total), 1)
-    counts = value_counts(rows, numeric_values(rows, settings, decimals), "double", event_flag(settings.label))
-    cells = counts.selectExpr("feature", "value AS lowest", "value AS highest", "n", "events")
+    values = numeric_values(rows, settings, decimals)
+    counts = position_counts(rows, list(values.values()), "double", event_flag(settings.label))
+    cells = counts.selectExpr("position", "value AS lowest", "value AS highest", "n", "events")
     if total <= max_cells:
-        return grow_trees(cells, settings.max_prebins, min_leaf)
-    return _grow_thinned_trees(cells, settings.max_prebins, min_leaf, max_cells)
+        return grow_trees(cells, list(values), settings.max_prebins, min_leaf)
+    return _grow_thinned_trees(cells, list(values), settings.max_prebins, min_leaf, max_cells)
 
 
-def grow_trees(cells: DataFrame, max_leaves: int, min_leaf: int, even_cuts: int = 0) -> DataFrame:
-    """``PREBINS`` from a bounded number of ``CELLS`` per feature; a cell without bounds holds the missing values.
+def grow_trees(
+    cells: DataFrame, features: Sequence[str], max_leaves: int, min_leaf: int, even_cuts: int = 0
+) -> DataFrame:
+    """``PREBINS`` from a bounded number of ``CELLS`` per position in ``features``.
 
-    ``even_cuts`` adds that many evenly spaced cuts to the tree's own.
+    A cell without bounds holds the missing values. ``even_cuts`` adds that many evenly spaced cuts to the tree's own.
     """
     schema = arrow_schema(PREBINS)
 
     def grow(table: pa.Table) -> pa.Table:
-        shared = {"feature": table["feature"][0].as_py(), "kind": NUMERIC}
+        shared = {"feature": features[table["position"][0].as_py()], "kind": NUMERIC}
         missing = table.filter(pc.is_null(table["lowest"])).to_pylist()
         prebins = [shared | {"prebin": MISSING_BUCKET, "n": cell["n"], "events": cell["events"]} for cell in missing]
         if table.num_rows > len(missing):
@@ -83,37 +86,41 @@ def grow_trees(cells: DataFrame, max_leaves: int, min_leaf: int, even_cuts: int
                 prebins.append(shared | interval | {"prebin": number, "n": n, "events": events})
         return pa.Table.from_pylist(prebins, schema)
 
-    return cells.groupBy("feature").applyInArrow(grow, PREBINS)
+    # Features are dealt out in turn. With so few groups, hashing would often send the largest ones to the same task.
+    tasks = max(min(len(features), cells.sparkSession.sparkContext.defaultParallelism), 1)
+    return cells.repartitionById(tasks, "position").groupBy("position").applyInArrow(grow, PREBINS)
 
 
-def _grow_thinned_trees(cells: DataFrame, max_leaves: int, min_leaf: int, max_cells: int) -> DataFrame:
+def _grow_thinned_trees(
+    cells: DataFrame, features: Sequence[str], max_leaves: int, min_leaf: int, max_cells: int
+) -> DataFrame:
     """Grow the trees on thinned cells, and repeat until thinning provably changed nothing.
 
     Thinning keeps the best cut of every whole stretch. It can only hide one where the minimum leaf size allows part of
-    a stretch, that is ``min_leaf`` rows from a leaf's end. Those positions are marked and left unthinned in the next
+    a stretch, that is ``min_leaf`` rows from a leaf's end. Those places are marked and left unthinned in the next
     pass. Each pass settles at least one more split, and in practice nearly all.
     """
-    ordered = band_by_range(cells, "lowest", ["feature"])
+    ordered = band_by_range(cells, "lowest", ["position"])
     rows_before, sizes, distinct = {}, defaultdict(int), defaultdict(int)
-    pieces = ordered.groupBy("feature", BAND).agg(F.sum(F.expr("if(lowest IS NULL, 0, n)")), F.count("lowest"))
-    for feature, band, n, values in sorted(pieces.collect()):
-        rows_before[feature, band] = sizes[feature]
-        sizes[feature] += n
-        distinct[feature] += values
+    pieces = ordered.groupBy("position", BAND).agg(F.sum(F.expr("if(lowest IS NULL, 0, n)")), F.count("lowest"))
+    for position, band, n, values in sorted(pieces.collect()):
+        rows_before[position, band] = sizes[position]
+        sizes[position] += n
+        distinct[position] += values
 
-    # A stretch keeps a dozen or two corners, and every pass marks twice as many positions as there are leaves.
+    # A stretch keeps a dozen or two corners, and every pass marks twice as many places as there are leaves.
     stretches, reach = max(max_cells // 128, 1), max_cells // (32 * max_leaves)
-    strides = {feature: sizes[feature] // stretches for feature in sizes if distinct[feature] > max_cells}
-    marks = {feature: np.empty(0, np.int64) for feature in strides}
+    strides = {position: sizes[position] // stretches for position in sizes if distinct[position] > max_cells}
+    marks = {position: np.empty(0, np.int64) for position in strides}
     prebins: dict[str, list[Row]] = {}
     pending = list(sizes)
     while pending:
-        thinned = _thin_partitions(ordered.where(F.col("feature").isin(pending)), rows_before, strides, marks, reach)
-        grown = sorted(grow_trees(thinned, max_leaves, min_leaf).collect(), key=itemgetter("feature", "prebin"))
+        thinned = _thin_partitions(ordered.where(F.col("position").isin(pending)), rows_before, strides, marks, reach)
+        grown = sorted(grow_trees(thinned, features, max_leaves, min_leaf).collect())
         prebins |= {feature: list(leaves) for feature, leaves in groupby(grown, itemgetter("feature"))}
-        unmarked = {feature: _unmarked_limits(prebins[feature], min_leaf, marks[feature], reach) for feature in marks}
-        marks = {feature: np.union1d(marks[feature], unmarked[feature]) for feature in marks}
-        pending = [feature for feature, limits in unmarked.items() if len(limits)]
+        unmarked = {at: _unmarked_limits(prebins[features[at]], min_leaf, marks[at], reach) for at in marks}
+        marks = {position: np.union1d(marks[position], unmarked[position]) for position in marks}
+        pending = [position for position, limits in unmarked.items() if len(limits)]
     return small_frame(cells.sparkSession, (leaf for leaves in prebins.values() for leaf in leaves), PREBINS)
 
 
@@ -125,33 +132,33 @@ def _unmarked_limits(leaves: Sequence[Row], min_leaf: int, marks: np.ndarray, re
 
 def _thin_partitions(
     ordered: DataFrame,
-    rows_before: Mapping[tuple[str, int], int],
-    strides: Mapping[str, int],
-    marks: Mapping[str, np.ndarray],
+    rows_before: Mapping[tuple[int, int], int],
+    strides: Mapping[int, int],
+    marks: Mapping[int, np.ndarray],
     reach: int,
 ) -> DataFrame:
-    """Thin the cells of the features in ``strides`` where they lie, batch by batch, and keep all other cells."""
+    """Thin the cells of the positions in ``strides`` where they lie, batch by batch, and keep all other cells."""
 
     def thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (feature, band), runs in groupby(_runs(batches), itemgetter(0)):
-            rule = strides[feature], marks[feature], reach
-            position, survivors = rows_before[feature, band], []
+        for (position, band), runs in groupby(_runs(batches), itemgetter(0)):
+            rule = strides[position], marks[position], reach
+            passed, survivors = rows_before[position, band], []
             for _, cells in runs:
-                survivors.append(thin(cells, position, *rule))
-                position += int(cells.n.sum())
-            whole = thin(Cells(*map(np.concatenate, zip(*survivors, strict=True))), rows_before[feature, band], *rule)
-            yield pa.record_batch({"feature": pa.repeat(feature, len(whole.n)), **whole._asdict()})
+                survivors.append(thin(cells, passed, *rule))
+                passed += int(cells.n.sum())
+            whole = thin(Cells(*map(np.concatenate, zip(*survivors, strict=True))), rows_before[position, band], *rule)
+            yield pa.record_batch({"position": np.full(len(whole.n), position, np.int32), **whole._asdict()})
 
-    too_fine = F.col("feature").isin(list(strides)) & F.col("lowest").isNotNull()
+    too_fine = F.col("position").isin(list(strides)) & F.col("lowest").isNotNull()
     return ordered.where(too_fine).mapInArrow(thin_partition, CELLS).unionByName(ordered.where(~too_fine).drop(BAND))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Cells]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Cells]]:
     """Cut the sorted batches of one band wherever the feature changes."""
     for batch in batches:
-        for feature in batch["feature"].unique():
-            run = batch.filter(pc.equal(batch["feature"], feature))
-            yield (feature.as_py(), run[BAND][0].as_py()), _cells_of(run)
+        for position in batch["position"].unique():
+            run = batch.filter(pc.equal(batch["position"], position))
+            yield (position.as_py(), run[BAND][0].as_py()), _cells_of(run)
 
 
 def _cells_of(columns: pa.Table | pa.RecordBatch) -> Cells:

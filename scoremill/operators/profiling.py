@@ -1,12 +1,15 @@
 """Getting to know raw columns before any binning."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scoremill.functions.columns import event_flag, is_floating, nan_to_null
-from scoremill.functions.sql_text import identifier, literal
+from scoremill.functions.columns import event_flag, is_floating, number_sql
+from scoremill.functions.sql_text import identifier
 from scoremill.operators.category_prebins import category_counts
-from scoremill.operators.features import feature_kinds, one_row_each, value_counts
+from scoremill.operators.features import feature_kinds, one_row_each, stack, union_all, value_counts
 from scoremill.operators.metrics import auc
 from scoremill.operators.numeric_prebins import numeric_values
 from scoremill.operators.ordering import band_by_range, running_totals
@@ -57,15 +60,20 @@ def feature_gini(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return one_row_each(ginis, "feature", values).fillna(0, ["n", "events"])
 
 
-def distinct_estimates(rows: DataFrame) -> DataFrame:
-    """``column_name, n_values, approx_distinct`` for every column, from one pass with a HyperLogLog sketch each."""
+def distinct_estimates(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, n_values, approx_distinct`` from one pass, with a HyperLogLog sketch per column."""
 
-    def estimate(name: str) -> str:
-        value = identifier(name)
-        # Hashing gives one sketch input for all types, and adding zero makes -0.0 equal to 0.0.
-        hashed = f"xxhash64({value} + 0)" if is_floating(rows.schema[name].dataType) else f"xxhash64({value})"
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, {hashed}), {SKETCH_BITS})"
-        return f"struct({literal(name)}, count({value}), hll_sketch_estimate({sketch}))"
+    def hashed(field: T.StructField) -> str:
+        # Hashing gives the sketch one input type, and adding zero makes -0.0 equal to 0.0.
+        value = f"{number_sql(field.name)} + 0" if is_floating(field.dataType) else identifier(field.name)
+        return f"if({value} IS NULL, NULL, xxhash64({value}))"
 
-    estimates = nan_to_null(rows).selectExpr(f"array({', '.join(map(estimate, rows.columns))}) AS estimates")
-    return estimates.selectExpr("inline(estimates) AS (column_name, n_values, approx_distinct)")
+    columns, hashes = [], []
+    for name, rows in tables.items():
+        stacked = stack(rows, list(map(hashed, rows.schema)), "bigint")
+        hashes.append(stacked.withColumn("position", F.col("position") + len(columns)))
+        columns += [(position, name, column) for position, column in enumerate(rows.columns, len(columns))]
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("approx_distinct")
+    figures = union_all(hashes).groupBy("position").agg(F.count("value").alias("n_values"), estimate)
+    names = small_frame(figures.sparkSession, columns, "position int, table_name string, column_name string")
+    return names.join(F.broadcast(figures), "position", "left").drop("position").fillna(0)

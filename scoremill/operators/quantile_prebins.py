@@ -60,7 +60,7 @@ def sketched_prebins(
         grids = {sketch.feature: np.unique([*(sketch.cuts or []), np.inf]) for sketch in sketches}
         min_leaf = rows_needed(settings.min_prebin_share, max((sketch.n_rows for sketch in sketches), default=0))
         cells = _count_on_grids(numbers, settings.label, grids)
-        return computed(grow_trees(cells, settings.max_prebins, max(min_leaf, 1), even_cuts))
+        return computed(grow_trees(cells, list(grids), settings.max_prebins, max(min_leaf, 1), even_cuts))
 
 
 def _count_on_grids(numbers: DataFrame, label: str, grids: Mapping[str, np.ndarray]) -> DataFrame:
@@ -77,14 +77,14 @@ def _count_on_grids(numbers: DataFrame, label: str, grids: Mapping[str, np.ndarr
                 np.fmax.at(tally.highest, cell, values)
                 np.add.at(tally.n, cell, 1)
                 np.add.at(tally.events, cell, batch[label].to_numpy())
-        for feature, tally in tallies.items():
+        for position, tally in enumerate(tallies.values()):
             occupied = np.flatnonzero(tally.n)
             figures = {name: pa.array(column[occupied], from_pandas=True) for name, column in tally._asdict().items()}
-            yield pa.record_batch({"feature": pa.repeat(feature, len(occupied)), **figures, "cell": occupied})
+            yield pa.record_batch({"position": np.full(len(occupied), position, np.int32), **figures, "cell": occupied})
 
     partial = numbers.mapInArrow(count_partition, f"{CELLS}, cell bigint")
     bounds = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-    return partial.groupBy("feature", "cell").agg(*bounds, F.sum("n").alias("n"), F.sum("events").alias("events"))
+    return partial.groupBy("position", "cell").agg(*bounds, F.sum("n").alias("n"), F.sum("events").alias("events"))
 
 
 def _empty_cells(size: int) -> Cells:

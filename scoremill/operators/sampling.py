@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoremill.functions.columns import column, event_flag, is_before
 from scoremill.functions.formulas import exact_share, rows_needed
 from scoremill.operators.ordering import RankSearch
-from scoremill.settings import DEFAULTS, SPLIT, TEST, TRAIN, UNUSED, Settings
+from scoremill.settings import DEFAULTS, SPLIT, TEST, TRAIN, Settings
 
 
 def _ticket(purpose: str, settings: Settings) -> Column:
@@ -72,14 +72,16 @@ def split_by_date(test_from: date, settings: Settings = DEFAULTS) -> Column:
     return F.when(is_before(settings.time_column, test_from), TRAIN).otherwise(TEST)
 
 
-def assign_splits(applications: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``split``: sample first, then divide the sample into 'train' and 'test'. Other rows are 'unused'."""
+def sample_and_split(applications: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The drawn applications, with a ``split`` of 'train' or 'test', and the applications that were not drawn.
+
+    The sample is a filter on the key alone. Spark carries such a filter across joins on that key, so the history of
+    undrawn applications is dropped as it is scanned.
+    """
     drawn = draw_sample(applications, settings)
-    if settings.test_from is None:
-        split, _ = split_by_label(applications.where(drawn), settings)
-    else:
-        split = split_by_date(settings.test_from, settings)
-    return applications.withColumn(SPLIT, F.when(drawn, split).otherwise(UNUSED))
+    sample = applications.where(drawn)
+    split = split_by_date(settings.test_from, settings) if settings.test_from else split_by_label(sample, settings)[0]
+    return sample.withColumn(SPLIT, split), applications.where(~drawn)
 
 
 def deal_folds(rows: DataFrame, folds: int, settings: Settings = DEFAULTS) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from scoremill.functions.sql_text import literal
 from scoremill.operators.binning import Binning
 from scoremill.operators.evidence import bucket_counts
+from scoremill.operators.scorecard import Scorecard
+from scoremill.settings import DEFAULTS, Settings
 
 # Shares are raised to this, so that a bucket that is empty on one side adds a finite amount.
 LEAST_SHARE = 0.0001
@@ -81,3 +83,25 @@ def score_stability(baseline: DataFrame, recent: DataFrame, period: str, bands:
     )
     psi = stability_index(F.col("actual"), F.col("n"), expected, F.lit(sum(sizes)))
     return periods.select(period, "n", (F.col("points") / F.col("n")).alias("mean_score"), psi.alias("psi"))
+
+
+def points_shift(
+    baseline: DataFrame, recent: DataFrame, scorecard: Scorecard, period: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``feature, period, n, mean_points, baseline_points, shift``: which features moved the score, and how far.
+
+    A score is a sum over features, so a period's shifts add up to the change in its mean score.
+    """
+    tables = {
+        term.feature: {bucket: scorecard.points(term, bucket, settings) for bucket in term.binning.buckets}
+        for term in scorecard.terms
+    }
+    points = F.expr(f"CAST({literal(tables)} AS map<string, map<int, int>>)[feature][bucket]")
+    mean_points = F.sum(F.col("n") * points) / F.sum("n")
+    usual = bucket_counts(baseline, scorecard.binnings, label=None).groupBy("feature")
+    current = bucket_counts(recent, scorecard.binnings, label=None, by=[period]).groupBy("feature", period)
+    return (
+        current.agg(F.sum("n").alias("n"), mean_points.alias("mean_points"))
+        .join(F.broadcast(usual.agg(mean_points.alias("baseline_points"))), "feature", "left")
+        .withColumn("shift", F.col("mean_points") - F.col("baseline_points"))
+    )

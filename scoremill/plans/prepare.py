@@ -4,13 +4,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scoremill.operators.features import feature_kinds, require_columns, select_columns, split_shapes
 from scoremill.operators.history import attach_history, require_history
-from scoremill.operators.sampling import assign_splits
+from scoremill.operators.sampling import sample_and_split
 from scoremill.plans.outputs import Outputs, publish_report
-from scoremill.settings import DEFAULTS, SPLIT, TRAIN, UNUSED, Settings
+from scoremill.settings import DEFAULTS, SPLIT, TRAIN, Settings
 from scoremill.sources.portfolio import APPLICATIONS, Portfolio
 from scoremill.sources.tables import write_table
 
@@ -21,10 +20,10 @@ SHAPES = "shapes"
 
 @dataclass(frozen=True)
 class Prepared:
-    """Every application with its split, and the saved feature table of the drawn ones."""
+    """The saved feature table of the drawn applications, and the applications that were not drawn."""
 
-    assigned: DataFrame
     features: DataFrame
+    undrawn: DataFrame
     n_train: int
     n_features: int
 
@@ -45,8 +44,7 @@ def prepare(portfolio: Portfolio, outputs: Outputs, settings: Settings = DEFAULT
     a feature. A history feature depends on its own key alone, so both splits share one aggregation without leaking.
     """
     require_tables(portfolio, settings)
-    assigned = assign_splits(portfolio.applications, settings)
-    drawn = assigned.where(F.col(SPLIT) != UNUSED)
+    drawn, undrawn = sample_and_split(portfolio.applications, settings)
     features = attach_history(drawn, portfolio.histories, settings.key)
     labels = select_columns(drawn, [settings.key, settings.label, SPLIT])
     saved = outputs.save(
@@ -58,4 +56,4 @@ def prepare(portfolio: Portfolio, outputs: Outputs, settings: Settings = DEFAULT
         }
     )
     n_train = sum(shape.n_rows for shape in saved[SHAPES].collect() if shape[SPLIT] == TRAIN)
-    return Prepared(assigned, saved[FEATURES], n_train, len(feature_kinds(features, settings)))
+    return Prepared(saved[FEATURES], undrawn, n_train, len(feature_kinds(features, settings)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.operators import metrics
+from scoremill.operators.binning import select_lookups
 from scoremill.operators.bootstrap import gini_interval
 from scoremill.operators.features import name_positions, one_row_each, stack
 from scoremill.operators.scorecard import margins_by_model
@@ -54,6 +55,13 @@ def bootstrap_gini_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return gini_interval(_counts(spark, data_dir))
 
 
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the challenger's AUC differs from the champion's by more than chance; beyond 1.96, ``z`` says so."""
+    portfolio = Portfolio(spark, data_dir)
+    margins = {name: scorecard.margin_sql() for name, scorecard in rivals(portfolio).items()}
+    return metrics.auc_difference(select_lookups(portfolio.applications, margins, keep=[LABEL]), event(), *margins)
+
+
 def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's AUC and Gini within each product, channel and branch."""
     stacked = stack(champion_scores(spark, data_dir), SEGMENT_COLUMNS, "string", keep=["margin", LABEL])

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoremill.functions.columns import is_before
 from scoremill.operators import features
@@ -22,11 +21,11 @@ from scoremill.operators.history import (
     needed_columns,
     of_applications,
 )
-from scoremill.operators.sampling import assign_splits
+from scoremill.operators.sampling import sample_and_split
 from scoremill.operators.summaries import LOADED_ON, history_as_of
 from scoremill.plans.feature_store import FeatureStore
 from scoremill.session import fresh_folder
-from scoremill.settings import KEY, LABEL, SPLIT, UNUSED
+from scoremill.settings import KEY, LABEL
 from scoremill.sources.portfolio import Portfolio
 
 TRAILING_PAYMENTS = History(
@@ -100,7 +99,7 @@ def project_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and features of the train and the test table, after the default sample and split."""
     portfolio = Portfolio(spark, data_dir)
-    drawn = assign_splits(portfolio.applications).where(F.col(SPLIT) != UNUSED)
+    drawn, _ = sample_and_split(portfolio.applications)
     return features.split_shapes(attach_history(drawn, portfolio.histories))
 
 

@@ -15,7 +15,7 @@ from scoremill.plans.jobs import RunFolder
 from scoremill.plans.model import Modelled, build_model
 from scoremill.queries.common import EXTENDED, TEST_FROM, fresh_outputs, with_time_split
 from scoremill.session import fresh_folder
-from scoremill.settings import DEFAULTS, ENCODE, KEY, LABEL, MODEL, PREPARE, SPLIT, STAGES, UNUSED
+from scoremill.settings import DEFAULTS, ENCODE, KEY, LABEL, MODEL, PREPARE, SPLIT, STAGES
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import small_frame, write_table
 
@@ -38,7 +38,7 @@ def _fresh_run(spark: SparkSession) -> RunFolder:
 def job_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first stage. Returns every application with its split and, if it was drawn, its history features."""
     prepared = _fresh_run(spark).run("prepare", Portfolio(spark, data_dir))[PREPARE]
-    unused = prepared.assigned.select(KEY, LABEL, SPLIT).where(F.col(SPLIT) == UNUSED)
+    unused = prepared.undrawn.select(KEY, LABEL, F.lit("unused").alias(SPLIT))
     return prepared.features.select(KEY, LABEL, SPLIT, *HISTORY_FEATURES).unionByName(unused, allowMissingColumns=True)
 
 

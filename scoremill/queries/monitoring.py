@@ -37,6 +37,13 @@ def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.feature_stability(portfolio.applications, recent, portfolio.form_bins, MONTH)
 
 
+def score_shift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how many points of the change in the champion's mean score each feature accounts for."""
+    portfolio = Portfolio(spark, data_dir)
+    recent = _current_by_month(portfolio.incoming)
+    return stability.points_shift(portfolio.applications, recent, portfolio.scorecard(CHAMPION), MONTH)
+
+
 def outcome_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's predictions against the outcomes reported so far, by month of application."""
     portfolio = Portfolio(spark, data_dir)

@@ -1,6 +1,6 @@
 """Plain SQL for drift and backtests."""
 
-from scoremill.queries.common_sql import CHAMPION_SCORES, CURRENT_VERSIONS, aucs, buckets, scores
+from scoremill.queries.common_sql import CHAMPION_SCORES, CURRENT_VERSIONS, aucs, buckets, earned, scores
 
 _BY_MONTH = f"(SELECT *, date_trunc('month', applied_at)::DATE AS month_start FROM {CURRENT_VERSIONS})"
 _RECENT_SCORES = scores("champion", _BY_MONTH, "sk_id_curr, month_start")
@@ -38,6 +38,16 @@ JOIN (SELECT month_start, avg(score) AS mean_score FROM arriving GROUP BY month_
 
 FEATURE_STABILITY = f"SELECT * FROM {_drift(buckets('applications', 'sk_id_curr'), buckets(_BY_MONTH, 'month_start'))}"
 
+SCORE_SHIFT_BY_FEATURE = f"""
+SELECT *, mean_points - baseline_points AS shift
+FROM (
+    SELECT feature, month_start, count(*) AS n, avg(points) AS mean_points
+    FROM {earned(_BY_MONTH, "month_start")} WHERE model_name = 'champion' GROUP BY ALL)
+LEFT JOIN (
+    SELECT feature, avg(points) AS baseline_points
+    FROM {earned("applications", "sk_id_curr")} WHERE model_name = 'champion' GROUP BY ALL
+) USING (feature)"""
+
 OUTCOME_BACKTEST = f"""
 WITH followed AS MATERIALIZED (
     SELECT * FROM {_RECENT_SCORES}

@@ -59,11 +59,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different values each column of the six raw tables has."""
     portfolio = Portfolio(spark, data_dir)
     histories = {history.table: rows for history, rows in portfolio.histories.items()}
-    estimates = (
-        profiling.distinct_estimates(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in {APPLICATIONS: portfolio.applications, **histories}.items()
-    )
-    return features.union_all(estimates)
+    return profiling.distinct_estimates({APPLICATIONS: portfolio.applications, **histories})
 
 
 def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:

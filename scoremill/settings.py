@@ -13,7 +13,6 @@ APPLIED_AT = "applied_at"
 SPLIT = "split"
 TRAIN = "train"
 TEST = "test"
-UNUSED = "unused"
 
 PREPARE = "prepare"
 ENCODE = "encode"

@@ -31,10 +31,20 @@ SMALL_MODEL = Scorecard(-2.0, (HOME, AGE))
 
 
 def margins_and_labels(folder, model):
-    scored = plain_sql(folder, f"FROM {common_sql.scores(model, 'applications', 'sk_id_curr, target')}")
+    scored = plain_sql(folder, f"FROM {common_sql.scores(model, 'applications', 'sk_id_curr, target')} ORDER BY 1")
     return scored["margin"].to_numpy(), scored["target"].to_numpy()
 
 
+def pairwise_wins(folder, model):
+    """For each event (row) and non-event (column): 1 if the event has the greater margin, a half on a tie, else 0."""
+    margins, labels = margins_and_labels(folder, model)
+    return (np.sign(margins[labels == 1, None] - margins[None, labels == 0]) + 1) / 2
+
+
+def delong_error(wins):
+    return math.sqrt(sum(wins.mean(axis).var(ddof=1) / wins.shape[1 - axis] for axis in (0, 1)))
+
+
 def test_a_saved_model_comes_back_unchanged(spark, awkward_dir, tmp_path):
     models = Portfolio(spark, awkward_dir).scorecards | {"small": SMALL_MODEL, "flat": Scorecard(0.1 + 0.2, ())}
     save_scorecards(spark, models, str(tmp_path))
@@ -92,13 +102,23 @@ def test_approximate_auc_keeps_its_error_bound_on_crowded_margins(spark):
     assert metrics.approximate_auc(scored, event()).first().auc == 1.0
 
 
+def test_auc_difference_equals_comparing_all_pairs(spark, data_dir):
+    champion, challenger = (pairwise_wins(data_dir, name) for name in ("champion", "challenger"))
+    difference, error = (challenger - champion).mean(), delong_error(challenger - champion)
+    expected = sum(champion.shape), len(champion), champion.mean(), challenger.mean(), difference, error
+    assert_same_rows(evaluation.auc_difference(spark, data_dir), [(*expected, difference / error)])
+
+
+def test_auc_difference_without_both_classes_only_counts(spark, one_class_dir):
+    assert rows_of(evaluation.auc_difference(spark, one_class_dir)) == [(500, 0, *[None] * 5)]
+
+
 def test_bootstrap_agrees_with_the_delong_standard_error(spark, data_dir):
-    margins, labels = margins_and_labels(data_dir, "champion")
-    wins = (np.sign(margins[labels == 1, None] - margins[None, labels == 0]) + 1) / 2
-    gini = 2 * wins.mean() - 1
-    error = 2 * math.sqrt(sum(wins.mean(axis).var(ddof=1) / wins.shape[1 - axis] for axis in (0, 1)))
+    wins = pairwise_wins(data_dir, "champion")
+    gini, error = 2 * wins.mean() - 1, 2 * delong_error(wins)
     [result] = evaluation.bootstrap_gini_interval(spark, data_dir).collect()
-    assert (result.n, result.gini, result.std_err) == (len(labels), pytest.approx(gini), pytest.approx(error, rel=0.25))
+    assert (result.n, result.gini) == (sum(wins.shape), pytest.approx(gini))
+    assert result.std_err == pytest.approx(error, rel=0.25)
     assert (result.gini_low, result.gini_high) == pytest.approx((gini - 1.96 * error, gini + 1.96 * error), abs=error)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scoremill.operators.ordering import RankSearch, band_by_range, band_by_width, running_totals
-from scoremill.operators.sampling import assign_splits, class_quotas, deal_folds, draw_sample
+from scoremill.operators.sampling import class_quotas, deal_folds, draw_sample, sample_and_split
 from scoremill.queries import tables
 from scoremill.settings import DEFAULTS
 from tests.helpers import assert_same_rows, rows_of
@@ -39,17 +39,21 @@ def test_test_rows_are_shared_by_largest_remainder(sizes, quotas):
 
 @pytest.mark.parametrize("key", ["id * 4096", "concat('loan-', id)"])
 def test_splits_are_exact_on_many_rows(spark, key):
-    counts = assign_splits(applications(spark, 300_001, key)).groupBy("split").pivot("target", [0, 1]).count()
+    drawn, undrawn = sample_and_split(applications(spark, 300_001, key))
+    assert undrawn.count() == 150_001
+    counts = drawn.groupBy("split").pivot("target", [0, 1]).count()
     sizes = {split: (repaid, defaulted) for split, repaid, defaulted in counts.collect()}
-    assert {split: sum(size) for split, size in sizes.items()} == {"unused": 150_001, "train": 120_000, "test": 30_000}
+    assert {split: sum(size) for split, size in sizes.items()} == {"train": 120_000, "test": 30_000}
     assert abs(sizes["train"][1] - 4 * sizes["test"][1]) < 5
 
 
 def test_splits_depend_on_the_seed_but_not_on_row_order(spark):
-    rows = applications(spark, 500)
-    usual = sorted(rows_of(assign_splits(rows)))
-    assert sorted(rows_of(assign_splits(rows.repartition(7).sortWithinPartitions(F.desc("sk_id_curr"))))) == usual
-    assert sorted(rows_of(assign_splits(rows, replace(DEFAULTS, seed=43)))) != usual
+    def drawn(rows, seed):
+        return sorted(rows_of(sample_and_split(rows, replace(DEFAULTS, seed=seed))[0]))
+
+    usual = applications(spark, 500)
+    shuffled = usual.repartition(7).sortWithinPartitions(F.desc("sk_id_curr"))
+    assert drawn(shuffled, 42) == drawn(usual, 42) != drawn(usual, 43)
 
 
 def test_sample_and_split_are_even_handed_and_independent(spark, data_dir):

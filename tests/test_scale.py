@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from scoremill.errors import InputError
 from scoremill.operators.bucketing import learn_buckets
 from scoremill.operators.design import Design
-from scoremill.operators.history import INSTALLMENTS, history_features
+from scoremill.operators.history import INSTALLMENTS, attach_history, history_features
 from scoremill.operators.history_checks import check_history
 from scoremill.operators.messages import latest_per_key
 from scoremill.operators.metrics import auc, margin_counts, roc_curve
+from scoremill.operators.sampling import sample_and_split
 from scoremill.operators.summaries import history_as_of
 from scoremill.operators.training import Trial, train
 from scoremill.queries import binning, evaluation, history, scoring, tables
@@ -68,6 +69,17 @@ def test_history_scans_read_only_their_columns_and_are_shuffled_once(spark, tiny
     assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 7
 
 
+def test_the_history_of_undrawn_applications_is_dropped_at_the_scans(spark, tiny_dir, session_settings):
+    session_settings(LIKE_LARGE_TABLES)
+    portfolio = Portfolio(spark, tiny_dir)
+    plan = physical_plan(attach_history(sample_and_split(portfolio.applications)[0], portfolio.histories))
+    assert len(re.findall(r"Filter .*xxhash64.*\n.*\n.*FileScan", plan)) == 7
+
+
+def test_trees_take_one_shuffle_to_count_and_one_to_grow(spark, tiny_dir):
+    assert physical_plan(binning.prebin_numeric_tree(spark, tiny_dir)).count("Exchange") == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [evaluation.roc_curve, evaluation.ks_statistic, evaluation.gains_table, binning.optimal_bins_categorical],
