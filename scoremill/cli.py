@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.errors import InputError
 from scoremill.plans.encode import encode
-from scoremill.plans.ingest import FAILED, convert_folder
+from scoremill.plans.ingest import FAILED, convert_folder, describe_folder, load_delivery
 from scoremill.plans.jobs import DEFAULT_JOB, JOBS, RunFolder
 from scoremill.plans.model import build_model
 from scoremill.plans.outputs import Outputs
@@ -31,10 +31,14 @@ from scoremill.queries import (
     tables,
 )
 from scoremill.session import build_session
-from scoremill.settings import Settings
+from scoremill.settings import KEY, Settings
+from scoremill.sources.files import is_folder
 from scoremill.sources.models import bins_of, load_bins, load_feature_list
 from scoremill.sources.portfolio import INCOMING_APPLICATIONS, Portfolio
+from scoremill.sources.schemas import CSV_FEEDS
 from scoremill.sources.tables import read_table, write_table
+from scoremill.streaming.features import load_csv_files
+from scoremill.streaming.runtime import arriving_lines
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +104,18 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return int((report.status == FAILED).any())
 
 
+def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(describe_folder(spark, options.folder).toPandas().to_string(index=False))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed = CSV_FEEDS[options.feed]
+    if is_folder(spark, options.path):
+        load_csv_files(arriving_lines(spark, options.path), feed, options.output).catch_up()
+    else:
+        load_delivery(spark, options.path, feed, KEY, options.output)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     portfolio = _portfolio(spark, options)
     applications, settings = portfolio.table(options.table), _settings(options)
@@ -153,6 +169,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("folder")
     ingest.add_argument("--output", help="folder for the Parquet tables (default: beside the CSV files)")
 
+    command("describe", _describe, "show the inferred columns of the CSV files of a folder").add_argument("folder")
+
+    load = command("load", _load, "load CSV against a declared schema, and quarantine the lines that do not fit")
+    load.add_argument("feed", choices=CSV_FEEDS)
+    load.add_argument("path", help="one file, or a landing folder whose new files are appended as a stream")
+    load.add_argument("--output", required=True, help="the table; for a stream, the folder of table and checkpoint")
+
     score = command("score", _score, "score applications with a saved model")
     score.add_argument("--model", required=True, help="model folder")
     score.add_argument("--model-name", help="which model, if the folder holds several")

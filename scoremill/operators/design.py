@@ -6,6 +6,7 @@ weights, multiplies with NumPy, and sends back only sums. Many models share each
 settings cost as many Spark jobs as one model.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
@@ -153,7 +154,7 @@ class Design:
         """Sum, by their numbers, the arrays that ``terms`` yields for all blocks."""
         partial = self.map_blocks(lambda blocks: _to_batches(term for block in blocks for term in terms(block)), _SUMS)
         if self._partitions > MAX_COLLECTED_PARTITIONS:
-            fewer = partial.repartition(MAX_COLLECTED_PARTITIONS)
+            fewer = partial.repartition(min(math.isqrt(self._partitions), MAX_COLLECTED_PARTITIONS))
             partial = fewer.mapInArrow(lambda batches: _to_batches(_from_batches(batches)), _SUMS)
         return _total(_from_batches(partial.toArrow().to_batches()))
 

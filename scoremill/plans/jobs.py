@@ -18,7 +18,7 @@ from scoremill.plans.model import Modelled, build_model
 from scoremill.plans.outputs import Outputs, log_saved
 from scoremill.plans.prepare import FEATURES, Prepared, prepare, require_tables
 from scoremill.settings import DEFAULTS, ENCODE, MODEL, PREPARE, STAGES, Settings
-from scoremill.sources.files import child, file_names, read_text, write_text
+from scoremill.sources.files import child, file_names, is_file, read_text, write_text
 from scoremill.sources.models import bins_of, load_bins, load_feature_list
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import read_table
@@ -93,7 +93,7 @@ class RunFolder:
     def record(self, stage: str) -> StageRecord | None:
         """The record of ``stage``, or None unless the latest run to start it also finished it."""
         run = self._latest_run(stage)
-        if read_text(self.spark, self._marker(stage, run, "finished")) is None:
+        if not is_file(self.spark, self._marker(stage, run, "finished")):
             return None
         return StageRecord(**json.loads(read_text(self.spark, self._marker(stage, run, "json"))))
 

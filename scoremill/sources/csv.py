@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scoremill.errors import InputError
 from scoremill.functions.csv_lines import DECIMAL, TEXT, WHOLE, cell_sql, split_line, typed_sql, unquoted_sql
 from scoremill.functions.sql_text import identifier
-from scoremill.sources.files import escape_glob
+from scoremill.sources.files import escape_glob, is_file
 
 LOADED = "loaded"
 MALFORMED = "malformed"
@@ -64,7 +64,7 @@ def infer_csv(spark: SparkSession, path: str) -> CsvTable:
     A column is whole if all its values are, else decimal if all are numbers, else text. An empty file, a line with too
     many fields and an unclosed quote raise ``InputError``.
     """
-    lines = spark.read.text(escape_glob(path))
+    lines = _read_lines(spark, path)
     names = _header(lines)
     records = _without_first_line(lines).select(split_line("value").alias("fields"))
     cells = records.select(F.posexplode_outer("fields")).selectExpr("pos", f"{cell_sql('col')} AS cell")
@@ -99,7 +99,7 @@ def infer_csv(spark: SparkSession, path: str) -> CsvTable:
 
 def load_csv(spark: SparkSession, path: str, fields: Mapping[str, str], key: str) -> DataFrame:
     """The lines of one file, checked against declared ``fields`` as in ``check_lines``."""
-    return check_lines(_without_first_line(spark.read.text(escape_glob(path))), fields, key)
+    return check_lines(_without_first_line(_read_lines(spark, path)), fields, key)
 
 
 def check_lines(lines: DataFrame, fields: Mapping[str, str], key: str) -> DataFrame:
@@ -146,6 +146,12 @@ def without_headers(text: DataFrame) -> DataFrame:
     return marked.mapInArrow(drop_first_lines, "value string").where(F.col("value") != "")
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    if not is_file(spark, path):
+        raise InputError(f"{path} is not a file")
+    return spark.read.text(escape_glob(path))
+
+
 def _without_first_line(lines: DataFrame) -> DataFrame:
     """The non-empty lines after the header of a single file, whose first line is the first row of the scan."""
     numbered = lines.withColumn("row_id", F.monotonically_increasing_id())

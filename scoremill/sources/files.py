@@ -32,6 +32,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a file."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     file_system, location = locate(spark, path)
@@ -58,11 +64,9 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

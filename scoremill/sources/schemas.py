@@ -30,3 +30,4 @@ STREAM_SCHEMAS = {
 
 BUREAU_CSV = {"sk_id_curr": WHOLE, "days_credit": WHOLE, "amt_credit_sum_debt": DECIMAL, "credit_day_overdue": WHOLE}
 PAYMENTS_CSV = {"sk_id_curr": WHOLE, "days_paid": WHOLE, "amt_payment": DECIMAL}
+CSV_FEEDS = {"bureau": BUREAU_CSV, "payments": PAYMENTS_CSV}

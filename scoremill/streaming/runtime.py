@@ -37,7 +37,9 @@ def arriving_rows(spark: SparkSession, path: str, schema: str, files_per_batch:
     return _reader(spark, path, files_per_batch).schema(schema).parquet(_as_pattern(path))
 
 
-def arriving_lines(spark: SparkSession, folder: str, suffix: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_lines(
+    spark: SparkSession, folder: str, suffix: str = ".csv", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the files in ``folder`` whose names end in ``suffix``, present and future, as a stream."""
     return _reader(spark, folder, files_per_batch).option("pathGlobFilter", f"*{suffix}").text(escape_glob(folder))
 

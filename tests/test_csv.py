@@ -140,6 +140,16 @@ def test_lines_are_loaded_or_quarantined_with_the_first_reason_that_applies(spar
     assert sorted(row["raw_line"] for row in saved_rows(tmp_path / "out/status=no_key")) == [",,", "NA,1,1"]
 
 
+def test_the_command_line_describes_and_loads_files_and_landing_folders(spark, tmp_path, capsys):
+    path = write_lines(tmp_path / "landing/payments.csv", ["key,day,amount", "1,-5,2.5", ",1,1"])
+    assert main(["describe", str(tmp_path / "landing")]) == 0 and "amount" in capsys.readouterr().out
+    assert main(["load", "payments", path, "--output", str(tmp_path / "batch")]) == 0
+    assert main(["load", "payments", str(tmp_path / "landing"), "--output", str(tmp_path / "stream")]) == 0
+    assert main(["load", "payments", str(tmp_path / "nowhere"), "--output", str(tmp_path / "batch")]) == 2
+    for table in ("batch", "stream/table"):
+        assert [row["amt_payment"] for row in saved_rows(tmp_path / table / "status=loaded")] == [2.5]
+
+
 @pytest.mark.parametrize("split_bytes", ["40", "100000000"])
 def test_exactly_the_first_line_of_each_file_is_a_header(spark, tmp_path, session_settings, split_bytes):
     for size in range(20):
