@@ -36,7 +36,7 @@ from scoremill.sources.files import is_folder
 from scoremill.sources.models import bins_of, load_bins, load_feature_list
 from scoremill.sources.portfolio import INCOMING_APPLICATIONS, Portfolio
 from scoremill.sources.schemas import CSV_FEEDS
-from scoremill.sources.tables import read_table, write_table
+from scoremill.sources.tables import read_table, require_unused, write_table
 from scoremill.streaming.features import load_csv_files
 from scoremill.streaming.runtime import arriving_lines
 
@@ -123,11 +123,11 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.data)
     if options.output:
-        write_table(result, options.output)
+        require_unused(spark, options.output)
+        write_table(QUERIES[options.name](spark, options.data), options.output)
     else:
-        result.show(options.rows, truncate=False)
+        QUERIES[options.name](spark, options.data).show(options.rows, truncate=False)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,20 +174,20 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load CSV against a declared schema, and quarantine the lines that do not fit")
     load.add_argument("feed", choices=CSV_FEEDS)
     load.add_argument("path", help="one file, or a landing folder whose new files are appended as a stream")
-    load.add_argument("--output", required=True, help="the table; for a stream, the folder of table and checkpoint")
+    load.add_argument("--output", required=True, help="a new table; for a stream, the folder of table and checkpoint")
 
     score = command("score", _score, "score applications with a saved model")
     score.add_argument("--model", required=True, help="model folder")
     score.add_argument("--model-name", help="which model, if the folder holds several")
     score.add_argument("--table", default=INCOMING_APPLICATIONS, help="table to score (default: %(default)s)")
-    score.add_argument("--output", required=True, help="Parquet table for the scores")
+    score.add_argument("--output", required=True, help="new Parquet table for the scores")
     _add_data_options(score, required=True)
     _add_settings(score)
 
     query = command("query", _query, "run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--data", required=True, help="folder of raw tables")
-    query.add_argument("--output", help="write the result to this Parquet table instead of showing it")
+    query.add_argument("--output", help="write the result to this new Parquet table instead of showing it")
     query.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
 
     stream = command("stream", _stream, "let a streaming job catch up with the files that have arrived")

@@ -41,13 +41,13 @@ def literal(value: Constant) -> str:
 
 
 def compiled_apart(cases: Iterable[str]) -> list[str]:
-    """CASE expressions for one projection, in a form that stays fast however many there are.
+    """Numeric CASE expressions for one projection, in a form that stays fast however many there are.
 
     Whole-stage code generation puts a projection into a single method, and the JVM only interprets methods of more
     than 8,000 bytes, at a third of the speed or less. A projection that holds a lambda is instead compiled by itself,
-    into many small methods. So a long list gets one lambda that changes nothing.
+    into many small methods. So a long list gets one lambda that adds zero.
     """
     cases = list(cases)
     if sum(case.count("WHEN ") for case in cases) > MAX_INLINED_BRANCHES:
-        cases[0] = f"transform(array({cases[0]}), result -> result)[0]"
+        cases[0] = f"({cases[0]} + size(filter(array(0), entry -> false)))"
     return cases

@@ -5,7 +5,7 @@ final bucket. Its size depends on the number of features alone.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,26 +13,37 @@ from pyspark.sql import functions as F
 from scoremill.operators.binning import MISSING_BUCKET, OTHER_BUCKET, Binning
 from scoremill.operators.category_prebins import categorical_prebins
 from scoremill.operators.evidence import weigh
-from scoremill.operators.features import CATEGORICAL, NUMERIC
+from scoremill.operators.features import CATEGORICAL, NUMERIC, union_all
 from scoremill.operators.merging import merge_prebins
 from scoremill.operators.numeric_prebins import numeric_prebins
+from scoremill.session import concurrently
 from scoremill.settings import DEFAULTS, Settings
-from scoremill.sources.tables import small_frame
+from scoremill.sources.tables import computed, small_frame
 
 
 def learn_prebins(
     rows: DataFrame, settings: Settings = DEFAULTS, decimals: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """The first-stage bins of all features of ``rows``."""
-    numeric = numeric_prebins(rows, settings, decimals)
-    return numeric.unionByName(categorical_prebins(rows, settings), allowMissingColumns=True)
+    """The first-stage bins of all features of ``rows``, already computed."""
+    return _learn(rows, settings, decimals, lambda prebins: prebins)
 
 
 def learn_buckets(
     rows: DataFrame, settings: Settings = DEFAULTS, decimals: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """The merged prebins of all features of ``rows``."""
-    return merge_prebins(learn_prebins(rows, settings, decimals), settings)
+    """The merged prebins of all features of ``rows``, already computed."""
+    return _learn(rows, settings, decimals, lambda prebins: merge_prebins(prebins, settings))
+
+
+def _learn(
+    rows: DataFrame, settings: Settings, decimals: Mapping[str, int] | None, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Numbers and text lie in different columns, so they are learned side by side at no extra cost."""
+    learners = [
+        lambda: computed(finish(numeric_prebins(rows, settings, decimals))),
+        lambda: computed(finish(categorical_prebins(rows, settings))),
+    ]
+    return union_all(concurrently(rows.sparkSession, learners)).coalesce(1)
 
 
 def binning_rules(

@@ -154,7 +154,9 @@ class Design:
         """Sum, by their numbers, the arrays that ``terms`` yields for all blocks."""
         partial = self.map_blocks(lambda blocks: _to_batches(term for block in blocks for term in terms(block)), _SUMS)
         if self._partitions > MAX_COLLECTED_PARTITIONS:
-            fewer = partial.repartition(min(math.isqrt(self._partitions), MAX_COLLECTED_PARTITIONS))
+            # Sums are routed by where they come from, so a task that runs again sends them to the same place.
+            adders = min(math.isqrt(self._partitions), MAX_COLLECTED_PARTITIONS)
+            fewer = partial.withColumn("source", F.spark_partition_id()).repartition(adders, "source").drop("source")
             partial = fewer.mapInArrow(lambda batches: _to_batches(_from_batches(batches)), _SUMS)
         return _total(_from_batches(partial.toArrow().to_batches()))
 

@@ -77,9 +77,7 @@ def grow_trees(
         prebins = [shared | {"prebin": MISSING_BUCKET, "n": cell["n"], "events": cell["events"]} for cell in missing]
         if table.num_rows > len(missing):
             values = _cells_of(table.select(Cells._fields).drop_null().sort_by("lowest"))
-            rows_below = values.cumulative()[0]
-            even = np.searchsorted(rows_below, np.linspace(0, rows_below[-1], even_cuts + 2)[1:-1])
-            leaves = values.joined(np.union1d(grow_tree(values, max_leaves, min_leaf), even[even < len(values.n)]))
+            leaves = values.joined(np.union1d(grow_tree(values, max_leaves, min_leaf), values.even_cuts(even_cuts)))
             bounds = [None, *leaves.midpoints().tolist(), None]
             for number, (n, events) in enumerate(zip(leaves.n.tolist(), leaves.events.tolist(), strict=True)):
                 interval = {"lower_bound": bounds[number], "upper_bound": bounds[number + 1]}
@@ -98,7 +96,7 @@ def _grow_thinned_trees(
 
     Thinning keeps the best cut of every whole stretch. It can only hide one where the minimum leaf size allows part of
     a stretch, that is ``min_leaf`` rows from a leaf's end. Those places are marked and left unthinned in the next
-    pass. Each pass settles at least one more split, and in practice nearly all.
+    pass. Each pass settles at least one more split, and two passes are usually enough.
     """
     ordered = band_by_range(cells, "lowest", ["position"])
     rows_before, sizes, distinct = {}, defaultdict(int), defaultdict(int)

@@ -149,8 +149,8 @@ def margin_of_chosen(scorecards: Sequence[Scorecard | None], choice: str) -> Col
 
     intercepts = literal([scorecard.intercept if scorecard else None for scorecard in scorecards])
     binnings = dict.fromkeys(binning for own in terms for binning in own)
-    options = [intercepts, *compiled_apart(rule.lookup_sql(partial(contributions, rule)) for rule in binnings)]
-    chosen = (f"double(({option})[{identifier(choice)}])" for option in options)
+    options = [intercepts, *(binning.lookup_sql(partial(contributions, binning)) for binning in binnings)]
+    chosen = compiled_apart(f"double(({option})[{identifier(choice)}])" for option in options)
     return F.expr(f"round({' + '.join(chosen)}, {MARGIN_DECIMALS})")
 
 

@@ -30,6 +30,12 @@ class Cells(NamedTuple):
         middle = below / 2 + above / 2
         return np.where(middle > below, middle, above)
 
+    def even_cuts(self, count: int) -> np.ndarray:
+        """Up to ``count`` cuts that divide the rows as evenly as the cells allow."""
+        rows, _ = self.cumulative()
+        cuts = np.searchsorted(rows, np.linspace(0, rows[-1], count + 2)[1:-1])
+        return cuts[cuts < len(self.n)]
+
     def cumulative(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows and events below each index, from 0 to the number of cells."""
         return np.concatenate([[0], np.cumsum(self.n)]), np.concatenate([[0], np.cumsum(self.events)])
@@ -78,7 +84,7 @@ def thin(cells: Cells, rows_before: int, stride: int, marks: np.ndarray, reach:
 
     A split's gain is convex in the point (rows below, events below), so the best cut of any stretch is a corner of that
     stretch's convex hull. Stretches end every ``stride`` rows, and every cut within ``reach`` rows of one of the sorted
-    ``marks`` is kept. Positions count rows from the feature's lowest value, ``rows_before`` of them before ``cells``.
+    ``marks`` is kept. Marks count rows from the feature's lowest value, ``rows_before`` of them before ``cells``.
     """
     rows, events = cells.cumulative()
     rows += rows_before

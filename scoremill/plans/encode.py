@@ -18,7 +18,7 @@ from scoremill.plans.outputs import Outputs
 from scoremill.session import concurrently
 from scoremill.settings import DEFAULTS, SPLIT, TRAIN, Settings
 from scoremill.sources.models import save_bins, save_feature_list, save_weights
-from scoremill.sources.tables import computed, write_state, write_table
+from scoremill.sources.tables import write_state, write_table
 
 BINS = "bins"
 BUCKETED = "bucketed"
@@ -55,7 +55,7 @@ def encode(features: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS)
     require_columns(features, "the feature table", identity)
     train = features.where(F.col(SPLIT) == TRAIN) if has_column(features, SPLIT) else features
     kinds = feature_kinds(train, settings)
-    merged = computed(learn_buckets(train, settings, HISTORY_DECIMALS))
+    merged = learn_buckets(train, settings, HISTORY_DECIMALS)
     binnings = binning_rules(merged.collect(), kinds, HISTORY_DECIMALS)
 
     def select() -> tuple[Selection, int]:

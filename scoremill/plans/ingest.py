@@ -13,7 +13,7 @@ from scoremill.errors import InputError
 from scoremill.session import concurrently
 from scoremill.sources.csv import COLUMN_PROFILES, CsvTable, infer_csv, load_csv
 from scoremill.sources.files import child, file_names, is_folder
-from scoremill.sources.tables import small_frame, write_table
+from scoremill.sources.tables import require_unused, small_frame, write_table
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +54,10 @@ def describe_folder(spark: SparkSession, folder: str) -> DataFrame:
 def load_delivery(spark: SparkSession, path: str, fields: Mapping[str, str], key: str, output: str) -> DataFrame:
     """Load one file against declared ``fields`` in a single pass, and return all that was written.
 
-    ``output`` is a Parquet table partitioned by status: ``status=loaded`` holds the typed rows, and every other
+    ``output`` is a new Parquet table partitioned by status: ``status=loaded`` holds the typed rows, and every other
     partition is the quarantine for one reason.
     """
+    require_unused(spark, output)
     checked = load_csv(spark, path, fields, key)
     return write_table(checked, output, partition_by="status").select(checked.columns)
 

@@ -9,7 +9,7 @@ from scoremill.operators.history import HISTORIES, History, attach_history
 from scoremill.operators.messages import MESSAGE_ID, current_versions
 from scoremill.settings import DEFAULTS, Settings
 from scoremill.sources.models import load_scorecards, scorecard_named
-from scoremill.sources.tables import write_table
+from scoremill.sources.tables import require_unused, write_table
 
 
 def score_applications(
@@ -20,12 +20,13 @@ def score_applications(
     model_name: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Score ``applications`` with the model in ``model_folder``, and write and return the scores.
+    """Score ``applications`` with the model in ``model_folder``, and return the new table ``output``.
 
     Messages, which have a ``message_id``, are first reduced to each application's current version. Only the history
     tables that the model draws on are opened. Missing values, absent history and unseen text all have their buckets,
     so every application gets a score.
     """
+    require_unused(applications.sparkSession, output)
     scorecard = scorecard_named(load_scorecards(applications.sparkSession, model_folder), model_name)
     features = {term.feature for term in scorecard.terms}
     used = {history: open_history(history) for history in HISTORIES if features.intersection(history.names)}

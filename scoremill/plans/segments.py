@@ -14,7 +14,7 @@ from scoremill.operators.training import Trial, train
 from scoremill.settings import DEFAULTS, Settings
 from scoremill.sources.files import child
 from scoremill.sources.models import TERMS, save_bins, term_rows
-from scoremill.sources.tables import read_table, small_frame
+from scoremill.sources.tables import read_table, small_frame, write_state
 
 SEGMENT_TERMS = f"{TERMS}, n bigint, events bigint"
 
@@ -39,11 +39,10 @@ def fit_segments(
     rates = rows.groupBy(F.expr(name)).agg(F.avg(event_flag(settings.label)).alias("rate"))
     segments = (row[0] for row in rates.where("rate > 0 AND rate < 1").toLocalIterator())
     save_bins(spark, binnings, child(folder, "bins"))
-    mode = "overwrite"
-    while (some := list(islice(segments, models_at_once))) or mode == "overwrite":
-        terms = _fit_some(rows, binnings, name, some, settings) if some else []
-        small_frame(spark, terms, SEGMENT_TERMS).coalesce(1).write.parquet(child(folder, "terms"), mode=mode)
-        mode = "append"
+    write_state(small_frame(spark, [], SEGMENT_TERMS), child(folder, "terms"))
+    while some := list(islice(segments, models_at_once)):
+        terms = small_frame(spark, _fit_some(rows, binnings, name, some, settings), SEGMENT_TERMS)
+        terms.coalesce(1).write.mode("append").parquet(child(folder, "terms"))
     return read_table(spark, child(folder, "terms"), SEGMENT_TERMS)
 
 

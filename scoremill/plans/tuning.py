@@ -19,7 +19,7 @@ from scoremill.operators.sampling import deal_folds
 from scoremill.operators.training import TRAINING, Trial, fitted_aucs, refit_significant, train
 from scoremill.session import concurrently
 from scoremill.settings import DEFAULTS, TEST, Settings
-from scoremill.sources.tables import computed, small_frame
+from scoremill.sources.tables import small_frame
 
 VALIDATION = "validation"
 
@@ -80,7 +80,7 @@ def _learn_binnings(train_rows: DataFrame, points: Sequence[Settings]) -> list[l
         return binning_rules(merged, feature_kinds(train_rows, point), HISTORY_DECIMALS)
 
     prebins = {
-        limits: computed(learn_prebins(train_rows, point, HISTORY_DECIMALS))
+        limits: learn_prebins(train_rows, point, HISTORY_DECIMALS)
         for limits, point in {first_stage(point): point for point in points}.items()
     }
     distinct = {both_stages(point): point for point in points}

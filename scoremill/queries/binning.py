@@ -14,7 +14,7 @@ from scoremill.session import fresh_folder
 from scoremill.settings import DEFAULTS, KEY
 from scoremill.sources.models import save_bins
 from scoremill.sources.portfolio import Portfolio
-from scoremill.sources.tables import computed, write_table
+from scoremill.sources.tables import write_table
 
 
 def prebin_numeric_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_bucketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the binning rules of all form and history features, and list them."""
     table = Portfolio(spark, data_dir).features
-    merged = computed(bucketing.learn_buckets(table, decimals=HISTORY_DECIMALS))
+    merged = bucketing.learn_buckets(table, decimals=HISTORY_DECIMALS)
     rules = bucketing.binning_rules(merged.collect(), feature_kinds(table), HISTORY_DECIMALS)
     save_bins(spark, rules, fresh_folder(spark, "bins"))
     return bucketing.rule_table(merged)

@@ -49,9 +49,9 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
 
 
-def has_subfolders(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds at least one other folder."""
-    return any(entry.isDirectory() for entry in _entries(spark, folder))
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly in the folder ``path``, or its own name if it is a file."""
+    return [entry.getPath().getName() for entry in _entries(spark, path)]
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

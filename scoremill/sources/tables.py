@@ -1,16 +1,23 @@
-"""Parquet tables, CSV reports, and DataFrames made from fitted state."""
+"""Parquet tables, CSV reports, and DataFrames made from fitted state.
 
+A rerun replaces a job's earlier output, but no writer here replaces anything that is not a table written by Spark.
+"""
+
+import re
 from collections.abc import Iterable, Sequence
 from functools import cache
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoremill.errors import InputError
-from scoremill.sources.files import escape_glob, has_subfolders
+from scoremill.sources.files import entry_names, escape_glob
+
+# What a finished or interrupted write leaves behind: data files, markers, their checksums, and partition folders.
+_TABLE_ENTRY = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -24,21 +31,32 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
         raise
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail clearly if ``path`` already holds anything. For outputs whose whole path the user chooses."""
+    if entry_names(spark, path):
+        raise InputError(f"{path} is already in use; choose a new path")
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    if foreign := [name for name in entry_names(frame.sparkSession, path) if not _TABLE_ENTRY.match(name)]:
+        raise InputError(f"refusing to replace {path}, because {foreign[0]} is no part of an earlier output")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet in place of any earlier output, and return the written table."""
-    writer = frame.write.mode("overwrite")
+    spark, writer = frame.sparkSession, _replacing(frame, path)
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-    if partition_by and not has_subfolders(frame.sparkSession, path):
+    if partition_by and not any("=" in name for name in entry_names(spark, path)):
         # A partitioned table without rows has no file at all, so a later job could not learn its columns.
         frame.limit(0).write.mode("append").parquet(path)
-    return read_table(frame.sparkSession, path, frame.schema)
+    return read_table(spark, path, frame.schema)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as a folder of CSV files with headers. Quotes are doubled and white space is kept."""
-    frame.write.csv(
-        path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    _replacing(frame, path).csv(path, header=True, escape='"', **untrimmed)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -54,7 +72,7 @@ def write_report(report: DataFrame, path: str) -> None:
 
 def write_state(state: DataFrame, path: str) -> None:
     """Write a table whose size depends on the model, not on the data, as a single Parquet file inside ``path``."""
-    state.coalesce(1).write.mode("overwrite").parquet(path)
+    _replacing(state.coalesce(1), path).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:

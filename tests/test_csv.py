@@ -145,7 +145,7 @@ def test_the_command_line_describes_and_loads_files_and_landing_folders(spark, t
     assert main(["describe", str(tmp_path / "landing")]) == 0 and "amount" in capsys.readouterr().out
     assert main(["load", "payments", path, "--output", str(tmp_path / "batch")]) == 0
     assert main(["load", "payments", str(tmp_path / "landing"), "--output", str(tmp_path / "stream")]) == 0
-    assert main(["load", "payments", str(tmp_path / "nowhere"), "--output", str(tmp_path / "batch")]) == 2
+    assert main(["load", "payments", str(tmp_path / "nowhere"), "--output", str(tmp_path / "other")]) == 2
     for table in ("batch", "stream/table"):
         assert [row["amt_payment"] for row in saved_rows(tmp_path / table / "status=loaded")] == [2.5]
 

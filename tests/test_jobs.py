@@ -259,6 +259,16 @@ def test_missing_tables_and_columns_fail_before_anything_is_written(spark, tiny_
         assert complaint in caplog.text and not (tmp_path / "run").exists()
 
 
+def test_nothing_but_a_jobs_own_earlier_output_is_ever_replaced(spark, tiny_dir, tmp_path, caplog):
+    notes = tmp_path / "prepare/labels/notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    assert main(["query", "gini", "--data", tiny_dir, "--output", str(tmp_path)]) == 2
+    assert main(["prepare", "--data", tiny_dir, "--output", str(tmp_path)]) == 2
+    assert "is already in use" in caplog.text and "refusing to replace" in caplog.text
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("setting", [{"sample_share": 0.0}, {"test_share": 1.0}, {"penalty": -1.0}, {"base_odds": 0.0}])
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(InputError, match=next(iter(setting))):

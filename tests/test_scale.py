@@ -119,9 +119,9 @@ def test_the_number_of_jobs_grows_with_neither_features_nor_models(spark, tiny_d
         with Design(applications, bins) as design:
             train(design, [Trial()] * models)
 
-    narrow = applications.select("target", "age_days", "education")
+    narrow = applications.select("target", "age_days", "amt_loan", "education")
     assert jobs_of(spark, lambda: fit(1)) == jobs_of(spark, lambda: fit(20)) < 15
-    assert jobs_of(spark, learn_buckets(narrow).collect) == jobs_of(spark, learn_buckets(applications).collect)
+    assert jobs_of(spark, lambda: learn_buckets(narrow)) == jobs_of(spark, lambda: learn_buckets(applications))
 
 
 def test_a_fit_survives_the_loss_of_its_cached_blocks_and_leaves_none_behind(spark, tiny_dir):
