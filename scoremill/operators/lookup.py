@@ -1,4 +1,4 @@
-"""Fetching the rows of some keys from a large table, without help from adaptive execution, which streams lack."""
+"""Joins that cope with large tables and hot keys without adaptive execution, which stateful streams lack."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,21 @@ def as_filter(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which the ``rows`` of a hot key are spread over many tasks by the column ``spread_by``.
+
+    A row of ``other`` is copied only for the salts with which its key occurs, so ordinary keys cost no copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(other, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """``rows``, which should be cached, with the columns of their key's one row in ``table``, or nulls.
 
-    Few rows first filter the table by their broadcast keys. Many rows are salted by the column ``spread_by``, so that
-    no task gets all rows of a hot key; a row of ``table`` is copied only once for each salt with which its key occurs.
+    Few rows first filter the table by their broadcast keys, and many rows are salted.
     """
     if rows.count() <= MAX_BROADCAST_KEYS:
         return rows.join(table.join(F.broadcast(rows.select(key)), key, "left_semi"), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted_join(rows, table, key, spread_by, "left")

@@ -98,7 +98,7 @@ def _grow_thinned_trees(
     a stretch, that is ``min_leaf`` rows from a leaf's end. Those places are marked and left unthinned in the next
     pass. Each pass settles at least one more split, and two passes are usually enough.
     """
-    ordered = band_by_range(cells, "lowest", ["position"])
+    ordered = band_by_range(cells, "lowest", ["position"], max_rows=None)
     rows_before, sizes, distinct = {}, defaultdict(int), defaultdict(int)
     pieces = ordered.groupBy("position", BAND).agg(F.sum(F.expr("if(lowest IS NULL, 0, n)")), F.count("lowest"))
     for position, band, n, values in sorted(pieces.collect()):

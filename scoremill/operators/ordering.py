@@ -22,14 +22,14 @@ def band_by_width(counts: DataFrame, value: str, width: float) -> DataFrame:
     return counts.withColumn(BAND, F.floor(F.col(value) / width))
 
 
-def band_by_range(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add equally filled bands to rows that are distinct in ``by`` and ``value``, however the values are spread.
+def band_by_range(counts: DataFrame, value: str, by: Sequence[str] = (), max_rows: int | None = 2**17) -> DataFrame:
+    """Add bands of at most ``max_rows`` to rows that are distinct in ``by`` and ``value``, however those are spread.
 
-    Each band is one sorted partition. Range partitioning samples its limits, so the result is checkpointed: computing
-    it again could move rows between bands.
+    Without ``max_rows``, each sorted partition is one band. Range partitioning samples its limits, so the result is
+    checkpointed: computing it again could move rows between bands.
     """
-    ranged = counts.repartitionByRange(*by, value).sortWithinPartitions(*by, value)
-    return pinned(ranged.withColumn(BAND, F.spark_partition_id()))
+    band = F.expr(f"monotonically_increasing_id() div {max_rows}") if max_rows else F.spark_partition_id()
+    return pinned(counts.repartitionByRange(*by, value).sortWithinPartitions(*by, value).withColumn(BAND, band))
 
 
 def running_totals(

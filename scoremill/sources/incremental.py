@@ -54,6 +54,10 @@ class BatchTable:
         """The table's rows."""
         return self._scan(self._live())
 
+    def last_and_earlier(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the last batch, and those of the batches before it."""
+        return self._scan(self._live()[-1:]), self._scan(self._live()[:-1])
+
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need. Retention is left to whoever knows about old readers."""
         return [self._path(batch.number) for batch in self.batches[: len(self.batches) - len(self._live())]]

@@ -6,14 +6,15 @@ Messages are scored and cut to a few columns before any shuffle or state, wherev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.operators.features import has_column, select_columns
-from scoremill.operators.lookup import look_up
+from scoremill.operators.features import has_column, select_columns, union_all
+from scoremill.operators.lookup import as_filter, look_up, salted_join
 from scoremill.operators.messages import MESSAGE_ID, OBSERVED_AT, OUTCOME_ID, RECEIVED_AT
 from scoremill.operators.scorecard import Scorecard
 from scoremill.session import cached
 from scoremill.settings import APPLIED_AT, KEY, LABEL
+from scoremill.sources.files import child
 from scoremill.sources.incremental import BatchTable
-from scoremill.streaming.runtime import StreamJob, appending, first_deliveries, once, table_path, upserting
+from scoremill.streaming.runtime import StreamJob, first_deliveries, once, table_path, upserting
 
 
 def log_scores(messages: DataFrame, history: DataFrame, scorecard: Scorecard, folder: str) -> StreamJob:
@@ -71,20 +72,37 @@ def monitor_scores(
 
 
 def match_outcomes(
-    messages: DataFrame, reports: DataFrame, scorecard: Scorecard, folder: str, within_days: int = 365, salts: int = 8
+    messages: DataFrame, reports: DataFrame, scorecard: Scorecard, folder: str, within_days: int = 365
 ) -> StreamJob:
     """Append each pair of a scored message and a report on the same application up to ``within_days`` later, once.
 
-    Either may arrive first. The messages of one application are spread over ``salts`` partitions of the join, and each
-    report is sent to all of them, so a hot key does not pile up in one task's state.
+    Either may arrive first, by any delay, so all arrivals are logged, and each batch adds the pairs that it completes.
+    Spark's own join of two streams would keep all rows of a hot key in one task's state and compare them one by one.
     """
-    scored = scorecard.apply(messages).select(MESSAGE_ID, KEY, APPLIED_AT, "probability", "prediction")
-    scores = first_deliveries(scored, MESSAGE_ID).withColumn("salt", F.pmod(F.xxhash64(MESSAGE_ID), F.lit(salts)))
-    outcomes = first_deliveries(reports.select(OUTCOME_ID, KEY, LABEL, OBSERVED_AT), OUTCOME_ID)
+    spark = messages.sparkSession
+    of_message = [MESSAGE_ID, KEY, APPLIED_AT, "probability", "prediction"]
+    of_report = [OUTCOME_ID, KEY, LABEL, OBSERVED_AT]
     deadline = F.col(APPLIED_AT) + F.make_dt_interval(days=F.lit(within_days))
-    pairs = (
-        scores.join(outcomes.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))")), [KEY, "salt"])
-        .where(F.col(OBSERVED_AT).between(F.col(APPLIED_AT), deadline))
-        .select(MESSAGE_ID, OUTCOME_ID, KEY, LABEL, "probability", "prediction")
-    )
-    return appending(pairs, folder)
+
+    def pair(with_messages: DataFrame, with_reports: DataFrame) -> DataFrame:
+        scores = with_messages.where(F.col(MESSAGE_ID).isNotNull()).select(of_message)
+        outcomes = with_reports.where(F.col(OUTCOME_ID).isNotNull()).select(of_report)
+        return (
+            salted_join(scores, outcomes, KEY, spread_by=MESSAGE_ID)
+            .where(F.col(OBSERVED_AT).between(F.col(APPLIED_AT), deadline))
+            .select(MESSAGE_ID, OUTCOME_ID, KEY, LABEL, "probability", "prediction")
+        )
+
+    new_scores = first_deliveries(scorecard.apply(messages).select(of_message), MESSAGE_ID)
+    arrivals = union_all([new_scores, first_deliveries(reports.select(of_report), OUTCOME_ID)])
+    arrived = BatchTable(spark, child(folder, "arrivals"), arrivals.schema)
+    table = BatchTable(spark, table_path(folder), pair(*arrived.last_and_earlier()).schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        once(arrived, arrived.append)(batch, batch_id)
+        new, earlier = arrived.last_and_earlier()
+        if len(arrived.batches) > 1:
+            earlier = earlier.join(as_filter(new.select(KEY)), KEY, "left_semi")
+        table.append(union_all([pair(new, union_all([new, earlier])), pair(earlier, new)]), str(batch_id))
+
+    return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(append), table.read)

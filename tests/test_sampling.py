@@ -90,7 +90,7 @@ def test_banded_running_totals_equal_one_window_per_group(spark, bands, descendi
     groups = random.choice(["a", "b", None], 900)
     columns = {"group": groups, "x": random.normal(size=900), "n": random.integers(0, 5, 900)}
     rows = spark.createDataFrame(pa.table(columns))
-    banded = band_by_width(rows, "x", 0.1) if bands == "width" else band_by_range(rows, "x", ["group"])
+    banded = band_by_width(rows, "x", 0.1) if bands == "width" else band_by_range(rows, "x", ["group"], max_rows=16)
     whole = Window.partitionBy("group")
     so_far = whole.orderBy(F.desc("x") if descending else F.asc("x"))
     assert_same_rows(

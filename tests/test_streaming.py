@@ -12,6 +12,7 @@ from scoremill.operators import lookup
 from scoremill.operators.history import BUREAU
 from scoremill.queries import streams, streams_sql
 from scoremill.sources import incremental
+from scoremill.sources.files import write_text
 from scoremill.sources.schemas import PAYMENTS_CSV, STREAM_SCHEMAS
 from scoremill.streaming.features import keep_history_features, load_csv_files
 from scoremill.streaming.runtime import STATE_DEFAULTS, arriving_lines, arriving_rows
@@ -38,6 +39,14 @@ def forget_last_commit(job_folder):
         (commits / name).unlink()
 
 
+def without_arrivals(source, name, folder):
+    """A copy of a portfolio in which the tables that the stream ``name`` reads are still empty folders."""
+    for table in ARRIVING[name]:
+        (folder / f"{table}.parquet").mkdir(parents=True)
+    still = {table: portfolios.read(source, table) for table in portfolios.TABLES if table not in ARRIVING[name]}
+    return portfolios.write(still, folder)
+
+
 def deliver(source, table, wave, waves, folder, name="wave"):
     """Land a share of the table's rows. Later waves bear older dates, as copied files do."""
     rows, path = portfolios.read(source, table), Path(folder, f"{table}.parquet", f"{name}-{wave}.parquet")
@@ -48,10 +57,8 @@ def deliver(source, table, wave, waves, folder, name="wave"):
 
 @pytest.mark.parametrize("name", ARRIVING)
 def test_a_stream_loses_and_doubles_nothing_across_stops_and_replays(spark, awkward_dir, tmp_path, name):
-    still = {table: portfolios.read(awkward_dir, table) for table in portfolios.TABLES if table not in ARRIVING[name]}
-    data, job, catch_up = portfolios.write(still, tmp_path / "data"), str(tmp_path / "job"), getattr(streams, name)
-    for table in ARRIVING[name]:
-        Path(data, f"{table}.parquet").mkdir()
+    data, job = without_arrivals(awkward_dir, name, tmp_path / "data"), str(tmp_path / "job")
+    catch_up = getattr(streams, name)
     assert catch_up(spark, data, job).isEmpty()
     for wave in range(3):
         for table in ARRIVING[name]:
@@ -62,15 +69,19 @@ def test_a_stream_loses_and_doubles_nothing_across_stops_and_replays(spark, awkw
     assert_same_rows(result, plain_sql(awkward_dir, getattr(streams_sql, name.upper())))
 
 
-@pytest.mark.parametrize("name", ["stream_bureau_features", "stream_last_payments"])
+@pytest.mark.parametrize("name", ["stream_bureau_features", "stream_last_payments", "stream_outcome_match"])
 def test_a_batch_that_was_written_but_not_published_is_redone(spark, awkward_dir, tmp_path, monkeypatch, name):
-    def fail(*_):
-        raise OSError("the storage is away")
+    def fail(session, path):
+        if "/table/" in path:
+            raise OSError("the storage is away")
+        write_text(session, path)
 
-    [table], data, job = ARRIVING[name], str(tmp_path / "data"), str(tmp_path / "job")
-    deliver(awkward_dir, table, 0, 2, data)
+    data, job = without_arrivals(awkward_dir, name, tmp_path / "data"), str(tmp_path / "job")
+    for table in ARRIVING[name]:
+        deliver(awkward_dir, table, 0, 2, data)
     getattr(streams, name)(spark, data, job)
-    deliver(awkward_dir, table, 1, 2, data)
+    for table in ARRIVING[name]:
+        deliver(awkward_dir, table, 1, 2, data)
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="the storage is away"):
         broken.setattr(incremental, "write_text", fail)
         getattr(streams, name)(spark, data, job)
