@@ -15,7 +15,7 @@ from scoremill.plans.jobs import RunFolder
 from scoremill.plans.model import Modelled, build_model
 from scoremill.queries.common import EXTENDED, TEST_FROM, fresh_outputs, with_time_split
 from scoremill.session import fresh_folder
-from scoremill.settings import DEFAULTS, ENCODE, KEY, LABEL, MODEL, PREPARE, SPLIT, STAGES
+from scoremill.settings import DEFAULTS, ENCODE, KEY, LABEL, MODEL, PREPARE, SPLIT, STAGES, Settings
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import small_frame, write_table
 
@@ -73,9 +73,9 @@ def job_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scorecard_table(spark, modelled).drop("n", "events")
 
 
-def job_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all stages. Returns the points table with the training counts behind it and the train and test metrics."""
-    return _scorecard_table(spark, _fresh_run(spark).run("scorecard", Portfolio(spark, data_dir))[MODEL])
+    return _scorecard_table(spark, _fresh_run(spark).run("scorecard", Portfolio(spark, data_dir), settings)[MODEL])
 
 
 def _scorecard_table(spark: SparkSession, modelled: Modelled) -> DataFrame:
