@@ -19,6 +19,8 @@ from scoremill.session import cached
 from scoremill.sources.files import child, escape_glob, file_names, write_text
 from scoremill.sources.tables import read_table, small_frame
 
+MAX_PARTS = 16
+
 
 class Batch(NamedTuple):
     """A published batch. A ``whole`` one holds the entire table, so nothing before it is read any more."""
@@ -92,24 +94,17 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per ``keys``, in which a later batch's row takes the place of an earlier one.
 
-    An upsert writes only the changed rows. After ``max_parts`` upserts the next one writes the table whole, which
+    An upsert writes only the changed rows. After ``MAX_PARTS`` upserts the next one writes the table whole, which
     bounds the work of reading it. Null is an ordinary key value.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        schema: T.StructType | None = None,
-        max_parts: int = 16,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: T.StructType | None = None):
         super().__init__(spark, folder, schema)
-        self._keys, self._max_parts = list(keys), max_parts
+        self._keys = list(keys)
 
     def upsert(self, changes: DataFrame, name: str) -> None:
         """Insert or update the rows of ``changes``, one per key, unless a batch of this name is already in."""
-        if len(self._live()) > self._max_parts:
+        if len(self._live()) > MAX_PARTS:
             with cached(changes):
                 self.replace(self._overlay([*self._layers(), changes]), name)
         else:

@@ -11,6 +11,7 @@ from scoremill.errors import InputError
 from scoremill.operators.history import BUREAU, INSTALLMENTS, attach_history, features_by_key, history_features
 from scoremill.operators.summaries import history_as_of
 from scoremill.plans.feature_store import FeatureStore
+from scoremill.sources import incremental
 from scoremill.sources.incremental import BatchTable, KeyedTable
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import small_frame
@@ -84,8 +85,9 @@ def test_store_counts_a_delivery_once_and_survives_a_failed_merge(spark, tmp_pat
     assert_same_rows(store().read(), [(1, date(2024, 1, 4), "updated", 25.0, 30.0)])
 
 
-def test_keyed_table_equals_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2), {}
+def test_keyed_table_equals_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for number, keys in enumerate([[1, 2, None], [2], [], [None, 3], [1], [4, 3], [2]]):
         expected |= dict.fromkeys(keys, number)
         table.upsert(small_frame(spark, [(key, number) for key in keys], "key int, value int"), f"batch {number}")

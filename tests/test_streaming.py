@@ -56,7 +56,8 @@ def deliver(source, table, wave, waves, folder, name="wave"):
 
 
 @pytest.mark.parametrize("name", ARRIVING)
-def test_a_stream_loses_and_doubles_nothing_across_stops_and_replays(spark, awkward_dir, tmp_path, name):
+def test_no_row_is_lost_or_doubled_by_stops_replays_and_compaction(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(incremental, "MAX_PARTS", 1)
     data, job = without_arrivals(awkward_dir, name, tmp_path / "data"), str(tmp_path / "job")
     catch_up = getattr(streams, name)
     assert catch_up(spark, data, job).isEmpty()
