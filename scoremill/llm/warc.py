@@ -10,6 +10,7 @@ import hashlib
 import io
 import itertools
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -145,7 +146,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            store, path = FileSystem.from_uri(uri)
+            store, path = FileSystem.from_uri(quote(uri, safe=string.punctuation))
             with io.BufferedReader(store.open_input_stream(path), 1 << 20) as stream:
                 for chunk, digest in read_records(stream, chunk_bytes):
                     rows.append((*chunk, digest))
