@@ -1,9 +1,9 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by follow-the-regularised-leader.
 
-A text has two streams of n-grams: those of its lower-cased words, and those of their shapes. A shape keeps case and
-punctuation but not the letters, and says whether the word repeats the one before, so junk is recognised in words and
-languages that no labelled text had. A feature's value is the square root of its share of the text's n-grams, which
-gives long and short texts vectors of the same length.
+N-grams are taken over three views of each word: its lower-cased spelling, its shape (case and punctuation without the
+letters), and whether it repeats the word before. The last two let the model recognise junk in words and languages that
+no labelled text had. A feature's value is the square root of its share of the text's n-grams, which gives long and
+short texts vectors of the same length.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from scoremill.errors import InputError
 from scoremill.llm.cells import cell_sizes, packed, unpacked
-from scoremill.llm.words import Words, chained, offsets, owners, readable_text, run_hashes, string_hashes, text_blocks
+from scoremill.llm.words import Words, offsets, owners, readable_text, run_hashes, string_hashes, text_blocks
 from scoremill.sources.tables import computed
 
 _BLOCK_BYTES = 2 << 20
@@ -56,7 +56,11 @@ class NgramHasher:
         shapes = shapes.dictionary_encode()
         shape_hashes = string_hashes(shapes.dictionary, seed=1)[shapes.indices.to_numpy()]
         repeats = (np.diff(words.tokens, prepend=-1) == 0) & (np.diff(text, prepend=-1) == 0)
-        streams = string_hashes(pc.utf8_lower(words.vocabulary))[words.tokens], chained(shape_hashes[words.tokens], repeats)
+        streams = [
+            string_hashes(pc.utf8_lower(words.vocabulary))[words.tokens],
+            shape_hashes[words.tokens],
+            np.where(repeats, *string_hashes(pa.array(["repeated", "new"]), seed=2)),
+        ]
 
         entries = [np.arange(len(texts)) << self.bits]
         for width in range(1, self.order + 1):
