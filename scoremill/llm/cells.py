@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from scoremill.llm.words import BLOCK_BYTES, Words, offsets, string_hashes, text_blocks
 
 SHARD_TOKENS = 2_000_000
+ROUTE = "address long, sender long, size long"
 
 
 def packed(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
@@ -41,19 +42,28 @@ def cell_sizes(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def addressed(sender: int, addresses: np.ndarray, sizes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row (address, sender, cells...) per address, each taking the next ``size`` values of every column."""
-    cells = {name: packed(values, sizes) for name, values in columns.items()}
-    return pa.record_batch({"address": addresses, "sender": np.full(len(addresses), sender, np.int64), **cells})
+    """One row of ``ROUTE`` per address, with a compressed cell that takes the next ``size`` values of each column."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    route = {"address": addresses, "sender": np.full(len(addresses), sender, np.int64), "size": sizes}
+    plain = {name: packed(values, sizes).to_numpy(zero_copy_only=False) for name, values in columns.items()}
+    return pa.record_batch(route | {name: pa.array(map(compress, own), pa.binary()) for name, own in plain.items()})
 
 
-def to_shards(sender: int, keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> pa.RecordBatch:
-    """Address values to the shards that own their ``keys``, which must ascend.
+def received(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of a column that ``addressed`` made, end to end."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(decompress, cells.drop_null().to_numpy())), dtype)
 
-    Shards own consecutive ranges of hashes, so their replies, in the order of their numbers, line up with the keys.
-    """
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each hash. Shards own consecutive ranges."""
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def to_shards(sender: int, shard: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """Address each value to its ``shard``. Those must ascend, so that replies sorted by sender line up again."""
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    return addressed(sender, shard[starts], np.diff(starts, append=len(keys)), **columns)
+    return addressed(sender, shard[starts], np.diff(starts, append=len(shard)), **columns)
 
 
 def nested(rows: pa.RecordBatch) -> pa.Array:

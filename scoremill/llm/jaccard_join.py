@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from scoremill.errors import InputError
 from scoremill.llm import cells, regions
-from scoremill.llm.cells import WordBlock, packed, unpacked
+from scoremill.llm.cells import ROUTE, WordBlock, packed, received
 from scoremill.llm.scratch import Scratch, materialized
 from scoremill.llm.spread import look_up
 from scoremill.llm.words import offsets, owners, run_hashes
@@ -178,18 +178,19 @@ def _shared_shingles(texts: DataFrame, width: int, limit: Fraction, shard_tokens
         for block in map(WordBlock, cells.single_rows(batches)):
             hashes, _, shingle = _shingles(block, width)
             holders = np.minimum(np.bincount(shingle), 0xFFFF).astype(np.uint16)
-            yield cells.to_shards(block.number, hashes, shards, keys=hashes.astype(np.uint32), holders=holders)
+            keys = hashes.astype(np.uint32)
+            yield cells.to_shards(block.number, cells.shard_of(hashes, shards), keys=keys, holders=holders)
 
     def grade(requests: pa.Table) -> pa.Table:
-        _, shingle = np.unique(unpacked(requests["keys"], np.uint32), return_inverse=True)
-        grades = (4 * np.log2(np.bincount(shingle, unpacked(requests["holders"], np.uint16)))).astype(np.uint8)
-        askers, sizes = requests["sender"].to_numpy(), cells.cell_sizes(requests["keys"], np.uint32)
+        _, shingle = np.unique(received(requests["keys"], np.uint32), return_inverse=True)
+        grades = (4 * np.log2(np.bincount(shingle, received(requests["holders"], np.uint16)))).astype(np.uint8)
+        askers, sizes = requests["sender"].to_numpy(), requests["size"].to_numpy()
         return pa.table(cells.addressed(requests["address"][0].as_py(), askers, sizes, grades=grades[shingle]))
 
     def describe(row: pa.Table, replies: pa.Table) -> pa.Table:
         block = WordBlock(row)
         hashes, text, shingle = _shingles(block, width)
-        grades = unpacked(replies.sort_by("sender")["grades"], np.uint8)[shingle]
+        grades = received(replies.sort_by("sender")["grades"], np.uint8)[shingle]
         sizes = np.bincount(text, minlength=len(block.lengths))
         n_shared = np.bincount(text[grades > 0], minlength=len(sizes))
         n_shared[limit.denominator * n_shared < limit.numerator * sizes] = 0
@@ -212,8 +213,8 @@ def _shared_shingles(texts: DataFrame, width: int, limit: Fraction, shard_tokens
     with Scratch(texts.sparkSession) as own:
         blocks = own.table(cells.word_blocks(texts))
         shards = cells.shard_count(blocks, shard_tokens)
-        requests = blocks.mapInArrow(request, "address long, sender long, keys binary, holders binary")
-        replies = requests.groupBy("address").applyInArrow(grade, "address long, sender long, grades binary")
+        requests = blocks.mapInArrow(request, f"{ROUTE}, keys binary, holders binary")
+        replies = requests.groupBy("address").applyInArrow(grade, f"{ROUTE}, grades binary")
         schema = "id long, n_shingles long, point binary, features binary, self_linked boolean"
         return scratch.table(blocks.groupBy("block").cogroup(replies.groupBy("address")).applyInArrow(describe, schema))
 

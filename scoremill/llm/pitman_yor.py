@@ -29,12 +29,11 @@ from pyspark.sql import types as T
 
 from scoremill.errors import InputError
 from scoremill.llm import cells
-from scoremill.llm.cells import WordBlock, packed, unpacked
+from scoremill.llm.cells import ROUTE, WordBlock, packed, received, shard_of, unpacked
 from scoremill.llm.scratch import Scratch, materialized
 from scoremill.llm.seating import draw_opening_rates, draw_tables
 from scoremill.llm.words import BLOCK_BYTES, chained, offsets
 
-_ROUTE = "address long, sender long"
 _ASKERS = "askers binary, sizes binary, positions binary"
 _SEATING = "context_tables binary, parent_customers binary, parent_tables binary"
 _UNSEEN, _SEEN_ONCE, _FIRST_REPEATED = range(3)
@@ -120,7 +119,7 @@ def score_texts(documents: DataFrame, model: PitmanYor = PitmanYor()) -> DataFra
             blocks.groupBy("block")
             .cogroup(answers.groupBy("address"))
             .applyInArrow(
-                lambda row, replies: _score_block(WordBlock(row), replies, model, train_tokens, known_words),
+                lambda row, replies: _score_block(WordBlock(row), replies, model, shards, train_tokens, known_words),
                 T.StructType([*documents.drop("text").schema.toNullable(), *figures]),
             )
         )
@@ -141,12 +140,18 @@ class _Tokens:
         self.contexts = np.roll(self.dishes, 1)
         self.training = np.repeat(~block.documents["held_out"].to_numpy(zero_copy_only=False), block.lengths + 1)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ascending hashes of the distinct pairs, their contexts and dishes, and the pair of every token."""
-        keys, pair = np.unique(chained(self.hashes[self.contexts], self.hashes[self.dishes]), return_inverse=True)
-        contexts, dishes = np.empty((2, len(keys)), np.int32)
-        contexts[pair], dishes[pair] = self.contexts, self.dishes
-        return keys, contexts, dishes, pair
+    def pairs(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The shards, contexts and dishes of the distinct pairs, and the pair of every token.
+
+        Within a shard, pairs of one context lie side by side, where its hash compresses away.
+        """
+        keys, pair = np.unique(self.contexts.astype(np.int64) << 32 | self.dishes, return_inverse=True)
+        contexts, dishes = (keys >> 32).astype(np.int32), keys.astype(np.int32)
+        shard = shard_of(chained(self.hashes[contexts], self.hashes[dishes]), shards)
+        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        return shard[order], contexts[order], dishes[order], place[pair]
 
 
 def _sums(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -157,7 +162,7 @@ def _askers(requests: pa.Table, positions: np.ndarray) -> dict[str, pa.Array]:
     """What a shard keeps in order to answer the blocks later: who asked, for how many entries, and for which."""
     return {
         "askers": packed(requests["sender"].to_numpy()),
-        "sizes": packed(cells.cell_sizes(requests["counts"], np.int32)),
+        "sizes": packed(requests["size"].to_numpy()),
         "positions": packed(positions.astype(np.int32)),
     }
 
@@ -177,16 +182,16 @@ def _word_shards(blocks: DataFrame, shards: int) -> DataFrame:
         for block in map(WordBlock, cells.single_rows(batches)):
             tokens = _Tokens(block)
             counts = np.bincount(tokens.dishes[tokens.training], minlength=len(tokens.hashes)).astype(np.int32)
-            yield cells.to_shards(block.number, tokens.hashes, shards, words=tokens.hashes, counts=counts)
+            yield cells.to_shards(block.number, shard_of(tokens.hashes, shards), words=tokens.hashes, counts=counts)
 
     def add_up(requests: pa.Table) -> pa.Table:
-        words, positions = np.unique(unpacked(requests["words"], np.uint64), return_inverse=True)
-        counts = _sums(positions, unpacked(requests["counts"], np.int32), len(words))
+        words, positions = np.unique(received(requests["words"], np.uint64), return_inverse=True)
+        counts = _sums(positions, received(requests["counts"], np.int32), len(words))
         totals = {"shard": requests["address"][:1], "n_tokens": [counts.sum()], "n_words": [np.count_nonzero(counts)]}
         return pa.table({**totals, "words": packed(words), "counts": packed(counts), **_askers(requests, positions)})
 
     return (
-        blocks.mapInArrow(request, f"{_ROUTE}, words binary, counts binary")
+        blocks.mapInArrow(request, f"{ROUTE}, words binary, counts binary")
         .groupBy("address")
         .applyInArrow(add_up, f"shard long, n_tokens long, n_words long, words binary, counts binary, {_ASKERS}")
     )
@@ -198,16 +203,16 @@ def _pair_shards(blocks: DataFrame, shards: int) -> DataFrame:
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(WordBlock, cells.single_rows(batches)):
             tokens = _Tokens(block)
-            keys, contexts, dishes, pair = tokens.pairs()
-            counts = np.bincount(pair[tokens.training], minlength=len(keys)).astype(np.int32)
+            shard, contexts, dishes, pair = tokens.pairs(shards)
+            counts = np.bincount(pair[tokens.training], minlength=len(shard)).astype(np.int32)
             words = {"contexts": tokens.hashes[contexts], "dishes": tokens.hashes[dishes]}
-            yield cells.to_shards(block.number, keys, shards, **words, counts=counts)
+            yield cells.to_shards(block.number, shard, **words, counts=counts)
 
     def add_up(requests: pa.Table) -> pa.Table:
-        contexts, dishes = unpacked(requests["contexts"], np.uint64), unpacked(requests["dishes"], np.uint64)
+        contexts, dishes = received(requests["contexts"], np.uint64), received(requests["dishes"], np.uint64)
         # The hash that chose the shard has few free bits left here, so pairs are told apart by another.
         keys, pair = np.unique(chained(dishes, contexts), return_inverse=True)
-        counts = _sums(pair, unpacked(requests["counts"], np.int32), len(keys))
+        counts = _sums(pair, received(requests["counts"], np.int32), len(keys))
         example = np.empty(len(keys), np.int32)
         example[pair] = np.arange(len(pair))
         repeated = counts > 1
@@ -218,7 +223,7 @@ def _pair_shards(blocks: DataFrame, shards: int) -> DataFrame:
         return pa.table({"shard": requests["address"][:1], **state, **_askers(requests, entry[pair])})
 
     return (
-        blocks.mapInArrow(request, f"{_ROUTE}, contexts binary, dishes binary, counts binary")
+        blocks.mapInArrow(request, f"{ROUTE}, contexts binary, dishes binary, counts binary")
         .groupBy("address")
         .applyInArrow(add_up, f"shard long, words binary, pairs binary, counts binary, {_ASKERS}")
     )
@@ -231,8 +236,8 @@ def _reseat_pairs(shard: pa.Table, replies: pa.Table | None, model: PitmanYor, s
         return np.round(customers**model.discount).astype(np.int64)
     replies = replies.sort_by("sender")
     contexts, dishes = unpacked(shard["pairs"], np.int32).reshape(2, -1)
-    parent = unpacked(replies["masses"], np.float32).astype(np.float64) / replies["parent_mass"][0].as_py()
-    pull = unpacked(replies["rates"], np.float32)[contexts] * parent[dishes]
+    parent = received(replies["masses"], np.float32).astype(np.float64) / replies["parent_mass"][0].as_py()
+    pull = received(replies["rates"], np.float32)[contexts] * parent[dishes]
     return draw_tables(customers, pull, model.discount, model.random(sweep, 0, shard["shard"][0].as_py()))
 
 
@@ -258,14 +263,14 @@ def _sweep(
         joined = unpacked(shard["counts"], np.int64) - _reseat_pairs(shard, replies, model, sweep)
         contexts, dishes = unpacked(shard["pairs"], np.int32).reshape(2, -1)
         by_word = {"as_context": _sums(contexts, joined, len(hashes)), "as_dish": _sums(dishes, joined, len(hashes))}
-        return pa.table(cells.to_shards(shard["shard"][0].as_py(), hashes, shards, words=hashes, **by_word))
+        return pa.table(cells.to_shards(shard["shard"][0].as_py(), shard_of(hashes, shards), words=hashes, **by_word))
 
     def reseat_parent(shard: pa.Table, reports: pa.Table) -> pa.Table:
         number, counts = shard["shard"][0].as_py(), unpacked(shard["counts"], np.int64)
         random = model.random(sweep, 2, number)
-        positions = np.searchsorted(unpacked(shard["words"], np.uint64), unpacked(reports["words"], np.uint64))
-        context_tables = counts - _sums(positions, unpacked(reports["as_context"], np.int64), len(counts))
-        customers = counts - _sums(positions, unpacked(reports["as_dish"], np.int64), len(counts))
+        positions = np.searchsorted(unpacked(shard["words"], np.uint64), received(reports["words"], np.uint64))
+        context_tables = counts - _sums(positions, received(reports["as_context"], np.int64), len(counts))
+        customers = counts - _sums(positions, received(reports["as_dish"], np.int64), len(counts))
         tables = draw_tables(customers, parent_pull, discount, random)
         rates = draw_opening_rates(context_tables, model.discount, model.concentration, random)
         # A draw of the parent's distribution, in which tables that nobody has opened yet are spread evenly.
@@ -273,7 +278,7 @@ def _sweep(
         replies = cells.addressed(
             number,
             reports["sender"].to_numpy(),
-            cells.cell_sizes(reports["words"], np.uint64),
+            reports["size"].to_numpy(),
             rates=rates.astype(np.float32)[positions],
             masses=masses.astype(np.float32)[positions],
         )
@@ -284,12 +289,12 @@ def _sweep(
         return pa.table({"shard": [number], **totals, **seating, "replies": cells.nested(replies)})
 
     by_shard = pairs.select("shard", "words", "pairs", "counts").groupBy("shard")
-    report_schema = f"{_ROUTE}, words binary, as_context binary, as_dish binary"
+    report_schema = f"{ROUTE}, words binary, as_context binary, as_dish binary"
     if last:
         reports = by_shard.cogroup(last.replies.groupBy("address")).applyInArrow(report, report_schema)
     else:
         reports = by_shard.applyInArrow(lambda shard: report(shard, None), report_schema)
-    replies_type = "array<struct<address: long, sender: long, rates: binary, masses: binary>>"
+    replies_type = f"array<struct<{ROUTE}, rates binary, masses binary>>"
     reseated = scratch.table(
         words.select("shard", "words", "counts")
         .groupBy("shard")
@@ -315,7 +320,7 @@ def _pair_answers(pairs: DataFrame, preceding: list[_Sweep], model: PitmanYor) -
         return _answer(shard, seated=np.append([0, 1 - model.discount], repeated).astype(np.float32))
 
     replies = reduce(DataFrame.union, [sweep.replies for sweep in preceding]).groupBy("address")
-    return pairs.drop("words").groupBy("shard").cogroup(replies).applyInArrow(answer, f"{_ROUTE}, seated binary")
+    return pairs.drop("words").groupBy("shard").cogroup(replies).applyInArrow(answer, f"{ROUTE}, seated binary")
 
 
 def _word_answers(words: DataFrame, samples: list[_Sweep], model: PitmanYor, known_words: int) -> DataFrame:
@@ -336,17 +341,19 @@ def _word_answers(words: DataFrame, samples: list[_Sweep], model: PitmanYor, kno
         return _answer(shard, counts=unpacked(shard["counts"], np.int64), by_sample=by_sample)
 
     seatings = reduce(DataFrame.union, [sample.seating for sample in samples]).groupBy("shard")
-    schema = f"{_ROUTE}, counts binary, by_sample binary"
+    schema = f"{ROUTE}, counts binary, by_sample binary"
     return words.drop("words").groupBy("shard").cogroup(seatings).applyInArrow(answer, schema)
 
 
-def _score_block(block: WordBlock, answers: pa.Table, model: PitmanYor, train_tokens: int, known_words: int) -> pa.Table:
+def _score_block(
+    block: WordBlock, answers: pa.Table, model: PitmanYor, shards: int, train_tokens: int, known_words: int
+) -> pa.Table:
     answers = answers.sort_by("sender")
-    counts = unpacked(answers["counts"].drop_null(), np.int64)
-    by_sample = unpacked(answers["by_sample"].drop_null(), np.float32).reshape(len(counts), model.samples, 2)
+    counts = received(answers["counts"], np.int64)
+    by_sample = received(answers["by_sample"], np.float32).reshape(len(counts), model.samples, 2)
     tokens = _Tokens(block)
-    _, contexts, dishes, pair = tokens.pairs()
-    weight = unpacked(answers["seated"].drop_null(), np.float32).astype(np.float64)
+    _, contexts, dishes, pair = tokens.pairs(shards)
+    weight = received(answers["seated"], np.float32).astype(np.float64)
     for tables, parent in by_sample.transpose(1, 2, 0).astype(np.float64, order="C"):
         weight += (model.concentration + model.discount * tables)[contexts] * (parent / model.samples)[dishes]
     log_probability = np.log10(weight / (model.concentration + counts)[contexts])
