@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.internal import InternalFunction
 
 from scoremill.functions.sql_text import identifier, literal
 
@@ -59,3 +60,24 @@ def probability_of(margin: Column) -> Column:
 def log_loss(margin: Column, n: Column, events: Column) -> Column:
     """The logistic loss summed over ``n`` rows with this margin, written so that it cannot overflow."""
     return n * (F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))) - events * margin
+
+
+def steady_sum(name: str) -> Column:
+    """The sum of a floating-point column, which does not depend on the order of its rows.
+
+    Each value is cut into a whole part, a multiple of 2 ** -20 and a rest. Doubles add up each kind without rounding,
+    until the total passes 2 ** 53 or the rests span more than 53 bits; beyond that only the last bit can vary.
+    """
+    value = f"double({identifier(name)})"
+    fraction = f"({value} - rint({value}))"
+    coarse = f"rint({fraction} * 1048576D) / 1048576D"
+    return F.expr(f"sum(rint({value})) + (sum({coarse}) + sum({fraction} - {coarse}))")
+
+
+def greatest_values(values: Column, count: int) -> Column:
+    """The aggregate that lists the ``count`` greatest values, descending, and never holds more, before or after a shuffle.
+
+    Spark has it for its own recommender, but gives it no name in ``pyspark.sql.functions`` yet.
+    """
+    arguments = values, F.lit(count), F.lit(False)
+    return InternalFunction._invoke_internal_function_over_columns("collect_top_k", *arguments)

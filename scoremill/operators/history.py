@@ -4,15 +4,14 @@ One key, such as a dealer's pooled account, may own a large part of a table. Not
 sums and counts are combined before the shuffle, and each input partition passes on only its latest few rows per key.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremill.functions.columns import nan_to_null
+from scoremill.functions.columns import greatest_values, is_floating, nan_to_null, steady_sum
 from scoremill.operators.features import require_columns, select_columns, union_all
 from scoremill.settings import KEY
 
@@ -37,8 +36,12 @@ class Measure:
     column: str
     latest: int = 0
 
-    def aggregate(self) -> Column:
-        """The aggregate over a key's rows."""
+    def aggregate(self, steady: bool = False) -> Column:
+        """The aggregate over a key's rows. A ``steady`` sum or mean of doubles is the same in any order of the rows."""
+        if steady and self.statistic is Statistic.SUM:
+            return F.coalesce(steady_sum(self.column), F.lit(0.0)).alias(self.name)
+        if steady and self.statistic is Statistic.MEAN:
+            return F.try_divide(steady_sum(self.column), F.count(self.column)).alias(self.name)
         return F.expr(f"{self.statistic.value.format(column=self.column, latest=self.latest)} AS {self.name}")
 
 
@@ -115,7 +118,7 @@ PREVIOUS_APPLICATIONS = History(
 HISTORIES = (BUREAU, CREDIT_CARD, INSTALLMENTS, POS_CASH, PREVIOUS_APPLICATIONS)
 HISTORY_FEATURES = tuple(name for history in HISTORIES for name in history.names)
 
-# The last digits of a distributed sum depend on the order of its rows, so binning looks only at this many decimals.
+# Sums that are equal on paper can differ in their last bits, so binning looks only at this many decimals.
 HISTORY_DECIMALS = dict.fromkeys(HISTORY_FEATURES, 6)
 
 HistoryTables = Mapping[History, DataFrame]
@@ -156,19 +159,30 @@ def latest_features(rows: DataFrame, history: History, key: str = KEY, *also: Co
     return latest_rows(rows, history, key).groupBy(key).agg(*measures, *also)
 
 
-def _feature_parts(rows: DataFrame, history: History, key: str) -> Iterator[DataFrame]:
-    """The measures over all rows and those over the latest rows, each for the same keys."""
-    rows = needed_columns(rows, history, key)
-    if over_all_rows := [measure.aggregate() for measure in history.measures if not measure.latest]:
-        yield rows.groupBy(key).agg(*over_all_rows)
-    if history.depth:
-        yield latest_features(rows, history, key)
+def latest_list(history: History, only_if: Column | None = None) -> Column:
+    """The aggregate that lists the latest ``history.depth`` rows, the latest first, of all rows or only of some.
+
+    The others rank lowest, and must be null in the measured columns.
+    """
+    columns = dict.fromkeys([*history.order, *(measure.column for measure in history.measures if measure.latest)])
+    return greatest_values(F.struct(*([] if only_if is None else [only_if]), *columns), history.depth)
+
+
+def latest_mean_sql(measure: Measure, rows: str) -> str:
+    """SQL for a ``LATEST_MEAN`` from the column ``rows``, which ``latest_list`` made."""
+    values = [f"get({rows}, {at}).{measure.column}" for at in range(measure.latest)]
+    total = " + ".join(f"coalesce(double({value}), 0)" for value in values)
+    return f"try_divide({total}, {' + '.join(f'int({value} IS NOT NULL)' for value in values)}) AS {measure.name}"
 
 
 def history_features(rows: DataFrame, history: History, key: str = KEY) -> DataFrame:
-    """One row per non-null key with the measures of ``history``. Repeated rows each count."""
-    features = reduce(lambda left, right: left.join(right, key, "left"), _feature_parts(rows, history, key))
-    return features.selectExpr(key, *history.names)
+    """One row per non-null key with the measures of ``history``, from one scan. Repeated rows each count."""
+    rows = needed_columns(rows, history, key)
+    floating = {field.name for field in rows.schema if is_floating(field.dataType)}
+    aggregates = [measure.aggregate(measure.column in floating) for measure in history.measures if not measure.latest]
+    aggregates += [latest_list(history).alias("latest")] if history.depth else []
+    features = (latest_mean_sql(measure, "latest") if measure.latest else measure.name for measure in history.measures)
+    return rows.groupBy(key).agg(*aggregates).selectExpr(key, *features)
 
 
 def attach_history(applications: DataFrame, tables: HistoryTables, key: str = KEY) -> DataFrame:
@@ -182,8 +196,7 @@ def attach_history(applications: DataFrame, tables: HistoryTables, key: str = KE
     """
     enriched = nan_to_null(applications)
     for history, rows in tables.items():
-        for part in _feature_parts(rows, history, key):
-            enriched = enriched.join(part, key, "left")
+        enriched = enriched.join(history_features(rows, history, key), key, "left")
     return select_columns(enriched, [*applications.columns, *(name for history in tables for name in history.names)])
 
 
@@ -193,5 +206,5 @@ def features_by_key(tables: HistoryTables, key: str = KEY) -> DataFrame:
     The tables' features are stacked and folded together in one aggregation. A chain of full outer joins would shuffle
     everything again after each join.
     """
-    stacked = union_all(part for history, rows in tables.items() for part in _feature_parts(rows, history, key))
+    stacked = union_all(history_features(rows, history, key) for history, rows in tables.items())
     return stacked.groupBy(key).agg(*(F.max(name).alias(name) for history in tables for name in history.names))
