@@ -1,27 +1,27 @@
 """First stage of binning numbers: a one-variable decision tree per feature, exact at any size.
 
-All features share one pass that counts rows and events per distinct value. A feature with a bounded number of distinct
-values then goes to one task as it is. A finer one stays spread over the cluster, and its task sees only the values at
-which the tree could possibly cut.
+All features share one pass that counts rows and events per distinct value, and each tree grows in one task. Values that
+exceed what a task may hold are first thinned, band by band across the cluster, to those at which the tree could cut.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import event_flag, number_sql
 from scoremill.functions.formulas import rows_needed
 from scoremill.operators.binning import MISSING_BUCKET
 from scoremill.operators.features import NUMERIC, features_of_kind, position_counts
-from scoremill.operators.ordering import BAND, band_by_range
+from scoremill.operators.ordering import BAND
 from scoremill.operators.tree import Cells, grow_tree, thin
+from scoremill.session import cached
 from scoremill.settings import DEFAULTS, Settings
 from scoremill.sources.tables import arrow_schema, small_frame
 
@@ -46,20 +46,40 @@ def numeric_prebins(
     rows: DataFrame,
     settings: Settings = DEFAULTS,
     decimals: Mapping[str, int] | None = None,
-    max_cells: int = MAX_CELLS,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """The tree's intervals for every numeric feature, as ``PREBINS``. Missing values form prebin -1.
 
-    ``max_cells`` bounds what one task holds. It affects the number of passes, never the result.
+    ``max_cells`` bounds what one task holds. It affects the number of passes over the counts, never the result.
+
+    Thinning keeps the best cut of every whole stretch. It can only hide one where the minimum leaf size allows part of
+    a stretch, that is ``min_leaf`` rows from a leaf's end. Those places are marked and left unthinned in the next
+    pass. Each pass settles at least one more split, and two passes are usually enough.
     """
-    total = rows.count()
-    min_leaf = max(rows_needed(settings.min_prebin_share, total), 1)
-    values = numeric_values(rows, settings, decimals)
+    values, max_cells = numeric_values(rows, settings, decimals), max_cells or MAX_CELLS
+    features, prebins = list(values), {}
+    with cached(value_cells(rows, values, settings)) as cells:
+        outlines = _outline(cells, max_cells)
+        min_leaf = max(rows_needed(settings.min_prebin_share, outlines[0].total if outlines else 0), 1)
+        too_fine = [outline for outline in outlines if outline.distinct > max_cells]
+        # A stretch keeps a dozen or two corners, and every pass marks twice as many places as there are leaves.
+        stretches, reach = max(max_cells // 128, 1), max_cells // (32 * settings.max_prebins)
+        thinned = _thinner(cells, too_fine, stretches, reach)
+        marks = {outline.position: np.empty(0, np.int64) for outline in too_fine}
+        pending = [outline.position for outline in outlines]
+        while pending:
+            grown = sorted(grow_trees(thinned(pending, marks), features, settings.max_prebins, min_leaf).collect())
+            prebins |= {feature: list(leaves) for feature, leaves in groupby(grown, itemgetter("feature"))}
+            unmarked = {at: _unmarked_limits(prebins[features[at]], min_leaf, marks[at], reach) for at in marks}
+            marks = {position: np.union1d(marks[position], unmarked[position]) for position in marks}
+            pending = [position for position, limits in unmarked.items() if len(limits)]
+    return small_frame(rows.sparkSession, (leaf for leaves in prebins.values() for leaf in leaves), PREBINS)
+
+
+def value_cells(rows: DataFrame, values: Mapping[str, str], settings: Settings = DEFAULTS) -> DataFrame:
+    """A row of ``CELLS`` for each distinct result of each of the SQL ``values``."""
     counts = position_counts(rows, list(values.values()), "double", event_flag(settings.label))
-    cells = counts.selectExpr("position", "value AS lowest", "value AS highest", "n", "events")
-    if total <= max_cells:
-        return grow_trees(cells, list(values), settings.max_prebins, min_leaf)
-    return _grow_thinned_trees(cells, list(values), settings.max_prebins, min_leaf, max_cells)
+    return counts.selectExpr("position", "value AS lowest", "value AS highest", "n", "events")
 
 
 def grow_trees(
@@ -89,37 +109,20 @@ def grow_trees(
     return cells.repartitionById(tasks, "position").groupBy("position").applyInArrow(grow, PREBINS)
 
 
-def _grow_thinned_trees(
-    cells: DataFrame, features: Sequence[str], max_leaves: int, min_leaf: int, max_cells: int
-) -> DataFrame:
-    """Grow the trees on thinned cells, and repeat until thinning provably changed nothing.
+def _outline(cells: DataFrame, max_cells: int) -> list[Row]:
+    """Per position: its ``total`` and ``known`` rows, its ``distinct`` values, and the ``limits`` of its bands.
 
-    Thinning keeps the best cut of every whole stretch. It can only hide one where the minimum leaf size allows part of
-    a stretch, that is ``min_leaf`` rows from a leaf's end. Those places are marked and left unthinned in the next
-    pass. Each pass settles at least one more split, and two passes are usually enough.
+    A value is a limit if its hash says so. That gives bands of an eighth of ``max_cells`` on average, however the values
+    are spread, and the same ones whenever they are computed again.
     """
-    ordered = band_by_range(cells, "lowest", ["position"], max_rows=None)
-    rows_before, sizes, distinct = {}, defaultdict(int), defaultdict(int)
-    pieces = ordered.groupBy("position", BAND).agg(F.sum(F.expr("if(lowest IS NULL, 0, n)")), F.count("lowest"))
-    for position, band, n, values in sorted(pieces.collect()):
-        rows_before[position, band] = sizes[position]
-        sizes[position] += n
-        distinct[position] += values
-
-    # A stretch keeps a dozen or two corners, and every pass marks twice as many places as there are leaves.
-    stretches, reach = max(max_cells // 128, 1), max_cells // (32 * max_leaves)
-    strides = {position: sizes[position] // stretches for position in sizes if distinct[position] > max_cells}
-    marks = {position: np.empty(0, np.int64) for position in strides}
-    prebins: dict[str, list[Row]] = {}
-    pending = list(sizes)
-    while pending:
-        thinned = _thin_partitions(ordered.where(F.col("position").isin(pending)), rows_before, strides, marks, reach)
-        grown = sorted(grow_trees(thinned, features, max_leaves, min_leaf).collect())
-        prebins |= {feature: list(leaves) for feature, leaves in groupby(grown, itemgetter("feature"))}
-        unmarked = {at: _unmarked_limits(prebins[features[at]], min_leaf, marks[at], reach) for at in marks}
-        marks = {position: np.union1d(marks[position], unmarked[position]) for position in marks}
-        pending = [position for position, limits in unmarked.items() if len(limits)]
-    return small_frame(cells.sparkSession, (leaf for leaves in prebins.values() for leaf in leaves), PREBINS)
+    is_limit = F.pmod(F.xxhash64("lowest"), F.lit(max(max_cells // 8, 1))) == 0
+    outlines = cells.groupBy("position").agg(
+        F.sum("n").alias("total"),
+        F.expr("sum(if(lowest IS NULL, 0, n)) AS known"),
+        F.count("lowest").alias("distinct"),
+        F.sort_array(F.collect_list(F.when(is_limit, F.col("lowest")))).alias("limits"),
+    )
+    return outlines.collect()
 
 
 def _unmarked_limits(leaves: Sequence[Row], min_leaf: int, marks: np.ndarray, reach: int) -> np.ndarray:
@@ -128,36 +131,41 @@ def _unmarked_limits(leaves: Sequence[Row], min_leaf: int, marks: np.ndarray, re
     return limits[np.searchsorted(marks, limits + reach, side="right") == np.searchsorted(marks, limits - reach)]
 
 
-def _thin_partitions(
-    ordered: DataFrame,
-    rows_before: Mapping[tuple[int, int], int],
-    strides: Mapping[int, int],
-    marks: Mapping[int, np.ndarray],
-    reach: int,
-) -> DataFrame:
-    """Thin the cells of the positions in ``strides`` where they lie, batch by batch, and keep all other cells."""
+def _thinner(
+    cells: DataFrame, too_fine: Sequence[Row], stretches: int, reach: int
+) -> Callable[[Sequence[int], Mapping[int, np.ndarray]], DataFrame]:
+    """A function from positions and their marks to their cells, in which those of ``too_fine`` are thinned."""
+    limits = {outline.position: np.array(outline.limits) for outline in too_fine}
+    strides = {outline.position: outline.known // stretches for outline in too_fine}
+
+    def add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for position in batch["position"].unique():
+                own = batch.filter(pc.equal(batch["position"], position))
+                yield own.append_column(BAND, pa.array(np.searchsorted(limits[position.as_py()], own["lowest"])))
+
+    is_fine = F.col("position").isin(list(limits)) & F.col("lowest").isNotNull()
+
+    def bands(positions: Sequence[int]) -> GroupedData:
+        fine = cells.where(is_fine & F.col("position").isin(positions))
+        return fine.mapInArrow(add_bands, f"{CELLS}, {BAND} bigint").groupBy("position", BAND)
 
-    def thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (position, band), runs in groupby(_runs(batches), itemgetter(0)):
-            rule = strides[position], marks[position], reach
-            passed, survivors = rows_before[position, band], []
-            for _, cells in runs:
-                survivors.append(thin(cells, passed, *rule))
-                passed += int(cells.n.sum())
-            whole = thin(Cells(*map(np.concatenate, zip(*survivors, strict=True))), rows_before[position, band], *rule)
-            yield pa.record_batch({"position": np.full(len(whole.n), position, np.int32), **whole._asdict()})
+    rows_before, passed = {}, defaultdict(int)
+    for position, band, n in sorted(bands(list(limits)).sum("n").collect()) if limits else ():
+        rows_before[position, band] = passed[position]
+        passed[position] += n
 
-    too_fine = F.col("position").isin(list(strides)) & F.col("lowest").isNotNull()
-    return ordered.where(too_fine).mapInArrow(thin_partition, CELLS).unionByName(ordered.where(~too_fine).drop(BAND))
+    def thinned(positions: Sequence[int], marks: Mapping[int, np.ndarray]) -> DataFrame:
+        def thin_band(table: pa.Table) -> pa.Table:
+            at, band = table["position"][0].as_py(), table[BAND][0].as_py()
+            kept = thin(_cells_of(table.sort_by("lowest")), rows_before[at, band], strides[at], marks[at], reach)
+            return pa.table({"position": np.full(len(kept.n), at, np.int32), **kept._asdict()})
 
+        coarse = cells.where(~is_fine & F.col("position").isin(positions))
+        return coarse.unionByName(bands(positions).applyInArrow(thin_band, CELLS)) if limits else coarse
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Cells]]:
-    """Cut the sorted batches of one band wherever the feature changes."""
-    for batch in batches:
-        for position in batch["position"].unique():
-            run = batch.filter(pc.equal(batch["position"], position))
-            yield (position.as_py(), run[BAND][0].as_py()), _cells_of(run)
+    return thinned
 
 
-def _cells_of(columns: pa.Table | pa.RecordBatch) -> Cells:
+def _cells_of(columns: pa.Table) -> Cells:
     return Cells(*(columns[name].to_numpy() for name in Cells._fields))
