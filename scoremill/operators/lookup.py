@@ -1,33 +1,48 @@
 """Joins that cope with large tables and hot keys without adaptive execution, which stateful streams lack."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # As 64-bit keys, a few dozen megabytes on each executor.
 MAX_BROADCAST_KEYS = 1_000_000
 SALTS = 256
+# A key's rows meet in groups of about this many from either side.
+GROUP_ROWS = 128
 
 
-def as_filter(keys: DataFrame) -> DataFrame:
-    """``keys`` for a semi join: broadcast if few, so that the table is filtered where it lies, or else distinct."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.distinct()
+def as_filter(keys: DataFrame, count: int) -> DataFrame:
+    """``count`` keys for a semi join: broadcast if few, so that the table is filtered where it lies, or else distinct."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which the ``rows`` of a hot key are spread over many tasks by the column ``spread_by``.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of their key's one row in ``table``. A hot key is spread by the column ``spread_by``.
 
-    A row of ``other`` is copied only for the salts with which its key occurs, so ordinary keys cost no copies.
+    A row of ``table`` is copied only for the salts with which its key occurs, so ordinary keys cost no copies.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(other, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """``rows``, which should be cached, with the columns of their key's one row in ``table``, or nulls.
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both.
 
-    Few rows first filter the table by their broadcast keys, and many rows are salted.
+    Each side's rows of a key are dealt by their ids into as many groups as their number calls for, and every pair of
+    groups is a join key of its own. An ordinary key has one group on each side, and costs no copies.
     """
-    if rows.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(table.join(F.broadcast(rows.select(key)), key, "left_semi"), key, "left")
-    return salted_join(rows, table, key, spread_by, "left")
+
+    def groups(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP_ROWS).alias(f"{side}_groups"))
+
+    def dealt(rows: DataFrame, id_column: str, side: str, other: str) -> DataFrame:
+        sized = look_up(rows, grid, keys, id_column, "inner")
+        own = sized.withColumn(side, F.pmod(F.hash(id_column), F.col(f"{side}_groups")))
+        copies = own.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_groups") - 1)))
+        return copies.drop(f"{side}_groups", f"{other}_groups")
+
+    grid = groups(left, "_left").join(groups(right, "_right"), list(keys))
+    left, right = dealt(left, left_id, "_left", "_right"), dealt(right, right_id, "_right", "_left")
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from scoremill.errors import InputError
 from scoremill.operators.features import union_all
 from scoremill.operators.history import HISTORIES, History, HistoryTables
-from scoremill.operators.lookup import as_filter
 from scoremill.operators.summaries import LOADED_ON, summarise
 from scoremill.settings import KEY
-from scoremill.sources.incremental import KeyedTable
+from scoremill.sources.sharded import KeyedTable
 
 
 class FeatureStore:
     """One row per key, always equal to a full rebuild from all rows delivered so far.
 
-    Each row is saved with the mergeable summary behind its features. A delivery therefore reads no earlier raw rows and
-    writes only the keys that it touches. A merge that is stopped leaves the table as it was.
+    Each row is saved with the mergeable summary behind its features. A delivery therefore reads no earlier raw rows,
+    opens only the shards of its keys and writes only those keys. A merge that is stopped leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, histories: Sequence[History] = HISTORIES, key: str = KEY):
@@ -40,7 +39,7 @@ class FeatureStore:
             raise InputError(f"the first delivery lacks the tables: {', '.join(absent)}")
         earlier = None
         if not self.is_empty:
-            earlier = self._table.rows_of(as_filter(union_all(rows.select(self._key) for rows in delivery.values())))
+            earlier = self._table.rows_of(union_all(rows.select(self._key) for rows in delivery.values()))
         numbers = dict.fromkeys(["first_delivery", "last_delivery"], F.lit(len(self._table.batches)))
         numbered = {history: rows.withColumns(numbers) for history, rows in delivery.items()}
         carried = {LOADED_ON: F.max, "first_delivery": F.min, "last_delivery": F.max}

@@ -5,8 +5,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.errors import InputError
@@ -32,6 +30,7 @@ def convert_folder(spark: SparkSession, folder: str, output: str | None = None)
     """Write each '.csv' file directly in ``folder`` as a Parquet table of the same stem, by default beside it.
 
     Returns a row of ``CONVERSIONS`` per file. A broken file is reported, gets no table and does not stop the others.
+    A failure of the cluster or its storage says nothing about a file, and is raised.
     """
 
     def convert(name: str, table: CsvTable) -> tuple:
@@ -73,7 +72,7 @@ def _for_each_table(
     def attempt(name: str) -> Result | None:
         try:
             return work(name, infer_csv(spark, child(folder, name)))
-        except (InputError, PySparkException, Py4JJavaError) as error:
+        except InputError as error:
             log.warning("%s failed: %s", name, error)
             errors[name] = str(error)
             return None

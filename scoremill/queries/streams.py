@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scoremill.operators.history import BUREAU, INSTALLMENTS, History, Measure, Statistic, features_by_key
 from scoremill.queries.common import CHAMPION, EXTENDED
 from scoremill.session import fresh_folder
+from scoremill.settings import KEY
 from scoremill.sources.files import child
 from scoremill.sources.portfolio import APPLICATIONS, INCOMING_APPLICATIONS, LOAN_OUTCOMES, Portfolio
 from scoremill.sources.schemas import STREAM_SCHEMAS
-from scoremill.sources.tables import write_table
+from scoremill.sources.sharded import KeyedTable
 from scoremill.streaming.features import keep_history_features, keep_weights
 from scoremill.streaming.runtime import arriving_rows
 from scoremill.streaming.scores import keep_current_scores, log_scores, match_outcomes, monitor_scores
@@ -52,9 +53,14 @@ def stream_woe(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 
 def stream_score_applications(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The log of every distinct message's score under the extended scorecard."""
+    """The log of every distinct message's score under the extended scorecard.
+
+    The history features are built once per ``folder``, so later runs read none of the history tables.
+    """
     portfolio, folder = Portfolio(spark, data_dir), folder or fresh_folder(spark, "score-log")
-    history = write_table(features_by_key(portfolio.histories), child(folder, "history"))
+    history = KeyedTable(spark, child(folder, "history"), [KEY])
+    if not history.batches:
+        history.upsert(features_by_key(portfolio.histories), "all history")
     messages = _stream(portfolio, INCOMING_APPLICATIONS)
     return log_scores(messages, history, portfolio.scorecard(EXTENDED), folder).catch_up()
 

@@ -5,7 +5,7 @@ lines are skipped, and empty fields and NA are null. Files are read as text, so
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from scoremill.errors import InputError
 from scoremill.functions.csv_lines import DECIMAL, TEXT, WHOLE, cell_sql, split_line, typed_sql, unquoted_sql
 from scoremill.functions.sql_text import identifier
-from scoremill.sources.files import escape_glob, is_file
+from scoremill.session import fresh_folder
+from scoremill.sources.files import ANY_FILE_NAME, child, copy_files, escape_glob, is_file, is_hidden, make_folder
 
 LOADED = "loaded"
 MALFORMED = "malformed"
@@ -50,12 +51,28 @@ class CsvTable:
     n_rows: int
     columns: list[ColumnProfile]
 
-    def rows(self) -> DataFrame:
-        """The typed rows. Short lines are filled with nulls, and blank or repeated column names get a number."""
+    def rows(self, position: str | None = None) -> DataFrame:
+        """The typed rows. Short lines are filled with nulls, and blank or repeated column names get a number.
+
+        ``position`` names a column to add or replace, whose values rise in the order of the lines.
+        """
         names = _distinct_names([column.column_name for column in self.columns])
         typed = (typed_sql(f"cell_{at}", column.data_type) for at, column in enumerate(self.columns))
-        named = (f"{value} AS {identifier(name)}" for value, name in zip(typed, names, strict=True))
-        return _with_cells(self.records, len(names)).selectExpr(*named)
+        named = {name.lower(): f"{value} AS {identifier(name)}" for value, name in zip(typed, names, strict=True)}
+        named |= {position.lower(): f"row_id AS {identifier(position)}"} if position else {}
+        return _with_cells(self.records, len(names)).selectExpr(*named.values())
+
+    def declared(self, numbers: Mapping[str, str]) -> "CsvTable":
+        """The table with these names and types for the columns that match them in any case. Fails if one is unfit."""
+        columns, names = list(self.columns), [column.column_name.lower() for column in self.columns]
+        for name, data_type in numbers.items():
+            if name.lower() not in names:
+                raise InputError(f"the column {name} is missing")
+            found = columns[at := names.index(name.lower())]
+            if found.n_values and found.data_type not in (WHOLE, data_type):
+                raise InputError(f"the column {name} holds values that are not of the type {data_type}")
+            columns[at] = found._replace(column_name=name, data_type=data_type)
+        return replace(self, columns=columns)
 
 
 def infer_csv(spark: SparkSession, path: str) -> CsvTable:
@@ -66,7 +83,7 @@ def infer_csv(spark: SparkSession, path: str) -> CsvTable:
     """
     lines = _read_lines(spark, path)
     names = _header(lines)
-    records = _without_first_line(lines).select(split_line("value").alias("fields"))
+    records = _without_first_line(lines).select("row_id", split_line("value").alias("fields"))
     cells = records.select(F.posexplode_outer("fields")).selectExpr("pos", f"{cell_sql('col')} AS cell")
     typed = cells.selectExpr("*", f"{typed_sql('cell', WHOLE)} AS whole").selectExpr(
         "*", f"coalesce(double(whole), {typed_sql('cell', DECIMAL)}) AS number"
@@ -149,13 +166,18 @@ def without_headers(text: DataFrame) -> DataFrame:
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not is_file(spark, path):
         raise InputError(f"{path} is not a file")
-    return spark.read.text(escape_glob(path))
+    if is_hidden(path.rpartition("/")[2]):
+        folder = fresh_folder(spark, "visible-copy")
+        make_folder(spark, folder)
+        copy_files(spark, {path: child(folder, "copy.csv")})
+        path = child(folder, "copy.csv")
+    return spark.read.options(**ANY_FILE_NAME).text(escape_glob(path))
 
 
 def _without_first_line(lines: DataFrame) -> DataFrame:
     """The non-empty lines after the header of a single file, whose first line is the first row of the scan."""
     numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-    return numbered.where((F.col("row_id") > 0) & (F.col("value") != "")).drop("row_id")
+    return numbered.where((F.col("row_id") > 0) & (F.col("value") != ""))
 
 
 def _header(lines: DataFrame) -> list[str]:

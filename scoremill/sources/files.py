@@ -1,10 +1,18 @@
 """Listings and small marker files on whatever file system a path names: local, HDFS or an object store."""
 
 import re
+import shutil
+import uuid
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Options for reading deliveries. Hadoop's local file system cannot name the checksum file of a name with a colon.
+ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -18,12 +26,39 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
-def has_glob_characters(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, or the name of anything directly in it, holds a character that patterns treat specially."""
-    if _GLOB_CHARACTER.search(path):
-        return True
-    file_system, pattern = locate(spark, child(path, r"*{\\,\*,\?,\[,\],\{,\}}*"))
-    return bool(file_system.globStatus(pattern))
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """``path`` as a complete, escaped URI, which means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def copy_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Copy each file to its target in an existing folder. Executors stream the bytes; a copy appears when complete."""
+    uris = [(uri_of(spark, source), uri_of(spark, target)) for source, target in targets.items()]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                (origin, source), (store, target) = map(FileSystem.from_uri, uris[number])
+                unfinished = child(target.rpartition("/")[0], f".{uuid.uuid4().hex}")
+                with origin.open_input_stream(source, None) as reader, store.open_output_stream(unfinished) as writer:
+                    shutil.copyfileobj(reader, writer)
+                store.move(unfinished, target)
+            yield batch
+
+    if uris:
+        spark.range(len(uris), numPartitions=len(uris)).mapInArrow(copy, "id long").count()
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -5,22 +5,16 @@ see published batches only. So a writer that is stopped leaves the table as it w
 recognised and skipped. A table may have one writer at a time, and any number of readers.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scoremill.errors import InputError
-from scoremill.operators.features import union_all
-from scoremill.session import cached
 from scoremill.sources.files import child, escape_glob, file_names, write_text
 from scoremill.sources.tables import read_table, small_frame
 
-MAX_PARTS = 16
-
 
 class Batch(NamedTuple):
     """A published batch. A ``whole`` one holds the entire table, so nothing before it is read any more."""
@@ -52,13 +46,21 @@ class BatchTable:
         """Make ``rows`` the whole table, unless a batch of this name is already in."""
         self._publish(rows, name, whole=True)
 
+    @property
+    def schema(self) -> T.StructType:
+        """The table's columns."""
+        if self._schema is None:
+            if not self.batches:
+                raise InputError(f"nothing has been published in {self._folder}")
+            self._schema = read_table(self._spark, self._path(self.batches[-1].number)).schema
+        return self._schema
+
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._scan(self._live())
-
-    def last_and_earlier(self) -> tuple[DataFrame, DataFrame]:
-        """The rows of the last batch, and those of the batches before it."""
-        return self._scan(self._live()[-1:]), self._scan(self._live()[:-1])
+        if not self.batches:
+            return small_frame(self._spark, [], self.schema)
+        paths = (escape_glob(self._path(batch.number)) for batch in self._live())
+        return self._spark.read.schema(self.schema).parquet(*paths)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need. Retention is left to whoever knows about old readers."""
@@ -70,74 +72,15 @@ class BatchTable:
     def _path(self, number: int) -> str:
         return child(self._folder, "batches", f"{number:010d}")
 
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        if self._schema is None:
-            if not self.batches:
-                raise InputError(f"nothing has been published in {self._folder}")
-            self._schema = read_table(self._spark, self._path(self.batches[-1].number)).schema
-        if not batches:
-            return small_frame(self._spark, [], self._schema)
-        paths = (escape_glob(self._path(batch.number)) for batch in batches)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _write(self, rows: DataFrame, number: int, whole: bool) -> None:
+        rows.write.mode("overwrite").parquet(self._path(number))
+        self._schema = rows.schema
 
     def _publish(self, rows: DataFrame, name: str, whole: bool) -> None:
         if name in self:
             return
         batch = Batch(len(self.batches), whole, name)
-        rows.write.mode("overwrite").parquet(self._path(batch.number))
+        self._write(rows, batch.number, whole)
         marker = f"{batch.number:010d}-{'whole' if whole else 'part'}-{quote(name, safe='')}"
         write_text(self._spark, child(self._folder, "published", marker))
         self.batches.append(batch)
-        self._schema = rows.schema
-
-
-class KeyedTable(BatchTable):
-    """A table with one row per ``keys``, in which a later batch's row takes the place of an earlier one.
-
-    An upsert writes only the changed rows. After ``MAX_PARTS`` upserts the next one writes the table whole, which
-    bounds the work of reading it. Null is an ordinary key value.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: T.StructType | None = None):
-        super().__init__(spark, folder, schema)
-        self._keys = list(keys)
-
-    def upsert(self, changes: DataFrame, name: str) -> None:
-        """Insert or update the rows of ``changes``, one per key, unless a batch of this name is already in."""
-        if len(self._live()) > MAX_PARTS:
-            with cached(changes):
-                self.replace(self._overlay([*self._layers(), changes]), name)
-        else:
-            self.append(changes, name)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._overlay(self._layers())
-
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys only."""
-        matching = self._match(self._stack(self._layers()), keys, "left_semi")
-        return self._newest(matching) if len(self._live()) > 1 else matching.drop("_layer")
-
-    def _layers(self) -> list[DataFrame]:
-        return [self._scan([batch]) for batch in self._live()] or [self._scan([])]
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """The oldest layer is by far the largest, so it is only filtered and never ranked."""
-        oldest, *newer = layers
-        if not newer:
-            return oldest
-        changes = self._stack(newer)
-        return self._match(oldest, changes, "left_anti").unionByName(self._newest(changes))
-
-    @staticmethod
-    def _stack(layers: Sequence[DataFrame]) -> DataFrame:
-        return union_all(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_layer")))
-        return stacked.withColumn("_place", place).where(F.col("_place") == 1).drop("_layer", "_place")
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
-        return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys], how)

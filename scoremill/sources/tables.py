@@ -38,7 +38,10 @@ def require_unused(spark: SparkSession, path: str) -> None:
 
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    if foreign := [name for name in entry_names(frame.sparkSession, path) if not _TABLE_ENTRY.match(name)]:
+    names = entry_names(frame.sparkSession, path)
+    if names and ":" in path.rstrip("/").rpartition("/")[2]:
+        raise InputError(f"Spark cannot replace {path}, because its name holds a colon; choose a new output folder")
+    if foreign := [name for name in names if not _TABLE_ENTRY.match(name)]:
         raise InputError(f"refusing to replace {path}, because {foreign[0]} is no part of an earlier output")
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

@@ -1,35 +1,50 @@
 """Streams that feed the scorecard: delivered files, history features and weights of evidence."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.operators.binning import Binning
 from scoremill.operators.evidence import bucket_counts, weigh
+from scoremill.operators.features import union_all
 from scoremill.operators.history import History, history_features, needed_columns
 from scoremill.operators.summaries import LOADED_ON
 from scoremill.plans.feature_store import FeatureStore
+from scoremill.session import cached
 from scoremill.settings import KEY, LABEL
 from scoremill.sources.csv import check_lines, without_headers
+from scoremill.sources.files import child
 from scoremill.sources.incremental import BatchTable
 from scoremill.sources.tables import small_frame
-from scoremill.streaming.runtime import StreamJob, appending, once, table_path, upserting
+from scoremill.streaming.runtime import FILES_PER_BATCH, Landing, StreamJob, appending, once, table_path, upserting
 
 
-def load_csv_files(lines: DataFrame, fields: Mapping[str, str], folder: str, key: str = KEY) -> StreamJob:
-    """Append the lines of arriving CSV files to a table partitioned by status.
+def load_csv_files(
+    spark: SparkSession,
+    landing_folder: str,
+    fields: Mapping[str, str],
+    folder: str,
+    key: str = KEY,
+    suffix: str = ".csv",
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamJob:
+    """Append the lines of the CSV files that arrive in ``landing_folder`` to a table partitioned by status.
 
     ``status=loaded`` holds the typed rows, and every other partition is the quarantine for one reason. One sink writes
     them all, so a file's good and bad lines appear together or not at all.
     """
-    return appending(check_lines(without_headers(lines), fields, key), folder, partition_by=["status"])
+    landing = Landing(spark, landing_folder, child(folder, "copies"), suffix)
+    lines = union_all(map(without_headers, landing.lines(files_per_batch)))
+    job = appending(check_lines(lines, fields, key), folder, partition_by=["status"])
+    return replace(job, fetch=landing.copy_hidden)
 
 
 def keep_history_features(rows: DataFrame, history: History, folder: str, key: str = KEY) -> StreamJob:
     """Keep one row per key with the measures of ``history``, upserting the keys that each batch touches.
 
-    Plain aggregates live in Spark's state store. It has no bounded aggregate for a key's latest rows, so a history
-    that needs those is merged into a feature store instead, one delivery per batch.
+    Plain aggregates live in Spark's state store. A history that needs a key's latest rows is merged into a feature
+    store instead, one delivery per batch, which keeps them in a format that does not depend on Spark's version.
     """
     if not history.depth:
         return upserting(history_features(rows, history, key), [key], folder)
@@ -38,7 +53,8 @@ def keep_history_features(rows: DataFrame, history: History, folder: str, key: s
     store = FeatureStore(spark, table_path(folder), [history], key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge({history: batch}, str(batch_id))
+        with cached(batch):
+            store.merge({history: batch}, str(batch_id))
 
     def read() -> DataFrame:
         if store.is_empty:

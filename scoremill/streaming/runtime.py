@@ -4,23 +4,38 @@ No job uses a watermark. A credit record counts however late it is, so state is
 the executors' disks and in the checkpoint, and not on the heap.
 """
 
+import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from threading import Lock
+from threading import Lock, Thread
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from scoremill.session import is_single_machine
-from scoremill.sources.files import child, escape_glob, has_glob_characters
-from scoremill.sources.incremental import BatchTable, KeyedTable
+from scoremill.sources.files import (
+    ANY_FILE_NAME,
+    child,
+    copy_files,
+    escape_glob,
+    file_names,
+    is_hidden,
+    make_folder,
+    uri_of,
+)
+from scoremill.sources.incremental import BatchTable
+from scoremill.sources.sharded import KeyedTable
 from scoremill.sources.tables import read_table
 
 # A backlog is worked off in batches of this many files, so a stop loses no more work than that.
 FILES_PER_BATCH = 1000
+SECONDS_BETWEEN_FETCHES = 30
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,22 +49,52 @@ _STARTING = Lock()
 
 def arriving_rows(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files in the folder ``path``, present and future, as a stream. A single file works too."""
-    return _reader(spark, path, files_per_batch).schema(schema).parquet(_as_pattern(path))
+    return _reader(spark, files_per_batch).schema(schema).parquet(_as_pattern(path))
 
 
-def arriving_lines(
-    spark: SparkSession, folder: str, suffix: str = ".csv", files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The lines of the files in ``folder`` whose names end in ``suffix``, present and future, as a stream."""
-    return _reader(spark, folder, files_per_batch).option("pathGlobFilter", f"*{suffix}").text(escape_glob(folder))
+@dataclass(frozen=True)
+class Landing:
+    """The files directly in ``folder`` whose names end in ``suffix``, present and future, whatever they are called.
 
+    Spark cannot see names that start with a dot or an underscore, so those files are read from copies in ``copies``.
+    """
 
-def _reader(spark: SparkSession, path: str, files_per_batch: int) -> DataStreamReader:
-    # For every file with one of \*?[]{} in its path, Spark 4.1 reads all other files of the batch once more.
-    if has_glob_characters(spark, path):
-        files_per_batch = 1
-    # By default the source skips files dated a week before the newest one, which would lose a late delivery.
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+    spark: SparkSession
+    folder: str
+    copies: str
+    suffix: str = ".csv"
+
+    def lines(self, files_per_batch: int = FILES_PER_BATCH) -> list[DataFrame]:
+        """The lines of the visible files and those of the copies, as two streams."""
+        make_folder(self.spark, self.copies)
+        reader = _reader(self.spark, files_per_batch).option("pathGlobFilter", f"*{self.suffix}")
+
+        def directly_in(folder: str) -> DataFrame:
+            depth = len(re.findall("/+", uri_of(self.spark, child(folder, "name"))))
+            return reader.text(escape_glob(folder)).where(F.regexp_count("_metadata.file_path", F.lit("/+")) == depth)
+
+        return [directly_in(self.folder), directly_in(self.copies)]
+
+    def copy_hidden(self) -> None:
+        """Copy the hidden files that have no copy yet."""
+        done, targets = set(file_names(self.spark, self.copies)), {}
+        for name in file_names(self.spark, self.folder):
+            copy = hashlib.sha256(name.encode()).hexdigest() + self.suffix
+            if is_hidden(name) and name.endswith(self.suffix) and copy not in done:
+                targets[child(self.folder, name)] = child(self.copies, copy)
+        copy_files(self.spark, targets)
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch,
+        # By default the source skips files dated a week before the newest one, which would lose a late delivery.
+        maxFileAge="36500d",
+        # For every path that holds one of \*?[]{}, Spark 4.1 lists all files of the batch once more. A recursive lookup
+        # gathers files by path, so each is still read once.
+        recursiveFileLookup=True,
+        **ANY_FILE_NAME,
+    )
 
 
 def _as_pattern(path: str) -> str:
@@ -77,24 +122,40 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
 class StreamJob:
     """A streaming query that is ready to start, and the way to ``read`` the table that it keeps.
 
-    Table and checkpoint share ``folder``. Defining the same job on the same folder again resumes it.
+    Table and checkpoint share ``folder``. Defining the same job on the same folder again resumes it. ``fetch`` brings
+    in what the query's sources cannot see; it runs before the query starts, and at intervals while it is running.
     """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    fetch: Callable[[], None] | None = None
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new files at this interval."""
-        return self._start(self.writer.trigger(processingTime=every))
+        query = self._start(self.writer.trigger(processingTime=every))
+        if self.fetch:
+            Thread(target=self._keep_fetching, args=[query], daemon=True).start()
+        return query
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived so far, stop, and return the table."""
         self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.read()
 
+    def _keep_fetching(self, query: StreamingQuery) -> None:
+        """If a fetch fails the query is stopped, since it would otherwise miss files without a sign."""
+        try:
+            with suppress(StreamingQueryException):
+                while not query.awaitTermination(SECONDS_BETWEEN_FETCHES):
+                    self.fetch()
+        finally:
+            query.stop()
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.fetch:
+            self.fetch()
         with _STARTING, _state_defaults(self.spark):
             return writer.option("checkpointLocation", child(self.folder, "checkpoint")).start()
 

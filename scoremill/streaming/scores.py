@@ -3,34 +3,32 @@
 Messages are scored and cut to a few columns before any shuffle or state, wherever the model allows it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.operators.features import has_column, select_columns, union_all
-from scoremill.operators.lookup import as_filter, look_up, salted_join
+from scoremill.operators.lookup import grid_join, look_up
 from scoremill.operators.messages import MESSAGE_ID, OBSERVED_AT, OUTCOME_ID, RECEIVED_AT
 from scoremill.operators.scorecard import Scorecard
 from scoremill.session import cached
 from scoremill.settings import APPLIED_AT, KEY, LABEL
 from scoremill.sources.files import child
-from scoremill.sources.incremental import BatchTable
+from scoremill.sources.sharded import KeyedTable, ShardedTable
 from scoremill.streaming.runtime import StreamJob, first_deliveries, once, table_path, upserting
 
 
-def log_scores(messages: DataFrame, history: DataFrame, scorecard: Scorecard, folder: str) -> StreamJob:
-    """Append the score of every distinct message exactly once. ``history`` is a saved table of features per key."""
+def log_scores(messages: DataFrame, history: KeyedTable, scorecard: Scorecard, folder: str) -> StreamJob:
+    """Append the score of every distinct message exactly once. A batch reads only its own keys' part of ``history``."""
     spark, features = messages.sparkSession, [term.feature for term in scorecard.terms]
-    known = select_columns(history, [KEY, *(name for name in features if has_column(history, name))])
+    known = [KEY, *(name for name in features if name in history.schema.names)]
     stated = select_columns(messages, [MESSAGE_ID, KEY, *(name for name in features if has_column(messages, name))])
-
-    def scores_of(enriched: DataFrame) -> DataFrame:
-        return scorecard.apply(enriched).select(MESSAGE_ID, KEY, "probability", "prediction", "score")
-
-    table = BatchTable(spark, table_path(folder), scores_of(stated.join(known, KEY, "left")).schema)
+    schema = stated.select(MESSAGE_ID, KEY).selectExpr("*", "0D AS probability", "0 AS prediction", "0 AS score").schema
+    table = ShardedTable(spark, table_path(folder), [KEY], schema)
 
     def append(batch: DataFrame, name: str) -> None:
         with cached(batch):
-            table.append(scores_of(look_up(batch, known, KEY, spread_by=MESSAGE_ID)), name)
+            enriched = look_up(batch, select_columns(history.rows_of(batch), known), [KEY], spread_by=MESSAGE_ID)
+            table.append(scorecard.apply(enriched).select(schema.names), name)
 
     writer = first_deliveries(stated, MESSAGE_ID).writeStream.foreachBatch(once(table, append))
     return StreamJob(spark, folder, writer, table.read)
@@ -82,27 +80,42 @@ def match_outcomes(
     spark = messages.sparkSession
     of_message = [MESSAGE_ID, KEY, APPLIED_AT, "probability", "prediction"]
     of_report = [OUTCOME_ID, KEY, LABEL, OBSERVED_AT]
+    of_pair = [MESSAGE_ID, OUTCOME_ID, KEY, LABEL, "probability", "prediction"]
     deadline = F.col(APPLIED_AT) + F.make_dt_interval(days=F.lit(within_days))
 
-    def pair(with_messages: DataFrame, with_reports: DataFrame) -> DataFrame:
-        scores = with_messages.where(F.col(MESSAGE_ID).isNotNull()).select(of_message)
-        outcomes = with_reports.where(F.col(OUTCOME_ID).isNotNull()).select(of_report)
+    def period(time: str) -> Column:
+        return F.floor(F.unix_date(F.col(time).cast("date")) / (within_days + 1))
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A report can only follow a message of its own period or of the one before."""
+        periods = F.explode(F.array(period(APPLIED_AT), period(APPLIED_AT) + 1)).alias("period")
+        scores = rows.where(F.col(MESSAGE_ID).isNotNull()).select(*of_message, periods)
+        return scores, rows.where(F.col(OUTCOME_ID).isNotNull()).select(*of_report, period(OBSERVED_AT).alias("period"))
+
+    def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        """New scores meet all reports, and earlier scores only the new ones, in one join."""
+        (new_scores, new_reports), (old_scores, old_reports) = sides(new), sides(earlier)
+
+        def tagged(is_new: bool, *parts: DataFrame) -> DataFrame:
+            return union_all(parts).withColumn("new_score", F.lit(is_new))
+
+        scores = tagged(True, new_scores).union(tagged(False, old_scores))
+        outcomes = tagged(True, new_reports, old_reports).union(tagged(False, new_reports))
         return (
-            salted_join(scores, outcomes, KEY, spread_by=MESSAGE_ID)
+            grid_join(scores, outcomes, [KEY, "period", "new_score"], MESSAGE_ID, OUTCOME_ID)
             .where(F.col(OBSERVED_AT).between(F.col(APPLIED_AT), deadline))
-            .select(MESSAGE_ID, OUTCOME_ID, KEY, LABEL, "probability", "prediction")
+            .select(of_pair)
         )
 
-    new_scores = first_deliveries(scorecard.apply(messages).select(of_message), MESSAGE_ID)
-    arrivals = union_all([new_scores, first_deliveries(reports.select(of_report), OUTCOME_ID)])
-    arrived = BatchTable(spark, child(folder, "arrivals"), arrivals.schema)
-    table = BatchTable(spark, table_path(folder), pair(*arrived.last_and_earlier()).schema)
+    first_scores = first_deliveries(scorecard.apply(messages).select(of_message), MESSAGE_ID)
+    arrivals = union_all([first_scores, first_deliveries(reports.select(of_report), OUTCOME_ID)])
+    arrived = ShardedTable(spark, child(folder, "arrivals"), [KEY], arrivals.schema)
+    table = ShardedTable(spark, table_path(folder), [KEY], arrivals.select(of_pair).schema)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        once(arrived, arrived.append)(batch, batch_id)
-        new, earlier = arrived.last_and_earlier()
-        if len(arrived.batches) > 1:
-            earlier = earlier.join(as_filter(new.select(KEY)), KEY, "left_semi")
-        table.append(union_all([pair(new, union_all([new, earlier])), pair(earlier, new)]), str(batch_id))
+    def append(batch: DataFrame, name: str) -> None:
+        # The batch is logged last, so that it is not among the earlier arrivals if it is replayed after a stop.
+        with cached(batch), cached(arrived.rows_of(batch)) as earlier:
+            table.append(new_pairs(batch, earlier), name)
+            arrived.append(batch, name)
 
-    return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(append), table.read)
+    return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(once(arrived, append)), table.read)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from math import nan
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from scoremill.errors import InputError
 from scoremill.operators.history import BUREAU, INSTALLMENTS, attach_history, features_by_key, history_features
 from scoremill.operators.summaries import history_as_of
 from scoremill.plans.feature_store import FeatureStore
-from scoremill.sources import incremental
-from scoremill.sources.incremental import BatchTable, KeyedTable
+from scoremill.sources import sharded
+from scoremill.sources.incremental import BatchTable
 from scoremill.sources.portfolio import Portfolio
+from scoremill.sources.sharded import KeyedTable, ShardedTable
 from scoremill.sources.tables import small_frame
 from tests import portfolios
 from tests.helpers import assert_same_rows
@@ -48,6 +50,16 @@ def test_payments_without_a_sequence_are_taken_in_file_order(spark, tmp_path):
     assert_same_rows(history_features(portfolio.history(INSTALLMENTS), INSTALLMENTS), [(1, 41.0, 2.0)])
 
 
+def test_features_are_the_same_to_the_last_bit_in_any_row_order(spark):
+    rows = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS sk_id_curr",
+        "id AS payment_seq",
+        "if(id = 7, 1e300, double(xxhash64(id) % 10000000) / 100) AS amt_payment",
+    )
+    shuffled = rows.repartition(5, F.xxhash64("payment_seq")).sortWithinPartitions("amt_payment")
+    assert_same_rows(history_features(shuffled, INSTALLMENTS), history_features(rows, INSTALLMENTS), tolerance=0)
+
+
 def test_text_in_a_measured_column_is_refused(spark):
     rows = small_frame(spark, [], CREDITS).withColumn("days_credit", F.lit("-10"))
     with pytest.raises(InputError, match="bureau must hold numbers in the columns: days_credit"):
@@ -86,14 +98,30 @@ def test_store_counts_a_delivery_once_and_survives_a_failed_merge(spark, tmp_pat
 
 
 def test_keyed_table_equals_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
+    monkeypatch.setattr(sharded, "MAX_PARTS", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for number, keys in enumerate([[1, 2, None], [2], [], [None, 3], [1], [4, 3], [2]]):
         expected |= dict.fromkeys(keys, number)
         table.upsert(small_frame(spark, [(key, number) for key in keys], "key int, value int"), f"batch {number}")
         assert_same_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(), expected.items())
     assert_same_rows(table.rows_of(small_frame(spark, [[None], [4], [7]], "key int")), [(None, 3), (4, 5)])
-    assert len(table.superseded()) == 6
+    in_use = {path.split("/")[-3] for path in table.read().inputFiles()}
+    unused = {folder.split("/")[-1] for folder in table.superseded()}
+    assert unused and not unused & in_use and len(unused | in_use) == 7
+
+
+@pytest.mark.parametrize("kind", [ShardedTable, KeyedTable])
+def test_small_batches_read_and_rewrite_only_their_own_shards(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(sharded, "MAX_PARTS", 2)
+    table = kind(spark, str(tmp_path), ["id"])
+    table.append(spark.range(8000), "all")
+    for number in range(7):
+        table.append(spark.range(5, 6), f"small {number}")
+    found = table.rows_of(spark.range(5, 6))
+    assert found.count() == (1 if kind is KeyedTable else 8)
+    assert len({path.split("/")[-2] for path in found.inputFiles()}) == 1
+    assert len({path.split("/")[-3] for path in found.inputFiles()}) == 4
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 8000 * 1.2
 
 
 def test_an_unpublished_batch_is_never_read(spark, tmp_path):

@@ -1,24 +1,27 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import os
+import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from scoremill.operators import lookup
 from scoremill.operators.history import BUREAU
 from scoremill.queries import streams, streams_sql
-from scoremill.sources import incremental
+from scoremill.sources import incremental, sharded
 from scoremill.sources.files import write_text
 from scoremill.sources.schemas import PAYMENTS_CSV, STREAM_SCHEMAS
+from scoremill.streaming import runtime
 from scoremill.streaming.features import keep_history_features, load_csv_files
-from scoremill.streaming.runtime import STATE_DEFAULTS, arriving_lines, arriving_rows
+from scoremill.streaming.runtime import STATE_DEFAULTS, StreamJob, arriving_rows
 from tests import portfolios
 from tests.helpers import assert_same_rows, plain_sql
-from tests.test_csv import PAYMENT_LINES, checked, write_lines
+from tests.test_csv import AWKWARD_NAMES, PAYMENT_LINES, checked, write_lines
 
 ARRIVING = {
     "stream_bureau_features": ["bureau"],
@@ -57,7 +60,7 @@ def deliver(source, table, wave, waves, folder, name="wave"):
 
 @pytest.mark.parametrize("name", ARRIVING)
 def test_no_row_is_lost_or_doubled_by_stops_replays_and_compaction(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(incremental, "MAX_PARTS", 1)
+    monkeypatch.setattr(sharded, "MAX_PARTS", 1)
     data, job = without_arrivals(awkward_dir, name, tmp_path / "data"), str(tmp_path / "job")
     catch_up = getattr(streams, name)
     assert catch_up(spark, data, job).isEmpty()
@@ -111,8 +114,8 @@ def test_a_running_job_keeps_its_table_current_and_leaves_the_session_as_it_was(
 
 def test_csv_files_are_loaded_once_each_across_restarts(spark, tmp_path):
     def catch_up():
-        lines = arriving_lines(spark, str(tmp_path / "landing"), ".csv", files_per_batch=2)
-        return load_csv_files(lines, PAYMENTS_CSV, str(tmp_path / "job")).catch_up()
+        landing, job = str(tmp_path / "landing"), str(tmp_path / "job")
+        return load_csv_files(spark, landing, PAYMENTS_CSV, job, files_per_batch=2).catch_up()
 
     lines = [*PAYMENT_LINES, "", *PAYMENT_LINES]
     write_lines(tmp_path / "landing/upload.tmp", ["key,day,amount", "1,1,1"])
@@ -129,6 +132,77 @@ def test_lookups_equal_plain_joins_with_and_without_a_broadcast(spark, monkeypat
     monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     rows = spark.range(900).selectExpr("CASE WHEN id % 3 = 0 THEN 2 WHEN id % 50 > 0 THEN id END AS key", "id")
     table = spark.range(0, 2000, 2).selectExpr("id AS key", "id * 10 AS value")
-    assert_same_rows(lookup.look_up(rows, table, "key", "id"), rows.join(table, "key", "left"))
-    wanted = lookup.as_filter(rows.select("key"))
+    assert_same_rows(lookup.look_up(rows, table, ["key"], "id"), rows.join(table, "key", "left"))
+    wanted = lookup.as_filter(rows.select("key"), 900)
     assert_same_rows(table.join(wanted, "key", "left_semi"), table.join(rows, "key", "left_semi"))
+
+
+@pytest.mark.parametrize("name", ["stream_bureau_features", "stream_last_payments", "stream_woe"])
+def test_files_with_pattern_characters_that_land_on_a_running_job_are_read_once(
+    spark, tiny_dir, tmp_path, monkeypatch, name
+):
+    defined = []
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job: defined.append(job) or job.read())
+    [table], data = ARRIVING[name], without_arrivals(tiny_dir, name, tmp_path / "data")
+    for wave, stem in enumerate(["copy [1]", "plain", "other", "what {now}?"]):
+        deliver(tiny_dir, table, wave, 4, tmp_path / "staging", stem)
+    getattr(streams, name)(spark, data, str(tmp_path / "job"))
+    [job] = defined
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        # All files appear in the same instant, and so in one batch.
+        os.replace(tmp_path / f"staging/{table}.parquet", f"{data}/{table}.parquet")
+        time.sleep(0.3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = plain_sql(tiny_dir, getattr(streams_sql, name.upper()))
+    assert_same_rows(job.read().select(expected.column_names), expected)
+    assert sum(batch.numInputRows for batch in query.recentProgress) == portfolios.read(tiny_dir, table).num_rows
+
+
+def test_csv_files_of_any_name_that_land_on_a_running_job_are_loaded_once(spark, tmp_path, monkeypatch):
+    def define():
+        return load_csv_files(spark, str(tmp_path / "landing"), PAYMENTS_CSV, str(tmp_path / "job"))
+
+    monkeypatch.setattr(runtime, "SECONDS_BETWEEN_FETCHES", 0.2)
+    (tmp_path / "landing").mkdir()
+    for name in [*AWKWARD_NAMES, "archive/old.csv"]:
+        write_lines(tmp_path / "staging" / name, ["key,day,amount", *PAYMENT_LINES])
+    query, deadline = define().start(every="100 milliseconds"), time.monotonic() + 60
+    try:
+        os.replace(tmp_path / "staging", tmp_path / "landing")
+        while sum(batch.numInputRows for batch in query.recentProgress) < len(AWKWARD_NAMES) * (len(PAYMENT_LINES) + 1):
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    assert_same_rows(define().catch_up(), checked(list(PAYMENT_LINES) * len(AWKWARD_NAMES)))
+
+
+@pytest.mark.parametrize("hot_rows", [(20, 30_000), (30_000, 20), (1500, 1500)])
+def test_a_key_that_is_hot_on_either_side_is_spread_over_all_tasks(spark, session_settings, hot_rows):
+    session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    messages, reports = (
+        spark.range(90_000).selectExpr(f"if(id < {hot}, 0, id) AS key", f"id AS {name}")
+        for hot, name in zip(hot_rows, ["message_id", "outcome_id"], strict=True)
+    )
+    pairs = lookup.grid_join(messages, reports, ["key"], "message_id", "outcome_id")
+    digest = F.count("*").alias("n"), F.sum(F.hash("message_id", "outcome_id")).alias("digest")
+    by_task = pairs.groupBy(F.spark_partition_id()).agg(*digest).toPandas()
+    assert len(by_task) == 8 and by_task.n.max() < 2 * by_task.n.median()
+    assert (by_task.n.sum(), by_task.digest.sum()) == messages.join(reports, "key").agg(*digest).first()
+
+
+def test_later_runs_of_the_score_log_need_no_history_table(spark, tiny_dir, tmp_path):
+    needed = {name: portfolios.read(tiny_dir, name) for name in portfolios.MODEL_TABLES}
+    data, job = portfolios.write(needed, tmp_path / "data"), str(tmp_path / "job")
+    for table in portfolios.HISTORY_TABLES:
+        Path(data, f"{table}.parquet").symlink_to(Path(tiny_dir, f"{table}.parquet"))
+    deliver(tiny_dir, "incoming_applications", 0, 2, data)
+    streams.stream_score_applications(spark, data, job)
+    for table in portfolios.HISTORY_TABLES:
+        Path(data, f"{table}.parquet").unlink()
+    deliver(tiny_dir, "incoming_applications", 1, 2, data)
+    expected = plain_sql(tiny_dir, streams_sql.STREAM_SCORE_APPLICATIONS)
+    assert_same_rows(streams.stream_score_applications(spark, data, job), expected)
