@@ -12,12 +12,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.errors import InputError
+from scoremill.plans.delivery import features_from_delivery
 from scoremill.plans.encode import encode
 from scoremill.plans.ingest import FAILED, convert_folder, describe_folder, load_delivery
 from scoremill.plans.jobs import DEFAULT_JOB, JOBS, RunFolder
 from scoremill.plans.model import build_model
 from scoremill.plans.outputs import Outputs
-from scoremill.plans.scoring import score_applications
+from scoremill.plans.scoring import encode_applications, score_applications
 from scoremill.queries import (
     binning,
     encoding,
@@ -36,9 +37,9 @@ from scoremill.sources.files import is_folder
 from scoremill.sources.models import bins_of, load_bins, load_feature_list
 from scoremill.sources.portfolio import INCOMING_APPLICATIONS, Portfolio
 from scoremill.sources.schemas import CSV_FEEDS
+from scoremill.sources.sharded import open_table
 from scoremill.sources.tables import read_table, require_unused, write_table
 from scoremill.streaming.features import load_csv_files
-from scoremill.streaming.runtime import arriving_lines
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +112,7 @@ def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = CSV_FEEDS[options.feed]
     if is_folder(spark, options.path):
-        load_csv_files(arriving_lines(spark, options.path), feed, options.output).catch_up()
+        load_csv_files(spark, options.path, feed, options.output).catch_up()
     else:
         load_delivery(spark, options.path, feed, KEY, options.output)
 
@@ -122,12 +123,30 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_applications(applications, portfolio.history, options.model, options.output, options.model_name, settings)
 
 
+def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
+    portfolio = _portfolio(spark, options)
+    applications = portfolio.table(options.table)
+    encode_applications(applications, portfolio.history, options.encoding, options.output, _settings(options))
+
+
+def _features(spark: SparkSession, options: argparse.Namespace) -> None:
+    features_from_delivery(spark, options.folder, options.output)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    require_unused(spark, options.output)
+    write_table(open_table(spark, options.table).read(), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query, saving = QUERIES[options.name], {"output": options.save_to} if options.save_to else {}
+    if saving and "output" not in inspect.signature(query).parameters:
+        raise InputError(f"{options.name} saves nothing besides its result; use --output")
     if options.output:
         require_unused(spark, options.output)
-        write_table(QUERIES[options.name](spark, options.data), options.output)
+        write_table(query(spark, options.data, **saving), options.output)
     else:
-        QUERIES[options.name](spark, options.data).show(options.rows, truncate=False)
+        query(spark, options.data, **saving).show(options.rows, truncate=False)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -177,17 +196,33 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="a new table; for a stream, the folder of table and checkpoint")
 
     score = command("score", _score, "score applications with a saved model")
-    score.add_argument("--model", required=True, help="model folder")
+    score.add_argument("--model", required=True, help="model folder, or a registry to use its model in service")
     score.add_argument("--model-name", help="which model, if the folder holds several")
     score.add_argument("--table", default=INCOMING_APPLICATIONS, help="table to score (default: %(default)s)")
     score.add_argument("--output", required=True, help="new Parquet table for the scores")
     _add_data_options(score, required=True)
     _add_settings(score)
 
+    transform = command("transform", _transform, "encode applications with the bins and weights of a saved run")
+    transform.add_argument("--encoding", required=True, help="the encode folder of a run")
+    transform.add_argument("--table", default=INCOMING_APPLICATIONS, help="table to encode (default: %(default)s)")
+    transform.add_argument("--output", required=True, help="new folder for the tables bucketed and model_input")
+    _add_data_options(transform, required=True)
+    _add_settings(transform)
+
+    features = command("features", _features, "build the feature table from a folder of the six raw CSV exports")
+    features.add_argument("folder")
+    features.add_argument("--output", required=True, help="folder for the six Parquet tables and the feature table")
+
+    export = command("export", _export, "write the current rows of a stream's table or a feature store as plain Parquet")
+    export.add_argument("table", help="a feature store, or the subfolder 'table' of a streaming job")
+    export.add_argument("--output", required=True, help="new Parquet table")
+
     query = command("query", _query, "run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--data", required=True, help="folder of raw tables")
     query.add_argument("--output", help="write the result to this new Parquet table instead of showing it")
+    query.add_argument("--save-to", help="new folder for the models, bins or tables that the query saves")
     query.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
 
     stream = command("stream", _stream, "let a streaming job catch up with the files that have arrived")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import event_flag
+from scoremill.functions.sql_text import identifier
 from scoremill.operators.binning import Binning, require_features
 from scoremill.operators.evidence import Weights
 from scoremill.settings import LABEL
@@ -43,16 +44,26 @@ class Block(NamedTuple):
 class Design:
     """Labelled rows, bucketed by ``binnings`` and divided by the whole number ``part``. Use it in a ``with`` block.
 
-    Rows whose part is null are left out. Several rules may bin the same feature.
+    Rows whose part is null are left out. Several rules may bin the same feature. ``label`` names a column of 0 and 1,
+    or is an expression for each row's share of an event. ``bucketed`` rows already hold the buckets of their features.
     """
 
-    def __init__(self, rows: DataFrame, binnings: Iterable[Binning], label: str = LABEL, part: Column | None = None):
-        self.binnings = list(dict.fromkeys(binnings))
+    def __init__(
+        self,
+        rows: DataFrame,
+        binnings: Iterable[Binning],
+        label: str | Column = LABEL,
+        part: Column | None = None,
+        bucketed: bool = False,
+    ):
+        self.binnings, self._bucketed = list(dict.fromkeys(binnings)), bucketed
         require_features(rows, self.binnings)
+        self._event_type = np.uint8 if isinstance(label, str) else np.float64
         self._positions = {binning: position for position, binning in enumerate(self.binnings)}
         self._width = max((len(binning.buckets) for binning in self.binnings), default=1)
         self._slot_type = np.min_scalar_type(self._width)
-        self._blocks = self._pack(rows, label, F.lit(0) if part is None else part)
+        event = event_flag(label) if isinstance(label, str) else label
+        self._blocks = self._pack(rows, event, F.lit(0) if part is None else part)
 
     def __enter__(self) -> "Design":
         self._blocks.persist()
@@ -61,18 +72,18 @@ class Design:
     def __exit__(self, *exception: object) -> None:
         self._blocks.unpersist()
 
-    def totals(self, cohort: Cohort) -> tuple[int, int]:
+    def totals(self, cohort: Cohort) -> tuple[int, int | float]:
         """The numbers of rows and of events in ``cohort``."""
-        non_events, events = self._counts_of(cohort)[-1, :, 0]
-        return int(non_events + events), int(events)
+        n, events = self._counts_of(cohort)[-1, :, 0]
+        return int(n), events.item()
 
     def weights(self, cohort: Cohort, binnings: Iterable[Binning] | None = None) -> list[Weights]:
         """The weights of evidence that ``cohort`` alone gives to ``binnings``, by default to all rules."""
         counts = self._counts_of(cohort)
 
         def weigh(binning: Binning) -> Weights:
-            non_events, events = counts[self._positions[binning], :, : len(binning.buckets)]
-            return Weights.from_counts(binning, non_events + events, events)
+            n, events = counts[self._positions[binning], :, : len(binning.buckets)]
+            return Weights.from_counts(binning, n.astype(np.int64), events)
 
         return [weigh(binning) for binning in (self.binnings if binnings is None else binnings)]
 
@@ -101,46 +112,49 @@ class Design:
 
     def map_blocks(self, function: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run ``function`` over the blocks of each partition."""
-        rules, slot_type = len(self.binnings), self._slot_type
+        rules, slot_type, event_type = len(self.binnings), self._slot_type, self._event_type
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
                 for part, events, slots in zip(*batch.columns, strict=True):
-                    flags = np.frombuffer(events.as_buffer(), np.uint8)
+                    flags = np.frombuffer(events.as_buffer(), event_type)
                     matrix = np.frombuffer(slots.as_buffer(), slot_type).reshape(rules, len(flags))
                     yield Block(part.as_py(), flags, matrix)
 
         return self._blocks.mapInArrow(lambda batches: function(unpack(batches)), schema)
 
-    def _pack(self, rows: DataFrame, label: str, part: Column) -> DataFrame:
-        values = list(dict.fromkeys(binning.value_sql for binning in self.binnings))
-        rules, slot_type = [(values.index(binning.value_sql), binning) for binning in self.binnings], self._slot_type
+    def _pack(self, rows: DataFrame, event: Column, part: Column) -> DataFrame:
+        bucketed, slot_type, event_type = self._bucketed, self._slot_type, self._event_type
+        sources = [identifier(binning.feature) if bucketed else binning.value_sql for binning in self.binnings]
+        values = list(dict.fromkeys(sources))
+        rules = [(values.index(source), binning) for source, binning in zip(sources, self.binnings, strict=True)]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 slots = np.empty((len(rules), batch.num_rows), slot_type)
                 for row, (column, binning) in zip(slots, rules, strict=True):
-                    row[:] = binning.slots(batch[column])
-                parts, events = batch["part"].to_numpy(), batch["event"].to_numpy().astype(np.uint8)
+                    own = batch[column]
+                    row[:] = np.searchsorted(binning.buckets, own) if bucketed else binning.slots(own)
+                parts, events = batch["part"].to_numpy(), batch["event"].to_numpy().astype(event_type)
                 for number in np.unique(parts):
                     chosen = parts == number
                     packed = {"events": [events[chosen].tobytes()], "slots": [slots.compress(chosen, axis=1).tobytes()]}
                     yield pa.record_batch({"part": pa.array([number], pa.int32()), **packed})
 
         features = (F.expr(f"{value} AS value_{column}") for column, value in enumerate(values))
-        narrow = rows.select(*features, part.cast("int").alias("part"), event_flag(label).alias("event"))
+        narrow = rows.select(*features, part.cast("int").alias("part"), event.alias("event"))
         return narrow.where("part IS NOT NULL").mapInArrow(pack, "part int, events binary, slots binary")
 
     @cached_property
     def _counts(self) -> dict[int, np.ndarray]:
-        """Per part, the rows at ``[rule, event flag, slot]``. One last rule has all rows in its first slot."""
-        width = self._width
+        """Per part, rows at ``[rule, 0, slot]`` and events at ``[rule, 1, slot]``. One last rule has a single slot."""
+        width, number_type = self._width, np.result_type(self._event_type, np.int64)
 
         def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-            offsets = block.events.astype(np.intp) * width
-            yield block.part, np.array([np.bincount(offsets + row, minlength=2 * width) for row in [*block.slots, 0]])
+            rules = (row.astype(np.intp) for row in [*block.slots, np.zeros(len(block.events))])
+            yield block.part, np.array([[np.bincount(row, by, width) for by in (None, block.events)] for row in rules])
 
-        return {part: total.reshape(-1, 2, width).astype(np.int64) for part, total in self._add_up(count).items()}
+        return {part: total.reshape(-1, 2, width).astype(number_type) for part, total in self._add_up(count).items()}
 
     def _counts_of(self, cohort: Cohort) -> np.ndarray:
         empty = np.zeros((len(self.binnings) + 1, 2, self._width), np.int64)

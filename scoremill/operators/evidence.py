@@ -23,7 +23,13 @@ def bucket_counts(
     rows: DataFrame, binnings: Sequence[Binning], label: str | None = LABEL, by: Sequence[str] = ()
 ) -> DataFrame:
     """Count all features' buckets in one pass: ``feature, *by, bucket, n`` and, given a label, ``events``."""
-    bucketed = apply_buckets(rows, binnings, keep=[*by, label] if label else by)
+    return count_bucketed(apply_buckets(rows, binnings, keep=[*by, label] if label else by), binnings, label, by)
+
+
+def count_bucketed(
+    bucketed: DataFrame, binnings: Sequence[Binning], label: str | None = LABEL, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``bucket_counts``, for rows that already hold their buckets."""
     buckets = {binning.feature: identifier(binning.feature) for binning in binnings}
     counts = value_counts(bucketed, buckets, "int", event_flag(label) if label else None, by)
     return counts.withColumnRenamed("value", "bucket")
@@ -109,8 +115,11 @@ class Weights:
 
 
 def weights_from_counts(counts: Iterable[Row], binnings: Sequence[Binning]) -> list[Weights]:
-    """The weights of each rule, from rows with ``feature, bucket, n, events``."""
-    found = {(row.feature, row.bucket): (row.n, row.events) for row in counts}
+    """The weights of each rule, from rows with ``feature, bucket, n, events``. Rows of one bucket add up."""
+    found = {}
+    for row in counts:
+        n, events = found.get((row.feature, row.bucket), (0, 0))
+        found[row.feature, row.bucket] = n + row.n, events + row.events
 
     def weights(binning: Binning) -> Weights:
         n, events = np.array([found.get((binning.feature, bucket), (0, 0)) for bucket in binning.buckets]).T
@@ -135,6 +144,17 @@ def apply_weights(rows: DataFrame, weights: Sequence[Weights], keep: Sequence[st
     return select_lookups(rows, {each.feature: each.woe_sql() for each in weights}, keep)
 
 
+def weigh_bucketed(bucketed: DataFrame, weights: Sequence[Weights], keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``apply_weights``, for rows that already hold their buckets."""
+
+    def lookup_sql(each: Weights) -> str:
+        lowest, highest = min(each.binning.buckets), max(each.binning.buckets)
+        table = [each.by_bucket.get(bucket, 0.0) for bucket in range(lowest, highest + 1)]
+        return f"{literal(table)}[{identifier(each.feature)} - ({lowest})]"
+
+    return select_lookups(bucketed, {each.feature: lookup_sql(each) for each in weights}, keep)
+
+
 def long_form(bucketed: DataFrame, weights: Sequence[Weights], keep: Sequence[str] = ()) -> DataFrame:
     """A bucketed table as one row per input row and weighed feature: ``*keep, feature, bucket, woe``."""
     names, tables = [each.feature for each in weights], [each.by_bucket for each in weights]

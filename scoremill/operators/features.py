@@ -26,8 +26,8 @@ def kind_of(data_type: T.DataType) -> str | None:
 
 
 def feature_kinds(frame: DataFrame, settings: Settings = DEFAULTS) -> dict[str, str]:
-    """The kind of each feature, in column order. The key, the label and the split are never features."""
-    reserved = {settings.key.lower(), settings.label.lower(), settings.time_column.lower(), SPLIT}
+    """The kind of each feature, in column order. The key, the label and the time are never features."""
+    reserved = {settings.key.lower(), settings.label.lower(), settings.time_column.lower()}
     kinds = {field.name: kind_of(field.dataType) for field in frame.schema if field.name.lower() not in reserved}
     return {name: kind for name, kind in kinds.items() if kind}
 
@@ -108,7 +108,7 @@ def split_shapes(table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return table.groupBy(SPLIT).agg(
         F.count("*").alias("n_rows"),
         F.lit(len(table.columns) - 1).alias("n_columns"),
-        F.lit(len(feature_kinds(table, settings))).alias("n_features"),
+        F.lit(len(feature_kinds(table.drop(SPLIT), settings))).alias("n_features"),
     )
 
 

@@ -27,7 +27,7 @@ def profile_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     its most frequent value, the first in byte order on a tie.
     """
     value, n = F.col("value"), F.col("n")
-    numbers = band_by_range(value_counts(rows, numeric_values(rows, settings), "double"), "value", ["feature"])
+    numbers = band_by_range(_exact_counts(rows, settings).drop("excess"), "value", ["feature"])
     numeric = (
         running_totals(numbers.withColumn("known", F.when(value.isNotNull(), n)), "value", ["known"], ["feature"])
         .groupBy("feature")
@@ -48,16 +48,29 @@ def profile_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return features.join(F.broadcast(profiles), "feature", "left").fillna(0, ["n_missing", "n_distinct"])
 
 
+def _exact_counts(rows: DataFrame, settings: Settings, event: Column | None = None) -> DataFrame:
+    """``feature, value, excess, n`` and, given a flag, ``events``, for each distinct number.
+
+    A double cannot tell large bigints apart, so each comes with its ``excess`` over the nearest double.
+    """
+    bigints = {name for name, data_type in rows.dtypes if data_type == "bigint"}
+    values = numeric_values(rows, settings)
+    excess = {name: f"{identifier(name)} - bigint({values[name]})" if name in bigints else "0L" for name in values}
+    pairs = {name: f"struct({values[name]} AS value, {excess[name]} AS excess)" for name in values}
+    counts = value_counts(rows, pairs, "struct<value: double, excess: bigint>", event)
+    return counts.withColumns({"excess": F.col("value.excess"), "value": F.col("value.value")})
+
+
 def _presence(value: Column) -> tuple[Column, Column]:
     return F.sum(F.when(value.isNull(), F.col("n"))).alias("n_missing"), F.count(value).alias("n_distinct")
 
 
 def feature_gini(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``feature, n, events, auc, gini`` of each numeric feature used as a score, over the rows that have a value."""
-    values = numeric_values(rows, settings)
-    counts = value_counts(rows, values, "double", event_flag(settings.label)).where(F.col("value").isNotNull())
+    counts = _exact_counts(rows, settings, event_flag(settings.label)).where(F.col("value").isNotNull())
+    counts = counts.withColumn("value", F.struct("value", "excess"))
     ginis = auc(band_by_range(counts, "value", ["feature"]), ["feature"], "value")
-    return one_row_each(ginis, "feature", values).fillna(0, ["n", "events"])
+    return one_row_each(ginis, "feature", numeric_values(rows, settings)).fillna(0, ["n", "events"])
 
 
 def distinct_estimates(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,7 @@ KEPT = "kept"
 LOW_IV = "low_iv"
 CORRELATED = "correlated"
 INSIGNIFICANT = "insignificant"
+VERDICTS = "term string, iv double, verdict string, dropped_by string"
 
 # A feature with no more than this share of its variance unexplained is a linear function of the others.
 _FULLY_EXPLAINED = 1e-9
@@ -65,6 +67,15 @@ def correlated_with_earlier(matrix: np.ndarray, limit: float) -> dict[int, int]:
     return dropped_by
 
 
+class Verdict(NamedTuple):
+    """A row of ``VERDICTS``: what became of a feature, and the earlier one that it repeats, if that is why it went."""
+
+    term: str
+    iv: float | None
+    verdict: str = KEPT
+    dropped_by: str | None = None
+
+
 @dataclass(frozen=True)
 class Selection:
     """The outcome of both filters. ``dropped_by`` gives a pruned feature's rival and their correlation."""
@@ -89,6 +100,12 @@ class Selection:
         """The features that pass both filters, in their original order."""
         return [each for each in self.informative if each.feature not in self.dropped_by]
 
+    @property
+    def verdicts(self) -> list[Verdict]:
+        """The verdict on every feature, in their original order."""
+        rivals = {feature: rival for feature, (rival, _) in self.dropped_by.items()}
+        return [Verdict(each.feature, each.iv, self.verdict(each), rivals.get(each.feature)) for each in self.weights]
+
     def verdict(self, weights: Weights) -> str:
         """Which filter removed a feature, or that it is kept."""
         if weights not in self.informative:

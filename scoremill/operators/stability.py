@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.sql_text import literal
 from scoremill.operators.binning import Binning
-from scoremill.operators.evidence import bucket_counts
+from scoremill.operators.evidence import bucket_counts, count_bucketed
 from scoremill.operators.scorecard import Scorecard
 from scoremill.settings import DEFAULTS, Settings
 
@@ -38,14 +38,17 @@ def _histogram() -> Column:
 
 
 def feature_stability(baseline: DataFrame, recent: DataFrame, binnings: Sequence[Binning], period: str) -> DataFrame:
-    """``feature, period, n, n_unseen, psi``. Unseen rows are those in buckets that ``baseline`` leaves empty."""
+    """``feature, period, n, n_unseen, psi`` from two bucketed tables.
+
+    Unseen rows are those in buckets that ``baseline`` leaves empty.
+    """
     expected = (
-        bucket_counts(baseline, binnings, label=None)
+        count_bucketed(baseline, binnings, label=None)
         .groupBy("feature")
         .agg(_histogram().alias("expected"), F.sum("n").alias("expected_total"))
     )
     actual = (
-        bucket_counts(recent, binnings, label=None, by=[period])
+        count_bucketed(recent, binnings, label=None, by=[period])
         .groupBy("feature", period)
         .agg(_histogram().alias("actual"), F.sum("n").alias("n"))
     )

@@ -7,14 +7,24 @@ lets features be kept current, or be cut off at a date, without ever gathering a
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.operators.features import select_columns, union_all
-from scoremill.operators.history import History, HistoryTables, Statistic, latest_features, latest_rows, needed_columns
+from scoremill.operators.history import (
+    History,
+    HistoryTables,
+    Statistic,
+    latest_features,
+    latest_list,
+    latest_mean_sql,
+    latest_rows,
+    needed_columns,
+)
 from scoremill.settings import APPLIED_AT, KEY
 
 LOADED_ON = "loaded_on"
+VALID_FROM = "valid_from"
 
 # Per statistic, the totals that it needs: a suffix, SQL for the total of one row's value, and how totals merge.
 _TOTALS = {
@@ -117,3 +127,35 @@ def history_as_of(
             candidates = latest_rows(rows, history, key, LOADED_ON).join(days, key).where(in_time)
             result = result.join(latest_features(candidates, history, key), key, "left")
     return select_columns(result, [key, "late_rows", *(name for history in tables for name in history.names)])
+
+
+def history_by_day(
+    applications: DataFrame, tables: HistoryTables, key: str = KEY, time_column: str = APPLIED_AT
+) -> DataFrame:
+    """The key, ``valid_from`` and the features, for the day of each application and every later day with a delivery.
+
+    Rows are summarised per key and delivery day first, so the running totals of even a hot key take a row per day.
+    """
+    days = applications.select(key, F.col(time_column).cast("date").alias("applied_on"))
+    so_far = Window.partitionBy(key).orderBy(LOADED_ON)
+    steps, running, features = [days.withColumn(LOADED_ON, F.col("applied_on"))], [], []
+    for history, table in tables.items():
+        rows, latest = needed_columns(table, history, key, LOADED_ON), f"{history.table}__latest"
+        daily = rows.selectExpr("*", *_row_totals(history)).groupBy(key, LOADED_ON)
+        totals = {f"{m.name}__{suffix}": merge for m in history.measures for suffix, _, merge in _TOTALS[m.statistic]}
+        running += [F.expr(f"{merge}({name})").over(so_far).alias(name) for name, merge in totals.items()]
+        features += _total_features(history)
+        if not history.depth:
+            steps.append(daily.agg(*_merged_totals(history)))
+            continue
+        # A day's latest rows are laid out one per row, and the first of them carries the day's totals.
+        daily = daily.agg(*_merged_totals(history), latest_list(history).alias(latest))
+        place, once = f"{history.table}__place", (f"if(place = 0, {name}, NULL) AS {name}" for name in totals)
+        laid_out = daily.selectExpr("*", f"posexplode({latest}) AS (place, row)")
+        steps.append(laid_out.selectExpr(key, LOADED_ON, f"place AS {place}", "row.*", *once))
+        running.append(latest_list(history, F.col(place).isNotNull()).over(so_far).alias(latest))
+        features += [latest_mean_sql(measure, latest) for measure in history.measures if measure.latest]
+    applied, next_day = F.max("applied_on").over(so_far), F.lead(LOADED_ON).over(so_far)
+    closes_day = (applied.isNotNull() & ~next_day.eqNullSafe(F.col(LOADED_ON))).alias("closes_day")
+    states = union_all(steps).select(key, LOADED_ON, closes_day, *running).where("closes_day")
+    return states.selectExpr(key, f"{LOADED_ON} AS {VALID_FROM}", *features)

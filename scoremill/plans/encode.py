@@ -1,24 +1,36 @@
 """The second stage: a feature table to the input of the model."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.operators.binning import apply_buckets
 from scoremill.operators.bucketing import binning_rules, bucket_summary, learn_buckets
 from scoremill.operators.design import WHOLE, Design
-from scoremill.operators.evidence import apply_weights
-from scoremill.operators.features import feature_kinds, has_column, require_columns, select_columns
+from scoremill.operators.evidence import Weights, weigh_bucketed, weights_from_counts
+from scoremill.operators.features import feature_kinds, require_columns, select_columns
 from scoremill.operators.history import HISTORY_DECIMALS
-from scoremill.operators.selection import Selection
-from scoremill.operators.training import Trial, select_features
+from scoremill.operators.selection import VERDICTS, Selection, Verdict, correlations, informative
 from scoremill.plans.outputs import Outputs
 from scoremill.session import concurrently
 from scoremill.settings import DEFAULTS, SPLIT, TRAIN, Settings
-from scoremill.sources.models import save_bins, save_feature_list, save_weights
-from scoremill.sources.tables import write_state, write_table
+from scoremill.sources.files import child
+from scoremill.sources.models import (
+    bins_of,
+    load_bins,
+    load_feature_list,
+    load_weights,
+    save_bins,
+    save_feature_list,
+    save_weights,
+)
+from scoremill.sources.tables import read_table, small_frame, write_state, write_table
+
+log = logging.getLogger(__name__)
 
 BINS = "bins"
 BUCKETED = "bucketed"
@@ -27,6 +39,7 @@ INFORMATIVE = "bucketed_informative"
 WEIGHTS = "weights"
 MODEL_INPUT = "model_input"
 KEPT_FEATURES = "kept_features"
+FEATURE_VERDICTS = "verdicts"
 
 
 @dataclass(frozen=True)
@@ -48,36 +61,60 @@ def encode(features: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS)
     """Learn bins and weights, keep the informative features, and drop those that repeat an earlier one.
 
     Only the 'train' split is used; a table without splits is all training data. Saves the fitted ``bins``, ``weights``,
-    ``bucket_summary`` and ``kept_features``, and the training rows as ``bucketed``, ``bucketed_informative`` and
-    ``model_input``.
+    ``bucket_summary``, ``verdicts`` and ``kept_features``, and the training rows as ``bucketed``,
+    ``bucketed_informative`` and ``model_input``.
+
+    Each raw column is read twice: to learn its bins, whose counts also give its weights, and to bucket it. All later
+    steps read the small integers of ``bucketed``.
     """
     spark, identity = features.sparkSession, [settings.key, settings.label]
     require_columns(features, "the feature table", identity)
-    train = features.where(F.col(SPLIT) == TRAIN) if has_column(features, SPLIT) else features
+    is_split = (SPLIT, "string") in features.dtypes
+    train = features.where(F.col(SPLIT) == TRAIN).drop(SPLIT) if is_split else features
     kinds = feature_kinds(train, settings)
     merged = learn_buckets(train, settings, HISTORY_DECIMALS)
-    binnings = binning_rules(merged.collect(), kinds, HISTORY_DECIMALS)
-
-    def select() -> tuple[Selection, int]:
-        with Design(train, binnings, settings.label) as design:
-            return select_features(design, [Trial(settings=settings)])[0], design.totals(WHOLE)[0]
+    prebins = merged.collect()
+    binnings = binning_rules(prebins, kinds, HISTORY_DECIMALS)
+    weights = weights_from_counts(prebins, binnings)
+    candidates = informative(weights, settings.iv_threshold)
 
-    def save_buckets() -> DataFrame:
+    def save_rows() -> tuple[Selection, DataFrame, DataFrame]:
+        bucketed = outputs.save({BUCKETED: partial(write_table, apply_buckets(train, binnings, identity))})[BUCKETED]
+        with Design(bucketed, (each.binning for each in candidates), settings.label, bucketed=True) as design:
+            [matrix] = correlations(design, [(WHOLE, candidates)])
+        chosen = Selection.prune(weights, candidates, matrix, settings.corr_limit)
+        narrowed = select_columns(bucketed, [*identity, *(each.feature for each in candidates)])
         writers = {
-            BUCKETED: partial(write_table, apply_buckets(train, binnings, identity)),
-            BINS: partial(save_bins, spark, binnings),
-            BUCKET_SUMMARY: lambda path: write_state(bucket_summary(merged, kinds), path),
+            MODEL_INPUT: partial(write_table, weigh_bucketed(bucketed, chosen.kept, identity)),
+            INFORMATIVE: partial(write_table, narrowed),
+            FEATURE_VERDICTS: partial(write_state, small_frame(spark, chosen.verdicts, VERDICTS)),
+            KEPT_FEATURES: partial(save_feature_list, spark, [each.feature for each in chosen.kept]),
         }
-        return outputs.save(writers)[BUCKETED]
-
-    (selection, n_train), bucketed = concurrently(spark, [select, save_buckets])
-    informative = select_columns(bucketed, [*identity, *(each.feature for each in selection.informative)])
-    saved = outputs.save(
-        {
-            MODEL_INPUT: partial(write_table, apply_weights(train, selection.kept, identity)),
-            INFORMATIVE: partial(write_table, informative),
-            WEIGHTS: partial(save_weights, spark, selection.weights),
-            KEPT_FEATURES: partial(save_feature_list, spark, [each.feature for each in selection.kept]),
-        }
-    )
-    return Encoded(selection, bucketed, saved[MODEL_INPUT], n_train)
+        return chosen, bucketed, outputs.save(writers)[MODEL_INPUT]
+
+    state = {
+        BINS: partial(save_bins, spark, binnings),
+        WEIGHTS: partial(save_weights, spark, weights),
+        BUCKET_SUMMARY: lambda path: write_state(bucket_summary(merged, kinds), path),
+    }
+    (selection, bucketed, model_input), _ = concurrently(spark, [save_rows, partial(outputs.save, state)])
+    log_verdicts(selection.verdicts)
+    return Encoded(selection, bucketed, model_input, int(weights[0].n.sum()) if weights else bucketed.count())
+
+
+def load_kept_weights(spark: SparkSession, folder: str) -> list[Weights]:
+    """The bins and weights of the kept features, in their order, from what ``encode`` saved in ``folder``."""
+    kept = load_feature_list(spark, child(folder, KEPT_FEATURES))
+    return load_weights(spark, bins_of(load_bins(spark, child(folder, BINS)), kept), child(folder, WEIGHTS))
+
+
+def load_verdicts(spark: SparkSession, folder: str) -> list[Verdict]:
+    """The verdict on every feature, from what ``encode`` saved in ``folder``."""
+    return [Verdict(*row) for row in read_table(spark, child(folder, FEATURE_VERDICTS), VERDICTS).collect()]
+
+
+def log_verdicts(verdicts: Sequence[Verdict]) -> None:
+    """Report which features are kept so far, and which each step has dropped."""
+    for verdict in dict.fromkeys(each.verdict for each in verdicts):
+        features = [each.term for each in verdicts if each.verdict == verdict]
+        log.info("%s (%d): %s", verdict, len(features), ", ".join(features))

@@ -9,17 +9,18 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from scoremill.errors import InputError
-from scoremill.plans.encode import BINS, KEPT_FEATURES, Encoded, encode
+from scoremill.plans.encode import Encoded, encode, load_kept_weights, load_verdicts
 from scoremill.plans.model import Modelled, build_model
 from scoremill.plans.outputs import Outputs, log_saved
 from scoremill.plans.prepare import FEATURES, Prepared, prepare, require_tables
+from scoremill.session import concurrently
 from scoremill.settings import DEFAULTS, ENCODE, MODEL, PREPARE, STAGES, Settings
 from scoremill.sources.files import child, file_names, is_file, read_text, write_text
-from scoremill.sources.models import bins_of, load_bins, load_feature_list
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import read_table
 
@@ -64,7 +65,7 @@ class RunFolder:
         """Run the stages of ``job``, replacing their earlier output, and return the result of each that ran.
 
         With ``resume``, a stage is skipped if it finished with the same inputs and nothing before it has run since.
-        ``portfolio`` is read only if the 'prepare' stage runs.
+        The files of ``portfolio`` count among those inputs, but are read only if the 'prepare' stage runs.
         """
         if job not in JOBS:
             raise InputError(f"there is no job {job!r}; the jobs are {list(JOBS)}")
@@ -73,7 +74,7 @@ class RunFolder:
         for stage in JOBS[job]:
             inputs = settings.of_stage(stage)
             if stage == PREPARE and portfolio:
-                inputs["tables"] = portfolio.path("*")
+                inputs |= {"tables": portfolio.path("*"), "files": portfolio.fingerprint()}
             if resume and self.is_current(stage) and inputs.items() <= self.record(stage).inputs.items():
                 log.info("reusing the finished stage %s", stage)
                 continue
@@ -117,9 +118,9 @@ class RunFolder:
         features, encoded = read_table(self.spark, self.outputs(PREPARE).path(FEATURES)), self.outputs(ENCODE)
         if stage == ENCODE:
             return encode(features, encoded, settings)
-        kept = load_feature_list(self.spark, encoded.path(KEPT_FEATURES))
-        candidates = bins_of(load_bins(self.spark, encoded.path(BINS)), kept)
-        return build_model(features, candidates, self.outputs(MODEL), settings)
+        loaders = (partial(load, self.spark, encoded.folder) for load in (load_kept_weights, load_verdicts))
+        kept, verdicts = concurrently(self.spark, loaders)
+        return build_model(features, [each.binning for each in kept], self.outputs(MODEL), settings, verdicts=verdicts)
 
     def _latest_run(self, stage: str) -> int:
         markers = file_names(self.spark, child(self.folder, stage, "runs"))

@@ -13,8 +13,10 @@ from scoremill.operators.design import Design
 from scoremill.operators.features import has_column, require_columns, select_columns
 from scoremill.operators.logistic import COEFFICIENT_STATS, Fit, Problem, fit_all
 from scoremill.operators.metrics import auc, classification_report, margin_counts, side_by_side
-from scoremill.operators.scorecard import POINTS
+from scoremill.operators.scorecard import INTERCEPT, POINTS
+from scoremill.operators.selection import INSIGNIFICANT, KEPT, VERDICTS, Verdict
 from scoremill.operators.training import TRAINING, fitted_margins, part_of_split, refit_significant
+from scoremill.plans.encode import log_verdicts
 from scoremill.plans.outputs import Outputs, publish_report
 from scoremill.settings import DEFAULTS, SPLIT, Settings
 from scoremill.sources.models import save_feature_list, save_scorecards
@@ -25,21 +27,26 @@ log = logging.getLogger(__name__)
 FIRST_MODEL = "first"
 FINAL_MODEL = "final"
 STATISTICS = "coefficient_stats"
+FINAL_STATISTICS = "final_coefficient_stats"
+RUN_REPORT = "run_report"
 SIGNIFICANT_FEATURES = "significant_features"
 CLASSIFICATION_REPORT = "classification_report"
 METRICS = "metrics"
 POINTS_TABLE = "points"
 
+REPORTED_TERMS = f"{VERDICTS}, first_z double, coef double, std_err double, z double, p_value double"
+
 
 @dataclass(frozen=True)
 class Modelled:
-    """The final fit, if there is one, with its points table and its train and test AUC and Gini."""
+    """The final fit, if there is one, with its points table, its train and test metrics, and the run report."""
 
     final: Fit | None
     points: DataFrame
     metrics: Row
     n_train: int
     n_train_events: int
+    report: DataFrame
 
     @property
     def n_features(self) -> int | None:
@@ -53,12 +60,14 @@ def build_model(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
     labels: DataFrame | None = None,
+    verdicts: Sequence[Verdict] = (),
 ) -> Modelled:
     """Fit the ``candidates`` on the 'train' split, drop the insignificant ones, refit, evaluate and scale to points.
 
     ``labels`` is joined by key only if ``features`` does not carry the label. Saves the models ``first`` and ``final``,
-    the list ``significant_features``, and the reports ``coefficient_stats``, ``classification_report``, ``metrics``
-    and ``points``. If the training rows lack a class there is no model, and these outputs are empty.
+    the list ``significant_features``, and the reports ``coefficient_stats``, ``final_coefficient_stats``,
+    ``classification_report``, ``metrics``, ``points`` and ``run_report``, which carries on the ``verdicts`` of the
+    stage before. If the training rows lack a class there is no model, and these outputs are empty.
     """
     spark = features.sparkSession
     if labels is not None and not has_column(features, settings.label):
@@ -78,12 +87,14 @@ def build_model(
                 CLASSIFICATION_REPORT: partial(_report_classes, scored),
                 FIRST_MODEL: partial(save_fit, spark, FIRST_MODEL, first),
                 STATISTICS: partial(publish_report, coefficient_table(spark, first)),
+                FINAL_STATISTICS: partial(publish_report, coefficient_table(spark, final)),
+                RUN_REPORT: partial(publish_report, _run_report(spark, verdicts, first, final)),
                 SIGNIFICANT_FEATURES: partial(save_feature_list, spark, final.features if final else []),
                 FINAL_MODEL: partial(save_fit, spark, FINAL_MODEL, final),
                 POINTS_TABLE: partial(publish_report, _points_table(spark, final, n_train, settings)),
             }
         )
-    return Modelled(final, saved[POINTS_TABLE], saved[METRICS].first(), n_train, n_train_events)
+    return Modelled(final, saved[POINTS_TABLE], saved[METRICS].first(), n_train, n_train_events, saved[RUN_REPORT])
 
 
 def save_fit(spark: SparkSession, name: str, fit: Fit | None, folder: str) -> None:
@@ -96,6 +107,21 @@ def coefficient_table(spark: SparkSession, fit: Fit | None) -> DataFrame:
     return small_frame(spark, fit.stats if fit else [], COEFFICIENT_STATS)
 
 
+def _run_report(spark: SparkSession, earlier: Sequence[Verdict], first: Fit | None, final: Fit | None) -> DataFrame:
+    """A row of ``REPORTED_TERMS`` for the intercept and every feature, with its z in the first fit and its final figures."""
+    if final is None:
+        return small_frame(spark, [], REPORTED_TERMS)
+    first_z, figures = {term.term: term.z for term in first.stats}, {term.term: term[1:] for term in final.stats}
+    verdicts = {each.term: each for each in earlier} | {
+        each.feature: Verdict(each.feature, each.iv, KEPT if each.feature in figures else INSIGNIFICANT)
+        for each in first.problem.inputs
+    }
+    log_verdicts(list(verdicts.values()))
+    terms = [Verdict(INTERCEPT, None), *verdicts.values()]
+    rows = ((*each, first_z.get(each.term), *figures.get(each.term, [None] * 4)) for each in terms)
+    return small_frame(spark, rows, REPORTED_TERMS)
+
+
 def _report_metrics(scored: DataFrame, path: str) -> DataFrame:
     return publish_report(side_by_side(auc(margin_counts(scored, F.col("event"), [SPLIT]), [SPLIT])), path)
 

@@ -56,4 +56,4 @@ def prepare(portfolio: Portfolio, outputs: Outputs, settings: Settings = DEFAULT
         }
     )
     n_train = sum(shape.n_rows for shape in saved[SHAPES].collect() if shape[SPLIT] == TRAIN)
-    return Prepared(saved[FEATURES], undrawn, n_train, len(feature_kinds(features, settings)))
+    return Prepared(saved[FEATURES], undrawn, n_train, len(feature_kinds(features.drop(SPLIT), settings)))

@@ -1,14 +1,20 @@
-"""Scoring new applications with a saved model."""
+"""Scoring and encoding new applications with what an earlier run saved."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scoremill.operators.binning import Binning, apply_buckets
+from scoremill.operators.evidence import long_form, weigh_bucketed
 from scoremill.operators.features import has_column
 from scoremill.operators.history import HISTORIES, History, attach_history
 from scoremill.operators.messages import MESSAGE_ID, current_versions
+from scoremill.plans.encode import BUCKETED, MODEL_INPUT, load_kept_weights
 from scoremill.settings import DEFAULTS, Settings
+from scoremill.sources.files import child
 from scoremill.sources.models import load_scorecards, scorecard_named
+from scoremill.sources.registry import ModelRegistry
 from scoremill.sources.tables import require_unused, write_table
 
 
@@ -22,16 +28,55 @@ def score_applications(
 ) -> DataFrame:
     """Score ``applications`` with the model in ``model_folder``, and return the new table ``output``.
 
-    Messages, which have a ``message_id``, are first reduced to each application's current version. Only the history
-    tables that the model draws on are opened. Missing values, absent history and unseen text all have their buckets,
-    so every application gets a score.
+    The folder may also be a registry, whose model in service is then used. Missing values, absent history and unseen
+    text all have their buckets, so every application gets a score.
     """
-    require_unused(applications.sparkSession, output)
-    scorecard = scorecard_named(load_scorecards(applications.sparkSession, model_folder), model_name)
-    features = {term.feature for term in scorecard.terms}
+    spark = applications.sparkSession
+    require_unused(spark, output)
+    model_folder = ModelRegistry(spark, model_folder).in_service() or model_folder
+    scorecard = scorecard_named(load_scorecards(spark, model_folder), model_name)
+    rows, identity = _with_features(applications, open_history, scorecard.binnings, settings)
+    scored = scorecard.apply(rows, settings)
+    return write_table(scored.select(*identity, "margin", "probability", "prediction", "score"), output)
+
+
+def encode_applications(
+    applications: DataFrame,
+    open_history: Callable[[History], DataFrame],
+    saved_folder: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Turn ``applications`` into model input, knowing only what the 'encode' stage of a run saved in ``saved_folder``.
+
+    The new folder ``output`` gets the tables ``bucketed`` and ``model_input``, with a column per kept feature in the
+    saved order. Returns both as one row per application and ``feature``, with ``bucket``, ``woe`` and ``feature_no``.
+    """
+    spark = applications.sparkSession
+    require_unused(spark, output)
+    weights = load_kept_weights(spark, saved_folder)
+    binnings = [each.binning for each in weights]
+    rows, identity = _with_features(applications, open_history, binnings, settings)
+    bucketed = write_table(apply_buckets(rows, binnings, identity), child(output, BUCKETED))
+    write_table(weigh_bucketed(bucketed, weights, identity), child(output, MODEL_INPUT))
+    names = F.lit([each.feature for each in weights]).cast("array<string>")
+    feature_no = F.array_position(names, F.col("feature")).cast("int")
+    return long_form(bucketed, weights, identity).withColumn("feature_no", feature_no)
+
+
+def _with_features(
+    applications: DataFrame,
+    open_history: Callable[[History], DataFrame],
+    binnings: Sequence[Binning],
+    settings: Settings,
+) -> tuple[DataFrame, list[str]]:
+    """The applications with the history that ``binnings`` draw on, and the columns that identify them.
+
+    Messages, which have a ``message_id``, are first reduced to each application's current version.
+    """
+    features = {binning.feature for binning in binnings}
     used = {history: open_history(history) for history in HISTORIES if features.intersection(history.names)}
     identity = [settings.key]
     if has_column(applications, MESSAGE_ID):
         applications, identity = current_versions(applications, settings), [settings.key, MESSAGE_ID]
-    scored = scorecard.apply(attach_history(applications, used, settings.key), settings)
-    return write_table(scored.select(*identity, "margin", "probability", "prediction", "score"), output)
+    return attach_history(applications, used, settings.key), identity

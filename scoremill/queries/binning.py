@@ -10,7 +10,7 @@ from scoremill.operators.history import HISTORY_DECIMALS
 from scoremill.operators.merging import merge_prebins
 from scoremill.operators.numeric_prebins import numeric_prebins
 from scoremill.operators.quantile_prebins import quantile_cuts, sketched_prebins
-from scoremill.session import fresh_folder
+from scoremill.queries.common import save_folder
 from scoremill.settings import DEFAULTS, KEY
 from scoremill.sources.models import save_bins
 from scoremill.sources.portfolio import Portfolio
@@ -37,27 +37,27 @@ def optimal_bins_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_prebins(categorical_prebins(Portfolio(spark, data_dir).applications)).drop("kind")
 
 
-def fit_bucketing(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_bucketing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save the binning rules of all form and history features, and list them."""
     table = Portfolio(spark, data_dir).features
     merged = bucketing.learn_buckets(table, decimals=HISTORY_DECIMALS)
     rules = bucketing.binning_rules(merged.collect(), feature_kinds(table), HISTORY_DECIMALS)
-    save_bins(spark, rules, fresh_folder(spark, "bins"))
+    save_bins(spark, rules, save_folder(spark, output, "bins"))
     return bucketing.rule_table(merged)
 
 
-def bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn bins for all form and history features, and save and return a summary row for each."""
     table = Portfolio(spark, data_dir).features
     summary = bucketing.bucket_summary(bucketing.learn_buckets(table, decimals=HISTORY_DECIMALS), feature_kinds(table))
-    return write_table(summary.coalesce(1), fresh_folder(spark, "bucket-summary")).drop("n", "cuts")
+    return write_table(summary.coalesce(1), save_folder(spark, output, "bucket-summary")).drop("n", "cuts")
 
 
-def apply_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_buckets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The applications with each value replaced by its bucket under the rules in use, saved and read back."""
     portfolio = Portfolio(spark, data_dir)
     bucketed = binning.apply_buckets(portfolio.applications, portfolio.form_bins, keep=[KEY])
-    return write_table(bucketed, fresh_folder(spark, "bucketed"))
+    return write_table(bucketed, save_folder(spark, output, "bucketed"))
 
 
 def approx_quantile_prebins(spark: SparkSession, data_dir: str) -> DataFrame:

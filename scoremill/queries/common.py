@@ -1,5 +1,6 @@
 """The choices that the ready-made queries share."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,9 @@ from scoremill.plans.outputs import Outputs
 from scoremill.session import fresh_folder
 from scoremill.settings import LABEL, SPLIT
 from scoremill.sources.portfolio import Portfolio
+from scoremill.sources.tables import require_unused
+
+log = logging.getLogger(__name__)
 
 # The scorecard in use, its rival, and the one that also reads the credit history.
 CHAMPION = "champion"
@@ -42,6 +46,15 @@ def rivals(portfolio: Portfolio) -> dict[str, Scorecard]:
     return {name: portfolio.scorecard(name) for name in (CHAMPION, CHALLENGER)}
 
 
-def fresh_outputs(spark: SparkSession, purpose: str) -> Outputs:
-    """A new place in the shared folder for what a query saves."""
-    return Outputs(spark, fresh_folder(spark, purpose))
+def save_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a query saves: the new folder ``output``, or else a fresh one in the shared folder."""
+    if output:
+        require_unused(spark, output)
+    folder = output or fresh_folder(spark, purpose)
+    log.info("saving %s in %s", purpose, folder)
+    return folder
+
+
+def outputs_in(spark: SparkSession, output: str | None, purpose: str) -> Outputs:
+    """``save_folder`` for a query that saves several things."""
+    return Outputs(spark, save_folder(spark, output, purpose))

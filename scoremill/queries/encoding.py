@@ -14,19 +14,18 @@ from scoremill.operators.features import select_columns
 from scoremill.operators.messages import MESSAGE_ID
 from scoremill.operators.training import Trial, select_features
 from scoremill.plans.encode import KEPT_FEATURES, MODEL_INPUT
-from scoremill.queries.common import fresh_outputs
-from scoremill.session import fresh_folder
+from scoremill.queries.common import outputs_in, save_folder
 from scoremill.settings import APPLIED_AT, DEFAULTS, KEY, LABEL
 from scoremill.sources.models import save_feature_list
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import small_frame, write_table
 
 
-def woe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def woe_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn, save and return the counts, weight of evidence and information value of each occupied bucket."""
     portfolio = Portfolio(spark, data_dir)
     weights = weigh(bucket_counts(portfolio.applications, portfolio.form_bins))
-    return write_table(weights, fresh_folder(spark, "weights"))
+    return write_table(weights, save_folder(spark, output, "weights"))
 
 
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +43,13 @@ def woe_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.drop("non_events", "iv_part").withColumnRenamed("period_iv", "quarter_iv")
 
 
-def iv_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def iv_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each form feature's information value and place among those kept. Saves the kept features' buckets."""
     portfolio = Portfolio(spark, data_dir)
     weights = learn_weights(portfolio.applications, portfolio.form_bins)
     kept = selection.informative(weights, DEFAULTS.iv_threshold)
     bucketed = apply_buckets(portfolio.applications, [each.binning for each in kept], keep=[KEY, LABEL])
-    write_table(bucketed, fresh_folder(spark, "bucketed-informative"))
+    write_table(bucketed, save_folder(spark, output, "bucketed-informative"))
     numbers = {each: number for number, each in enumerate(kept, 1)}
     rows = ((each.feature, each.iv, each in numbers, numbers.get(each)) for each in weights)
     return small_frame(spark, rows, "feature string, iv double, kept boolean, kept_no int")
@@ -77,12 +76,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "feature_a string, feature_b string, correlation double")
 
 
-def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_correlated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each informative feature stays, or which earlier one it repeats. Saves the kept ones, encoded."""
     portfolio = Portfolio(spark, data_dir)
     with Design(portfolio.applications, portfolio.form_bins) as design:
         [chosen] = select_features(design, [Trial()])
-    fresh_outputs(spark, "pruned").save(
+    outputs_in(spark, output, "pruned").save(
         {
             MODEL_INPUT: partial(write_table, apply_weights(portfolio.applications, chosen.kept, keep=[KEY, LABEL])),
             KEPT_FEATURES: partial(save_feature_list, spark, [each.feature for each in chosen.kept]),

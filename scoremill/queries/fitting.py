@@ -15,7 +15,7 @@ from scoremill.plans.outputs import publish_report
 from scoremill.plans.segments import fit_segments
 from scoremill.plans.tuning import tune
 from scoremill.plans.validation import cross_validate, search_penalty, sweep_thresholds, walk_forward
-from scoremill.queries.common import TEST_FROM, fresh_outputs
+from scoremill.queries.common import TEST_FROM, outputs_in, save_folder
 from scoremill.session import fresh_folder
 from scoremill.settings import DEFAULTS
 from scoremill.sources.models import save_feature_list
@@ -45,11 +45,11 @@ def _first_fit(design: Design) -> Fit | None:
     return fit
 
 
-def scorecard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the logistic model on the selected form features, and return its coefficients."""
     with _form_design(spark, data_dir) as design:
         fit = _first_fit(design)
-    save_fit(spark, FIRST_MODEL, fit, fresh_folder(spark, "model"))
+    save_fit(spark, FIRST_MODEL, fit, save_folder(spark, output, "model"))
     return coefficient_table(spark, fit).select("term", "coef")
 
 
@@ -68,12 +68,12 @@ def pvalue_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "feature string, p_value double, kept boolean")
 
 
-def scorecard_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each term's coefficient before and after the insignificant features are dropped. Saves the final model."""
     with _form_design(spark, data_dir) as design:
         first = _first_fit(design)
         [final] = refit_significant(design, [first], DEFAULTS.p_value_threshold)
-    fresh_outputs(spark, "model").save(
+    outputs_in(spark, output, "model").save(
         {
             SIGNIFICANT_FEATURES: partial(save_feature_list, spark, final.features if final else []),
             FINAL_MODEL: partial(save_fit, spark, FINAL_MODEL, final),
@@ -110,18 +110,18 @@ def selection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "feature string, iv double, verdict string, dropped_by string, z double")
 
 
-def segment_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_scorecards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a scorecard per loan product, and return all their coefficients."""
     portfolio, product = Portfolio(spark, data_dir), "contract_type"
-    terms = fit_segments(portfolio.applications, portfolio.form_bins, product, fresh_folder(spark, "product-models"))
+    terms = fit_segments(portfolio.applications, portfolio.form_bins, product, save_folder(spark, output, "product-models"))
     return terms.selectExpr(f"model_name AS {product}", "term", "coef", "n", "events")
 
 
-def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each application's probability from five-fold cross-validation. Also reports the AUC of each fold."""
     portfolio = Portfolio(spark, data_dir)
     scores, fold_aucs = cross_validate(portfolio.applications, portfolio.form_bins)
-    publish_report(fold_aucs, fresh_folder(spark, "fold-aucs"))
+    publish_report(fold_aucs, save_folder(spark, output, "fold-aucs"))
     return scores
 
 

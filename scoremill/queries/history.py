@@ -24,7 +24,7 @@ from scoremill.operators.history import (
 from scoremill.operators.sampling import sample_and_split
 from scoremill.operators.summaries import LOADED_ON, history_as_of
 from scoremill.plans.feature_store import FeatureStore
-from scoremill.session import fresh_folder
+from scoremill.queries.common import save_folder
 from scoremill.settings import KEY, LABEL
 from scoremill.sources.portfolio import Portfolio
 
@@ -109,9 +109,9 @@ def feature_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_as_of(portfolio.applications, portfolio.histories)
 
 
-def feature_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A feature store built on the history before 2025 and brought up to date by two deliveries, one sent twice."""
-    tables, store = Portfolio(spark, data_dir).histories, FeatureStore(spark, fresh_folder(spark, "feature-store"))
+    tables, store = Portfolio(spark, data_dir).histories, FeatureStore(spark, save_folder(spark, output, "feature-store"))
 
     def delivery(loaded: Column) -> HistoryTables:
         return {history: rows.where(loaded) for history, rows in tables.items()}

@@ -1,25 +1,33 @@
-"""The end-to-end jobs, each run in a fresh folder and summed up as one table."""
+"""The end-to-end jobs, each run in a new folder and summed up as one table."""
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import column, probability_of
+from scoremill.operators.backfill import score_history
 from scoremill.operators.evidence import long_form
-from scoremill.operators.history import HISTORY_FEATURES
+from scoremill.operators.history import HISTORY_FEATURES, attach_history
+from scoremill.operators.messages import MESSAGE_ID, current_versions, with_outcomes
 from scoremill.operators.scorecard import INTERCEPT
 from scoremill.plans.encode import BUCKETED, encode
 from scoremill.plans.jobs import RunFolder
-from scoremill.plans.model import Modelled, build_model
-from scoremill.queries.common import EXTENDED, TEST_FROM, fresh_outputs, with_time_split
+from scoremill.plans.model import Modelled, build_model, save_fit
+from scoremill.plans.retraining import infer_rejects, retrain_and_promote, with_new_versions
+from scoremill.plans.scoring import encode_applications
+from scoremill.queries.common import CHAMPION, EXTENDED, TEST_FROM, outputs_in, save_folder, with_time_split
 from scoremill.session import fresh_folder
 from scoremill.settings import DEFAULTS, ENCODE, KEY, LABEL, MODEL, PREPARE, SPLIT, STAGES, Settings
 from scoremill.sources.portfolio import Portfolio
+from scoremill.sources.registry import ModelRegistry
 from scoremill.sources.tables import small_frame, write_table
 
 OUT_OF_TIME = replace(DEFAULTS, sample_share=None, test_from=TEST_FROM)
+# A retrained model has to prove itself on the applications from this day on.
+HOLDOUT_FROM = date(2025, 5, 1)
 
 SCORECARD = (
     "feature string, bucket int, n bigint, events bigint, woe double, coef double, points int, train_auc double, "
@@ -31,27 +39,27 @@ class DrillStop(Exception):
     """Ends the first run of the restart drill."""
 
 
-def _fresh_run(spark: SparkSession) -> RunFolder:
-    return RunFolder(spark, fresh_folder(spark, "run"))
+def _new_run(spark: SparkSession, output: str | None) -> RunFolder:
+    return RunFolder(spark, save_folder(spark, output, "run"))
 
 
-def job_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the first stage. Returns every application with its split and, if it was drawn, its history features."""
-    prepared = _fresh_run(spark).run("prepare", Portfolio(spark, data_dir))[PREPARE]
+    prepared = _new_run(spark, output).run("prepare", Portfolio(spark, data_dir))[PREPARE]
     unused = prepared.undrawn.select(KEY, LABEL, F.lit("unused").alias(SPLIT))
     return prepared.features.select(KEY, LABEL, SPLIT, *HISTORY_FEATURES).unionByName(unused, allowMissingColumns=True)
 
 
-def job_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the second stage on the whole feature table. Returns everyone's bucket and weight per kept feature."""
     features = write_table(Portfolio(spark, data_dir).features, fresh_folder(spark, "features"))
-    encoded = encode(features, fresh_outputs(spark, ENCODE))
+    encoded = encode(features, outputs_in(spark, output, ENCODE))
     return long_form(encoded.bucketed, encoded.selection.kept, keep=[KEY])
 
 
-def job_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_model_input(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the default job. Returns each feature's verdict and, if it is kept, its range and mean in the model input."""
-    encoded = _fresh_run(spark).run(portfolio=Portfolio(spark, data_dir))[ENCODE]
+    encoded = _new_run(spark, output).run(portfolio=Portfolio(spark, data_dir))[ENCODE]
     chosen = encoded.selection
     names = [each.feature for each in chosen.kept]
     figures = (F.array(*(figure(column(name)) for figure in (F.min, F.max, F.avg))) for name in names)
@@ -65,17 +73,17 @@ def job_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, f"{verdict}, woe_min double, woe_max double, woe_mean double")
 
 
-def job_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the third stage on the extended scorecard's features and bins, split by time. Returns points and metrics."""
     portfolio = Portfolio(spark, data_dir)
     candidates = portfolio.scorecard(EXTENDED).binnings
-    modelled = build_model(with_time_split(portfolio.features), candidates, fresh_outputs(spark, MODEL))
+    modelled = build_model(with_time_split(portfolio.features), candidates, outputs_in(spark, output, MODEL))
     return _scorecard_table(spark, modelled).drop("n", "events")
 
 
-def job_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def job_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
     """Run all stages. Returns the points table with the training counts behind it and the train and test metrics."""
-    return _scorecard_table(spark, _fresh_run(spark).run("scorecard", Portfolio(spark, data_dir), settings)[MODEL])
+    return _scorecard_table(spark, _new_run(spark, output).run("scorecard", Portfolio(spark, data_dir), settings)[MODEL])
 
 
 def _scorecard_table(spark: SparkSession, modelled: Modelled) -> DataFrame:
@@ -90,20 +98,20 @@ def _scorecard_table(spark: SparkSession, modelled: Modelled) -> DataFrame:
     return small_frame(spark, rows, SCORECARD)
 
 
-def scorecard_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_out_of_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages without sampling, training on the earlier applications. Returns everyone's probability."""
-    results = _fresh_run(spark).run("scorecard", Portfolio(spark, data_dir), OUT_OF_TIME)
+    results = _new_run(spark, output).run("scorecard", Portfolio(spark, data_dir), OUT_OF_TIME)
     final = results[MODEL].final
     probability = probability_of(final.scorecard.margin()) if final else F.lit(None).cast("double")
     return results[PREPARE].features.select(KEY, SPLIT, LABEL, probability.alias("probability"))
 
 
-def job_scorecard_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_scorecard_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A restart drill: stop the whole job halfway through its second stage, then resume it from the folder alone.
 
     Returns, per stage, the run that finished it and its key figures.
     """
-    run = _fresh_run(spark)
+    run = _new_run(spark, output)
 
     def stop_halfway(saved: str) -> None:
         if saved == run.outputs(ENCODE).path(BUCKETED):
@@ -120,3 +128,50 @@ def job_scorecard_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schema = "stage string, finished_in_run int, n_train bigint, n_features int, train_auc double, test_auc double"
     return small_frame(spark, map(figures, STAGES), schema)
+
+
+def job_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages out of time. Returns which step dropped each feature, and the statistics of the final model."""
+    return _new_run(spark, output).run("scorecard", Portfolio(spark, data_dir), OUT_OF_TIME)[MODEL].report
+
+
+def encode_from_saved_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the second stage, then encode the current incoming applications knowing that run only from its folder."""
+    portfolio, outputs = Portfolio(spark, data_dir), outputs_in(spark, output, "encoding")
+    job_encode(spark, data_dir, outputs.path(ENCODE))
+    encoded = encode_applications(portfolio.incoming, portfolio.history, outputs.path(ENCODE), outputs.path("incoming"))
+    return encoded.select(KEY, "feature", MESSAGE_ID, "feature_no", "bucket", "woe")
+
+
+def job_retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain with the newly labelled applications, and promote the model only if it ranks the latest ones better.
+
+    ``output`` is a model registry, and may be used again; a new one starts with the extended scorecard in service.
+    Returns both models' size and holdout metrics, and which is in service now.
+    """
+    portfolio = Portfolio(spark, data_dir)
+    registry = ModelRegistry(spark, output or save_folder(spark, None, "registry"))
+    if registry.in_service() is None:
+        registry.promote(registry.add(EXTENDED, portfolio.scorecard(EXTENDED)))
+    labelled = with_outcomes(current_versions(portfolio.incoming), portfolio.outcomes).where(F.col(LABEL).isNotNull())
+    features = attach_history(with_new_versions(portfolio.applications, labelled), portfolio.histories)
+    return retrain_and_promote(features, registry, HOLDOUT_FROM)
+
+
+def job_reject_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit and save the champion with inferred outcomes for the applications that never got one.
+
+    Returns each bucket's labelled and inferred rows, its weight of defaults and of evidence, and the coefficients.
+    """
+    portfolio = Portfolio(spark, data_dir)
+    versions = with_outcomes(current_versions(portfolio.incoming), portfolio.outcomes)
+    fit, report = infer_rejects(with_new_versions(portfolio.applications, versions), portfolio.scorecard(CHAMPION))
+    save_fit(spark, "reject_inference", fit, save_folder(spark, output, "model"))
+    return report
+
+
+def job_score_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save and return the extended score that each application had on every day, as runs of days with one score."""
+    portfolio = Portfolio(spark, data_dir)
+    scores = score_history(portfolio.applications, portfolio.histories, portfolio.scorecard(EXTENDED))
+    return write_table(scores, save_folder(spark, output, "score-history"))

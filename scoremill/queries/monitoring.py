@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.columns import period_start
 from scoremill.operators import stability
-from scoremill.operators.messages import backtest, current_versions, with_outcomes
+from scoremill.operators.binning import apply_buckets
+from scoremill.operators.messages import MESSAGE_ID, backtest, current_versions, with_outcomes
 from scoremill.operators.metrics import margin_counts
 from scoremill.operators.recalibration import RECALIBRATIONS, recalibrate
 from scoremill.operators.scorecard import margins_by_model
-from scoremill.queries.common import CHAMPION, event, rivals
-from scoremill.session import fresh_folder
-from scoremill.settings import APPLIED_AT, LABEL
+from scoremill.queries.common import CHAMPION, event, rivals, save_folder
+from scoremill.settings import APPLIED_AT, KEY, LABEL
 from scoremill.sources.models import save_scorecards
 from scoremill.sources.portfolio import Portfolio
 from scoremill.sources.tables import small_frame
@@ -33,8 +33,9 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each form feature's bucket shares lie from those of the labelled applications."""
     portfolio = Portfolio(spark, data_dir)
-    recent = _current_by_month(portfolio.incoming)
-    return stability.feature_stability(portfolio.applications, recent, portfolio.form_bins, MONTH)
+    bins = portfolio.form_bins
+    recent = _current_by_month(apply_buckets(portfolio.incoming, bins, keep=[KEY, APPLIED_AT, MESSAGE_ID]))
+    return stability.feature_stability(apply_buckets(portfolio.applications, bins), recent, bins, MONTH)
 
 
 def score_shift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def outcome_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(with_outcomes(scored, portfolio.outcomes), MONTH)
 
 
-def recalibrate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibrate_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The level and slope that fit champion and challenger to the reported outcomes. Saves the adjusted models."""
     portfolio = Portfolio(spark, data_dir)
     models = rivals(portfolio)
@@ -60,5 +61,5 @@ def recalibrate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     results = recalibrate(counts, models)
     solved = (result for result in results if result.slope is not None)
     adjusted = {each.model_name: models[each.model_name].rescaled(each.intercept, each.slope) for each in solved}
-    save_scorecards(spark, adjusted, fresh_folder(spark, "recalibrated"))
+    save_scorecards(spark, adjusted, save_folder(spark, output, "recalibrated"))
     return small_frame(spark, results, RECALIBRATIONS)

@@ -7,8 +7,7 @@ from scoremill.operators import scorecard
 from scoremill.operators.evidence import bucket_counts
 from scoremill.plans.outputs import publish_report
 from scoremill.plans.scoring import score_applications
-from scoremill.queries.common import CHAMPION, EXTENDED, champion_scores, fresh_outputs
-from scoremill.session import fresh_folder
+from scoremill.queries.common import CHAMPION, EXTENDED, champion_scores, outputs_in, save_folder
 from scoremill.settings import KEY
 from scoremill.sources.models import save_scorecards
 from scoremill.sources.portfolio import Portfolio
@@ -39,7 +38,7 @@ def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.reason_codes(portfolio.applications, portfolio.scorecard(CHAMPION))
 
 
-def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The points table of every saved scorecard, with the applications that earn each entry. Also saved as CSV."""
     portfolio = Portfolio(spark, data_dir)
     binnings = list(dict.fromkeys(rule for model in portfolio.scorecards.values() for rule in model.binnings))
@@ -47,11 +46,11 @@ def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, total = {(feature, bucket): n for feature, bucket, n in occupied}, portfolio.applications.count()
     rows = ((name, *row) for name, model in portfolio.scorecards.items() for row in model.points_table(counts, total))
     points = small_frame(spark, rows, f"model_name string, {scorecard.POINTS}")
-    return publish_report(points, fresh_folder(spark, "points"))
+    return publish_report(points, save_folder(spark, output, "points"))
 
 
-def score_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_from_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the extended scorecard, then score the current incoming applications knowing it only from its folder."""
-    portfolio, outputs = Portfolio(spark, data_dir), fresh_outputs(spark, "scoring")
+    portfolio, outputs = Portfolio(spark, data_dir), outputs_in(spark, output, "scoring")
     save_scorecards(spark, {EXTENDED: portfolio.scorecard(EXTENDED)}, outputs.path("model"))
     return score_applications(portfolio.incoming, portfolio.history, outputs.path("model"), outputs.path("scores"))

@@ -8,8 +8,7 @@ from scoremill.operators import features, profiling
 from scoremill.operators.history import needed_columns
 from scoremill.operators.history_checks import check_history
 from scoremill.operators.sampling import draw_sample, split_by_label
-from scoremill.queries.common import champion_scores, with_time_split
-from scoremill.session import fresh_folder
+from scoremill.queries.common import champion_scores, save_folder, with_time_split
 from scoremill.settings import KEY, LABEL, SPLIT
 from scoremill.sources.portfolio import APPLICATIONS, Portfolio
 from scoremill.sources.tables import read_csv, write_csv, write_table
@@ -29,15 +28,15 @@ def scan_parquet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.union_all(scans)
 
 
-def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature table, saved as Parquet partitioned by split and read back."""
     table = with_time_split(Portfolio(spark, data_dir).features)
-    return write_table(table, fresh_folder(spark, "features"), partition_by=SPLIT)
+    return write_table(table, save_folder(spark, output, "features"), partition_by=SPLIT)
 
 
-def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every application's sales channel, probability and score, exported as CSV and read back."""
-    scores, path = champion_scores(spark, data_dir), fresh_folder(spark, "score-export")
+    scores, path = champion_scores(spark, data_dir), save_folder(spark, output, "score-export")
     export = scores.select(KEY, "channel", "probability", "score")
     write_csv(export, path)
     return read_csv(spark, path, export.schema)

@@ -6,13 +6,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoremill.errors import InputError
 from scoremill.operators.binning import Binning
 from scoremill.operators.features import feature_kinds, has_column, require_columns
 from scoremill.operators.history import HISTORIES, INSTALLMENTS, History, HistoryTables, attach_history
 from scoremill.operators.scorecard import Scorecard
 from scoremill.session import concurrently
 from scoremill.settings import KEY
-from scoremill.sources.files import child
+from scoremill.sources.files import child, escape_glob, is_file, is_folder
 from scoremill.sources.models import bins_of, load_bins, read_scorecards, scorecard_named
 from scoremill.sources.tables import read_table
 
@@ -67,6 +68,14 @@ class Portfolio:
         tables = concurrently(self.spark, (partial(self.history, history) for history in HISTORIES))
         return dict(zip(HISTORIES, tables, strict=True))
 
+    def fingerprint(self) -> str:
+        """A digest of the names, sizes and times of the files of the applications and history tables. None is opened."""
+        paths = [self.path(table) for table in (APPLICATIONS, *(history.table for history in HISTORIES))]
+        if absent := [path for path in paths if not (is_file(self.spark, path) or is_folder(self.spark, path))]:
+            raise InputError(f"there is no Parquet table at {absent[0]}")
+        files = self.spark.read.load(list(map(escape_glob, paths)), "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     @cached_property
     def features(self) -> DataFrame:
         """The labelled applications with all history features."""

@@ -21,10 +21,11 @@ FEATURES = FORM + HISTORY
 
 
 @cache
-def feature_table(folder):
+def feature_table(folder, source=common_sql.CLEAN_APPLICATIONS):
     """The feature table by key, with history values rounded as binning sees them."""
     rounded = ", ".join(f"round({name}::DOUBLE::VARCHAR::DECIMAL(38, 20), 6)::DOUBLE AS {name}" for name in HISTORY)
-    table = plain_sql(folder, f"SELECT * REPLACE ({rounded}) FROM {common_sql.FEATURES} ORDER BY sk_id_curr")
+    features = common_sql.with_history(source)
+    table = plain_sql(folder, f"SELECT * REPLACE ({rounded}) FROM {features} ORDER BY sk_id_curr")
     return table.to_pandas().set_index("sk_id_curr")
 
 
@@ -128,15 +129,21 @@ class CategoricalBins:
 def learn_bins(folder, keys=None):
     """The bins of every feature, learned on all rows or on those with the given keys."""
     table = feature_table(folder)
-    train = table if keys is None else table[table.index.isin(keys)]
+    return bins_on(table if keys is None else table[table.index.isin(keys)])
+
+
+def bins_on(train):
     kinds = {name: CategoricalBins if name in common_sql.FORM_TEXTS else NumericBins for name in FEATURES}
     return {name: kind(train[name], train.target.to_numpy()) for name, kind in kinds.items()}
 
 
+def bucketed(table, learned):
+    return pd.DataFrame({name: bins.buckets(table[name]) for name, bins in learned.items()}, table.index)
+
+
 def learned_buckets(folder, keys=None):
     """All rows of the feature table, bucketed by ``learn_bins``."""
-    table, learned = feature_table(folder), learn_bins(folder, keys)
-    return pd.DataFrame({name: bins.buckets(table[name]) for name, bins in learned.items()}, table.index)
+    return bucketed(feature_table(folder), learn_bins(folder, keys))
 
 
 def logistic_fit(inputs, labels, penalty=1.0):

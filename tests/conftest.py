@@ -33,16 +33,22 @@ def session_settings(spark):
     change(dict(before))
 
 
+def given_tables(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return str(Path(folder) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """About 500 ordinary applications."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def ordinary_dir():
     """About 5,000 ordinary applications."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

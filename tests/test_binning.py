@@ -17,7 +17,8 @@ from scoremill.operators.bucketing import binning_rules, learn_buckets
 from scoremill.operators.category_prebins import number_categories
 from scoremill.operators.features import feature_kinds
 from scoremill.operators.merging import best_cuts
-from scoremill.operators.numeric_prebins import numeric_prebins
+from scoremill.operators.numeric_prebins import MAX_CELLS, numeric_prebins
+from scoremill.operators.profiling import feature_gini, profile_features
 from scoremill.operators.tree import Cells, grow_tree, thin
 from scoremill.queries import binning
 from scoremill.queries.common_sql import ALL_NUMBERS, FORM_NUMBERS, FORM_TEXTS
@@ -191,7 +192,9 @@ def test_categorical_buckets_equal_brute_force(spark, data_dir):
     assert_same_rows(binning.optimal_bins_categorical(spark, data_dir), expected)
 
 
-def test_rules_and_summary_equal_brute_force(spark, data_dir):
+@pytest.mark.parametrize("max_cells", [MAX_CELLS, 2600], ids=["whole", "thinned"])
+def test_rules_and_summary_equal_brute_force(spark, data_dir, monkeypatch, max_cells):
+    monkeypatch.setattr("scoremill.operators.numeric_prebins.MAX_CELLS", max_cells)
     study = brute_force.Study(brute_force.learned_buckets(data_dir), brute_force.feature_table(data_dir).target)
     rules, summary = [], []
     for name, bins in brute_force.learn_bins(data_dir).items():
@@ -202,7 +205,7 @@ def test_rules_and_summary_equal_brute_force(spark, data_dir):
             rules += [(name, at, kind, *[None, *bins.cuts, None][at : at + 2], None, at) for at in buckets]
         else:
             rules += [(name, at, kind, None, None, bins.categories.get(at), bins.bucket_of[at]) for at in prebins]
-    # A mean that lies halfway between two sixth decimals may round either way, depending on the order of summation.
+    # A mean that lies halfway between two sixth decimals may round either way in the plain sums of the comparison.
     assert_same_rows(binning.fit_bucketing(spark, data_dir), rules, tolerance=1e-6)
     assert_same_rows(binning.bucket_summary(spark, data_dir), summary)
 
@@ -234,3 +237,10 @@ def test_sketched_bins_meet_all_limits_and_nearly_the_exact_information_value(sp
             rates = [Fraction(events, rows) for rows, events in counts]
             assert all(20 * rows >= n and 0 < events < rows for rows, events in counts)
             assert rates in (sorted(rates), sorted(rates, reverse=True))
+
+
+def test_profiles_tell_large_integers_apart_and_include_a_column_named_split(spark):
+    columns = "id AS sk_id_curr", "int(id >= 5) AS target", f"id + {2**53} AS split", f"{2**63 - 1} - id AS highest"
+    rows = spark.range(10).selectExpr(*columns)
+    assert_same_rows(profile_features(rows).select("feature", "n_distinct"), [("split", 10), ("highest", 10)])
+    assert_same_rows(feature_gini(rows).select("feature", "auc"), [("split", 1.0), ("highest", 0.0)])

@@ -5,9 +5,11 @@ import csv
 import numpy as np
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from scoremill.cli import main
 from scoremill.errors import InputError
+from scoremill.plans.delivery import RAW_FILES, features_from_delivery
 from scoremill.plans.ingest import convert_folder, describe_folder, load_delivery
 from scoremill.sources.csv import infer_csv, without_headers
 from scoremill.sources.schemas import PAYMENTS_CSV
@@ -15,6 +17,7 @@ from scoremill.sources.tables import read_csv, write_csv
 from tests.helpers import assert_same_rows, saved_rows
 from tests.portfolios import TRICKY_TEXTS
 
+AWKWARD_NAMES = ["_a.csv", ".b.csv", "c 10:30.csv", "copy [1].csv", "_d é:%20.csv", "plain.csv"]
 PAYMENT_LINES = {
     "1,-5,2.5": (1, -5, 2.5),
     '"2","","1e3"': (2, None, 1000.0),
@@ -164,3 +167,59 @@ def test_exported_text_comes_back_exactly(spark, tmp_path):
     rows = spark.createDataFrame(pa.table({"id": range(len(texts)), "text": texts}))
     write_csv(rows, str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), enumerate(texts))
+
+
+def test_files_of_any_name_are_converted_and_described(spark, tmp_path):
+    for name in AWKWARD_NAMES:
+        write_lines(tmp_path / name, ["name", name])
+    statuses = convert_folder(spark, str(tmp_path)).select("file_path", "status")
+    assert_same_rows(statuses, [(name, "converted") for name in AWKWARD_NAMES])
+    for rerun in convert_folder(spark, str(tmp_path)).collect():
+        assert "holds a colon" in rerun.error if ":" in rerun.file_path else rerun.status == "converted"
+    assert all(saved_rows(tmp_path / f"{name[:-4]}.parquet") == [{"name": name}] for name in AWKWARD_NAMES)
+    described = describe_folder(spark, str(tmp_path)).select("file_path", "max_length")
+    assert_same_rows(described, [(name, len(name)) for name in AWKWARD_NAMES])
+
+
+def test_a_storage_error_is_raised_and_not_blamed_on_the_file(spark, tmp_path):
+    no_folder = write_lines(tmp_path / "sound.csv", ["a", "1"])
+    with pytest.raises(Py4JJavaError):
+        convert_folder(spark, str(tmp_path), output=no_folder)
+
+
+def raw_delivery(folder, **changed):
+    files = {
+        "applications": ["SK_ID_CURR,TARGET,Note", "1,0,a", "1,0,a", ",1,b", "2"],
+        "bureau": ["sk_id_curr,DAYS_CREDIT,amt_credit_sum_debt,credit_day_overdue", "1,-4,7", "1,-4,7", ",-1,1"],
+        "credit_card_balance": ["sk_id_curr,amt_balance,amt_credit_limit_actual,amt_drawings_atm_current"],
+        "installments_payments": ["sk_id_curr,PAYMENT_SEQ,amt_payment", *(f"2,{-n},{n}" for n in range(1001))],
+        "pos_cash_balance": ["sk_id_curr,cnt_instalment_future,sk_dpd"],
+        "previous_applications": ["sk_id_curr,amt_application,amt_credit"],
+    }
+    for table, lines in (files | changed).items():
+        if lines:
+            write_lines(folder / RAW_FILES[table], lines)
+    return str(folder)
+
+
+def test_a_delivery_becomes_features_with_payments_in_line_order(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "1500"})
+    assert main(["features", raw_delivery(tmp_path / "raw"), "--output", str(tmp_path / "out")]) == 0
+    names = ["sk_id_curr", "target", "Note", "total_debt_amount", "total_overdue_days", "avg_last_3_payments"]
+    saved = [[row[name] for name in names] for row in saved_rows(tmp_path / "out/features")]
+    repeated = (1, 0, "a", 14.0, 0, None)
+    assert_same_rows(saved, [repeated, repeated, (None, 1, "b", None, None, None), (2, None, None, None, None, 999.0)])
+
+
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [
+        (None, "is not a file"),
+        (["sk_id_curr,sk_dpd"], "cnt_instalment_future is missing"),
+        (["sk_id_curr,cnt_instalment_future,sk_dpd", "1,1,0.5"], "sk_dpd holds values"),
+    ],
+)
+def test_a_faulty_delivery_names_its_file_and_writes_nothing(spark, tmp_path, lines, complaint):
+    with pytest.raises(InputError, match=f"pos_cash_balance_raw.v2.csv: .*{complaint}"):
+        features_from_delivery(spark, raw_delivery(tmp_path / "raw", pos_cash_balance=lines), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

@@ -9,6 +9,7 @@ import pytest
 
 from scoremill.cli import QUERIES, STREAMS, main
 from scoremill.errors import InputError
+from scoremill.operators import numeric_prebins
 from scoremill.plans.jobs import RunFolder
 from scoremill.queries import jobs, tables
 from scoremill.settings import DEFAULTS, Settings
@@ -96,7 +97,9 @@ def test_model_equals_brute_force(spark, data_dir):
     assert_same_rows(jobs.job_model(spark, data_dir), [row[:2] + row[4:] for row in model.points_rows()])
 
 
-def test_scorecard_equals_brute_force(spark, data_dir, splits):
+@pytest.mark.parametrize("max_cells", [numeric_prebins.MAX_CELLS, 1300], ids=["whole", "thinned"])
+def test_scorecard_equals_brute_force(spark, data_dir, splits, monkeypatch, max_cells):
+    monkeypatch.setattr(numeric_prebins, "MAX_CELLS", max_cells)
     assert_same_rows(jobs.job_scorecard(spark, data_dir), default_study(data_dir, splits).final().points_rows())
 
 
@@ -191,6 +194,15 @@ def test_resuming_redoes_exactly_the_stages_that_are_out_of_date(spark, tiny_dir
     assert not run.is_current("prepare")
 
 
+def test_resuming_notices_that_the_raw_files_have_changed(spark, tiny_dir, tmp_path):
+    tables_by_name = {name: portfolios.read(tiny_dir, name) for name in portfolios.TABLES}
+    applications, run = tables_by_name["applications"], RunFolder(spark, str(tmp_path / "run"))
+    data = portfolios.write(tables_by_name | {"applications": applications.slice(0, 300)}, tmp_path / "data")
+    assert run.run("prepare", Portfolio(spark, data))["prepare"].n_train == 120
+    pq.write_table(applications.slice(300), f"{data}/applications.parquet/more.parquet")
+    assert run.run("prepare", Portfolio(spark, data), resume=True)["prepare"].n_train == 200
+
+
 def test_labels_of_test_rows_never_affect_the_model(spark, ordinary_dir, tmp_path):
     tables_by_name = {name: portfolios.read(ordinary_dir, name) for name in portfolios.TABLES}
     applications = tables_by_name["applications"]

@@ -8,7 +8,7 @@ import pytest
 from scoremill.queries import scoring, scoring_sql
 from tests.helpers import assert_same_rows, plain_sql
 
-TOPICS = ["tables", "history", "binning", "encoding", "scoring", "evaluation", "monitoring", "streams"]
+TOPICS = ["tables", "history", "binning", "encoding", "scoring", "evaluation", "monitoring", "jobs", "streams"]
 
 
 def stated_queries():

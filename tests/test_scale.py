@@ -14,10 +14,13 @@ from scoremill.operators.history import INSTALLMENTS, attach_history, history_fe
 from scoremill.operators.history_checks import check_history
 from scoremill.operators.messages import latest_per_key
 from scoremill.operators.metrics import auc, margin_counts, roc_curve
+from scoremill.operators.numeric_prebins import grow_trees, numeric_prebins, value_cells
 from scoremill.operators.sampling import sample_and_split
 from scoremill.operators.summaries import history_as_of
 from scoremill.operators.training import Trial, train
-from scoremill.queries import binning, evaluation, history, scoring, tables
+from scoremill.plans.encode import encode
+from scoremill.plans.outputs import Outputs
+from scoremill.queries import binning, evaluation, history, monitoring, scoring, tables
 from scoremill.session import SHARED_FOLDER_SETTING, fresh_folder
 from scoremill.sources.portfolio import Portfolio
 from tests.helpers import physical_plan
@@ -29,16 +32,19 @@ LIKE_LARGE_TABLES = {
 }
 
 
-def shuffled_rows(frame):
-    """Run ``frame`` and return how many rows each of its shuffles wrote."""
-    frame.collect()
-    nodes, written = [frame._jdf.queryExecution().executedPlan()], []
+def plan_nodes(frame):
+    nodes = [frame._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         nodes += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            written.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return written
+        yield node
+
+
+def shuffled_rows(frame):
+    """Run ``frame`` and return how many rows each of its shuffles wrote."""
+    frame.collect()
+    shuffles = (node for node in plan_nodes(frame) if node.nodeName() == "Exchange")
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
 
 
 def jobs_of(spark, action):
@@ -65,19 +71,51 @@ def test_history_scans_read_only_their_columns_and_are_shuffled_once(spark, tiny
     session_settings(LIKE_LARGE_TABLES)
     plan = physical_plan(history.feature_table(spark, tiny_dir))
     assert not re.search("loaded_on|sk_id_prev|credit_status", plan)
-    assert plan.count("PushedFilters: [IsNotNull(sk_id_curr)]") == 6
-    assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 7
+    assert plan.count("PushedFilters: [IsNotNull(sk_id_curr)]") == 5
+    assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 6
 
 
 def test_the_history_of_undrawn_applications_is_dropped_at_the_scans(spark, tiny_dir, session_settings):
     session_settings(LIKE_LARGE_TABLES)
     portfolio = Portfolio(spark, tiny_dir)
     plan = physical_plan(attach_history(sample_and_split(portfolio.applications)[0], portfolio.histories))
-    assert len(re.findall(r"Filter .*xxhash64.*\n.*\n.*FileScan", plan)) == 7
+    assert len(re.findall(r"Filter .*xxhash64.*\n.*\n.*FileScan", plan)) == 6
+
+
+def test_trees_take_one_scan_one_shuffle_to_count_and_one_to_grow(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(9000).selectExpr("id AS x", "int(id % 7 < id / 2000) AS target")
+    assert physical_plan(grow_trees(value_cells(rows, {"x": "x"}), ["x"], 40, 1)).count("Exchange") == 2
+    numeric_prebins(rows.mapInArrow(counting, rows.schema), max_cells=4000)
+    assert scanned.value == 9000
+
+
+def test_drift_shuffles_buckets_and_no_raw_text(spark, tiny_dir, session_settings):
+    session_settings(LIKE_LARGE_TABLES)
+    nodes = plan_nodes(monitoring.feature_stability(spark, tiny_dir))
+    schemas = [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+    [by_key] = [schema for schema in schemas if "sk_id_curr" in schema]
+    assert "remark:int" in by_key and "string" not in by_key
+
+
+def test_encoding_sends_python_only_the_buckets_of_informative_features(spark, tiny_dir, tmp_path, monkeypatch):
+    applications, sent = Portfolio(spark, tiny_dir).applications, []
+    original = type(applications).mapInArrow
 
+    def recording(frame, *arguments):
+        sent.append(dict(frame.dtypes))
+        return original(frame, *arguments)
 
-def test_trees_take_one_shuffle_to_count_and_one_to_grow(spark, tiny_dir):
-    assert physical_plan(binning.prebin_numeric_tree(spark, tiny_dir)).count("Exchange") == 2
+    monkeypatch.setattr(type(applications), "mapInArrow", recording)
+    informative = encode(applications, Outputs(spark, str(tmp_path))).selection.informative
+    [of_rows] = [columns for columns in sent if "event" in columns]
+    assert len(of_rows) == len(informative) + 2 and set(of_rows.values()) == {"int", "bigint"}
 
 
 @pytest.mark.parametrize(
