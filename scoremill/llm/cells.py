@@ -100,7 +100,8 @@ def word_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
             )
 
     schema = T.StructType.fromDDL("block long, n_tokens long, hashes binary, tokens binary, lengths binary")
-    return documents.mapInArrow(encode, schema.add("documents", T.ArrayType(documents.drop("text").schema.toNullable())))
+    carried = T.ArrayType(documents.drop("text").schema.toNullable())
+    return documents.mapInArrow(encode, schema.add("documents", carried))
 
 
 def shard_count(blocks: DataFrame, shard_tokens: int) -> int:

@@ -66,8 +66,8 @@ def drop_leaked(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 def closest_stretch(pattern: Sequence, text: Iterable) -> tuple[int, int]:
     """The smallest edit distance between ``pattern`` and any stretch of ``text``, and where that stretch first ends.
 
-    This is Myers' algorithm (1999): one column of the distance matrix is held as two bit vectors, marking the rows where
-    it rises and where it falls. Python's integers make them as wide as the pattern.
+    This is Myers' algorithm (1999): one column of the distance matrix is held as two bit vectors, marking the rows
+    where it rises and where it falls. Python's integers make them as wide as the pattern.
     """
     places = defaultdict(int)
     for row, symbol in enumerate(pattern):

@@ -1,9 +1,9 @@
 """An exact self-join of texts in the metric space of their word shingles under Jaccard distance.
 
-Pivots cut a region into Voronoi cells. By the triangle inequality, two documents within distance r that lie in different
-cells are each at most 2r farther from the other's pivot than from their own, so those boundary documents are copied to
-a window region for the two cells. Cells and windows are split in the same way (Jacox and Samet, 2008): by Spark while
-they exceed a task, and inside a task after that.
+Pivots cut a region into Voronoi cells. By the triangle inequality, two documents within distance r that lie in
+different cells are each at most 2r farther from the other's pivot than from their own, so those boundary documents are
+copied to a window region for the two cells. Cells and windows are split in the same way (Jacox and Samet, 2008): by
+Spark while they exceed a task, and inside a task after that.
 
 Unrelated texts are all at distance 1 from every pivot, which puts them in every window. The first regions are therefore
 chosen without pivots, and without loss:

@@ -35,8 +35,9 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
-    """``documents`` with all their columns and the texts of ``remove_repeated_lines``, less those left without a word."""
-    rows = _with_spans(documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), window)
+    """``documents`` with all their columns and the texts of ``remove_repeated_lines``, less those that it empties."""
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = _with_spans(documents.select("doc_id", "text", other_columns), window)
     rows = rows.select("row", "found", _remaining_text().alias("text"))
     remaining = rows.where(F.col("found").isNull() | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -56,7 +57,8 @@ def _runs(documents: DataFrame, window: int) -> DataFrame:
     trimmed = f"transform({_LINES}, (line, number) -> struct(number, btrim(line, {_WHITE_SPACE}) AS content))"
     hashed = "struct(line.number, xxhash64(line.content) AS high, xxhash64(1, line.content) AS low)"
     high, low = (", ".join(f"lines[i + {step}].{half}" for step in range(window)) for half in ("high", "low"))
-    run = f"line.number AS first, lines[i + {window - 1}].number AS last, xxhash64({high}) AS high, xxhash64({low}) AS low"
+    span = f"line.number AS first, lines[i + {window - 1}].number AS last"
+    run = f"{span}, xxhash64({high}) AS high, xxhash64({low}) AS low"
     starts = f"slice(lines, 1, greatest(size(lines) - {window - 1}, 0))"
     return documents.selectExpr(
         "doc_id",
@@ -74,7 +76,7 @@ def _later_occurrences(runs: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last("doc_id"), "text_hash", "first"]
     heats = salted(runs, "doc_id", "text_hash", "first")
     heats = heats.withColumn("place", F.rank().over(Window.partitionBy("high", "low", "salt").orderBy(*order)))
-    # Those who lost their heat stay in it, where they are ranked again to no effect. That saves reading the heats twice.
+    # Those who lost their heat stay in it, and are ranked again to no effect. That saves reading the heats twice.
     arena = F.when(F.col("place") > 1, F.col("salt"))
     final = heats.withColumn("final_place", F.rank().over(Window.partitionBy("high", "low", arena).orderBy(*order)))
     return final.where("place > 1 OR final_place > 1")
@@ -82,7 +84,8 @@ def _later_occurrences(runs: DataFrame) -> DataFrame:
 
 def _merged(runs: DataFrame) -> DataFrame:
     """Per document, the spans of lines that the runs cover. Runs that overlap or touch make one span."""
-    covered = runs.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs"))
+    in_order = F.sort_array(F.collect_set(F.struct("first", "last")))
+    covered = runs.groupBy("doc_id", "text_hash").agg(in_order.alias("runs"))
     firsts = "filter(runs, (run, i) -> i = 0 OR run.first > get(runs, i - 1).last + 1).first"
     lasts = "filter(runs, (run, i) -> i = size(runs) - 1 OR get(runs, i + 1).first > run.last + 1).last"
     return covered.selectExpr(
@@ -95,4 +98,5 @@ def _remaining_text() -> Column:
     starts = "concat(array(0), transform(found.spans, span -> span.last + 1))"
     stops = "concat(found.spans.first, array(size(lines)))"
     gaps = f"zip_with({starts}, {stops}, (start, stop) -> slice(lines, start + 1, stop - start))"
-    return F.expr(rf"if(found IS NULL, text, transform(array({_LINES}), lines -> array_join(flatten({gaps}), '\n'))[0])")
+    joined = rf"transform(array({_LINES}), lines -> array_join(flatten({gaps}), '\n'))[0]"
+    return F.expr(f"if(found IS NULL, text, {joined})")

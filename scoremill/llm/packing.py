@@ -80,6 +80,7 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     earlier = pieces.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("turn"))
     ranked = pieces.join(earlier, ["length", "salt"]).withColumn("rank", F.col("before") + within - 1)
+    # Each pattern all but uses up one length, so the slots number a small multiple of the window.
     placed = ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
     return placed.selectExpr(
         "piece.*",

@@ -34,6 +34,7 @@ from scoremill.llm.scratch import Scratch, materialized
 from scoremill.llm.seating import draw_opening_rates, draw_tables
 from scoremill.llm.words import BLOCK_BYTES, chained, offsets
 
+_FIGURES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 _ASKERS = "askers binary, sizes binary, positions binary"
 _SEATING = "context_tables binary, parent_customers binary, parent_tables binary"
 _UNSEEN, _SEEN_ONCE, _FIRST_REPEATED = range(3)
@@ -114,13 +115,12 @@ def score_texts(documents: DataFrame, model: PitmanYor = PitmanYor()) -> DataFra
             pair_answers = scratch.table(_pair_answers(pairs, sweeps[model.burn_in - 1 : -1], model))
             word_answers = scratch.table(_word_answers(words, sweeps[model.burn_in :], model, known_words))
         answers = word_answers.unionByName(pair_answers, allowMissingColumns=True)
-        figures = T.StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
         scores = (
             blocks.groupBy("block")
             .cogroup(answers.groupBy("address"))
             .applyInArrow(
                 lambda row, replies: _score_block(WordBlock(row), replies, model, shards, train_tokens, known_words),
-                T.StructType([*documents.drop("text").schema.toNullable(), *figures]),
+                T.StructType([*documents.drop("text").schema.toNullable(), *T.StructType.fromDDL(_FIGURES)]),
             )
         )
         scores = materialized(scores, "text-scores")
@@ -219,7 +219,8 @@ def _pair_shards(blocks: DataFrame, shards: int) -> DataFrame:
         example = example[repeated]
         words, positions = np.unique(np.append(contexts[example], dishes[example]), return_inverse=True)
         entry = np.where(repeated, _FIRST_REPEATED - 1 + np.cumsum(repeated), np.where(counts, _SEEN_ONCE, _UNSEEN))
-        state = {"words": packed(words), "pairs": packed(positions.astype(np.int32)), "counts": packed(counts[repeated])}
+        state = {"words": words, "pairs": positions.astype(np.int32), "counts": counts[repeated]}
+        state = {name: packed(values) for name, values in state.items()}
         return pa.table({"shard": requests["address"][:1], **state, **_askers(requests, entry[pair])})
 
     return (

@@ -46,7 +46,8 @@ def _in_fold(fold: int) -> Column:
 
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a Pitman-Yor model of four fifths of the corpus, and under word counts."""
-    return score_texts(corpus_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(1).alias("held_out")))
+    documents = corpus_table(spark, data_dir, "documents")
+    return score_texts(documents.select("doc_id", "text", _in_fold(1).alias("held_out")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +109,5 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits it, and whether it is allowed."""
-    return judge_urls(corpus_table(spark, data_dir, "pages"), small_frame(spark, URL_RULES, "url string, verdict string"))
+    rules = small_frame(spark, URL_RULES, "url string, verdict string")
+    return judge_urls(corpus_table(spark, data_dir, "pages"), rules)

@@ -2,8 +2,9 @@
 
 * A *point* stands for all rows that are interchangeable. It has ``features``, its number of ``copies``, and a ``node``,
   the smallest of their ids.
-* A *member* is a point in a region. Regions overlap, so members carry ``marks``, and a pair counts only in a region where
-  its two members share no mark. Every pair has one such region, which gives exact link counts without listing pairs.
+* A *member* is a point in a region. Regions overlap, so members carry ``marks``, and a pair counts only in a region
+  where its two members share no mark. Every pair has one such region, which gives exact link counts without listing
+  pairs.
 * The ``load`` of a point is 1, or more if its features are large. No task gets more than a fixed load.
 """
 
@@ -27,8 +28,8 @@ _WORTHWHILE_SHARE = 0.9
 _SLAB_CELLS = 1 << 22
 
 Split = Callable[[pa.Table, pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray | int]]]
-"""Takes a sample of a region and some of its members. Yields for each subregion its number, the positions of the members
-that go there, and their sides; members on the same side are compared elsewhere."""
+"""Takes a sample of a region and some of its members. Yields for each subregion its number, the positions of the
+members that go there, and their sides; members on the same side are compared elsewhere."""
 
 Compare = Callable[[pa.Table], np.ndarray]
 """Takes points, and returns the symmetric matrix that says which are linked."""

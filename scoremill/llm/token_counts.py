@@ -1,8 +1,8 @@
 """Counting greedy word pieces in linear time, without building them.
 
 This is LinMaxMatch (Song et al., 2021) reduced to counts. The vocabulary is a trie over bytes. Where the next byte has
-no edge, a failure link leads to the node of what remains after the longest pieces were taken off, and the node knows how
-many pieces those were. No byte is read twice.
+no edge, a failure link leads to the node of what remains after the longest pieces were taken off, and the node knows
+how many pieces those were. No byte is read twice.
 """
 
 from collections import deque

@@ -31,9 +31,9 @@ def judge_urls(
 
     The filter has at most ``max_blocks`` blocks of 32 bytes. A list that outgrows it only sends more rows to the join.
 
-    A URL that is null or has no ``://`` has an empty host and path, and no rule. Entries without a host or a verdict are
-    ignored. Between entries of equal length, repeated ones included, ``block`` wins over ``allow``. Ids are only carried
-    along, so they may be null or repeated. Other columns are ignored.
+    A URL that is null or has no ``://`` has an empty host and path, and no rule. Entries without a host or a verdict
+    are ignored. Between entries of equal length, repeated ones included, ``block`` wins over ``allow``. Ids are only
+    carried along, so they may be null or repeated. Other columns are ignored.
     """
     with_scheme = F.when(F.col("url").rlike("^[^/?#]*://"), F.col("url")).otherwise(F.concat(F.lit("://"), "url"))
     entries = listed.select(*_host_and_path(with_scheme), "verdict").where("host != '' AND verdict IS NOT NULL")

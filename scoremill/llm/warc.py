@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from scoremill.errors import InputError
 from scoremill.llm.scratch import materialized
 from scoremill.llm.spread import look_up
-from scoremill.sources.files import escape_glob, locate
+from scoremill.sources.files import escape_glob, make_folder, uri_of
 from scoremill.sources.tables import arrow_schema, require_unused
 
 CHUNK_BYTES = 64 << 10
@@ -36,6 +36,7 @@ _LONGEST_HEAD = 16 << 20
 _GZIP_FRAMING = 31
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RECORD_NAMES = ("record-id", "refers-to")
 _READ_SCHEMA = (
     "record_id string, chunk_no long, is_last boolean, record_type string, target_uri string, refers_to string, "
     "payload_bytes long, payload_digest string, data binary, digest_so_far string"
@@ -110,9 +111,8 @@ def write_archives(chunks: DataFrame, folder: str, crawled_at: datetime | None =
     """
     spark = chunks.sparkSession
     require_unused(spark, folder)
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    base = file_system.makeQualified(location).toUri().toASCIIString()
+    make_folder(spark, folder)
+    base = uri_of(spark, folder)
     date = (crawled_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +137,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of all records in ``archives`` (path), each with digest_so_far, the SHA-1 of the payload up to its end.
+    """The chunks of all records in ``archives`` (path), each with the SHA-1 of its payload as digest_so_far.
 
     Every archive is streamed by a task of its own. One that is cut short or malformed stops the job.
     """
@@ -212,8 +212,9 @@ def read_records(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[t
         kind, size = fields.get("warc-type"), remaining
         if kind == "revisit":
             size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
-        record_id, refers_to = (fields.get(name, "").strip("<>") or None for name in ("warc-record-id", "warc-refers-to"))
-        header = kind, fields.get("warc-target-uri"), refers_to, size, _hex_digest(fields.get("warc-payload-digest", ""))
+        record_id, refers_to = (fields.get(f"warc-{name}", "").strip("<>") or None for name in _RECORD_NAMES)
+        declared = _hex_digest(fields.get("warc-payload-digest", ""))
+        header = kind, fields.get("warc-target-uri"), refers_to, size, declared
         digest = hashlib.sha1()
         for chunk_no in range(max(-(-remaining // chunk_bytes), 1)):
             data = stream.read(min(chunk_bytes, remaining))

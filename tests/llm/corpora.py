@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from scoremill.sources.tables import small_frame
+from tests.helpers import rows_of
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "É é \u00a0 \x1c\x00 😀", "\n\nsame\nsame\n\n", "long " * 30_000]
 
@@ -57,4 +58,4 @@ def groups_by_brute_force(ids, is_linked):
 @cache
 def given(folder, table, *columns):
     """Rows of one of the given tables, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return rows_of(pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)))

@@ -63,7 +63,8 @@ def test_empty_tables_have_no_leaks(spark):
 
 
 def test_query_finds_the_documents_that_hold_an_item(spark, ordinary_dir):
-    documents, items = given(ordinary_dir, "documents", "doc_id", "text"), given(ordinary_dir, "benchmark", "item_id", "text")
+    documents = given(ordinary_dir, "documents", "doc_id", "text")
+    items = given(ordinary_dir, "benchmark", "item_id", "text")
     verbatim = [(doc_id, item_id) for doc_id, text in documents for item_id, item in items if item in text]
     leaks = queries.benchmark_leaks(spark, ordinary_dir).collect()
     assert set() < set(verbatim) <= {(row.doc_id, row.item_id) for row in leaks if row.distance == 0}

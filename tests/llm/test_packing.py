@@ -36,7 +36,8 @@ def ids_of(text):
 def pieces_of(documents, window):
     for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in documents):
         for start in range(0, len(ids), window):
-            yield doc_id, start, len(ids[start : start + window]), len(ids), np.array(ids[start : start + window], "<u4").tobytes()
+            piece = np.array(ids[start : start + window], "<u4")
+            yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
 
 def filled_sequences(pieces, window):
@@ -101,7 +102,8 @@ def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark):
 
 
 def test_query_packs_every_id_with_little_padding(spark, tiny_dir):
-    placed, pieces = queries.packed_pieces(spark, tiny_dir), pieces_of(given(tiny_dir, "documents", "doc_id", "text"), 2048)
+    placed = queries.packed_pieces(spark, tiny_dir)
+    pieces = pieces_of(given(tiny_dir, "documents", "doc_id", "text"), 2048)
     expected = [(doc_id, start, length, zlib.crc32(ids), total) for doc_id, start, length, total, ids in pieces]
     assert_same_rows(placed.drop("sequence_id", "offset"), expected)
     filled = filled_sequences(placed.collect(), 2048)

@@ -67,7 +67,8 @@ def test_without_examples_every_text_scores_one_half(spark):
 
 
 def test_held_out_labels_are_predicted_without_a_shuffle(spark, ordinary_dir):
-    scores, labels = queries.quality_scores(spark, ordinary_dir), dict(given(ordinary_dir, "labels", "doc_id", "quality"))
+    scores = queries.quality_scores(spark, ordinary_dir)
+    labels = dict(given(ordinary_dir, "labels", "doc_id", "quality"))
     right = [row.predicted == labels[row.doc_id] for row in scores.collect() if row.held_out and row.doc_id in labels]
     assert np.mean(right) > 0.97
     assert "Exchange" not in physical_plan(scores)

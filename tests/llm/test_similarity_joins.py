@@ -58,7 +58,8 @@ def test_jaccard_join_is_exact_at_any_region_size(spark, width, percent, region_
 
 def test_similarity_equal_to_the_threshold_links(spark):
     rows = [(n, " ".join(f"w{word}" for word in range(n))) for n in (16, 17, 20, 24)]
-    assert_same_rows(jaccard_join(frame(spark, rows), 1, 0.85).select("doc_id", "n_links"), [(16, 1), (17, 2), (20, 1), (24, 0)])
+    links = jaccard_join(frame(spark, rows), 1, 0.85).select("doc_id", "n_links")
+    assert_same_rows(links, [(16, 1), (17, 2), (20, 1), (24, 0)])
 
 
 def test_voronoi_regions_hold_each_close_pair_once_and_spare_most_others():
@@ -91,7 +92,8 @@ def links_by_brute_force(rows):
 def test_crowds_copies_and_odd_vectors_equal_brute_force(spark):
     chance = np.random.default_rng(0)
     centre, scattered = chance.standard_normal(32), chance.standard_normal((250, 32))
-    vectors = np.vstack([scattered, centre + 0.1 * chance.standard_normal((130, 32)), scattered[:20], 3 * scattered[:5]])
+    crowd = centre + 0.1 * chance.standard_normal((130, 32))
+    vectors = np.vstack([scattered, crowd, scattered[:20], 3 * scattered[:5]])
     odd = [None, [], [0.0] * 32, [1.0, None], [1.0, math.nan], [1.0, math.inf], [1e200, 1e200], [1e-200, 1e-200], [1.0]]
     rows = [*enumerate(vectors.tolist() + odd * 2), (3, vectors[3].tolist()), (4, vectors[5].tolist())]
     linked = link_embeddings(frame(spark, [*rows, (None, [1.0])], VECTORS), forest=Forest(leaf_size=48, sample_size=64))

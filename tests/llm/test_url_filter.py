@@ -46,7 +46,8 @@ def test_longest_rule_wins_however_full_the_filter_is(spark, max_blocks):
     for n, (host, path, tail) in enumerate(product(HOSTS, PATHS, ["", "?q=http://a.com/en/", "#/en/"])):
         pages.append((n // 2, f"HTTP://{host}{path}{tail}"))
         expected.append((n // 2, *by_trying_every_rule(host.replace("B.A", "b.a"), path)))
-    assert_same_rows(judge_urls(frame(spark, pages, PAGES), frame(spark, listed, LISTED), max_blocks=max_blocks), expected)
+    judged = judge_urls(frame(spark, pages, PAGES), frame(spark, listed, LISTED), max_blocks=max_blocks)
+    assert_same_rows(judged, expected)
 
 
 def test_filter_passes_all_entries_and_few_others(spark):

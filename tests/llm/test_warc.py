@@ -19,7 +19,8 @@ DATE = "2024-01-01T00:00:00Z"
 # A made-up archive of another writer, with a record that has no HTTP header and one with a wrong digest.
 FOREIGN = (
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n"
-    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nWARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\n"
+    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\n"
+    b"WARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\n"
     b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
 )
 
@@ -47,10 +48,12 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
             expected.append((page_id, original, len(payload), sha1(payload), number, *own))
     chunks = warc.read_chunks(warc.list_archives(spark, folder), chunk_bytes=700)
     pages_named = warc.page_id_of("record_id"), warc.page_id_of("refers_to")
-    assert_same_rows(chunks.select(*pages_named, "payload_bytes", "payload_digest", "chunk_no", "data", "digest_so_far"), expected)
+    contents = "payload_bytes", "payload_digest", "chunk_no", "data", "digest_so_far"
+    assert_same_rows(chunks.select(*pages_named, *contents), expected)
     records = warc.summarize_records(chunks).collect()
     assert all(record.intact for record in records)
-    assert {"about:blank", "http://a.example/é%20%0D%0AWARC-Type:%20revisit"} < {record.target_uri for record in records}
+    uris = {record.target_uri for record in records}
+    assert {"about:blank", "http://a.example/é%20%0D%0AWARC-Type:%20revisit"} < uris
     with pytest.raises(InputError, match="in use"):
         warc.write_archives(chunks, folder)
 
@@ -73,8 +76,8 @@ def test_broken_archives_are_refused(archive):
 
 
 def chunks_of_one_record(numbers, n_chunks, size):
-    for n in numbers:
-        yield warc.Chunk("urn:big", n, n == n_chunks - 1, "response", None, None, n_chunks * size, "00" * 20, bytes(size))
+    header = "response", None, None, n_chunks * size, "00" * 20
+    return (warc.Chunk("urn:big", n, n == n_chunks - 1, *header, bytes(size)) for n in numbers)
 
 
 @pytest.mark.parametrize("numbers", [[0, 2], [1, 2], [0, 1]])
