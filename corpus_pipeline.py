@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: quality filter, line and near-copy removal, decontamination, packing.
+"""From raw documents to training sequences: quality filter, line and near-copy removal, decontamination, packing.
 
 A stage is a function (spark, docs, sf_dir) -> DataFrame. ``docs`` is all that the stage before it kept, and ``sf_dir``
 is the folder with the tables documents, labels and benchmark. All stages but the last return the columns of ``docs``,
@@ -51,7 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row as pieces, each with its place in a sequence. A null or empty text is just the end id."""
+    """Every row's token ids as pieces, each with its place in a sequence. A null or empty text is just the end id."""
     pieces = packing.cut_pieces(docs, tokenizer_file(queries.PACKING_TOKENIZER), queries.END_ID)
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
