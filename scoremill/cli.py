@@ -214,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("folder")
     features.add_argument("--output", required=True, help="folder for the six Parquet tables and the feature table")
 
-    export = command("export", _export, "write the current rows of a stream's table or a feature store as plain Parquet")
+    export = command("export", _export, "write the current rows of a stream's table or a feature store as Parquet")
     export.add_argument("table", help="a feature store, or the subfolder 'table' of a streaming job")
     export.add_argument("--output", required=True, help="new Parquet table")
 

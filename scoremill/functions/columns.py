@@ -75,7 +75,7 @@ def steady_sum(name: str) -> Column:
 
 
 def greatest_values(values: Column, count: int) -> Column:
-    """The aggregate that lists the ``count`` greatest values, descending, and never holds more, before or after a shuffle.
+    """The aggregate that lists the ``count`` greatest values, descending, and never holds more than those.
 
     Spark has it for its own recommender, but gives it no name in ``pyspark.sql.functions`` yet.
     """

@@ -15,8 +15,9 @@ def score_history(
 ) -> DataFrame:
     """The key, ``valid_from, valid_to, score, score_change`` for each run of days with the same score.
 
-    The first run starts on the day of the application and has no ``score_change``; the last has no ``valid_to``. A score
-    can only change on a delivery day, so only those are scored, and only the tables that the model draws on are read.
+    The first run starts on the day of the application and has no ``score_change``; the last has no ``valid_to``. A
+    score can only change on a delivery day, so only those are scored, and only the tables that the model draws on are
+    read.
     """
     key, features = settings.key, [term.feature for term in scorecard.terms]
     used = {history: rows for history, rows in tables.items() if set(features) & set(history.names)}

@@ -13,7 +13,7 @@ GROUP_ROWS = 128
 
 
 def as_filter(keys: DataFrame, count: int) -> DataFrame:
-    """``count`` keys for a semi join: broadcast if few, so that the table is filtered where it lies, or else distinct."""
+    """``count`` keys for a semi join: broadcast if few, to filter the table where it lies, or else distinct."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct()
 
 

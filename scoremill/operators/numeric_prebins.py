@@ -112,8 +112,8 @@ def grow_trees(
 def _outline(cells: DataFrame, max_cells: int) -> list[Row]:
     """Per position: its ``total`` and ``known`` rows, its ``distinct`` values, and the ``limits`` of its bands.
 
-    A value is a limit if its hash says so. That gives bands of an eighth of ``max_cells`` on average, however the values
-    are spread, and the same ones whenever they are computed again.
+    A value is a limit if its hash says so. That gives bands of an eighth of ``max_cells`` on average, however the
+    values are spread, and the same ones whenever they are computed again.
     """
     is_limit = F.pmod(F.xxhash64("lowest"), F.lit(max(max_cells // 8, 1))) == 0
     outlines = cells.groupBy("position").agg(

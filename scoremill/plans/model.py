@@ -108,7 +108,7 @@ def coefficient_table(spark: SparkSession, fit: Fit | None) -> DataFrame:
 
 
 def _run_report(spark: SparkSession, earlier: Sequence[Verdict], first: Fit | None, final: Fit | None) -> DataFrame:
-    """A row of ``REPORTED_TERMS`` for the intercept and every feature, with its z in the first fit and its final figures."""
+    """A row of ``REPORTED_TERMS`` for the intercept and every feature, with its first z and its final figures."""
     if final is None:
         return small_frame(spark, [], REPORTED_TERMS)
     first_z, figures = {term.term: term.z for term in first.stats}, {term.term: term[1:] for term in final.stats}

@@ -49,8 +49,8 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Build a scorecard on the rows before ``holdout_from``, and promote it only if its AUC on the others is higher.
 
-    Returns a row of ``CONTEST`` for the new model and one for the model that was in service. The new one is added to the
-    registry either way, and all that its run saves goes to a new folder under ``runs`` there.
+    Returns a row of ``CONTEST`` for the new model and one for the model that was in service. The new one is added to
+    the registry either way, and all that its run saves goes to a new folder under ``runs`` there.
     """
     spark, serving, runs = features.sparkSession, registry.in_service(), child(registry.folder, "runs")
     if serving is None:

@@ -1,6 +1,7 @@
 """Ready-made reports and runs over a lender's folder of tables.
 
-Every query is a function ``(spark, data_dir) -> DataFrame`` that uses the default settings. A query that saves something
-also takes ``output``, a new folder; without one it uses, and logs, a fresh folder under ``spark.checkpoint.dir``. The
-``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare with the queries.
+Every query is a function ``(spark, data_dir) -> DataFrame`` that uses the default settings. A query that saves
+something also takes ``output``, a new folder; without one it uses, and logs, a fresh folder under
+``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare with
+the queries.
 """

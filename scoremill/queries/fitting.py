@@ -113,7 +113,8 @@ def selection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_scorecards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a scorecard per loan product, and return all their coefficients."""
     portfolio, product = Portfolio(spark, data_dir), "contract_type"
-    terms = fit_segments(portfolio.applications, portfolio.form_bins, product, save_folder(spark, output, "product-models"))
+    folder = save_folder(spark, output, "product-models")
+    terms = fit_segments(portfolio.applications, portfolio.form_bins, product, folder)
     return terms.selectExpr(f"model_name AS {product}", "term", "coef", "n", "events")
 
 

@@ -111,7 +111,8 @@ def feature_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_store_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A feature store built on the history before 2025 and brought up to date by two deliveries, one sent twice."""
-    tables, store = Portfolio(spark, data_dir).histories, FeatureStore(spark, save_folder(spark, output, "feature-store"))
+    tables = Portfolio(spark, data_dir).histories
+    store = FeatureStore(spark, save_folder(spark, output, "feature-store"))
 
     def delivery(loaded: Column) -> HistoryTables:
         return {history: rows.where(loaded) for history, rows in tables.items()}

@@ -81,9 +81,12 @@ def job_model(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return _scorecard_table(spark, modelled).drop("n", "events")
 
 
-def job_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def job_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Run all stages. Returns the points table with the training counts behind it and the train and test metrics."""
-    return _scorecard_table(spark, _new_run(spark, output).run("scorecard", Portfolio(spark, data_dir), settings)[MODEL])
+    results = _new_run(spark, output).run("scorecard", Portfolio(spark, data_dir), settings)
+    return _scorecard_table(spark, results[MODEL])
 
 
 def _scorecard_table(spark: SparkSession, modelled: Modelled) -> DataFrame:

@@ -69,7 +69,7 @@ class Portfolio:
         return dict(zip(HISTORIES, tables, strict=True))
 
     def fingerprint(self) -> str:
-        """A digest of the names, sizes and times of the files of the applications and history tables. None is opened."""
+        """A digest of the names, sizes and times of the application and history files. None is opened."""
         paths = [self.path(table) for table in (APPLICATIONS, *(history.table for history in HISTORIES))]
         if absent := [path for path in paths if not (is_file(self.spark, path) or is_folder(self.spark, path))]:
             raise InputError(f"there is no Parquet table at {absent[0]}")

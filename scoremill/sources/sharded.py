@@ -1,8 +1,8 @@
 """Batch tables that are divided by a hash of their keys, so that a batch costs what it touches.
 
-A batch writes one *part* for each shard in which it has rows, sorted by key. A lookup opens only the shards of its keys.
-Once a shard has ``MAX_PARTS`` parts of one generation, the next batch takes them into a part of the next generation. So
-a row is rewritten, and a shard has parts, only in proportion to the logarithm of the number of batches.
+A batch writes one *part* for each shard in which it has rows, sorted by key. A lookup opens only the shards of its
+keys. Once a shard has ``MAX_PARTS`` parts of one generation, the next batch takes them into a part of the next
+generation. So a row is rewritten, and a shard has parts, only in proportion to the logarithm of the number of batches.
 """
 
 import json
