@@ -80,8 +80,8 @@ class NgramHasher:
 class Ftrl:
     """FTRL-Proximal (McMahan et al., 2013): per-feature learning rates, and an L1 penalty that keeps weights at 0."""
 
-    alpha: float = 1.0
-    beta: float = 0.05
+    alpha: float = 3.0
+    beta: float = 0.3
     l1: float = 0.02
     l2: float = 0.01
     epochs: int = 3
