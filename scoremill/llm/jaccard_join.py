@@ -33,6 +33,8 @@ from scoremill.llm.scratch import Scratch, materialized
 from scoremill.llm.spread import look_up
 from scoremill.llm.words import offsets, owners, run_hashes
 
+# Shingles seldom repeat within a block, so larger blocks would only cost memory.
+_BLOCK_BYTES = 4 << 20
 _PIVOTS = 6
 _PIVOT_SAMPLE = 32
 _LEAF_SIZE = 16
@@ -211,7 +213,7 @@ def _shared_shingles(texts: DataFrame, width: int, limit: Fraction, shard_tokens
         )
 
     with Scratch(texts.sparkSession) as own:
-        blocks = own.table(cells.word_blocks(texts))
+        blocks = own.table(cells.word_blocks(texts, _BLOCK_BYTES))
         shards = cells.shard_count(blocks, shard_tokens)
         requests = blocks.mapInArrow(request, f"{ROUTE}, keys binary, holders binary")
         replies = requests.groupBy("address").applyInArrow(grade, f"{ROUTE}, grades binary")
@@ -225,8 +227,8 @@ def _first_regions(points: DataFrame, limit: Fraction) -> DataFrame:
     A link takes at least ``limit`` of a point's shingles, so the rarest common one lies before that many last ones.
     """
     needed = f"(n_shingles * {limit.numerator} + {limit.denominator - 1}) div {limit.denominator}"
-    firsts = f"transform(sequence(0, length(features) div 8 - {needed}), i -> substring(features, 8 * i + 1, 8))"
-    holders = points.selectExpr("point", "node", "load", f"explode({firsts}) AS shingle")
+    firsts = points.selectExpr("*", f"explode(sequence(0, length(features) div 8 - {needed})) AS i")
+    holders = firsts.selectExpr("point", "node", "load", "xxhash64(substring(features, 8 * i + 1, 8)) AS shingle")
     leaders = holders.groupBy("shingle").agg(F.min("node").alias("region"), F.count("*").alias("n")).where("n > 1")
     members = look_up(holders, leaders.drop("n"), ["shingle"], "point").select("region", "point", "load")
     return regions.marked_by_earlier_regions(members)
