@@ -18,9 +18,10 @@ JOB_SCORE_BACKFILL = f"""
             UNION
             SELECT sk_id_curr, loaded_on FROM applications JOIN {HISTORY_ROWS} USING (sk_id_curr)
             WHERE loaded_on > applied_at)),
+    known AS MATERIALIZED {with_history(_FORMS, _KNOWN.format)},
     changes AS (
         SELECT *, score - lag(score) OVER (PARTITION BY applicant ORDER BY valid_from) AS score_change
-        FROM {scores("extended", with_history(_FORMS, _KNOWN.format), "applicant, valid_from", ALL_NUMBERS)})
+        FROM {scores("extended", "known", "applicant, valid_from", ALL_NUMBERS)})
     SELECT applicant AS sk_id_curr, valid_from,
         lead(valid_from) OVER (PARTITION BY applicant ORDER BY valid_from) AS valid_to, score, score_change
     FROM changes WHERE score_change IS DISTINCT FROM 0"""
