@@ -3,6 +3,9 @@
 An item that may differ by k edits is split into k + 1 pieces, so every occurrence holds at least one piece unchanged.
 Pieces are looked up by hash at every position of every text, and the surroundings of a hit are verified with Myers'
 bit-parallel edit distance. The corpus is never shuffled.
+
+A stock phrase may be a piece of thousands of items and occur in every third text. Hits are therefore handled as arrays,
+and those whose surroundings hold too few of the item's words to be within k edits never reach the verification.
 """
 
 import math
@@ -10,6 +13,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,12 @@ from pyspark.sql import types as T
 
 from scoremill.errors import InputError
 from scoremill.llm.scratch import materialized
-from scoremill.llm.words import Words, offsets, owners, readable_text, run_hashes, string_hashes, text_blocks
+from scoremill.llm.words import Words, chained, offsets, owners, readable_text, run_hashes, string_hashes, text_blocks
 
 # Punctuation that is ignored at either end of a word.
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 _FILTER_BITS = 24
+_SLAB_SIZE = 1 << 18
 
 
 def find_leaks(
@@ -97,6 +102,27 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return string_hashes(words.vocabulary)[words.tokens], offsets(words.lengths)
 
 
+def _spelled_out(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of a range and a value in it, for all values of these ranges. A bounded slab comes at a time."""
+    ends = offsets(stops - starts)
+    firsts = np.flatnonzero(np.diff(ends[:-1] // _SLAB_SIZE, prepend=-1))
+    for first, after in pairwise([*firsts, len(starts)]):
+        number = first + owners(stops[first:after] - starts[first:after])
+        yield number, starts[number] + np.arange(ends[first], ends[after]) - ends[number]
+
+
+class _HashFilter:
+    """A set of hashes that may take others for its own, but never misses one."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._present = np.zeros(1 << _FILTER_BITS, bool)
+        self._present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, whether it can be in the set."""
+        return self._present[(hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)]
+
+
 class _PieceIndex:
     """The pieces of one wave of items, sorted by hash, with a bit filter in front."""
 
@@ -120,12 +146,11 @@ class _PieceIndex:
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The matches in a task's documents."""
-        possible = np.zeros(1 << _FILTER_BITS, bool)
-        possible[self.piece_hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        pieces, item_words = _HashFilter(self.piece_hashes), _HashFilter(chained(self.words, owners(self.lengths)))
         for block in text_blocks(batches):
             words, bounds = _word_hashes(block["text"])
-            best = {}
-            for row, item, start, stop in self._surroundings(words, bounds, possible):
+            best, surroundings = {}, self._surroundings(words, bounds, pieces)
+            for row, item, start, stop in self._with_enough_words(surroundings, words, item_words):
                 pattern = self.words[self.bounds[item] : self.bounds[item + 1]]
                 distance, end = closest_stretch(pattern.tolist(), words[start:stop].tolist())
                 if distance <= self.budgets[item]:
@@ -145,30 +170,38 @@ class _PieceIndex:
                     }
                 )
 
-    def _hits(self, words: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    def _hits(self, words: np.ndarray, pieces: _HashFilter) -> np.ndarray:
         """Rows (position, first piece, piece after the last) for the runs of words that equal a piece, by position."""
         hits = [np.empty((0, 3), np.int64)]
         for width in self.widths:
             runs = run_hashes(words, width)
-            at = np.flatnonzero(possible[(runs >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
+            at = np.flatnonzero(pieces.may_hold(runs))
             first, after = (np.searchsorted(self.piece_hashes, runs[at], side) for side in ("left", "right"))
             hits.append(np.column_stack([at, first, after])[first < after])
         hits = np.concatenate(hits)
         return hits[np.argsort(hits[:, 0])]
 
-    def _surroundings(self, words: np.ndarray, bounds: np.ndarray, possible: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """The stretches (row, item, start, stop) that could hold an item, with overlapping ones merged."""
-        hits = self._hits(words, possible)
-        rows = np.searchsorted(bounds, hits[:, 0], "right") - 1
-        pending = {}
-        for row, (position, first, after) in zip(rows, hits, strict=True):
-            for item, piece_start in zip(self.piece_items[first:after], self.piece_starts[first:after], strict=True):
-                start = max(position - piece_start - self.budgets[item], bounds[row])
-                stop = min(position - piece_start + self.lengths[item] + self.budgets[item], bounds[row + 1])
-                if earlier := pending.get(item):
-                    if earlier[0] == row and start <= earlier[3]:
-                        start, stop = min(start, earlier[2]), max(stop, earlier[3])
-                    else:
-                        yield earlier
-                pending[item] = row, item, start, stop
-        yield from pending.values()
+    def _surroundings(self, words: np.ndarray, bounds: np.ndarray, pieces: _HashFilter) -> Iterator[np.ndarray]:
+        """Slabs of stretches (row, item, start, stop) that could hold an item, with overlapping ones merged."""
+        positions, first, after = self._hits(words, pieces).T
+        rows = np.searchsorted(bounds, positions, "right") - 1
+        for hit, piece in _spelled_out(first, after):
+            found = np.stack([positions[hit] - self.piece_starts[piece], rows[hit], self.piece_items[piece]])
+            origin, row, item = found[:, np.lexsort(found)]
+            start = np.maximum(origin - self.budgets[item], bounds[row])
+            stop = np.minimum(origin + self.lengths[item] + self.budgets[item], bounds[row + 1])
+            opens = (np.diff(item, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0) | (start > np.roll(stop, 1))
+            yield np.column_stack([row[opens], item[opens], start[opens], stop[np.roll(opens, -1)]])
+
+    def _with_enough_words(
+        self, slabs: Iterator[np.ndarray], words: np.ndarray, item_words: _HashFilter
+    ) -> Iterator[list[int]]:
+        """The stretches in which some n consecutive words include n - k of the item's, as every occurrence does."""
+        for stretches in slabs:
+            _, items, starts, stops = stretches.T
+            for stretch, at in _spelled_out(starts, stops):
+                item = items[stretch]
+                so_far = offsets(item_words.may_hold(chained(words[at], item)))
+                behind = np.minimum(at - starts[stretch], self.lengths[item] - 1)
+                shared = so_far[1:] - so_far[np.arange(len(at)) - behind]
+                yield from stretches[np.unique(stretch[shared >= self.lengths[item] - self.budgets[item]])].tolist()

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import strategies as st
 
-from scoremill.llm import queries
+from scoremill.llm import decontamination, queries
 from scoremill.llm.decontamination import closest_stretch, drop_leaked, find_leaks
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, edited, frame, given, prose, words_of
@@ -48,6 +49,27 @@ def test_every_occurrence_within_the_budget_is_found(spark, wave_bytes):
     assert_same_rows(leaks.drop("text_hash"), expected)
 
 
+@pytest.mark.parametrize("slab_size", [1, 70, 1 << 18])
+def test_a_stock_phrase_in_every_item_and_text_is_not_verified_again_and_again(monkeypatch, slab_size):
+    phrase, verified = "which of the following is true", []
+    items = [f"{phrase} {prose(n, 24)}" for n in range(20)]
+    texts = [f"{prose(50 + n, 30)} {phrase} {prose(90 + n, 30)} {edited(items[n], n, n // 2)}" for n in range(20)]
+
+    def counting(pattern, text):
+        verified.append(tuple(pattern))
+        return closest_stretch(pattern, text)
+
+    monkeypatch.setattr(decontamination, "closest_stretch", counting)
+    monkeypatch.setattr(decontamination, "_SLAB_SIZE", slab_size)
+    index = decontamination._PieceIndex(pa.table({"item_id": range(20), "text": items}), 0.2)
+    [leaks] = index.search([pa.record_batch({"doc_id": range(20), "text_hash": range(20), "text": texts})])
+    pairs = [(doc_id, item_id) for doc_id in range(20) for item_id in range(20)]
+    closest = [(doc, item, *closest_by_table(words_of(items[item]), words_of(texts[doc]))) for doc, item in pairs]
+    found = pa.table(leaks).select(["doc_id", "item_id", "distance", "end_word"])
+    assert_same_rows(found, [row for row in closest if row[2] <= 6])
+    assert len(verified) < len(pairs) / 4
+
+
 def test_case_punctuation_and_position_do_not_hide_an_item(spark):
     item = frame(spark, [(0, "¿Cuál es la capital de Élbonia?")], ITEMS)
     hidden = "filler " * 50_000 + 'CUÁL  es\nla "capital" de élbonia'
