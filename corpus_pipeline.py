@@ -53,7 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids as pieces, each with its place in a sequence. A null or empty text is just the end id."""
     pieces = packing.cut_pieces(docs, tokenizer_file(queries.PACKING_TOKENIZER), queries.END_ID)
-    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces)
 
 
 STAGES = [

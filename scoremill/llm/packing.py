@@ -2,11 +2,16 @@
 
 Pieces of equal length are interchangeable, so the plan is made for the corpus's histogram of lengths, whose size is the
 length of a window. Each piece then finds its place from its rank among the pieces of its length.
+
+Some corpora cannot be packed well in whole pieces, such as one whose documents all fill a little over half a window.
+The loosest sequences of the plan then follow each other without padding, and a piece is cut where a window ends.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoremill.errors import InputError
+from scoremill.functions.sql_text import identifier
 from scoremill.llm.cells import packed
 from scoremill.llm.scratch import materialized
 from scoremill.llm.spread import salted
@@ -24,7 +30,18 @@ from scoremill.sources.tables import small_frame
 
 WINDOW = 2048
 _BLOCK_BYTES = 2 << 20
-_SLOT_SCHEMA = "slot_length long, first_rank long, end_rank long, per_sequence long, first_sequence long, base long"
+_SLOT_SCHEMA = "slot_length long, first_rank long, end_rank long, per_pattern long, base long, stride long"
+
+
+class _Slot(NamedTuple):
+    """Where a range of the pieces of one length goes, in tokens from the start of the first sequence."""
+
+    length: int
+    first_rank: int
+    end_rank: int
+    per_pattern: int
+    base: int
+    stride: int
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW) -> DataFrame:
@@ -59,34 +76,60 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window: i
     return texts.mapInArrow(cut, T.StructType([texts.schema["doc_id"], *figures]))
 
 
-def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``pieces`` (doc_id, start, length, ...) with their sequence_id and their offset in that sequence.
+def pack(pieces: DataFrame, window: int = WINDOW, max_padding: float = 0.005) -> DataFrame:
+    """``pieces`` (doc_id, start, length, ids, ...) with ids_crc32, sequence_id and their offset in that sequence.
+
+    Sequences are numbered from 0 without gaps, and filled from offset 0 without gaps. There are no more of them than
+    all tokens and a share ``max_padding`` on top would need. Only if whole pieces cannot meet that are some cut in two.
 
-    Sequences are numbered from 0 without gaps, and filled from offset 0 without gaps. Equal pieces get different
-    places. Other columns are carried along, except that sequence_id and offset are replaced.
+    Equal pieces get different places. Other columns are carried along, except that the three new ones are replaced.
     """
-    spark = pieces.sparkSession
-    piece = F.struct("*").alias("piece")
-    pieces = pieces.drop("sequence_id", "offset").select(piece, "length", F.xxhash64("doc_id", "start").alias("turn"))
+    if max_padding < 0:
+        raise InputError("max_padding must not be negative")
+    pieces = pieces.drop("ids_crc32", "sequence_id", "offset")
+    columns, piece = pieces.columns, F.struct("*").dropFields("ids").alias("piece")
+    turn, checksum = F.xxhash64("doc_id", "start").alias("turn"), F.crc32("ids").alias("whole_crc32")
+    pieces = pieces.select(piece, "length", "ids", checksum, turn)
     pieces = salted(materialized(pieces, "pieces"), "turn")
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise InputError(f"every piece must have a length from 1 to {window}")
-    slots = small_frame(spark, _slots(minimum_slack_plan(histogram, window)), _SLOT_SCHEMA)
+    slots = list(_slots(minimum_slack_plan(histogram, window), window, max_padding))
+    # A caller who wants only the checksums then shuffles no ids but those that may be cut.
+    is_loose = F.col("length").isin({slot.length for slot in slots if slot.stride < window})
+    pieces = pieces.withColumn("loose_ids", F.when(is_loose, F.col("ids")))
+    return _cut_at_windows(_positioned(pieces, slots), columns, window)
+
 
+def _positioned(pieces: DataFrame, slots: list[_Slot]) -> DataFrame:
+    """``pieces`` with their position, in tokens from the start of the first sequence."""
     # One length may hold most pieces, so ranks are taken within salts, and only the salts' totals meet.
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     earlier = pieces.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("turn"))
+    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("turn", "whole_crc32"))
     ranked = pieces.join(earlier, ["length", "salt"]).withColumn("rank", F.col("before") + within - 1)
     # Each pattern all but uses up one length, so the slots number a small multiple of the window.
-    placed = ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
-    return placed.selectExpr(
-        "piece.*",
-        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-        "base + (rank - first_rank) % per_sequence * slot_length AS offset",
+    ranges = F.broadcast(small_frame(pieces.sparkSession, slots, _SLOT_SCHEMA))
+    placed = ranked.join(ranges, F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
+    position = "base + (rank - first_rank) div per_pattern * stride + (rank - first_rank) % per_pattern * length"
+    return placed.withColumn("position", F.expr(position))
+
+
+def _cut_at_windows(pieces: DataFrame, columns: list[str], window: int) -> DataFrame:
+    """The ``columns``, checksum and place of the part of each piece in each sequence that it reaches into."""
+    reached = f"explode(sequence(position div {window}, (position + length - 1) div {window})) AS sequence_id"
+    parts = (
+        pieces.selectExpr("*", reached)
+        .selectExpr("*", f"greatest(sequence_id * {window} - position, 0) AS skipped")
+        .selectExpr("*", f"position + skipped - sequence_id * {window} AS offset")
+        .selectExpr("*", f"least(length - skipped, {window} - offset) AS taken")
     )
+    own_bytes = "4 * skipped + 1, 4 * taken"
+    of_part = {"start": "piece.start + skipped", "length": "taken", "ids": f"substring(ids, {own_bytes})"}
+    values = (f"{of_part.get(name, f'piece.{identifier(name)}')} AS {identifier(name)}" for name in columns)
+    checksum = f"if(taken = length, whole_crc32, crc32(substring(loose_ids, {own_bytes}))) AS ids_crc32"
+    return parts.selectExpr(*values, checksum, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -138,13 +181,17 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(plan: Iterator[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
-    """For each pattern and length in it, the range of ranks that go there."""
-    taken, first_sequence = Counter(), 0
-    for pattern, repeats in plan:
-        base = 0
+def _slots(plan: Iterable[tuple[Counter, int]], window: int, max_padding: float) -> Iterator[_Slot]:
+    """A slot per pattern and length in it. From the fullest on, patterns are padded while the allowance lasts."""
+    patterns = [(sum(pattern.elements()), pattern, repeats) for pattern, repeats in plan]
+    tokens = sum(filled * repeats for filled, _, repeats in patterns)
+    allowance = math.ceil(tokens * (1 + max_padding) / window) * window - tokens
+    taken, position = Counter(), 0
+    for filled, pattern, repeats in sorted(patterns, key=lambda entry: -entry[0]):
+        allowance -= (window - filled) * repeats
+        base, stride = position, window if allowance >= 0 else filled
         for length, count in sorted(pattern.items(), reverse=True):
-            yield length, taken[length], taken[length] + count * repeats, count, first_sequence, base
+            yield _Slot(length, taken[length], taken[length] + count * repeats, count, base, stride)
             taken[length] += count * repeats
             base += length * count
-        first_sequence += repeats
+        position += stride * repeats

@@ -73,7 +73,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     documents = corpus_table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID)
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Packing: the subset sums against enumeration, and the ids against the tokenizers library."""
 
+import math
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 from scoremill.errors import InputError
 from scoremill.llm import packing, queries
 from scoremill.llm.vocabularies import Encoder, tokenizer_file
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, frame, given, prose
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(0, 5), max_size=5)
@@ -86,7 +88,8 @@ def test_odd_documents_survive_the_round_trip(spark):
     documents = [*enumerate(ODD_TEXTS + [prose(n, n) for n in range(60)]), *[(None, "again and again")] * 40]
     pieces = packing.cut_pieces(frame(spark, documents), tokenizer_file(queries.PACKING_TOKENIZER), 1, window=64)
     placed = packing.pack(pieces.selectExpr("*", "'own' AS salt", "'old' AS offset"), window=64)
-    assert_same_rows(placed.drop("sequence_id", "offset"), [(*piece, "own") for piece in pieces_of(documents, 64)])
+    whole = [(*piece, "own", zlib.crc32(piece[-1])) for piece in pieces_of(documents, 64)]
+    assert_same_rows(placed.drop("sequence_id", "offset"), whole)
     filled, expected = filled_sequences(placed.collect(), 64), defaultdict(bytes)
     assert len(filled) <= filled.total() // 64 + 2
     for piece in placed.orderBy("offset").collect():
@@ -98,7 +101,28 @@ def test_odd_documents_survive_the_round_trip(spark):
 def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark):
     assert packing.pack(packing.cut_pieces(frame(spark, []), tokenizer_file(queries.PACKING_TOKENIZER), 1)).isEmpty()
     with pytest.raises(InputError, match="length"):
-        packing.pack(spark.sql("SELECT 1 AS doc_id, 0 AS start, 3000 AS length"))
+        packing.pack(spark.sql("SELECT 1 AS doc_id, 0 AS start, 3000 AS length, X'' AS ids"))
+
+
+@pytest.mark.parametrize("max_padding", [0, 0.005, 0.3, 1])
+def test_documents_that_fit_together_badly_are_cut_to_meet_the_padding_limit(spark, max_padding):
+    documents = [(n, f"{n}" + " word" * [32, 39, 59][n % 3]) for n in range(150)]
+    pieces = packing.cut_pieces(frame(spark, documents), tokenizer_file(queries.PACKING_TOKENIZER), 1, window=64)
+    placed, joined = packing.pack(pieces, 64, max_padding).orderBy("start").collect(), defaultdict(bytes)
+    for piece in placed:
+        assert (4 * piece.start, 4 * piece.length) == (len(joined[piece.doc_id]), len(piece.ids))
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+        joined[piece.doc_id] += piece.ids
+    assert joined == {doc_id: ids for doc_id, *_, ids in pieces_of(documents, 64)}
+    filled = filled_sequences(placed, 64)
+    assert len(filled) <= math.ceil(filled.total() * (1 + max_padding) / 64)
+    assert (len(placed) == len(documents)) == (max_padding == 1)
+
+
+def test_checksums_are_placed_without_reading_the_ids_again(spark, tiny_dir, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(queries.packed_pieces(spark, tiny_dir)))
+    assert scans and not any("ids#" in columns for columns in scans)
 
 
 def test_query_packs_every_id_with_little_padding(spark, tiny_dir):
