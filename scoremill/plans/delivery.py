@@ -10,9 +10,8 @@ from scoremill.functions.csv_lines import DECIMAL, WHOLE
 from scoremill.operators.history import HISTORIES, HISTORY_FEATURES, INSTALLMENTS, attach_history
 from scoremill.plans.outputs import Outputs
 from scoremill.plans.prepare import FEATURES
-from scoremill.session import concurrently
 from scoremill.settings import KEY, LABEL
-from scoremill.sources.csv import infer_csv
+from scoremill.sources.csv import infer_files
 from scoremill.sources.files import child
 from scoremill.sources.portfolio import APPLICATIONS, Portfolio
 from scoremill.sources.tables import write_table
@@ -40,17 +39,20 @@ def features_from_delivery(
     """
     needed = {history.table: [KEY, *(measure.column for measure in history.measures)] for history in HISTORIES}
     needed[APPLICATIONS] = [KEY, LABEL]
+    sound, errors = infer_files(spark, folder, [files[table] for table in needed])
+    if errors:
+        raise InputError("; ".join(f"{name}: {error}" for name, error in errors.items()))
 
     def checked_rows(table: str) -> DataFrame:
         types = {name: WHOLE if name in _WHOLE_COLUMNS else DECIMAL for name in needed[table]}
         try:
-            found = infer_csv(spark, child(folder, files[table])).declared(types)
+            found = sound[files[table]].declared(types)
         except InputError as error:
             raise InputError(f"{files[table]}: {error}") from error
         return found.rows(position=INSTALLMENTS.order[0] if table == INSTALLMENTS.table else None)
 
     portfolio = Portfolio(spark, output)
-    tables = zip(needed, concurrently(spark, (partial(checked_rows, table) for table in needed)), strict=True)
+    tables = [(table, checked_rows(table)) for table in needed]
     Outputs(spark, output).save({portfolio.pattern.format(name): partial(write_table, rows) for name, rows in tables})
     features = attach_history(portfolio.applications.drop(*HISTORY_FEATURES), portfolio.histories)
     return write_table(features, child(output, FEATURES))

@@ -1,22 +1,19 @@
 """Turning CSV deliveries into Parquet tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.errors import InputError
 from scoremill.session import concurrently
-from scoremill.sources.csv import COLUMN_PROFILES, CsvTable, infer_csv, load_csv
+from scoremill.sources.csv import COLUMN_PROFILES, CsvTable, infer_files, load_csv
 from scoremill.sources.files import child, file_names, is_folder
 from scoremill.sources.tables import require_unused, small_frame, write_table
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 CSV_SUFFIX = ".csv"
 CONVERTED = "converted"
 FAILED = "failed"
@@ -35,19 +32,24 @@ def convert_folder(spark: SparkSession, folder: str, output: str | None = None)
 
     def convert(name: str, table: CsvTable) -> tuple:
         output_name = name.removesuffix(CSV_SUFFIX) + ".parquet"
-        write_table(table.rows(), child(output or folder, output_name))
+        try:
+            write_table(table.rows(), child(output or folder, output_name))
+        except InputError as error:
+            log.warning("%s failed: %s", name, error)
+            return _failure(name, str(error))
         types = ",".join(column.data_type for column in table.columns)
         return name, CONVERTED, output_name, table.n_rows, sum(column.n_nulls for column in table.columns), types, None
 
-    converted, errors = _for_each_table(spark, folder, convert)
-    failed = [(name, FAILED, None, None, None, None, error) for name, error in errors.items()]
-    return small_frame(spark, sorted(converted + failed), CONVERSIONS)
+    tables, errors = _tables_in(spark, folder)
+    rows = concurrently(spark, (partial(convert, name, table) for name, table in tables.items()))
+    return small_frame(spark, sorted(rows + [_failure(name, error) for name, error in errors.items()]), CONVERSIONS)
 
 
 def describe_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and a profile of each column, for the files that ``convert_folder`` would convert."""
-    described, _ = _for_each_table(spark, folder, lambda name, table: [(name, *column) for column in table.columns])
-    return small_frame(spark, (row for rows in described for row in rows), f"file_path string, {COLUMN_PROFILES}")
+    tables, _ = _tables_in(spark, folder)
+    rows = ((name, *column) for name, table in tables.items() for column in table.columns)
+    return small_frame(spark, rows, f"file_path string, {COLUMN_PROFILES}")
 
 
 def load_delivery(spark: SparkSession, path: str, fields: Mapping[str, str], key: str, output: str) -> DataFrame:
@@ -61,22 +63,16 @@ def load_delivery(spark: SparkSession, path: str, fields: Mapping[str, str], key
     return write_table(checked, output, partition_by="status").select(checked.columns)
 
 
-def _for_each_table(
-    spark: SparkSession, folder: str, work: Callable[[str, CsvTable], Result]
-) -> tuple[list[Result], dict[str, str]]:
-    """The results of ``work`` on each readable file, and the error of each other one. Files run side by side."""
+def _tables_in(spark: SparkSession, folder: str) -> tuple[dict[str, CsvTable], dict[str, str]]:
+    """The table of each sound '.csv' file directly in ``folder``, and the error of each other one."""
     if not is_folder(spark, folder):
         raise NotADirectoryError(f"{folder} is not a folder")
-    errors = {}
+    names = [name for name in file_names(spark, folder) if name.endswith(CSV_SUFFIX)]
+    tables, errors = infer_files(spark, folder, names)
+    for name, error in errors.items():
+        log.warning("%s failed: %s", name, error)
+    return tables, errors
 
-    def attempt(name: str) -> Result | None:
-        try:
-            return work(name, infer_csv(spark, child(folder, name)))
-        except InputError as error:
-            log.warning("%s failed: %s", name, error)
-            errors[name] = str(error)
-            return None
 
-    names = [name for name in file_names(spark, folder) if name.endswith(CSV_SUFFIX)]
-    results = concurrently(spark, (partial(attempt, name) for name in names))
-    return [result for name, result in zip(names, results, strict=True) if name not in errors], errors
+def _failure(name: str, error: str) -> tuple:
+    return name, FAILED, None, None, None, None, error

@@ -4,26 +4,40 @@ A line is a record, and the first line is the header. Double quotes enclose fiel
 lines are skipped, and empty fields and NA are null. Files are read as text, so one large file splits over many tasks.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.errors import InputError
 from scoremill.functions.csv_lines import DECIMAL, TEXT, WHOLE, cell_sql, split_line, typed_sql, unquoted_sql
 from scoremill.functions.sql_text import identifier
 from scoremill.session import fresh_folder
-from scoremill.sources.files import ANY_FILE_NAME, child, copy_files, escape_glob, is_file, is_hidden, make_folder
+from scoremill.sources.files import (
+    ANY_FILE_NAME,
+    absolute_path,
+    child,
+    copy_files,
+    escape_glob,
+    is_file,
+    is_hidden,
+    make_folder,
+)
 
 LOADED = "loaded"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 NO_KEY = "no_key"
 
+# One scan takes this many files, which bounds the figures that are fetched at once.
+FILES_PER_SCAN = 1000
+
 COLUMN_PROFILES = (
     "column_no int, column_name string, data_type string, n_values bigint, n_nulls bigint, min_value double, "
     "max_value double, max_length int"
@@ -47,7 +61,8 @@ class ColumnProfile(NamedTuple):
 class CsvTable:
     """A well-formed CSV file whose column types were inferred from every value."""
 
-    records: DataFrame
+    spark: SparkSession
+    path: str
     n_rows: int
     columns: list[ColumnProfile]
 
@@ -60,7 +75,8 @@ class CsvTable:
         typed = (typed_sql(f"cell_{at}", column.data_type) for at, column in enumerate(self.columns))
         named = {name.lower(): f"{value} AS {identifier(name)}" for value, name in zip(typed, names, strict=True)}
         named |= {position.lower(): f"row_id AS {identifier(position)}"} if position else {}
-        return _with_cells(self.records, len(names)).selectExpr(*named.values())
+        records = _without_first_line(_read_lines(self.spark, self.path)).withColumn("fields", split_line("value"))
+        return _with_cells(records, len(names)).selectExpr(*named.values())
 
     def declared(self, numbers: Mapping[str, str]) -> "CsvTable":
         """The table with these names and types for the columns that match them in any case. Fails if one is unfit."""
@@ -76,47 +92,91 @@ class CsvTable:
 
 
 def infer_csv(spark: SparkSession, path: str) -> CsvTable:
-    """Check one file and infer its schema, in one pass.
+    """Check one file and infer its schema, as ``infer_files`` does. A broken file raises ``InputError``."""
+    folder, separator, name = path.rpartition("/")
+    tables, errors = infer_files(spark, folder if separator else ".", [name])
+    if errors:
+        raise InputError(errors[name])
+    return tables[name]
+
 
-    A column is whole if all its values are, else decimal if all are numbers, else text. An empty file, a line with too
-    many fields and an unclosed quote raise ``InputError``.
+def infer_files(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple[dict[str, CsvTable], dict[str, str]]:
+    """Check these files of ``folder`` and infer their schemas, in one pass over all of them together.
+
+    A column is whole if all its values are, else decimal if all are numbers, else text. Returns by name the table of
+    each sound file, and the error of each that is absent or empty, or has too many fields or an unclosed quote.
+    """
+    tables, paths = {}, {name: child(folder, name) for name in names}
+    errors = {name: f"{path} is not a file" for name, path in paths.items() if not is_file(spark, path)}
+    present = [name for name in paths if name not in errors]
+    readable = _readable(spark, [paths[name] for name in present])
+    for first in range(0, len(present), FILES_PER_SCAN):
+        scanned = {name: readable[paths[name]] for name in present[first : first + FILES_PER_SCAN]}
+        found = _figures_by_file(_read_lines(spark, *scanned.values())).collect()
+        figures = {unquote(urlsplit(row.uri).path): row.figures for row in found}
+        for name, path in scanned.items():
+            try:
+                tables[name] = CsvTable(spark, path, *_profiles(figures.get(absolute_path(spark, path), [])))
+            except InputError as error:
+                errors[name] = str(error)
+    return tables, errors
+
+
+def _figures_by_file(text: DataFrame) -> DataFrame:
+    """Per file with a line: its uri, and figures for each position of a field up to one beyond the header's last.
+
+    Lines with an unclosed quote count under the position null.
     """
-    lines = _read_lines(spark, path)
-    names = _header(lines)
-    records = _without_first_line(lines).select("row_id", split_line("value").alias("fields"))
-    cells = records.select(F.posexplode_outer("fields")).selectExpr("pos", f"{cell_sql('col')} AS cell")
+    fields = _with_header_marks(text).where("uri IS NOT NULL OR value != ''")
+    fields = fields.select("file_id", "uri", F.posexplode_outer(split_line("value")))
+    cells = fields.selectExpr("*", f"if(uri IS NULL, {cell_sql('col')}, NULL) AS cell")
     typed = cells.selectExpr("*", f"{typed_sql('cell', WHOLE)} AS whole").selectExpr(
         "*", f"coalesce(double(whole), {typed_sql('cell', DECIMAL)}) AS number"
     )
-    figures = typed.groupBy("pos").agg(
-        F.count("*").alias("lines"),
+    figures = typed.groupBy("file_id", "pos").agg(
+        # Lists of at most one value. The maximum of a text would make Spark sort all cells instead of hashing them.
+        F.collect_list(F.expr(f"if(uri IS NULL, NULL, struct(uri, {unquoted_sql('col')} AS name))")).alias("heads"),
+        F.count_if(F.isnull("uri")).alias("lines"),
         *(F.count(name).alias(f"{name}s") for name in ("cell", "whole", "number")),
         F.min("number").alias("least"),
         F.max("number").alias("greatest"),
         F.max(F.length("cell")).alias("longest"),
     )
-    found = {row.pos: row for row in figures.where(F.coalesce("pos", F.lit(0)) <= len(names)).collect()}
+    width = F.sum(F.size("heads")).over(Window.partitionBy("file_id"))
+    wanted = figures.withColumn("width", width).where("coalesce(pos, 0) <= width")
+    uri = F.max(F.get("heads", 0).uri).alias("uri")
+    return wanted.groupBy("file_id").agg(uri, F.collect_list(F.struct(*figures.columns)).alias("figures"))
+
+
+def _profiles(figures: list[Row]) -> tuple[int, list[ColumnProfile]]:
+    """A file's number of rows and its columns, from its ``figures``."""
+    found = {row.pos: row for row in figures}
+    names = {row.pos: row.heads[0].name for row in figures if row.heads}
+    if names in ({}, {0: ""}):
+        raise InputError("the file has no header")
+    if None in names:
+        raise InputError("the header has an unclosed quote")
     if None in found:
         raise InputError(f"lines with an unclosed quote: {found[None].lines}")
     if len(names) in found:
         raise InputError(f"lines with more than {len(names)} fields: {found[len(names)].lines}")
-    n_rows = found[0].lines if found else 0
+    n_rows = found[0].lines
 
-    def profile(at: int, name: str) -> ColumnProfile:
-        seen = found.get(at)
-        if seen is None or not seen.cells:
-            return ColumnProfile(at + 1, name, TEXT, 0, n_rows)
-        if seen.numbers < seen.cells:
+    def profile(at: int) -> ColumnProfile:
+        seen, name = found[at], names[at]
+        if not seen.cells or seen.numbers < seen.cells:
             return ColumnProfile(at + 1, name, TEXT, seen.cells, n_rows - seen.cells, max_length=seen.longest)
         data_type = WHOLE if seen.wholes == seen.cells else DECIMAL
         return ColumnProfile(at + 1, name, data_type, seen.cells, n_rows - seen.cells, seen.least, seen.greatest)
 
-    return CsvTable(records, n_rows, [profile(at, name) for at, name in enumerate(names)])
+    return n_rows, [profile(at) for at in range(len(names))]
 
 
 def load_csv(spark: SparkSession, path: str, fields: Mapping[str, str], key: str) -> DataFrame:
     """The lines of one file, checked against declared ``fields`` as in ``check_lines``."""
-    return check_lines(_without_first_line(_read_lines(spark, path)), fields, key)
+    if not is_file(spark, path):
+        raise InputError(f"{path} is not a file")
+    return check_lines(_without_first_line(_read_lines(spark, _readable(spark, [path])[path])), fields, key)
 
 
 def check_lines(lines: DataFrame, fields: Mapping[str, str], key: str) -> DataFrame:
@@ -145,33 +205,42 @@ def check_lines(lines: DataFrame, fields: Mapping[str, str], key: str) -> DataFr
 
 
 def without_headers(text: DataFrame) -> DataFrame:
-    """The non-empty lines of a text scan, batch or streaming, over many files, without the first line of each.
+    """The non-empty lines of a text scan, batch or streaming, over many files, without the first line of each."""
+    return _with_header_marks(text).where("uri IS NULL AND value != ''").select("value")
+
+
+def _with_header_marks(text: DataFrame) -> DataFrame:
+    """``value, file_id, uri`` for each line of a text scan. Only the first line of a file has the file's uri.
 
     A task reads a file's lines in order, so a header is the line at which the opening block of a new file begins.
     """
 
-    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = np.zeros(1, np.int64)
         for batch in batches:
-            opening = np.concatenate([previous[-1:], batch["opening"].to_numpy()])
-            yield batch.select(["value"]).filter((opening[1:] == 0) | (opening[1:] == opening[:-1]))
+            in_opening_block = batch["uri"].is_valid().to_numpy(zero_copy_only=False)
+            opening = np.concatenate([previous[-1:], batch["file_id"].to_numpy() * in_opening_block])
+            yield batch.set_column(2, "uri", pc.if_else(opening[1:] != opening[:-1], batch["uri"], None))
             previous = opening
 
-    file_id = F.xxhash64("_metadata.file_path").bitwiseOR(1)
-    opened_file = F.when(F.col("_metadata.file_block_start") == 0, file_id).otherwise(0)
-    marked = text.select("value", opened_file.alias("opening"))
-    return marked.mapInArrow(drop_first_lines, "value string").where(F.col("value") != "")
+    file_id = F.xxhash64("_metadata.file_path").bitwiseOR(1).alias("file_id")
+    uri = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("uri")
+    return text.select("value", file_id, uri).mapInArrow(mark, "value string, file_id long, uri string")
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    if not is_file(spark, path):
-        raise InputError(f"{path} is not a file")
-    if is_hidden(path.rpartition("/")[2]):
-        folder = fresh_folder(spark, "visible-copy")
+def _readable(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """For each path, one under which Spark sees the file: itself, or a copy if its name is hidden."""
+    copies = {}
+    if hidden := [path for path in paths if is_hidden(path.rpartition("/")[2])]:
+        folder = fresh_folder(spark, "visible-copies")
+        copies = {path: child(folder, f"{number}.csv") for number, path in enumerate(hidden)}
         make_folder(spark, folder)
-        copy_files(spark, {path: child(folder, "copy.csv")})
-        path = child(folder, "copy.csv")
-    return spark.read.options(**ANY_FILE_NAME).text(escape_glob(path))
+        copy_files(spark, copies)
+    return {path: copies.get(path, path) for path in paths}
+
+
+def _read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.options(**ANY_FILE_NAME).text([escape_glob(path) for path in paths])
 
 
 def _without_first_line(lines: DataFrame) -> DataFrame:
