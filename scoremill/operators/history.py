@@ -139,7 +139,7 @@ def needed_columns(rows: DataFrame, history: History, key: str = KEY, *also: str
 def of_applications(rows: DataFrame, applications: DataFrame, key: str = KEY) -> DataFrame:
     """The rows whose key is an application's, each as often as before.
 
-    Apply this after aggregating where possible. On raw rows, adaptive execution splits a hot key's partition.
+    This is for rows that were aggregated by key. Raw rows, whose keys may be hot, take ``lookup.semi_join``.
     """
     return rows.join(applications.select(key), key, "left_semi")
 

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.sources.tables import computed
+
 # As 64-bit keys, a few dozen megabytes on each executor.
 MAX_BROADCAST_KEYS = 1_000_000
 SALTS = 256
 # A key's rows meet in groups of about this many from either side.
 GROUP_ROWS = 128
+HOT_KEYS = 10_000
 
 
 def as_filter(keys: DataFrame, count: int) -> DataFrame:
@@ -17,6 +20,18 @@ def as_filter(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, each as often as before, however many are equal or share a key.
+
+    Rows of the ``HOT_KEYS`` most frequent keys are filtered where they lie, by a broadcast of at most that many keys.
+    Only the others are shuffled, and no key among them can hold more than one in ``HOT_KEYS`` of all rows.
+    """
+    hot = F.broadcast(computed(rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(key)))
+    wanted = wanted.select(key)
+    of_hot = rows.join(F.broadcast(wanted.join(hot, key, "left_semi").distinct()), key, "left_semi")
+    return of_hot.union(rows.join(hot, key, "left_anti").join(wanted, key, "left_semi"))
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """``rows`` with the columns of their key's one row in ``table``. A hot key is spread by the column ``spread_by``.
 

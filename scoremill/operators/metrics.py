@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoremill.operators.lookup import look_up
 from scoremill.operators.ordering import BAND, band_by_width, running_totals
 from scoremill.operators.scorecard import predicted_class
 from scoremill.settings import SPLIT, TEST, TRAIN
@@ -80,14 +81,14 @@ def auc_difference(scored: DataFrame, event: Column, first: str, second: str) ->
     """
     patterns = scored.groupBy(first, second).agg(F.sum(event).alias("bad"), F.sum(1 - event).alias("good"))
     placed = patterns
-    for name in (first, second):
+    for name, other in ((first, second), (second, first)):
         counts = patterns.groupBy(name).agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         placements = running_totals(band_by_width(counts, name, MARGIN_BAND), name, ["bad", "good"]).selectExpr(
             name,
             f"try_divide(running_good - good / 2, total_good) AS bad_{name}",
             f"1 - try_divide(running_bad - bad / 2, total_bad) AS good_{name}",
         )
-        placed = placed.join(placements, name, "left")
+        placed = look_up(placed, placements, [name], spread_by=other)
 
     def variance_of_mean(group: str) -> str:
         gap = f"({group}_{second} - {group}_{first})"

@@ -21,6 +21,7 @@ from scoremill.operators.history import (
     needed_columns,
     of_applications,
 )
+from scoremill.operators.lookup import semi_join
 from scoremill.operators.sampling import sample_and_split
 from scoremill.operators.summaries import LOADED_ON, history_as_of
 from scoremill.plans.feature_store import FeatureStore
@@ -41,7 +42,7 @@ TRAILING_PAYMENTS = History(
 def history_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau rows of labelled applications, with only the columns that the features need."""
     portfolio = Portfolio(spark, data_dir)
-    return of_applications(needed_columns(portfolio.history(BUREAU), BUREAU), portfolio.applications)
+    return semi_join(needed_columns(portfolio.history(BUREAU), BUREAU), portfolio.applications, KEY)
 
 
 def agg_bureau(spark: SparkSession, data_dir: str) -> DataFrame:

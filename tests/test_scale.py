@@ -12,18 +12,20 @@ from scoremill.operators.bucketing import learn_buckets
 from scoremill.operators.design import Design
 from scoremill.operators.history import INSTALLMENTS, attach_history, history_features
 from scoremill.operators.history_checks import check_history
+from scoremill.operators.lookup import semi_join
 from scoremill.operators.messages import latest_per_key
-from scoremill.operators.metrics import auc, margin_counts, roc_curve
+from scoremill.operators.metrics import auc, auc_difference, margin_counts, roc_curve
 from scoremill.operators.numeric_prebins import grow_trees, numeric_prebins, value_cells
 from scoremill.operators.sampling import sample_and_split
 from scoremill.operators.summaries import history_as_of
 from scoremill.operators.training import Trial, train
 from scoremill.plans.encode import encode
+from scoremill.plans.ingest import describe_folder
 from scoremill.plans.outputs import Outputs
 from scoremill.queries import binning, evaluation, history, monitoring, scoring, tables
 from scoremill.session import SHARED_FOLDER_SETTING, fresh_folder
 from scoremill.sources.portfolio import Portfolio
-from tests.helpers import physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 
 LIKE_LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,6 +34,7 @@ LIKE_LARGE_TABLES = {
 }
 
 
+
 def plan_nodes(frame):
     nodes = [frame._jdf.queryExecution().executedPlan()]
     while nodes:
@@ -149,6 +152,34 @@ def test_the_rows_of_a_hot_key_or_a_huge_tie_are_never_shuffled(spark, session_s
     assert all(0 < max(shuffled_rows(result)) < 1000 for result in results)
 
 
+def test_the_semi_join_splits_a_key_with_a_third_of_the_history(spark, session_settings):
+    session_settings(LIKE_LARGE_TABLES | {"spark.sql.shuffle.partitions": "24"})
+    rows = spark.range(0, 90_000, 1, 24).selectExpr("if(id % 3 = 0, 0, id * 7919 % 90000) AS key")
+    kept = semi_join(rows, spark.range(90_000).selectExpr("id - id % 2 AS key"), "key")
+    kept = kept.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(kept["key"]) == [0] * 30_000 + [key for key in range(0, 90_000, 2) if key % 3]
+    sizes = kept["task"].value_counts()
+    assert sizes.max() < 3 * sizes.median()
+
+
+def test_comparing_aucs_splits_a_tie_of_either_model(spark, session_settings):
+    session_settings(LIKE_LARGE_TABLES)
+    scored = spark.range(100).selectExpr("id", "sin(id) AS old", "cos(id) AS new")
+    plan = physical_plan(auc_difference(scored, F.col("id") % 2, "old", "new"))
+    joins = re.findall(r"Join .*\b(?:old|new)#.*LeftOuter", plan)
+    assert len(joins) >= 2 and all("_salt" in join for join in joins)
+
+
+def test_the_schemas_of_many_files_take_no_more_jobs_than_one(spark, tmp_path):
+    described, jobs = [], []
+    for count in (1, 30):
+        for number in range(count):
+            (tmp_path / f"{number} é+%41 #[x].csv").write_text(f"c{number}\n" + "1\n" * number)
+        jobs.append(jobs_of(spark, lambda: described.append(describe_folder(spark, str(tmp_path)))))
+    assert jobs[0] == jobs[1] <= 3
+    assert_same_rows(described[1].select("column_name", "n_values"), [(f"c{number}", number) for number in range(30)])
+
+
 def test_the_number_of_jobs_grows_with_neither_features_nor_models(spark, tiny_dir):
     portfolio = Portfolio(spark, tiny_dir)
     applications, bins = portfolio.applications, portfolio.form_bins
