@@ -4,10 +4,12 @@ A line is a record, and the first line is the header. Double quotes enclose fiel
 lines are skipped, and empty fields and NA are null. Files are read as text, so one large file splits over many tasks.
 """
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from posixpath import basename
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,7 @@ from scoremill.errors import InputError
 from scoremill.functions.csv_lines import DECIMAL, TEXT, WHOLE, cell_sql, split_line, typed_sql, unquoted_sql
 from scoremill.functions.sql_text import identifier
 from scoremill.session import fresh_folder
-from scoremill.sources.files import (
-    ANY_FILE_NAME,
-    absolute_path,
-    child,
-    copy_files,
-    escape_glob,
-    is_file,
-    is_hidden,
-    make_folder,
-)
+from scoremill.sources.files import ANY_FILE_NAME, child, copy_files, escape_glob, is_file, is_hidden, make_folder
 
 LOADED = "loaded"
 MALFORMED = "malformed"
@@ -113,10 +106,10 @@ def infer_files(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple
     for first in range(0, len(present), FILES_PER_SCAN):
         scanned = {name: readable[paths[name]] for name in present[first : first + FILES_PER_SCAN]}
         found = _figures_by_file(_read_lines(spark, *scanned.values())).collect()
-        figures = {unquote(urlsplit(row.uri).path): row.figures for row in found}
+        figures = {unquote(basename(row.uri)): row.figures for row in found}
         for name, path in scanned.items():
             try:
-                tables[name] = CsvTable(spark, path, *_profiles(figures.get(absolute_path(spark, path), [])))
+                tables[name] = CsvTable(spark, path, *_profiles(figures.get(basename(path), [])))
             except InputError as error:
                 errors[name] = str(error)
     return tables, errors
@@ -231,9 +224,9 @@ def _with_header_marks(text: DataFrame) -> DataFrame:
 def _readable(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     """For each path, one under which Spark sees the file: itself, or a copy if its name is hidden."""
     copies = {}
-    if hidden := [path for path in paths if is_hidden(path.rpartition("/")[2])]:
+    if hidden := [path for path in paths if is_hidden(basename(path))]:
         folder = fresh_folder(spark, "visible-copies")
-        copies = {path: child(folder, f"{number}.csv") for number, path in enumerate(hidden)}
+        copies = {path: child(folder, f"{uuid.uuid4().hex}.csv") for path in hidden}
         make_folder(spark, folder)
         copy_files(spark, copies)
     return {path: copies.get(path, path) for path in paths}

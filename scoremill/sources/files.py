@@ -37,12 +37,6 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or escapes."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     file_system, location = locate(spark, path)
