@@ -2,6 +2,9 @@
 
 Each node cuts its vectors across a random direction, and those close to the cut go to both children. Vectors that share
 a leaf in any tree are compared exactly, so a reported link is always true and only a missed one is possible.
+
+No cut parts a crowd of near copies. Those within half the threshold's angle of its centre are linked with each other by
+the triangle inequality, so only the vectors farther out have to be compared.
 """
 
 import math
@@ -24,6 +27,7 @@ from scoremill.llm.words import owners
 
 _DIRECTIONS_TRIED = 8
 _FEWEST_TO_CUT = 16
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,10 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
         linked = np.triu(products / np.sqrt(np.outer(products.diagonal(), products.diagonal())) >= threshold)
         return linked | linked.T
 
+    def core(sample: pa.Table, members: pa.Table) -> np.ndarray:
+        centre, half_angle_cosine = np.median(_unit_vectors(sample, dtype), axis=0), math.sqrt((1 + threshold) / 2)
+        return _unit_vectors(members, dtype) @ centre > (half_angle_cosine + _ROUNDING) * math.hypot(*centre)
+
     with Scratch(embeddings.sparkSession) as scratch:
         rows = scratch.table(_as_points(embeddings, dtype))
         points = scratch.table(regions.distinct_points(rows))
@@ -93,8 +101,8 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
         members = points.select("point", "load", F.length("features").alias("width"), trees)
         members = members.select(root, "point", "load", F.array().cast("array<long>").alias("marks"))
         leaves = regions.subdivide(members, points, split, forest.leaf_size, forest.sample_size, scratch)
-        leaves = regions.marked_by_earlier_regions(leaves)
-        linked = regions.link_rows(rows.select("id", "point"), points, leaves, compare, forest.leaf_size, scratch)
+        leaves = scratch.table(regions.marked_by_earlier_regions(leaves))
+        linked = regions.link_rows(rows.select("id", "point"), points, leaves, compare, core, forest.leaf_size, scratch)
         linked = linked.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
         return materialized(linked, "similar-vectors")
 

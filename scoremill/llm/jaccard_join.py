@@ -14,6 +14,9 @@ chosen without pivots, and without loss:
 
 Documents of one size that differ only in shingles that occur nowhere else are at the same distance from all others, and
 are one point. That covers exact copies, and templates filled in with ids. Shingles are compared as 64-bit hashes.
+
+Pivots cannot part a crowd of near copies either. There the triangle inequality works the other way: all documents
+within r / 2 of the crowd's consensus are linked with each other, so only those farther out have to be compared.
 """
 
 from collections.abc import Iterator
@@ -47,12 +50,14 @@ def jaccard_join(
     threshold: float = 0.8,
     region_size: int = 1024,
     shard_tokens: int = cells.SHARD_TOKENS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the ``documents`` (doc_id, text) whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns one row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and n_links.
     Words are separated by ASCII white space, with A to Z lower-cased. ``region_size`` and ``shard_tokens`` bound what
-    one task holds, and never change the result.
+    one task holds, and never change the result. Without ``count_links`` there is no n_links; the groups are the same,
+    and documents that are known to be connected are not compared, which saves most of the work in a loose crowd.
 
     A text with fewer words than a shingle is one shingle, and a long one is compared whole. Null and empty texts have
     no shingles and link with nothing. A similarity equal to the threshold links. Rows without an id are left out. Rows
@@ -63,7 +68,19 @@ def jaccard_join(
     limit = Fraction(threshold).limit_denominator(10**6)
 
     def split(sample: pa.Table, members: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray | int]]:
-        return voronoi_regions(ShingleSets.of(members), ShingleSets.of(sample).pivots(), 1 - float(limit))
+        drawn = ShingleSets.of(sample)
+        pivots = drawn.pivots()
+        if drawn.cheaper_parts(pivots, limit) is None:
+            pivots = pivots.take(np.arange(1))
+        return voronoi_regions(ShingleSets.of(members), pivots, 1 - float(limit))
+
+    def compare(tile: pa.Table) -> np.ndarray:
+        return ShingleSets.of(tile).links(limit)
+
+    def core(sample: pa.Table, members: pa.Table) -> np.ndarray:
+        drawn = ShingleSets.of(sample)
+        centres, closeness = (drawn.consensus(), (1 + limit) / 2) if count_links else (drawn.main_group(limit), limit)
+        return ShingleSets.of(members).alike(centres, closeness).any(axis=1)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with Scratch(documents.sparkSession) as scratch:
@@ -71,10 +88,9 @@ def jaccard_join(
         points = scratch.table(regions.distinct_points(rows))
         members = regions.subdivide(_first_regions(points, limit), points, split, region_size, _PIVOT_SAMPLE, scratch)
         rows = rows.select("id", "n_shingles", "point")
-        rows = regions.link_rows(
-            rows, points, members, lambda tile: ShingleSets.of(tile).links(limit), region_size, scratch
-        )
-        return materialized(rows.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links"), "similar-texts")
+        rows = regions.link_rows(rows, points, members, compare, core, region_size, scratch)
+        rows = rows.selectExpr("id AS doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
+        return materialized(rows, "similar-texts")
 
 
 def one_of_each_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -111,6 +127,21 @@ class ShingleSets(NamedTuple):
         common = regions.overlaps(self.shared, others.shared)
         return 1 - common / (self.sizes[:, None] + others.sizes - common)
 
+    def alike(self, others: "ShingleSets", limit: Fraction) -> np.ndarray:
+        """Whether each point is at least ``limit`` alike to each of the ``others``."""
+        return _alike(regions.overlaps(self.shared, others.shared), self.sizes[:, None] + others.sizes, limit)
+
+    def consensus(self) -> "ShingleSets":
+        """One set, of the shingles that most points have. For edited copies of a text, it is that of the original."""
+        shingles, holders = np.unique(np.concatenate(self.shared), return_counts=True)
+        usual = shingles[2 * holders > len(self.sizes)]
+        return ShingleSets([usual], np.array([len(usual)]))
+
+    def main_group(self, limit: Fraction) -> "ShingleSets":
+        """The largest group of these points that links connect."""
+        group = regions.first_reachable(self.links(limit))
+        return self.take(np.flatnonzero(group == np.bincount(group).argmax()))
+
     def pivots(self) -> "ShingleSets":
         """A few of these points, each as far as possible from those chosen before it."""
         distances, chosen = self.distances(self), [0]
@@ -120,14 +151,18 @@ class ShingleSets(NamedTuple):
             chosen.append(int(nearest.argmax()))
         return self.take(np.array(chosen))
 
+    def cheaper_parts(self, pivots: "ShingleSets", limit: Fraction) -> list[np.ndarray] | None:
+        """The points of each cell and window that holds a pair, or None if those would save no comparisons."""
+        parts = voronoi_regions(self, pivots, 1 - float(limit))
+        parts = [rows for _, rows, sides in parts if len(rows) > 1 and (np.isscalar(sides) or np.ptp(sides))]
+        return parts if sum(len(rows) ** 2 for rows in parts) < 0.9 * len(self.sizes) ** 2 else None
+
     def links(self, limit: Fraction) -> np.ndarray:
         """Which points are at least ``limit`` alike. Regions are split for as long as that saves comparisons."""
         count = len(self.sizes)
         if count > _LEAF_SIZE:
             pivots = self.take(np.arange(0, count, -(-count // _PIVOT_SAMPLE))).pivots()
-            parts = voronoi_regions(self, pivots, 1 - float(limit))
-            parts = [rows for _, rows, sides in parts if len(rows) > 1 and (np.isscalar(sides) or np.ptp(sides))]
-            if sum(len(rows) ** 2 for rows in parts) < 0.9 * count**2:
+            if (parts := self.cheaper_parts(pivots, limit)) is not None:
                 linked = np.zeros((count, count), bool)
                 for rows in parts:
                     linked[np.ix_(rows, rows)] |= self.take(rows).links(limit)

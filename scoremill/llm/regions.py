@@ -6,6 +6,8 @@
   where its two members share no mark. Every pair has one such region, which gives exact link counts without listing
   pairs.
 * The ``load`` of a point is 1, or more if its features are large. No task gets more than a fixed load.
+* A *crowd* is a region that exceeds a task and that no split can shrink. Its *core* is the points that lie so close to
+  its centre that they must all be linked. They are counted instead of compared, and share a mark in every region.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -13,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from scoremill.llm.components import connected_components
@@ -24,6 +26,7 @@ from scoremill.llm.words import owners
 NO_SIDE = -1
 _BYTES_PER_LOAD = 16 << 10
 _SLICE_LOAD = 4096
+_CORE_SAMPLE = 64
 _WORTHWHILE_SHARE = 0.9
 _SLAB_CELLS = 1 << 22
 
@@ -34,6 +37,9 @@ members that go there, and their sides; members on the same side are compared el
 Compare = Callable[[pa.Table], np.ndarray]
 """Takes points, and returns the symmetric matrix that says which are linked."""
 
+Core = Callable[[pa.Table, pa.Table], np.ndarray]
+"""Takes a sample of a crowd and some of its members, and says which lie in the core that the sample determines."""
+
 
 def distinct_points(rows: DataFrame) -> DataFrame:
     """One row per ``point`` of ``rows`` (id, point, features, self_linked, ...). Rows without a point are left out."""
@@ -71,9 +77,17 @@ def subdivide(
         members = _split_once(members.where(crowded), points, split, sample_size)
 
 
-def _split_once(members: DataFrame, points: DataFrame, split: Split, sample_size: int) -> DataFrame:
-    """Cut each region into slices that a task can hold, and give all of them the same sample to split by."""
+def _slices_with_sample(members: DataFrame, points: DataFrame, sample_size: int) -> PandasCogroupedOps:
+    """Cut each region into slices that a task can hold, and give all of them the same sample of the region."""
+    members = members.drop("load").join(points, "point")
+    slices = F.ceil(F.col("region_load") / _SLICE_LOAD)
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("point"), slices))
+    sample = members.where(F.pmod(F.xxhash64("region", "point"), "region_load") < sample_size)
+    sample = sample.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.groupBy("region", "slice").cogroup(sample.toDF(*sample.columns).groupBy("region", "slice"))
 
+
+def _split_once(members: DataFrame, points: DataFrame, split: Split, sample_size: int) -> DataFrame:
     def route(part: pa.Table, sample: pa.Table) -> pa.Table:
         if len(part) and len(sample):
             children = list(split(sample.sort_by("point"), part))
@@ -83,13 +97,8 @@ def _split_once(members: DataFrame, points: DataFrame, split: Split, sample_size
         routed = part.select(["region", "point", "load", "marks", "region_load"]).take(rows)
         return routed.append_column("child", pa.array(child)).append_column("side", pa.array(side))
 
-    members = members.drop("load").join(points, "point")
-    slices = F.ceil(F.col("region_load") / _SLICE_LOAD)
-    sliced = members.withColumn("slice", F.pmod(F.xxhash64("point"), slices))
-    sample = members.where(F.pmod(F.xxhash64("region", "point"), "region_load") < sample_size)
-    sample = sample.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     schema = "region long, point binary, load long, marks array<long>, region_load long, child long, side long"
-    by_slice = sliced.groupBy("region", "slice").cogroup(sample.toDF(*sample.columns).groupBy("region", "slice"))
+    by_slice = _slices_with_sample(members, points, sample_size)
     return by_slice.applyInArrow(route, schema).selectExpr(
         "xxhash64(region, child) AS region",
         "point",
@@ -100,10 +109,18 @@ def _split_once(members: DataFrame, points: DataFrame, split: Split, sample_size
 
 
 def link_rows(
-    rows: DataFrame, points: DataFrame, members: DataFrame, compare: Compare, region_size: int, scratch: Scratch
+    rows: DataFrame,
+    points: DataFrame,
+    members: DataFrame,
+    compare: Compare,
+    core: Core,
+    region_size: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """``rows`` (id, point, ...) with n_links and component_id, from comparing the regions that ``subdivide`` left."""
-    links = scratch.table(_compare_regions(members, points, compare, region_size))
+    cores = scratch.table(_find_cores(members.where(F.col("region_load") > region_size), points, core))
+    compared = _compare_tiles(tiles(members, points, cores, region_size), compare)
+    links = scratch.table(compared.unionByName(_links_in_cores(cores)))
     outside = links.groupBy("point", "node").agg(F.sum("n_links").alias("outside"))
     outside = outside.join(connected_components(links, scratch), "node", "left").drop("node")
     linked_points = points.join(outside, "point", "left").selectExpr(
@@ -116,11 +133,53 @@ def link_rows(
     return found.withColumns(alone)
 
 
-def _compare_regions(members: DataFrame, points: DataFrame, compare: Compare, region_size: int) -> DataFrame:
-    """(point, node, n_links, parent) per region and linked point. The parent is the smallest node reachable there.
+def _find_cores(crowds: DataFrame, points: DataFrame, core: Core) -> DataFrame:
+    """(point, node, copies, core) for each point in a core. Of several, it joins that of the largest crowd."""
 
-    A region that no split could shrink is a crowd of near copies. Its slices meet two at a time, in tasks of their own.
+    def inside(part: pa.Table, sample: pa.Table) -> pa.Table:
+        picked = core(sample.sort_by("point"), part) if len(part) and len(sample) else np.zeros(len(part), bool)
+        return part.select(["point", "node", "copies", "region", "region_load"]).filter(picked)
+
+    return (
+        _slices_with_sample(crowds, points, _CORE_SAMPLE)
+        .applyInArrow(inside, "point binary, node long, copies long, region long, region_load long")
+        .groupBy("point", "node", "copies")
+        .agg(F.xxhash64(F.max(F.struct("region_load", "region")), F.lit("core")).alias("core"))
+    )
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("parent"))
+    return look_up(cores, totals, ["core"], "point").selectExpr("point", "node", "total - copies AS n_links", "parent")
+
+
+def tiles(members: DataFrame, points: DataFrame, cores: DataFrame, region_size: int) -> DataFrame:
+    """Each member with its features and its ``slice`` of the region, once for every ``other_slice`` that it must meet.
+
+    The largest core in a crowd gets the last slices. Those meet all the others, but not each other.
     """
+    members = members.join(cores.select("point", "core"), "point", "left")
+    loads = members.where("core IS NOT NULL").groupBy("region", "region_load", "core").agg(F.sum("load").alias("load"))
+    loads = loads.where(f"region_load > {region_size} OR load = region_load")
+    largest = loads.groupBy("region").agg(F.max(F.struct("load", "core")).alias("largest"))
+    core_load, in_core = F.coalesce("largest.load", F.lit(0)), F.col("core") == F.col("largest.core")
+    inner, outer = (F.ceil(load / region_size) for load in (core_load, F.col("region_load") - core_load))
+    lot = F.xxhash64("point")
+    return (
+        look_up(members, largest, ["region"], "point", "left")
+        .where(outer > 0)
+        .withColumn("marks", F.array_compact(F.array_append("marks", F.col("core"))))
+        .withColumn("slice", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("partners", F.when(in_core, outer).otherwise(outer + inner))
+        .select("region", "point", "marks", "slice", "partners")
+        .join(points, "point")
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .drop("partners")
+    )
+
+
+def _compare_tiles(members: DataFrame, compare: Compare) -> DataFrame:
+    """(point, node, n_links, parent) per two slices and linked point. The parent is the least node reachable there."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -133,22 +192,18 @@ def _compare_regions(members: DataFrame, points: DataFrame, compare: Compare, re
         tile, linked = tile.take(some), linked[np.ix_(some, some)]
         counted = linked & (overlaps(list(marks[some])) == 0)
         counted &= tile["other_slice"].to_numpy()[:, None] == tile["slice"].to_numpy()
-        found = {"n_links": counted @ tile["copies"].to_numpy(), "parent": tile["node"].take(_first_reachable(linked))}
+        found = {"n_links": counted @ tile["copies"].to_numpy(), "parent": tile["node"].take(first_reachable(linked))}
         return pa.table({"point": tile["point"], "node": tile["node"], **found})
 
-    slices = F.ceil(F.col("region_load") / region_size)
     return (
-        members.drop("load")
-        .join(points, "point")
-        .withColumn("slice", F.pmod(F.xxhash64("point"), slices))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns({"low": F.least("slice", "other_slice"), "high": F.greatest("slice", "other_slice")})
+        members.withColumns({"low": F.least("slice", "other_slice"), "high": F.greatest("slice", "other_slice")})
         .groupBy("region", "low", "high")
         .applyInArrow(link, "point binary, node long, n_links long, parent long")
     )
 
 
-def _first_reachable(linked: np.ndarray) -> np.ndarray:
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected with."""
     first = np.full(len(linked), -1)
     for start in range(len(linked)):
         frontier = [start] if first[start] < 0 else []

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scoremill.llm import queries
+from scoremill.llm import queries, regions
 from scoremill.llm.components import connected_components
 from scoremill.llm.embedding_dedup import Forest, link_embeddings
 from scoremill.llm.jaccard_join import ShingleSets, jaccard_join, voronoi_regions
@@ -74,6 +74,45 @@ def test_voronoi_regions_hold_each_close_pair_once_and_spare_most_others():
     assert np.array_equal(sets.links(Fraction(9, 10))[apart > 0], (apart <= 5)[apart > 0])
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """Gets, for the latest join, the number of points in cores and of the rows that were sent to be compared."""
+    figures, tiles = {}, regions.tiles
+
+    def counting(members, points, cores, region_size):
+        dealt = tiles(members, points, cores, region_size)
+        figures.update(in_cores=cores.count(), compared=dealt.count())
+        return dealt
+
+    monkeypatch.setattr(regions, "tiles", counting)
+    return figures
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_two_crowds_with_fringes_equal_brute_force(spark, work, count_links):
+    originals = prose(4, 300), edited(prose(4, 300), 0, 5)
+    texts = [edited(text, n, 1 + n % 2 if n % 4 else n % 13) for text in originals for n in range(160)]
+    rows = list(enumerate(texts + texts[::7] + [f"{originals[0]} id{n}" for n in range(5)]))
+    joined = jaccard_join(frame(spark, rows), 4, 0.85, region_size=32, count_links=count_links)
+    assert_same_rows(joined, [row[: 3 + count_links] for row in join_by_brute_force(rows, 4, 85)])
+    assert len(texts) / 2 < work["in_cores"] < len(texts)
+
+
+def test_a_tight_crowd_of_texts_is_counted_without_comparing_pairs(spark, work):
+    rows = [(n, edited(prose(5, 400), n, 2)) for n in range(1500)]
+    joined = jaccard_join(frame(spark, rows), 4, 0.85, region_size=64).drop("n_shingles")
+    assert_same_rows(joined, [(n, 0, 1499) for n in range(1500)])
+    assert work["compared"] == 0
+
+
+def test_a_core_meets_only_the_slices_outside_it(spark):
+    points = spark.range(10_000).selectExpr("id AS point", "1L AS load")
+    members = points.selectExpr("*", "0 AS region", "10000 AS region_load", "CAST(array() AS array<long>) AS marks")
+    cores = points.where("point >= 5").selectExpr("point", "1L AS core")
+    meetings = regions.tiles(members, points, cores, 100).groupBy("point").count()
+    assert_same_rows(meetings, [(point, 1 if point >= 5 else 101) for point in range(10_000)])
+
+
 def test_document_query_equals_brute_force(spark, tiny_dir):
     expected = join_by_brute_force(given(tiny_dir, "documents", "doc_id", "text"), 4, 85)
     assert any(n_links for *_, n_links in expected)
@@ -100,6 +139,22 @@ def test_crowds_copies_and_odd_vectors_equal_brute_force(spark):
     assert_same_rows(linked, links_by_brute_force(rows))
 
 
+def test_a_crowd_of_vectors_with_a_fringe_equals_brute_force(spark, work):
+    # On an arc the triangle inequality has no slack, so a core that is too wide would show.
+    angles = np.random.default_rng(2).normal(0, 0.1, 400)
+    rows = list(enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()))
+    linked = link_embeddings(frame(spark, rows, VECTORS), forest=Forest(spill=1, leaf_size=48, sample_size=64))
+    assert_same_rows(linked, links_by_brute_force(rows))
+    assert len(rows) / 2 < work["in_cores"] < len(rows)
+
+
+def test_a_tight_crowd_of_vectors_is_counted_without_comparing_pairs(spark, work):
+    vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((3000, 32))
+    linked = link_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS))
+    assert_same_rows(linked, [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert work["compared"] == 0
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance, cosines = np.random.default_rng(1), np.tile([0.950001, 0.949999], 3000)[:, None]
     first, aside = chance.standard_normal((2, len(cosines), 64))
