@@ -42,7 +42,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without words and rows without an id belong to no group. Of rows equal in id and text, one stays.
     """
-    return one_of_each_group(docs, jaccard_join(docs, shingle_words=5, threshold=0.8))
+    return one_of_each_group(docs, jaccard_join(docs, shingle_words=5, threshold=0.8, count_links=False))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
