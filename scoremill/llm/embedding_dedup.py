@@ -3,8 +3,9 @@
 Each node cuts its vectors across a random direction, and those close to the cut go to both children. Vectors that share
 a leaf in any tree are compared exactly, so a reported link is always true and only a missed one is possible.
 
-No cut parts a crowd of near copies. Those within half the threshold's angle of its centre are linked with each other by
-the triangle inequality, so only the vectors farther out have to be compared.
+A cut that would part a crowd of near copies in the node's sample is refused, so the crowd is linked exactly. Those
+within half the threshold's angle of its centre are linked with each other by the triangle inequality, so only the
+vectors farther out have to be compared.
 """
 
 import math
@@ -23,10 +24,12 @@ from scoremill.errors import InputError
 from scoremill.llm import regions
 from scoremill.llm.cells import packed, unpacked
 from scoremill.llm.scratch import Scratch, materialized
+from scoremill.llm.spread import look_up
 from scoremill.llm.words import owners
 
 _DIRECTIONS_TRIED = 8
 _FEWEST_TO_CUT = 16
+_LINKS_IN_A_CROWD = 16
 _ROUNDING = 1e-9
 
 
@@ -80,7 +83,8 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
         per_leaf = len(sample) * forest.leaf_size / 2 / sample["region_load"][0].as_py()
         drawn, vectors = _unit_vectors(sample, dtype), _unit_vectors(members, dtype)
         margin = forest.spill * _chord(threshold) / math.sqrt(vectors.shape[1])
-        leaves = _grow(drawn, vectors, np.arange(len(vectors)), margin, max(per_leaf, _FEWEST_TO_CUT), random)
+        bonds = _bonds(drawn, threshold)
+        leaves = _grow(drawn, bonds, vectors, np.arange(len(vectors)), margin, max(per_leaf, _FEWEST_TO_CUT), random)
         return ((number, rows, regions.NO_SIDE) for number, rows in enumerate(leaves))
 
     def compare(tile: pa.Table) -> np.ndarray:
@@ -101,7 +105,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
         members = points.select("point", "load", F.length("features").alias("width"), trees)
         members = members.select(root, "point", "load", F.array().cast("array<long>").alias("marks"))
         leaves = regions.subdivide(members, points, split, forest.leaf_size, forest.sample_size, scratch)
-        leaves = scratch.table(regions.marked_by_earlier_regions(leaves))
+        leaves = scratch.table(regions.marked_by_earlier_regions(_merge_crowds(leaves, forest.leaf_size, scratch)))
         linked = regions.link_rows(rows.select("id", "point"), points, leaves, compare, core, forest.leaf_size, scratch)
         linked = linked.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
         return materialized(linked, "similar-vectors")
@@ -124,6 +128,24 @@ def _as_points(embeddings: DataFrame, dtype: type) -> DataFrame:
     return encoded.selectExpr("*", "unhex(md5(features)) AS point", "true AS self_linked")
 
 
+def _merge_crowds(leaves: DataFrame, leaf_size: int, scratch: Scratch) -> DataFrame:
+    """Unite the oversized leaves that have the same least point, so that a crowd is not compared once per tree.
+
+    Points are hashes, so leaves are united as often as they overlap. Pairs that shared a leaf still do.
+    """
+    crowded = F.col("region_load") > leaf_size
+    if (crowds := leaves.where(crowded)).isEmpty():
+        return leaves
+    names = crowds.groupBy("region").agg(F.xxhash64(F.min("point")).alias("crowd"))
+    named = look_up(crowds, names, ["region"], "point")
+    merged = scratch.table(named.selectExpr("crowd AS region", "point", "load", "marks").distinct())
+    return leaves.where(~crowded).unionByName(_with_region_load(merged))
+
+
+def _with_region_load(members: DataFrame) -> DataFrame:
+    return look_up(members, members.groupBy("region").agg(F.sum("load").alias("region_load")), ["region"], "point")
+
+
 def _chord(cosine: float) -> float:
     """The distance between two unit vectors with this cosine."""
     return math.sqrt(2 - 2 * cosine)
@@ -140,33 +162,55 @@ def _unit_vectors(points: pa.Table, dtype: type) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _bonds(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The symmetric matrix of the links that no cut may part: all those of a vector with many links in the sample."""
+    linked = sample @ sample.T >= threshold
+    crowded = linked.sum(axis=1) > _LINKS_IN_A_CROWD
+    return linked & (crowded[:, None] | crowded)
+
+
+def _choose_cut(
+    sample: np.ndarray, bonds: np.ndarray, margin: float, random: np.random.Generator
+) -> tuple[np.ndarray, float] | None:
+    """A direction and a height along it, or None if every cut parts a bond or spares too few pairs.
+
+    It is the widest of a few random directions that has a cut, and the cut that leaves the fewest pairs. That is the
+    median of a smooth spread, and passes beside a crowd of near copies.
+    """
+    directions = random.standard_normal((_DIRECTIONS_TRIED, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    bonded = np.flatnonzero(bonds.any(axis=1))
+    partners = bonds[np.ix_(bonded, bonded)]
+    for direction in directions[np.argsort(-(sample @ directions.T).var(axis=0))]:
+        heights = sample @ direction
+        order = np.argsort(heights)
+        ordered = heights[order]
+        cuts = (ordered[1:] + ordered[:-1]) / 2
+        below, only_below = np.searchsorted(ordered, cuts + margin, "right"), np.searchsorted(ordered, cuts - margin)
+        highest_partner = np.full(len(sample), -np.inf)
+        highest_partner[bonded] = np.where(partners, heights[bonded], -np.inf).max(axis=1, initial=-np.inf)
+        reach = np.maximum.accumulate(np.append(-np.inf, highest_partner[order]))
+        pairs = np.where(reach[only_below] > cuts + margin, np.inf, below**2 + (len(sample) - only_below) ** 2)
+        if pairs.min() < 0.9 * len(sample) ** 2:
+            return direction, cuts[pairs.argmin()]
+    return None
+
+
 def _grow(
     sample: np.ndarray,
+    bonds: np.ndarray,
     vectors: np.ndarray,
     rows: np.ndarray,
     margin: float,
     per_leaf: float,
     random: np.random.Generator,
 ) -> Iterator[np.ndarray]:
-    """The ``rows`` of ``vectors`` in each leaf of the tree that ``sample`` and ``random`` alone determine.
-
-    A node takes the widest of a few random directions, and the cut that leaves the fewest pairs. That is the median of
-    a smooth spread, and passes beside a crowd of near copies instead of doubling it.
-    """
-    if len(sample) > per_leaf:
-        directions = random.standard_normal((_DIRECTIONS_TRIED, sample.shape[1]))
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        direction = directions[(sample @ directions.T).var(axis=0).argmax()]
-        heights = sample @ direction
-        ordered = np.sort(heights)
-        cuts = (ordered[1:] + ordered[:-1]) / 2
-        below = np.searchsorted(ordered, cuts + margin, "right")
-        above = len(sample) - np.searchsorted(ordered, cuts - margin)
-        pairs = below**2 + above**2
-        if pairs.min() < 0.9 * len(sample) ** 2:
-            cut, own = cuts[pairs.argmin()], vectors[rows] @ direction
-            for sign in (1, -1):
-                child, members = sample[sign * (heights - cut) <= margin], rows[sign * (own - cut) <= margin]
-                yield from _grow(child, vectors, members, margin, per_leaf, random)
-            return
-    yield rows
+    """The ``rows`` of ``vectors`` in each leaf of the tree that ``sample`` and ``random`` alone determine."""
+    if len(sample) <= per_leaf or not (chosen := _choose_cut(sample, bonds, margin, random)):
+        yield rows
+        return
+    direction, cut = chosen
+    heights, own = sample @ direction - cut, vectors[rows] @ direction - cut
+    for sign in (1, -1):
+        drawn, inside = sign * heights <= margin, sign * own <= margin
+        yield from _grow(sample[drawn], bonds[drawn][:, drawn], vectors, rows[inside], margin, per_leaf, random)

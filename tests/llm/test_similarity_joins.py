@@ -155,6 +155,31 @@ def test_a_tight_crowd_of_vectors_is_counted_without_comparing_pairs(spark, work
     assert work["compared"] == 0
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def cluster(chance, size, cosine):
+    """Unit vectors that have about this cosine with each other."""
+    centre = unit(chance.standard_normal(64))
+    return unit(math.sqrt(cosine) * centre + math.sqrt((1 - cosine) / 64) * chance.standard_normal((size, 64)))
+
+
+def link_counts(spark, vectors):
+    """The number of links of each unit vector, as found and by brute force."""
+    found = link_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS)).orderBy("vec_id").collect()
+    counts = [(block @ vectors.T >= 0.95).sum(axis=1) - 1 for block in np.array_split(vectors, 100)]
+    return np.array([row.n_links for row in found]), np.concatenate(counts)
+
+
+@pytest.mark.parametrize(("size", "scattered"), [(5000, 5000), (20_000, 0)])
+def test_a_loose_crowd_of_vectors_keeps_every_link(spark, work, size, scattered):
+    chance = np.random.default_rng(4)
+    found, expected = link_counts(spark, np.vstack([cluster(chance, size, 0.96), cluster(chance, scattered, 0)]))
+    assert np.array_equal(found, expected)
+    assert work["compared"] < Forest().min_trees * size**2 / Forest().leaf_size
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance, cosines = np.random.default_rng(1), np.tile([0.950001, 0.949999], 3000)[:, None]
     first, aside = chance.standard_normal((2, len(cosines), 64))
