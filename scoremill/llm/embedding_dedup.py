@@ -3,6 +3,10 @@
 Each node cuts its vectors across a random direction, and those close to the cut go to both children. Vectors that share
 a leaf in any tree are compared exactly, so a reported link is always true and only a missed one is possible.
 
+Cuts part more pairs where vectors lie densely and trees are deep. So a vector carries a ``weight`` into each leaf: the
+chance that a partner at the threshold came with it through the cuts on the way. Trees are added for the vectors whose
+weights fall short of the recall, until none is left or it is cheaper to compare all pairs of those that are.
+
 A cut that would part a crowd of near copies in the node's sample is refused, so the crowd is linked exactly. Those
 within half the threshold's angle of its centre are linked with each other by the triangle inequality, so only the
 vectors farther out have to be compared.
@@ -11,6 +15,7 @@ vectors farther out have to be compared.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -31,6 +36,9 @@ _DIRECTIONS_TRIED = 8
 _FEWEST_TO_CUT = 16
 _LINKS_IN_A_CROWD = 16
 _ROUNDING = 1e-9
+_LOWEST_REGION = -(2**63)
+_DEVIATIONS = np.linspace(-8, 8, 1601)
+_NORMAL_CDF = np.array([NormalDist().cdf(deviation) for deviation in _DEVIATIONS])
 
 
 @dataclass(frozen=True)
@@ -51,7 +59,7 @@ class Forest:
     def trees(self, n_vectors: int, threshold: float) -> int:
         """Enough trees to find a pair right at the threshold with probability ``recall``, among evenly spread vectors.
 
-        Deeper trees part more pairs, so the number grows with the data.
+        Deeper trees part more pairs, so the number grows with the data. Clustered vectors get further trees.
         """
         normal, gap = NormalDist(), 2 * self.spill
         density = 2 * normal.pdf(0) * _chord(threshold)
@@ -77,15 +85,15 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
     single = getattr(embeddings.schema["embedding"].dataType, "elementType", None) == T.FloatType()
     dtype = np.float32 if single else np.float64
 
-    def split(sample: pa.Table, members: pa.Table) -> Iterator[tuple[int, np.ndarray, int]]:
+    def split(sample: pa.Table, members: pa.Table) -> Iterator[regions.Subregion]:
         random = np.random.default_rng(sample["region"][0].as_py() % 2**64)
         # Leaves aim at half their limit, so that few overshoot it and need another level.
         per_leaf = len(sample) * forest.leaf_size / 2 / sample["region_load"][0].as_py()
         drawn, vectors = _unit_vectors(sample, dtype), _unit_vectors(members, dtype)
-        margin = forest.spill * _chord(threshold) / math.sqrt(vectors.shape[1])
-        bonds = _bonds(drawn, threshold)
-        leaves = _grow(drawn, bonds, vectors, np.arange(len(vectors)), margin, max(per_leaf, _FEWEST_TO_CUT), random)
-        return ((number, rows, regions.NO_SIDE) for number, rows in enumerate(leaves))
+        apart = _chord(threshold) / math.sqrt(vectors.shape[1])
+        tree = _Tree(vectors, apart, forest.spill * apart, max(per_leaf, _FEWEST_TO_CUT), random)
+        leaves = tree.grow(drawn, _bonds(drawn, threshold), np.arange(len(vectors)), np.ones(len(vectors)))
+        return ((number, rows, regions.NO_SIDE, weights) for number, (rows, weights) in enumerate(leaves))
 
     def compare(tile: pa.Table) -> np.ndarray:
         vectors = _scaled_vectors(tile, dtype)
@@ -100,12 +108,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
     with Scratch(embeddings.sparkSession) as scratch:
         rows = scratch.table(_as_points(embeddings, dtype))
         points = scratch.table(regions.distinct_points(rows))
-        trees = F.explode(F.sequence(F.lit(1), F.lit(forest.trees(points.count(), threshold)))).alias("tree")
-        root = F.xxhash64(F.lit(forest.seed), "tree", "width").alias("region")
-        members = points.select("point", "load", F.length("features").alias("width"), trees)
-        members = members.select(root, "point", "load", F.array().cast("array<long>").alias("marks"))
-        leaves = regions.subdivide(members, points, split, forest.leaf_size, forest.sample_size, scratch)
-        leaves = scratch.table(regions.marked_by_earlier_regions(_merge_crowds(leaves, forest.leaf_size, scratch)))
+        leaves = scratch.table(regions.marked_by_earlier_regions(_leaves(points, split, forest, threshold, scratch)))
         linked = regions.link_rows(rows.select("id", "point"), points, leaves, compare, core, forest.leaf_size, scratch)
         linked = linked.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
         return materialized(linked, "similar-vectors")
@@ -128,6 +131,41 @@ def _as_points(embeddings: DataFrame, dtype: type) -> DataFrame:
     return encoded.selectExpr("*", "unhex(md5(features)) AS point", "true AS self_linked")
 
 
+def _leaves(points: DataFrame, split: regions.Split, forest: Forest, threshold: float, scratch: Scratch) -> DataFrame:
+    """The members of the leaves of as many trees as each point needs.
+
+    A point's ``cover`` is minus the logarithm of the chance that a partner is in none of its leaves. A pair is given up
+    as soon as either point has enough, so each may use half of the misses that the recall allows.
+    """
+    enough = -math.log((1 - forest.recall) / 2)
+    no_marks = F.array().cast("array<long>").alias("marks")
+    # Decimals add up to the same in any order.
+    cover = F.expr(f"double(sum(CAST(-log1p(-least(weight, {1 - _ROUNDING})) AS decimal(12, 9)))) AS gained")
+    waiting = points.selectExpr("point", "load", "length(features) AS width", "0D AS cover", "0L AS n_leaves")
+    count, planted, grown = points.count(), 0, []
+    while True:
+        first, planted = planted + 1, planted + forest.trees(count, threshold)
+        members = waiting.withColumn("tree", F.explode(F.sequence(F.lit(first), F.lit(planted))))
+        root = F.xxhash64(F.lit(forest.seed), "tree", "width").alias("region")
+        members = members.select(root, "point", "load", no_marks, F.lit(1.0).alias("weight"))
+        leaves = regions.subdivide(members, points, split, forest.leaf_size, forest.sample_size, scratch)
+        grown.append(leaves.drop("weight"))
+
+        # A point that was alone in every tree has no leaves, and drops out here.
+        waiting = waiting.join(leaves.groupBy("point").agg(cover, F.count("*").alias("added")), "point")
+        waiting = waiting.withColumns({"cover": F.expr("cover + gained"), "n_leaves": F.expr("n_leaves + added")})
+        waiting = scratch.table(waiting.where(F.col("cover") < enough).drop("gained", "added"))
+        count, load, n_leaves = waiting.agg(F.count("*"), F.sum("load"), F.avg("n_leaves")).first()
+        # Comparing all pairs moves a point once per slice; a leaf moves it at least twice, to be routed and compared.
+        if not count or load / forest.leaf_size <= 2 * n_leaves:
+            break
+
+    leaves = _merge_crowds(reduce(DataFrame.unionByName, grown), forest.leaf_size, scratch)
+    # The lowest regions get no marks, which would otherwise travel to every tile.
+    rest = waiting.select((F.lit(_LOWEST_REGION) + F.col("width")).alias("region"), "point", "load", no_marks)
+    return leaves.unionByName(_with_region_load(rest)) if count else leaves
+
+
 def _merge_crowds(leaves: DataFrame, leaf_size: int, scratch: Scratch) -> DataFrame:
     """Unite the oversized leaves that have the same least point, so that a crowd is not compared once per tree.
 
@@ -196,21 +234,33 @@ def _choose_cut(
     return None
 
 
-def _grow(
-    sample: np.ndarray,
-    bonds: np.ndarray,
-    vectors: np.ndarray,
-    rows: np.ndarray,
-    margin: float,
-    per_leaf: float,
-    random: np.random.Generator,
-) -> Iterator[np.ndarray]:
-    """The ``rows`` of ``vectors`` in each leaf of the tree that ``sample`` and ``random`` alone determine."""
-    if len(sample) <= per_leaf or not (chosen := _choose_cut(sample, bonds, margin, random)):
-        yield rows
-        return
-    direction, cut = chosen
-    heights, own = sample @ direction - cut, vectors[rows] @ direction - cut
-    for sign in (1, -1):
-        drawn, inside = sign * heights <= margin, sign * own <= margin
-        yield from _grow(sample[drawn], bonds[drawn][:, drawn], vectors, rows[inside], margin, per_leaf, random)
+@dataclass(frozen=True)
+class _Tree:
+    """Routes ``vectors``. Along a random direction, two vectors at the threshold typically lie this far ``apart``."""
+
+    vectors: np.ndarray
+    apart: float
+    margin: float
+    per_leaf: float
+    random: np.random.Generator
+
+    def grow(
+        self, sample: np.ndarray, bonds: np.ndarray, rows: np.ndarray, weights: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``rows`` and their ``weights`` in each leaf of the tree that ``sample`` and ``random`` alone determine.
+
+        A vector that goes to both children expects its partner on the partner's side, so no chance is counted twice.
+        """
+        if len(sample) <= self.per_leaf or not (chosen := _choose_cut(sample, bonds, self.margin, self.random)):
+            yield rows, weights
+            return
+        direction, cut = chosen
+        heights, own = sample @ direction - cut, self.vectors[rows] @ direction - cut
+        # A partner is one of the node's vectors too, so the narrower their spread, the more it tends to their middle.
+        pull = min(self.apart**2 / max(2 * heights.var(), _ROUNDING), 1)
+        partner = own + pull * (heights.mean() - own)
+        for sign in (1, -1):
+            drawn, inside = sign * heights <= self.margin, sign * own <= self.margin
+            room = np.where(np.abs(own) <= self.margin, 0, self.margin) - sign * partner
+            followed = weights * np.interp(room / max(self.apart, _ROUNDING), _DEVIATIONS, _NORMAL_CDF)
+            yield from self.grow(sample[drawn], bonds[drawn][:, drawn], rows[inside], followed[inside])

@@ -30,9 +30,11 @@ _CORE_SAMPLE = 64
 _WORTHWHILE_SHARE = 0.9
 _SLAB_CELLS = 1 << 22
 
-Split = Callable[[pa.Table, pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray | int]]]
+Subregion = tuple[int, np.ndarray, np.ndarray | int] | tuple[int, np.ndarray, np.ndarray | int, np.ndarray]
+Split = Callable[[pa.Table, pa.Table], Iterable[Subregion]]
 """Takes a sample of a region and some of its members. Yields for each subregion its number, the positions of the
-members that go there, and their sides; members on the same side are compared elsewhere."""
+members that go there, and their sides; members on the same side are compared elsewhere. If members have a ``weight``,
+it also yields the factors by which theirs are multiplied there."""
 
 Compare = Callable[[pa.Table], np.ndarray]
 """Takes points, and returns the symmetric matrix that says which are linked."""
@@ -88,23 +90,30 @@ def _slices_with_sample(members: DataFrame, points: DataFrame, sample_size: int)
 
 
 def _split_once(members: DataFrame, points: DataFrame, split: Split, sample_size: int) -> DataFrame:
+    weight = ["weight"] if "weight" in members.columns else []
+
     def route(part: pa.Table, sample: pa.Table) -> pa.Table:
         if len(part) and len(sample):
             children = list(split(sample.sort_by("point"), part))
         else:
-            children = [(0, np.arange(len(part)), NO_SIDE)]
-        rows, child, side = np.hstack([np.stack(np.broadcast_arrays(own, n, sides)) for n, own, sides in children])
+            children = [(0, np.arange(len(part)), NO_SIDE, np.ones(len(part)))]
+        rows, child, side = np.hstack([np.stack(np.broadcast_arrays(own, n, sides)) for n, own, sides, *_ in children])
         routed = part.select(["region", "point", "load", "marks", "region_load"]).take(rows)
-        return routed.append_column("child", pa.array(child)).append_column("side", pa.array(side))
+        routed = routed.append_column("child", pa.array(child)).append_column("side", pa.array(side))
+        if weight:
+            factors = np.concatenate([own for *_, own in children])
+            routed = routed.append_column("weight", pa.array(part["weight"].to_numpy()[rows] * factors))
+        return routed
 
     schema = "region long, point binary, load long, marks array<long>, region_load long, child long, side long"
     by_slice = _slices_with_sample(members, points, sample_size)
-    return by_slice.applyInArrow(route, schema).selectExpr(
+    return by_slice.applyInArrow(route, f"{schema}, weight double" if weight else schema).selectExpr(
         "xxhash64(region, child) AS region",
         "point",
         "load",
         f"if(side = {NO_SIDE}, marks, array_append(marks, xxhash64(region, 'side', side))) AS marks",
         "region_load AS parent_load",
+        *weight,
     )
 
 

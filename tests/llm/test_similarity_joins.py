@@ -165,9 +165,9 @@ def cluster(chance, size, cosine):
     return unit(math.sqrt(cosine) * centre + math.sqrt((1 - cosine) / 64) * chance.standard_normal((size, 64)))
 
 
-def link_counts(spark, vectors):
+def link_counts(spark, vectors, forest=Forest()):
     """The number of links of each unit vector, as found and by brute force."""
-    found = link_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS)).orderBy("vec_id").collect()
+    found = sorted(link_embeddings(frame(spark, enumerate(vectors.tolist()), VECTORS), forest=forest).collect())
     counts = [(block @ vectors.T >= 0.95).sum(axis=1) - 1 for block in np.array_split(vectors, 100)]
     return np.array([row.n_links for row in found]), np.concatenate(counts)
 
@@ -180,6 +180,18 @@ def test_a_loose_crowd_of_vectors_keeps_every_link(spark, work, size, scattered)
     assert work["compared"] < Forest().min_trees * size**2 / Forest().leaf_size
 
 
+@pytest.mark.parametrize("forest", [Forest(), Forest(spill=0)], ids=["default", "without spill"])
+def test_pairs_inside_a_dense_cluster_are_found(spark, forest):
+    # Without spill, trees part more pairs but are cheap enough to be planted a second time.
+    chance = np.random.default_rng(5)
+    dense, aside = cluster(chance, 10_000, 0.85), chance.standard_normal((2000, 64))
+    first = dense[: len(aside)]
+    aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    found, expected = link_counts(spark, np.vstack([dense, 0.951 * first + math.sqrt(1 - 0.951**2) * aside]), forest)
+    assert (found <= expected).all()
+    assert found.sum() >= forest.recall * expected.sum()
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance, cosines = np.random.default_rng(1), np.tile([0.950001, 0.949999], 3000)[:, None]
     first, aside = chance.standard_normal((2, len(cosines), 64))
