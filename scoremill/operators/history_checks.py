validate_history: shuffle each history table once

Symptom: Checking the history tables shuffled twice as many bytes as the input holds.
Evidence: Each table was shuffled by its whole content, which scattered a key's rows, and then again by key; 5.2 million rows reached the last join for 7 million history rows.
Fix: Shuffle rows once by key and count rows and distinct rows in one sorted pass. Only hot keys, found by a bounded sketch of the key column, are still spread by content. No input table is broadcast.
Effect: at 1 GB of input CPU 553 -> 566 s, shuffle 2.27 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.61 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 537 -> 923 MB; at 6 GB of input CPU 2119 -> 1819 s, shuffle 13.81 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 9.63 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 705 -> 923 MB; with hot keys, at 1 GB of input CPU 556 -> 589 s, shuffle 2.18 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.71 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 503 -> 957 MB.

@@ -1,13 +1,22 @@
 """Data quality figures for the history tables, to be read before features are built from them."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.columns import column
 from scoremill.operators.features import one_row_each, union_all
 from scoremill.operators.history import History, HistoryTables, require_history
+from scoremill.operators.lookup import HOT_KEYS
+from scoremill.session import concurrently
 from scoremill.settings import KEY
 
+# A key is hot if its rows would fill more than this share of a shuffle partition.
+_HOT_SHARE = 0.25
+# With six counters for each of k keys, the sketch finds any key that has one in k rows.
+_COUNTERS_PER_KEY = 6
+
 
 def check_history(applications: DataFrame, incoming: DataFrame, tables: HistoryTables, key: str = KEY) -> DataFrame:
     """A row per table: its rows, those with no or an unknown key, repeats, uncovered applications and largest key.
@@ -15,15 +24,18 @@ def check_history(applications: DataFrame, incoming: DataFrame, tables: HistoryT
     A key is known if it is among the labelled ``applications`` or the ``incoming`` ones. Rows are reduced to counts
     per key before they meet either, so neither a hot key nor the null key burdens the join.
     """
-    per_key = union_all(_rows_per_key(rows, history, key) for history, rows in tables.items())
+    counting = (partial(_rows_per_key, rows, history, key) for history, rows in tables.items())
+    per_table = concurrently(applications.sparkSession, counting)
     known = (
         applications.select(key, F.lit(1).alias("labelled"))
         .unionByName(incoming.select(key, F.lit(0).alias("labelled")))
         .groupBy(key)
         .agg(F.sum("labelled").alias("labelled"))
     )
+    # Joining before the union gives each table tasks of its own, so that none holds a part of all five.
+    per_key = union_all(counts.join(known, key, "left") for counts in per_table)
     rows, has_key = F.col("n_rows"), F.col(key).isNotNull()
-    figures = per_key.join(known, key, "left").groupBy("table_name").agg(
+    figures = per_key.groupBy("table_name").agg(
         F.sum(rows).alias("n_rows"),
         F.sum(F.when(~has_key, rows)).alias("null_key_rows"),
         F.sum(F.when(has_key & F.col("labelled").isNull(), rows)).alias("orphan_rows"),
@@ -37,9 +49,43 @@ def check_history(applications: DataFrame, incoming: DataFrame, tables: HistoryT
 
 
 def _rows_per_key(rows: DataFrame, history: History, key: str) -> DataFrame:
+    """Each key's number of rows and of distinct rows.
+
+    One shuffle by key serves both counts and the join. Only the rows of hot keys take two: they are spread by their
+    whole content, and their counts are gathered by key afterwards.
+    """
     require_history(rows, history, key)
     content = [column(name) for name in rows.columns if name.lower() not in history.order]
-    copies = rows.groupBy(*content).agg(F.count("*").alias("copies"))
-    return copies.groupBy(key).agg(
-        F.lit(history.table).alias("table_name"), F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct")
+    rows, hot = rows.select(*content), _has_hot_key(rows, key)
+
+    # The rows of a key resemble each other, so the shuffle compresses them better side by side.
+    ordinary = rows.where(~hot).sortWithinPartitions(key)
+    in_order = Window.partitionBy(key).orderBy(*content)
+    running = ordinary.select(
+        key,
+        F.row_number().over(in_order).alias("n_rows"),
+        F.dense_rank().over(in_order).alias("n_distinct"),
+        F.lead(F.lit(False), default=True).over(in_order).alias("is_last"),
     )
+    of_ordinary = running.where("is_last").drop("is_last")
+
+    copies = rows.where(hot).groupBy(*content).agg(F.count("*").alias("copies"))
+    of_hot = copies.groupBy(key).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct"))
+    return of_ordinary.unionByName(of_hot).withColumn("table_name", F.lit(history.table))
+
+
+def _has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key, which may be null, is too frequent for one task. This routes rows and changes no count.
+
+    It takes a scan of the key column. A key that is frequent in the table is so in one of its partitions, so each
+    partition is sketched by itself, and at most ``HOT_KEYS`` keys are collected however large the table is.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(int(partitions / _HOT_SHARE), HOT_KEYS)
+    keys = rows.select(F.col(key).alias("key"), F.spark_partition_id().alias("part"))
+    top = F.expr(f"approx_top_k(key, {most}, {_COUNTERS_PER_KEY * most}) AS top")
+    sketched = keys.groupBy("part").agg(F.count("*").alias("n_rows"), top).select("n_rows", F.inline("top"))
+    frequent = sketched.where(F.col("count") * most > F.col("n_rows")).groupBy("item").agg(F.sum("count").alias("n"))
+    hot = [row.item for row in frequent.orderBy(F.desc("n")).limit(most).collect()]
+    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in hot if value is not None])
+    return (listed | F.col(key).isNull()) if None in hot else listed

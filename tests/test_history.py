@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoremill.errors import InputError
 from scoremill.operators.history import BUREAU, INSTALLMENTS, attach_history, features_by_key, history_features
+from scoremill.operators.history_checks import check_history
 from scoremill.operators.summaries import history_as_of
 from scoremill.plans.feature_store import FeatureStore
 from scoremill.sources import sharded
@@ -36,6 +37,21 @@ def test_no_values_give_zero_sums_but_no_rows_give_nulls(spark):
     assert_same_rows(enriched, expected)
 
 
+@pytest.mark.parametrize("hot", [1, None, 9], ids=["known key", "null key", "unknown key"])
+def test_repeats_are_counted_alike_for_ordinary_and_hot_keys(spark, hot):
+    # These are four distinct amounts: null equals null, NaN equals NaN, and the sign of zero does not count.
+    amounts = [None, None, nan, -nan, 0.0, -0.0, 1.0]
+    paid = [(key, amount) for key in (1, None, 9) for amount in amounts * (100 if key == hot else 1)]
+    paid += [(key, 1.0) for key in range(10, 3010)]
+    rows = small_frame(spark, [(key, n, amount, None) for n, (key, amount) in enumerate(paid)], PAYMENTS).coalesce(1)
+    applications = small_frame(spark, [(1,), (1,), (2,), (None,)], "sk_id_curr bigint")
+    tables = {INSTALLMENTS: rows, BUREAU: small_frame(spark, [], CREDITS)}
+    report = check_history(applications, spark.range(10, 3010).toDF("sk_id_curr"), tables)
+    without_key, orphans = (700 if key == hot else 7 for key in (None, 9))
+    expected = [("installments_payments", 3714, without_key, orphans, 702, 2, 700 if hot else 7)]
+    assert_same_rows(report, [*expected, ("bureau", 0, 0, 0, 0, 4, 0)])
+
+
 @pytest.mark.parametrize(
     ("amounts", "means"),
     [([10, 20, 30, None, 50], (27.5, 40.0)), ([10, 20], (15.0, 15.0)), ([10, None, nan, None], (10.0, None))],

@@ -152,6 +152,29 @@ def test_the_rows_of_a_hot_key_or_a_huge_tie_are_never_shuffled(spark, session_s
     assert all(0 < max(shuffled_rows(result)) < 1000 for result in results)
 
 
+def distinct_payments(spark, key):
+    columns = f"{key} AS sk_id_curr", "id AS payment_seq", "double(id) AS amt_payment"
+    return spark.range(0, 60_000, 1, 4).selectExpr(*columns)
+
+
+def test_checking_a_history_shuffles_its_rows_once(spark, session_settings):
+    session_settings(LIKE_LARGE_TABLES)
+    applications = spark.range(10).toDF("sk_id_curr")
+    report = check_history(applications, applications, {INSTALLMENTS: distinct_payments(spark, "id % 20000")})
+    assert 60_000 <= sum(shuffled_rows(report)) < 60_100
+
+
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_checking_a_history_spreads_the_distinct_rows_of_a_hot_key(spark, session_settings, hot):
+    session_settings(LIKE_LARGE_TABLES)
+    applications = spark.range(10).toDF("sk_id_curr")
+    payments = distinct_payments(spark, f"if(id % 5 = 0, {hot}, 10 + id % 20000)")
+    *others, by_content, by_key = sorted(
+        shuffled_rows(check_history(applications, applications, {INSTALLMENTS: payments}))
+    )
+    assert (by_content, by_key) == (12_000, 48_000) and sum(others) < 100
+
+
 def test_the_semi_join_splits_a_key_with_a_third_of_the_history(spark, session_settings):
     session_settings(LIKE_LARGE_TABLES | {"spark.sql.shuffle.partitions": "24"})
     rows = spark.range(0, 90_000, 1, 24).selectExpr("if(id % 3 = 0, 0, id * 7919 % 90000) AS key")
