embedding_duplicates: grow each root's tree once

Symptom: Linking embeddings took 3101 CPU seconds per GB, and the first split of the trees was its slowest stage.
Evidence: Every slice of every root grew the same tree again from the same sample, and every vector was shuffled once per tree: 624,639 rows and 136 MB entered that stage for 51,282 vectors.
Fix: Place each root's cuts once, and send each slice of vectors through the cuts of all trees in one task. Samples, seeds and leaves are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 421 -> 462 s, shuffle 1.58 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 105 -> 101 MB; at 6 GB of input CPU 3255 -> 2284 s, shuffle 36.28 -> 22.67 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 8.04 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 604 -> 203 MB; with hot keys, at 0.6 GB of input CPU 464 -> 364 s, shuffle 1.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.39 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,14 @@ from scoremill.llm.cells import packed, unpacked
 from scoremill.llm.scratch import Scratch, materialized
 from scoremill.llm.spread import look_up
 from scoremill.llm.words import owners
+from scoremill.sources.tables import arrow_schema, computed
 
 _DIRECTIONS_TRIED = 8
 _FEWEST_TO_CUT = 16
 _LINKS_IN_A_CROWD = 16
 _ROUNDING = 1e-9
 _LOWEST_REGION = -(2**63)
+_NODE_SCHEMA = "direction array<double>, cut double, middle double, variance double"
 _DEVIATIONS = np.linspace(-8, 8, 1601)
 _NORMAL_CDF = np.array([NormalDist().cdf(deviation) for deviation in _DEVIATIONS])
 
@@ -84,16 +87,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
         raise InputError("threshold must be above 0 and at most 1, and recall between 0 and 1")
     single = getattr(embeddings.schema["embedding"].dataType, "elementType", None) == T.FloatType()
     dtype = np.float32 if single else np.float64
-
-    def split(sample: pa.Table, members: pa.Table) -> Iterator[regions.Subregion]:
-        random = np.random.default_rng(sample["region"][0].as_py() % 2**64)
-        # Leaves aim at half their limit, so that few overshoot it and need another level.
-        per_leaf = len(sample) * forest.leaf_size / 2 / sample["region_load"][0].as_py()
-        drawn, vectors = _unit_vectors(sample, dtype), _unit_vectors(members, dtype)
-        apart = _chord(threshold) / math.sqrt(vectors.shape[1])
-        tree = _Tree(vectors, apart, forest.spill * apart, max(per_leaf, _FEWEST_TO_CUT), random)
-        leaves = tree.grow(drawn, _bonds(drawn, threshold), np.arange(len(vectors)), np.ones(len(vectors)))
-        return ((number, rows, regions.NO_SIDE, weights) for number, (rows, weights) in enumerate(leaves))
+    splitter = _Splitter(forest, threshold, dtype)
 
     def compare(tile: pa.Table) -> np.ndarray:
         vectors = _scaled_vectors(tile, dtype)
@@ -108,7 +102,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.95, forest: Fore
     with Scratch(embeddings.sparkSession) as scratch:
         rows = scratch.table(_as_points(embeddings, dtype))
         points = scratch.table(regions.distinct_points(rows))
-        leaves = scratch.table(regions.marked_by_earlier_regions(_leaves(points, split, forest, threshold, scratch)))
+        leaves = scratch.table(regions.marked_by_earlier_regions(_leaves(points, splitter, scratch)))
         linked = regions.link_rows(rows.select("id", "point"), points, leaves, compare, core, forest.leaf_size, scratch)
         linked = linked.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
         return materialized(linked, "similar-vectors")
@@ -131,24 +125,23 @@ def _as_points(embeddings: DataFrame, dtype: type) -> DataFrame:
     return encoded.selectExpr("*", "unhex(md5(features)) AS point", "true AS self_linked")
 
 
-def _leaves(points: DataFrame, split: regions.Split, forest: Forest, threshold: float, scratch: Scratch) -> DataFrame:
+def _leaves(points: DataFrame, splitter: "_Splitter", scratch: Scratch) -> DataFrame:
     """The members of the leaves of as many trees as each point needs.
 
     A point's ``cover`` is minus the logarithm of the chance that a partner is in none of its leaves. A pair is given up
     as soon as either point has enough, so each may use half of the misses that the recall allows.
     """
+    forest = splitter.forest
     enough = -math.log((1 - forest.recall) / 2)
     no_marks = F.array().cast("array<long>").alias("marks")
     # Decimals add up to the same in any order.
     cover = F.expr(f"double(sum(CAST(-log1p(-least(weight, {1 - _ROUNDING})) AS decimal(12, 9)))) AS gained")
     waiting = points.selectExpr("point", "load", "length(features) AS width", "0D AS cover", "0L AS n_leaves")
-    count, planted, grown = points.count(), 0, []
+    uncovered, count, planted, grown = points, points.count(), 0, []
     while True:
-        first, planted = planted + 1, planted + forest.trees(count, threshold)
-        members = waiting.withColumn("tree", F.explode(F.sequence(F.lit(first), F.lit(planted))))
-        root = F.xxhash64(F.lit(forest.seed), "tree", "width").alias("region")
-        members = members.select(root, "point", "load", no_marks, F.lit(1.0).alias("weight"))
-        leaves = regions.subdivide(members, points, split, forest.leaf_size, forest.sample_size, scratch)
+        first, planted = planted + 1, planted + forest.trees(count, splitter.threshold)
+        members = _split_roots(uncovered, first, planted, splitter).select("*", no_marks)
+        leaves = regions.subdivide(members, points, splitter.split, forest.leaf_size, forest.sample_size, scratch)
         grown.append(leaves.drop("weight"))
 
         # A point that was alone in every tree has no leaves, and drops out here.
@@ -159,6 +152,7 @@ def _leaves(points: DataFrame, split: regions.Split, forest: Forest, threshold:
         # Comparing all pairs moves a point once per slice; a leaf moves it at least twice, to be routed and compared.
         if not count or load / forest.leaf_size <= 2 * n_leaves:
             break
+        uncovered = scratch.table(uncovered.join(waiting, "point", "left_semi"))
 
     leaves = _merge_crowds(reduce(DataFrame.unionByName, grown), forest.leaf_size, scratch)
     # The lowest regions get no marks, which would otherwise travel to every tile.
@@ -166,6 +160,53 @@ def _leaves(points: DataFrame, split: regions.Split, forest: Forest, threshold:
     return leaves.unionByName(_with_region_load(rest)) if count else leaves
 
 
+def _split_roots(points: DataFrame, first: int, last: int, splitter: "_Splitter") -> DataFrame:
+    """(region, point, load, parent_load, weight) after one split of the trees numbered ``first`` to ``last``.
+
+    All roots hold the same points, those of one ``width``. So each root's cuts are placed once, and a slice of the
+    points is moved once, to meet the cuts of all trees.
+    """
+    node_schema = "region long, width int, region_load long, position long, " + _NODE_SCHEMA
+    member_schema = "region long, child long, point binary, load long, region_load long, weight double"
+    node_types, member_types = arrow_schema(node_schema), arrow_schema(member_schema)
+
+    def grow(sample: pa.Table) -> pa.Table:
+        [root] = sample.select(["region", "width", "region_load"]).slice(0, 1).to_pylist()
+        nodes = enumerate(splitter.grow(sample.sort_by("point")))
+        return pa.Table.from_pylist([{**root, "position": at, **node._asdict()} for at, node in nodes], node_types)
+
+    def route(part: pa.Table, nodes: pa.Table) -> pa.Table:
+        if not len(part):
+            return member_types.empty_table()
+        vectors, routed = _unit_vectors(part, splitter.dtype), []
+        for region, tree in nodes.sort_by("position").to_pandas().groupby("region"):
+            leaves, weights = zip(*splitter.route(tree.itertuples(), vectors), strict=True)
+            rows, child = np.concatenate(leaves), owners(np.array([len(leaf) for leaf in leaves]))
+            carried = part.select(["point", "load", "region_load"]).take(rows).columns
+            columns = [np.full(len(rows), region), child, *carried, np.concatenate(weights)]
+            routed.append(pa.table(columns, schema=member_types))
+        return pa.concat_tables(routed)
+
+    forest, partitions = splitter.forest, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = points.selectExpr("point", "load", "features", "length(features) AS width")
+    # This has a row per length of vector, however many vectors there are.
+    loads = computed(points.groupBy("width").agg(F.sum("load").alias("region_load")))
+    roots = loads.withColumn("tree", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    roots = roots.select(F.xxhash64(F.lit(forest.seed), "tree", "width").alias("region"), "width", "region_load")
+
+    crowded = points.join(F.broadcast(roots.where(F.col("region_load") > forest.leaf_size)), "width")
+    nodes = crowded.where(regions.in_sample(forest.sample_size)).groupBy("region").applyInArrow(grow, node_schema)
+    # Each root gets a spare leaf after its nodes. That is the whole tree of a root without a sample.
+    nodes = nodes.unionByName(roots, allowMissingColumns=True)
+    # The copies grow with the data, so all tasks make them, and not just the few that grew a tree.
+    nodes = nodes.repartition(partitions, "region", "position").withColumn("slice", F.explode(regions.all_slices()))
+    slices = points.join(F.broadcast(loads), "width").withColumn("slice", regions.own_slice())
+    by_slice = slices.groupBy("width", "slice").cogroup(nodes.groupBy("width", "slice"))
+    return by_slice.applyInArrow(route, member_schema).selectExpr(
+        "xxhash64(region, child) AS region", "point", "load", "region_load AS parent_load", "weight"
+    )
+
+
 def _merge_crowds(leaves: DataFrame, leaf_size: int, scratch: Scratch) -> DataFrame:
     """Unite the oversized leaves that have the same least point, so that a crowd is not compared once per tree.
 
@@ -234,33 +275,82 @@ def _choose_cut(
     return None
 
 
+class _Node(NamedTuple):
+    """A ``cut`` across a ``direction``, with the mean and variance of the sample's heights above it; or a leaf."""
+
+    direction: np.ndarray | None = None
+    cut: float = 0.0
+    middle: float = 0.0
+    variance: float = 0.0
+
+
 @dataclass(frozen=True)
 class _Tree:
-    """Routes ``vectors``. Along a random direction, two vectors at the threshold typically lie this far ``apart``."""
+    """Along a random direction, two vectors at the threshold typically lie this far ``apart``."""
 
-    vectors: np.ndarray
     apart: float
     margin: float
-    per_leaf: float
-    random: np.random.Generator
 
     def grow(
-        self, sample: np.ndarray, bonds: np.ndarray, rows: np.ndarray, weights: np.ndarray
+        self, sample: np.ndarray, bonds: np.ndarray, per_leaf: float, random: np.random.Generator
+    ) -> Iterator[_Node]:
+        """The nodes of the tree that ``sample`` and ``random`` alone determine, each before its children."""
+        if len(sample) <= per_leaf or not (chosen := _choose_cut(sample, bonds, self.margin, random)):
+            yield _Node()
+            return
+        direction, cut = chosen
+        heights = sample @ direction - cut
+        yield _Node(direction, cut, heights.mean(), heights.var())
+        for sign in (1, -1):
+            drawn = sign * heights <= self.margin
+            yield from self.grow(sample[drawn], bonds[drawn][:, drawn], per_leaf, random)
+
+    def route(
+        self, nodes: Iterator[_Node], vectors: np.ndarray, rows: np.ndarray, weights: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ``rows`` and their ``weights`` in each leaf of the tree that ``sample`` and ``random`` alone determine.
+        """The ``rows`` of ``vectors`` and their ``weights`` in each leaf under the next of the ``nodes``.
 
         A vector that goes to both children expects its partner on the partner's side, so no chance is counted twice.
         """
-        if len(sample) <= self.per_leaf or not (chosen := _choose_cut(sample, bonds, self.margin, self.random)):
+        if (node := next(nodes)).direction is None:
             yield rows, weights
             return
-        direction, cut = chosen
-        heights, own = sample @ direction - cut, self.vectors[rows] @ direction - cut
+        own = vectors[rows] @ node.direction - node.cut
         # A partner is one of the node's vectors too, so the narrower their spread, the more it tends to their middle.
-        pull = min(self.apart**2 / max(2 * heights.var(), _ROUNDING), 1)
-        partner = own + pull * (heights.mean() - own)
+        pull = min(self.apart**2 / max(2 * node.variance, _ROUNDING), 1)
+        partner = own + pull * (node.middle - own)
         for sign in (1, -1):
-            drawn, inside = sign * heights <= self.margin, sign * own <= self.margin
+            inside = sign * own <= self.margin
             room = np.where(np.abs(own) <= self.margin, 0, self.margin) - sign * partner
             followed = weights * np.interp(room / max(self.apart, _ROUNDING), _DEVIATIONS, _NORMAL_CDF)
-            yield from self.grow(sample[drawn], bonds[drawn][:, drawn], rows[inside], followed[inside])
+            yield from self.route(nodes, vectors, rows[inside], followed[inside])
+
+
+@dataclass(frozen=True)
+class _Splitter:
+    """Splits a region in two steps: a tree is grown on its sample, and its vectors are routed to that tree's leaves."""
+
+    forest: Forest
+    threshold: float
+    dtype: type
+
+    def grow(self, sample: pa.Table) -> Iterator[_Node]:
+        """The nodes of the region's tree."""
+        random = np.random.default_rng(sample["region"][0].as_py() % 2**64)
+        # Leaves aim at half their limit, so that few overshoot it and need another level.
+        per_leaf = len(sample) * self.forest.leaf_size / 2 / sample["region_load"][0].as_py()
+        drawn = _unit_vectors(sample, self.dtype)
+        return self._tree(drawn).grow(drawn, _bonds(drawn, self.threshold), max(per_leaf, _FEWEST_TO_CUT), random)
+
+    def route(self, nodes: Iterator[_Node], vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each leaf, the positions of the unit ``vectors`` that reach it, and their weights."""
+        return self._tree(vectors).route(nodes, vectors, np.arange(len(vectors)), np.ones(len(vectors)))
+
+    def split(self, sample: pa.Table, members: pa.Table) -> Iterator[regions.Subregion]:
+        """Both steps in one task."""
+        leaves = self.route(self.grow(sample), _unit_vectors(members, self.dtype))
+        return ((number, rows, regions.NO_SIDE, weights) for number, (rows, weights) in enumerate(leaves))
+
+    def _tree(self, vectors: np.ndarray) -> _Tree:
+        apart = _chord(self.threshold) / math.sqrt(vectors.shape[1])
+        return _Tree(apart, self.forest.spill * apart)

@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from scoremill.llm.components import connected_components
@@ -64,11 +64,14 @@ def subdivide(
 ) -> DataFrame:
     """Split the regions of ``members`` (region, point, load, marks) until they fit ``region_size`` or stop shrinking.
 
-    All crowded regions are split together, level by level. The result also has each region's ``region_load``.
+    All crowded regions are split together, level by level. The result also has each region's ``region_load``. Members
+    that come from an earlier split bring the load of that region as their ``parent_load``.
     """
     shrunk = F.col("parent_load").isNull() | (F.col("region_load") <= _WORTHWHILE_SHARE * F.col("parent_load"))
     crowded = (F.col("region_load") > region_size) & shrunk
-    members, finished = members.withColumn("parent_load", F.lit(None).cast("long")), []
+    if "parent_load" not in members.columns:
+        members = members.withColumn("parent_load", F.lit(None).cast("long"))
+    finished = []
     while True:
         members = scratch.table(members)
         loads = members.groupBy("region").agg(F.sum("load").alias("region_load"))
@@ -79,13 +82,30 @@ def subdivide(
         members = _split_once(members.where(crowded), points, split, sample_size)
 
 
+def in_sample(sample_size: int) -> Column:
+    """Whether a member is in the sample of its region, which has a load of about ``sample_size``."""
+    return F.pmod(F.xxhash64("region", "point"), "region_load") < sample_size
+
+
+def own_slice() -> Column:
+    """The slice that a member is in, when its region is cut into slices that a task can hold."""
+    return F.pmod(F.xxhash64("point"), _slice_count())
+
+
+def all_slices() -> Column:
+    """The array of a region's slices."""
+    return F.sequence(F.lit(0), _slice_count() - 1)
+
+
+def _slice_count() -> Column:
+    return F.ceil(F.col("region_load") / _SLICE_LOAD)
+
+
 def _slices_with_sample(members: DataFrame, points: DataFrame, sample_size: int) -> PandasCogroupedOps:
     """Cut each region into slices that a task can hold, and give all of them the same sample of the region."""
     members = members.drop("load").join(points, "point")
-    slices = F.ceil(F.col("region_load") / _SLICE_LOAD)
-    sliced = members.withColumn("slice", F.pmod(F.xxhash64("point"), slices))
-    sample = members.where(F.pmod(F.xxhash64("region", "point"), "region_load") < sample_size)
-    sample = sample.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    sliced = members.withColumn("slice", own_slice())
+    sample = members.where(in_sample(sample_size)).withColumn("slice", F.explode(all_slices()))
     return sliced.groupBy("region", "slice").cogroup(sample.toDF(*sample.columns).groupBy("region", "slice"))
 
 

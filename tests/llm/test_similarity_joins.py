@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scoremill.llm import queries, regions
+from scoremill.llm import embedding_dedup, queries, regions
 from scoremill.llm.components import connected_components
 from scoremill.llm.embedding_dedup import Forest, link_embeddings
 from scoremill.llm.jaccard_join import ShingleSets, jaccard_join, voronoi_regions
@@ -19,6 +19,7 @@ from scoremill.sources.files import entry_names
 from scoremill.sources.tables import small_frame
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, edited, frame, given, groups_by_brute_force, prose, words_of
+from tests.test_scale import LIKE_LARGE_TABLES, shuffled_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -204,6 +205,32 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(found) >= 0.99 * 6000
 
 
+def points_of(spark, vectors, scratch):
+    rows = embedding_dedup._as_points(frame(spark, enumerate(vectors), VECTORS), np.float64)
+    return scratch.table(regions.distinct_points(rows))
+
+
+@pytest.mark.parametrize("sample_size", [256, 0], ids=["sampled", "empty sample"])
+def test_all_roots_are_split_by_one_shuffle_of_the_vectors(spark, session_settings, sample_size):
+    chance, forest = np.random.default_rng(6), Forest(leaf_size=2000, sample_size=sample_size)
+    odd = [None, [], [1.0, None], [1.0], [1.0, 2.0], [1.0, 2.0], [2.0, 1.0]]
+    splitter = embedding_dedup._Splitter(forest, 0.95, np.float64)
+
+    def leaves(members):
+        found = regions.subdivide(members, points, splitter.split, forest.leaf_size, sample_size, scratch)
+        return found.select("point", "region_load", "weight")
+
+    with Scratch(spark) as scratch:
+        points = points_of(spark, chance.standard_normal((5000, 16)).tolist() + odd, scratch)
+        no_marks = "CAST(array() AS array<long>) AS marks"
+        trees = points.selectExpr("point", "load", "length(features) AS width", "explode(sequence(1, 4)) AS tree")
+        roots = trees.selectExpr("xxhash64(0, tree, width) AS region", "point", "load", no_marks, "1D AS weight")
+        together = embedding_dedup._split_roots(points, 1, 4, splitter)
+        assert_same_rows(leaves(together.selectExpr("*", no_marks)), leaves(roots))
+        session_settings(LIKE_LARGE_TABLES)
+        assert sum(shuffled_rows(together)) < 1.5 * 5000
+
+
 def test_forest_grows_with_the_data():
     assert Forest().trees(1000, 0.95) == Forest().min_trees < Forest().trees(10**10, 0.95) < 25
 
