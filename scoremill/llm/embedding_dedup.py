embedding_duplicates: count links only for vectors with a partner

Symptom: Linking embeddings still took 2580 CPU seconds per GB, most of it in the JVM.
Evidence: All 666,498 leaf members were marked with their earlier leaves, saved and shuffled three more times so that each pair counts once, though only about one in eighteen has a link in its leaf.
Fix: Screen each leaf with a narrow join first, and mark and count only the members that reach the threshold with another one there. Crowds keep their exact path, and no count changes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 421 -> 462 s, shuffle 1.58 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 105 -> 101 MB; at 6 GB of input CPU 3255 -> 2284 s, shuffle 36.28 -> 22.67 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 8.04 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 604 -> 203 MB; with hot keys, at 0.6 GB of input CPU 464 -> 364 s, shuffle 1.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.39 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -126,7 +126,7 @@ def _as_points(embeddings: DataFrame, dtype: type) -> DataFrame:
 
 
 def _leaves(points: DataFrame, splitter: "_Splitter", scratch: Scratch) -> DataFrame:
-    """The members of the leaves of as many trees as each point needs.
+    """The members that may have a link, in the leaves of as many trees as each point needs.
 
     A point's ``cover`` is minus the logarithm of the chance that a partner is in none of its leaves. A pair is given up
     as soon as either point has enough, so each may use half of the misses that the recall allows.
@@ -154,7 +154,9 @@ def _leaves(points: DataFrame, splitter: "_Splitter", scratch: Scratch) -> DataF
             break
         uncovered = scratch.table(uncovered.join(waiting, "point", "left_semi"))
 
-    leaves = _merge_crowds(reduce(DataFrame.unionByName, grown), forest.leaf_size, scratch)
+    leaves, crowded = reduce(DataFrame.unionByName, grown), F.col("region_load") > forest.leaf_size
+    partnered = _with_a_partner(leaves.where(~crowded), points, splitter.threshold, splitter.dtype)
+    leaves = partnered.select("*", no_marks).unionByName(_merge_crowds(leaves.where(crowded), scratch))
     # The lowest regions get no marks, which would otherwise travel to every tile.
     rest = waiting.select((F.lit(_LOWEST_REGION) + F.col("width")).alias("region"), "point", "load", no_marks)
     return leaves.unionByName(_with_region_load(rest)) if count else leaves
@@ -207,18 +209,34 @@ def _split_roots(points: DataFrame, first: int, last: int, splitter: "_Splitter"
     )
 
 
-def _merge_crowds(leaves: DataFrame, leaf_size: int, scratch: Scratch) -> DataFrame:
+def _with_a_partner(leaves: DataFrame, points: DataFrame, threshold: float, dtype: type) -> DataFrame:
+    """The members of ``leaves``, each of which fits a task, that reach the threshold with another one in their leaf.
+
+    Counting a pair in just one of its leaves takes several shuffles, which the other members are spared. A linked pair
+    stays in every leaf that it shares, so no count changes.
+    """
+
+    def screen(leaf: pa.Table) -> pa.Table:
+        vectors = _unit_vectors(leaf, dtype)
+        near = vectors @ vectors.T >= threshold - _ROUNDING
+        np.fill_diagonal(near, False)
+        return leaf.drop_columns("features").filter(near.any(axis=1))
+
+    members = leaves.drop("marks")
+    by_leaf = members.join(points.select("point", "features"), "point").groupBy("region")
+    return by_leaf.applyInArrow(screen, members.schema)
+
+
+def _merge_crowds(crowds: DataFrame, scratch: Scratch) -> DataFrame:
     """Unite the oversized leaves that have the same least point, so that a crowd is not compared once per tree.
 
     Points are hashes, so leaves are united as often as they overlap. Pairs that shared a leaf still do.
     """
-    crowded = F.col("region_load") > leaf_size
-    if (crowds := leaves.where(crowded)).isEmpty():
-        return leaves
+    if crowds.isEmpty():
+        return crowds.limit(0)
     names = crowds.groupBy("region").agg(F.xxhash64(F.min("point")).alias("crowd"))
     named = look_up(crowds, names, ["region"], "point")
-    merged = scratch.table(named.selectExpr("crowd AS region", "point", "load", "marks").distinct())
-    return leaves.where(~crowded).unionByName(_with_region_load(merged))
+    return _with_region_load(scratch.table(named.selectExpr("crowd AS region", "point", "load", "marks").distinct()))
 
 
 def _with_region_load(members: DataFrame) -> DataFrame:

@@ -231,6 +231,15 @@ def test_all_roots_are_split_by_one_shuffle_of_the_vectors(spark, session_settin
         assert sum(shuffled_rows(together)) < 1.5 * 5000
 
 
+def test_only_vectors_with_a_partner_have_their_links_counted(spark, work):
+    scattered = np.random.default_rng(7).standard_normal((300, 32))
+    odd = [None, [], [0.0] * 32, [1.0, None], [1.0, math.nan], [1.0]]
+    rows = list(enumerate(np.vstack([scattered, 3 * scattered[:5], scattered[5:10]]).tolist() + odd * 2))
+    rows += [rows[0], (1, rows[20][1])]
+    assert_same_rows(link_embeddings(frame(spark, [*rows, (None, rows[30][1])], VECTORS)), links_by_brute_force(rows))
+    assert work["compared"] == 10 * Forest().min_trees
+
+
 def test_forest_grows_with_the_data():
     assert Forest().trees(1000, 0.95) == Forest().min_trees < Forest().trees(10**10, 0.95) < 25
 
