embedding_duplicates: send a small region once to be split

Symptom: The second split of the trees shuffled every vector twice.
Evidence: A region no larger than the sample size is its own sample, yet it was joined and sent once as members and again as sample: 620,722 rows and 164 MB for 310,361 members.
Fix: Send such a region once and use its members as its sample. similar_documents and the pipeline share this helper and return the same rows; their cost was not measured.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 421 -> 462 s, shuffle 1.58 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 105 -> 101 MB; at 6 GB of input CPU 3255 -> 2284 s, shuffle 36.28 -> 22.67 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 8.04 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 604 -> 203 MB; with hot keys, at 0.6 GB of input CPU 464 -> 364 s, shuffle 1.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.39 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -102,19 +102,30 @@ def _slice_count() -> Column:
 
 
 def _slices_with_sample(members: DataFrame, points: DataFrame, sample_size: int) -> PandasCogroupedOps:
-    """Cut each region into slices that a task can hold, and give all of them the same sample of the region."""
+    """Cut each region into slices that a task can hold, and give all of them the same sample of the region.
+
+    A region that fits both a slice and the sample is its own sample, and is sent only once; see ``_sorted_sample``.
+    """
     members = members.drop("load").join(points, "point")
     sliced = members.withColumn("slice", own_slice())
-    sample = members.where(in_sample(sample_size)).withColumn("slice", F.explode(all_slices()))
+    larger = members.where(F.col("region_load") > min(sample_size, _SLICE_LOAD))
+    sample = larger.where(in_sample(sample_size)).withColumn("slice", F.explode(all_slices()))
     return sliced.groupBy("region", "slice").cogroup(sample.toDF(*sample.columns).groupBy("region", "slice"))
 
 
+def _sorted_sample(part: pa.Table, sample: pa.Table, sample_size: int) -> pa.Table:
+    """The sample of the region of which ``part`` is a slice, in an order that does not depend on partitioning."""
+    is_whole = len(part) and part["region_load"][0].as_py() <= min(sample_size, _SLICE_LOAD)
+    return (part if is_whole else sample).sort_by("point")
+
+
 def _split_once(members: DataFrame, points: DataFrame, split: Split, sample_size: int) -> DataFrame:
     weight = ["weight"] if "weight" in members.columns else []
 
     def route(part: pa.Table, sample: pa.Table) -> pa.Table:
+        sample = _sorted_sample(part, sample, sample_size)
         if len(part) and len(sample):
-            children = list(split(sample.sort_by("point"), part))
+            children = list(split(sample, part))
         else:
             children = [(0, np.arange(len(part)), NO_SIDE, np.ones(len(part)))]
         rows, child, side = np.hstack([np.stack(np.broadcast_arrays(own, n, sides)) for n, own, sides, *_ in children])
@@ -166,7 +177,8 @@ def _find_cores(crowds: DataFrame, points: DataFrame, core: Core) -> DataFrame:
     """(point, node, copies, core) for each point in a core. Of several, it joins that of the largest crowd."""
 
     def inside(part: pa.Table, sample: pa.Table) -> pa.Table:
-        picked = core(sample.sort_by("point"), part) if len(part) and len(sample) else np.zeros(len(part), bool)
+        sample = _sorted_sample(part, sample, _CORE_SAMPLE)
+        picked = core(sample, part) if len(part) and len(sample) else np.zeros(len(part), bool)
         return part.select(["point", "node", "copies", "region", "region_load"]).filter(picked)
 
     return (

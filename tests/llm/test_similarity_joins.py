@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scoremill.llm import embedding_dedup, queries, regions
@@ -114,6 +115,18 @@ def test_a_core_meets_only_the_slices_outside_it(spark):
     assert_same_rows(meetings, [(point, 1 if point >= 5 else 101) for point in range(10_000)])
 
 
+@pytest.mark.parametrize(("size", "sample_size"), [(64, 64), (65, 64), (5000, 6000)])
+def test_a_region_that_is_its_own_sample_is_sent_once(spark, size, sample_size):
+    def sizes(part, sample):
+        return pa.table({"sent": [len(sample)], "used": [len(regions._sorted_sample(part, sample, sample_size))]})
+
+    points = spark.range(size).selectExpr("id AS point", "1L AS load")
+    members = points.selectExpr("*", "0L AS region", f"{size}L AS region_load")
+    drawn = members.where(regions.in_sample(sample_size)).count()
+    slices = regions._slices_with_sample(members, points, sample_size).applyInArrow(sizes, "sent long, used long")
+    assert_same_rows(slices.distinct(), [(0 if size == 64 else drawn, drawn)])
+
+
 def test_document_query_equals_brute_force(spark, tiny_dir):
     expected = join_by_brute_force(given(tiny_dir, "documents", "doc_id", "text"), 4, 85)
     assert any(n_links for *_, n_links in expected)
